@@ -1,0 +1,209 @@
+"""A JDBC database as the source and target of loads.
+
+Queries and statements reach the database as they were written. Rows never go straight into a
+target: the executors fill a staging table in parallel, and one transaction then moves them over.
+So a writer that fails commits nothing, and a task that is retried doubles nothing.
+"""
+
+import hashlib
+import json
+import math
+import re
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
+
+from loadwright.errors import TableError
+from loadwright.functions.columns import columns, quoted
+from loadwright.operators import merge
+from loadwright.operators.field_map import KeyCondition
+from loadwright.sources.dialects import Transfer, dialect_of
+from loadwright.sources.jdbc_connection import JdbcConnection
+from loadwright.sources.jdbc_pieces import can_divide, piece_conditions, read_cuts
+from loadwright.sources.profiles import Profile
+from loadwright.sources.scratch import Scratch
+from loadwright.sources.sql_text import without_literals, without_terminator
+from loadwright.sources.store import Extract, Split, spelled_as_in
+
+RECEIPTS_TABLE = "loadwright_receipts"
+STAGING_PREFIX = "loadwright_"
+
+# A profile's own options take precedence. numPartitions limits the connections of one write.
+_JDBC_DEFAULTS = {"fetchsize": "10000", "batchsize": "10000", "numPartitions": "16", "preferTimestampNTZ": "true"}
+_STAGING_ATTEMPTS = 3
+_CHANGES_ROWS = re.compile(r"\s*(INSERT|UPDATE|DELETE|MERGE|REPLACE|WITH)\b", re.IGNORECASE)
+
+
+class Database:
+    """The database of one profile; see ``Store`` for the methods that loads use."""
+
+    def __init__(self, spark: SparkSession, profile: Profile):
+        self.spark = spark
+        self.profile = profile
+        self.connection = JdbcConnection(spark, profile)
+        self._dialect = dialect_of(profile)
+        self._options = {"driver": profile.driver_class, **_JDBC_DEFAULTS, **self.connection.login}
+
+    def query(self, sql: str, split: Split | None = None) -> DataFrame:
+        sql = without_terminator(sql)
+        derived = f"({sql}\n) fetched"
+        whole = self.spark.read.jdbc(self.profile.url, derived, properties=self._options)
+        if split is None:
+            return whole
+        pieces = self._pieces(sql, whole, split)
+        return self.spark.read.jdbc(self.profile.url, derived, predicates=pieces, properties=self._options)
+
+    def read(self, table: str) -> DataFrame:
+        return self.query(f"SELECT * FROM {table}")
+
+    def read_keys(self, table: str, keys: Sequence[str]) -> DataFrame:
+        dividers = [field.name for field in self.read(table).select(*columns(keys)).schema if can_divide(field)]
+        split = Split(dividers, int(self._options["numPartitions"])) if dividers else None
+        return self.query(f"SELECT * FROM {table}", split).select(*columns(keys))
+
+    def exists(self, table: str) -> bool:
+        return self.connection.has_table(table)
+
+    def execute(self, statement: str) -> None:
+        """Statements other than row changes run outside transactions, as maintenance often must."""
+        if _CHANGES_ROWS.match(without_literals(statement)):
+            self.connection.change(statement)
+        else:
+            self.connection.run(statement)
+
+    @contextmanager
+    def fetch_for(self, table: str, rows: DataFrame) -> Iterator[Extract]:
+        with Scratch(self.spark, "extract") as folder:
+            yield Extract.fetch(rows, self.read(table).schema if self.exists(table) else None, folder)
+
+    def append(self, table: str, extract: Extract) -> None:
+        with self._staged(table, extract) as rows:
+            self.connection.change(self._dialect.insert(rows))
+
+    def overwrite(self, table: str, extract: Extract) -> None:
+        with self._staged(table, extract) as rows:
+            self.connection.change(f"DELETE FROM {table}")
+            self.connection.change(self._dialect.insert(rows))
+
+    def replace(self, table: str, extract: Extract, conditions: Sequence[KeyCondition]) -> int:
+        names, values = zip(*conditions, strict=True)
+        with self._staged(table, extract) as rows:
+            where = " AND ".join(f"{name} = ?" for name in self._identifiers(self.read(table), names))
+            deleted = self.connection.change(f"DELETE FROM {table} WHERE {where}", *values)
+            self.connection.change(self._dialect.insert(rows))
+        return deleted
+
+    def replace_slices(self, table: str, extract: Extract, keys: Sequence[str]) -> int:
+        with self._staged(table, extract) as rows:
+            statement = self._dialect.delete_slices(rows, self._identifiers(extract.rows, keys))
+            deleted = self.connection.change(statement)
+            self.connection.change(self._dialect.insert(rows))
+        return deleted
+
+    def upsert(self, table: str, extract: Extract, keys: Sequence[str], version: str | None = None) -> None:
+        key_names = self._identifiers(extract.rows, keys)
+        changes = merge.net_changes(extract.rows, keys, extract.listed)
+        if not self.exists(table):
+            self._create(table, changes.keyed)
+            self.connection.run(f"ALTER TABLE {table} ADD UNIQUE ({', '.join(key_names)})")
+        with (
+            self.fetch_for(table, changes.keyed.unionByName(changes.keyless)) as net,
+            self._staged(table, net) as rows,
+        ):
+            if version:
+                (version_name,) = self._identifiers(extract.rows, [version])
+                self.connection.change(self._dialect.discard_outdated(rows, key_names, version_name))
+            for statement in self._dialect.upsert(rows, key_names):
+                self.connection.change(statement)
+
+    def once[T](self, scope: str, key: str, action: Callable[[], T]) -> T:
+        receipts, address = self._receipts_table(), (_digest(scope), key)
+        lookup = f"SELECT outcome FROM {receipts} WHERE scope_id = ? AND action_id = ?"
+        if found := self.connection.fetch(lookup, *address):
+            return json.loads(found[0][0])
+        with self.connection.transaction():
+            result = action()
+            self.connection.change(f"INSERT INTO {receipts} VALUES (?, ?, ?)", *address, json.dumps(result))
+        return result
+
+    def forget(self, scope: str) -> None:
+        self.connection.change(f"DELETE FROM {self._receipts_table()} WHERE scope_id = ?", _digest(scope))
+
+    def close(self) -> None:
+        self.connection.close()
+
+    def _identifiers(self, rows: DataFrame, names: Sequence[str]) -> list[str]:
+        return [self.connection.quote(name) for name in spelled_as_in(rows.schema, names)]
+
+    def _pieces(self, sql: str, whole: DataFrame, split: Split) -> list[str]:
+        """Let the database find the rows at which to cut, one for each piece."""
+        fields = [whole.schema[name] for name in spelled_as_in(whole.schema, split.columns)]
+        names = self._identifiers(whole, split.columns)
+        ((total,),) = self.connection.fetch(f"SELECT COUNT(*) FROM ({sql}\n) src")
+        stride = max(1, math.ceil(int(total) / split.pieces))
+        cut_rows = self.connection.fetch(
+            f"SELECT {', '.join(names)} FROM ({self._dialect.ranked(sql, names)}) ranked"
+            f" WHERE {{fn MOD(row_place, {stride})}} = 0 AND row_place < {total}"
+        )
+        return piece_conditions(names, read_cuts(fields, cut_rows))
+
+    def _write(self, table: str, rows: DataFrame, **options: str) -> None:
+        rows.write.jdbc(self.profile.url, table, "append", {**self._options, **options})
+
+    def _create(self, table: str, rows: DataFrame) -> None:
+        texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+        options = {}
+        if texts and self._dialect.text_type:
+            options["createTableColumnTypes"] = ", ".join(f"{quoted(n)} {self._dialect.text_type}" for n in texts)
+        self._write(table, rows.limit(0), **options)
+
+    @contextmanager
+    def _staged(self, table: str, extract: Extract) -> Iterator[Transfer]:
+        """Put the extract into a staging table that lasts until the surrounding transaction ends."""
+        if not self.exists(table):
+            self._create(table, extract.rows)
+        extract.require_columns_in(self.read(table).schema, table)
+        schema, dot, _ = table.rpartition(".")
+        staging = f"{schema}{dot}{STAGING_PREFIX}{uuid.uuid4().hex[:16]}"
+        values = {}
+        for field in extract.rows.schema:
+            name = self.connection.quote(field.name)
+            is_text = isinstance(field.dataType, StringType)
+            values[name] = self._dialect.staged_text(f"{staging}.{name}") if is_text else f"{staging}.{name}"
+
+        with self.connection.transaction() as afterwards:
+            if statement := self._dialect.create_staging(staging, table, list(values)):
+                self.connection.run(statement)
+            afterwards.callback(self._drop_staging, staging)
+            self._fill(staging, extract)
+            yield Transfer(table, staging, values)
+
+    def _fill(self, staging: str, extract: Extract) -> None:
+        """A task that is lost just after its commit runs again; the surplus shows in the count."""
+        for _ in range(_STAGING_ATTEMPTS):
+            self._write(staging, extract.rows)
+            ((staged,),) = self.connection.fetch(f"SELECT COUNT(*) FROM {staging}")
+            if int(staged) == extract.count:
+                return
+            self.connection.run(f"DELETE FROM {staging}")
+        raise TableError(f"{staged} rows reached the staging table instead of {extract.count}")
+
+    def _drop_staging(self, staging: str) -> None:
+        if self.exists(staging):
+            self.connection.run(f"DROP TABLE {staging}")
+
+    def _receipts_table(self) -> str:
+        table = self.profile.full_name(RECEIPTS_TABLE)
+        if not self.exists(table):
+            self.connection.run(
+                f"CREATE TABLE {table} (scope_id VARCHAR(64) NOT NULL, action_id VARCHAR(64) NOT NULL,"
+                " outcome VARCHAR(1000), PRIMARY KEY (scope_id, action_id))"
+            )
+        return table
+
+
+def _digest(scope: str) -> str:
+    return hashlib.sha256(scope.encode()).hexdigest()

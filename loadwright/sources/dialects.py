@@ -1,0 +1,116 @@
+"""The SQL text by which a database takes rows over from a staging table."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from loadwright.sources.profiles import Profile
+
+
+@dataclass(frozen=True)
+class Transfer:
+    """Rows on their way into ``table``.
+
+    ``values`` maps each quoted target column to the expression that reads it from ``staging``.
+    """
+
+    table: str
+    staging: str
+    values: Mapping[str, str]
+
+    def same_key(self, keys: Sequence[str]) -> str:
+        """The condition that a stored and a staged row have equal keys."""
+        return " AND ".join(f"{self.table}.{key} = {self.values[key]}" for key in keys)
+
+
+class Dialect:
+    """Standard SQL, which also suits Oracle."""
+
+    # The type for text columns of new tables, where Spark's own choice is of no use.
+    text_type: str | None = None
+
+    def create_staging(self, staging: str, table: str, columns: Sequence[str]) -> str | None:
+        """A statement that makes a staging table with the target's types; None leaves it to Spark."""
+        return f"CREATE TABLE {staging} AS SELECT {', '.join(columns)} FROM {table} WHERE 1 = 0"
+
+    def staged_text(self, column: str) -> str:
+        """The expression that reads a text column of a staging table."""
+        return column
+
+    def insert(self, rows: Transfer) -> str:
+        """Insert all staged rows."""
+        return (
+            f"INSERT INTO {rows.table} ({', '.join(rows.values)})"
+            f" SELECT {', '.join(rows.values.values())} FROM {rows.staging}"
+        )
+
+    def delete_slices(self, rows: Transfer, keys: Sequence[str]) -> str:
+        """Delete the stored rows that share their key with a staged one."""
+        return f"DELETE FROM {rows.table} WHERE EXISTS (SELECT 1 FROM {rows.staging} WHERE {rows.same_key(keys)})"
+
+    def discard_outdated(self, rows: Transfer, keys: Sequence[str], version: str) -> str:
+        """Delete the staged rows whose version isn't higher than the stored one."""
+        staged = rows.values[version]
+        return (
+            f"DELETE FROM {rows.staging} WHERE EXISTS (SELECT 1 FROM {rows.table} WHERE {rows.same_key(keys)}"
+            f" AND ({rows.table}.{version} >= {staged} OR {staged} IS NULL))"
+        )
+
+    def upsert(self, rows: Transfer, keys: Sequence[str]) -> list[str]:
+        """Update or insert the staged rows, of which no two have the same key."""
+        insert = f"INSERT ({', '.join(rows.values)}) VALUES ({', '.join(rows.values.values())})"
+        return [f"{self._merge_matches(rows, keys)} WHEN NOT MATCHED THEN {insert}"]
+
+    def _merge_matches(self, rows: Transfer, keys: Sequence[str]) -> str:
+        changes = ", ".join(f"{name} = {value}" for name, value in rows.values.items() if name not in keys)
+        merge = f"MERGE INTO {rows.table} USING {rows.staging} ON ({rows.same_key(keys)})"
+        return f"{merge} WHEN MATCHED THEN UPDATE SET {changes}" if changes else merge
+
+    def ranked(self, query: str, columns: Sequence[str]) -> str:
+        """The ``columns`` of a query, with each row's ``row_place`` in their order."""
+        listed = ", ".join(columns)
+        return f"SELECT {listed}, ROW_NUMBER() OVER (ORDER BY {listed}) AS row_place FROM ({query}\n) src"
+
+
+class MySqlDialect(Dialect):
+    """MySQL and the databases that speak its protocol. The table's unique index finds the clash."""
+
+    def upsert(self, rows: Transfer, keys: Sequence[str]) -> list[str]:
+        changes = ", ".join(f"{rows.table}.{name} = {value}" for name, value in rows.values.items())
+        return [f"{self.insert(rows)} ON DUPLICATE KEY UPDATE {changes}"]
+
+
+class PostgresDialect(Dialect):
+    """PostgreSQL and its relatives. The key must have a unique index."""
+
+    def upsert(self, rows: Transfer, keys: Sequence[str]) -> list[str]:
+        changes = ", ".join(f"{name} = EXCLUDED.{name}" for name in rows.values)
+        return [f"{self.insert(rows)} ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {changes}"]
+
+
+class DerbyDialect(Dialect):
+    """Apache Derby. Spark can write null text only into its CLOB columns, which can't be compared."""
+
+    text_type = "VARCHAR(32672)"
+
+    def create_staging(self, staging: str, table: str, columns: Sequence[str]) -> None:
+        return None
+
+    def staged_text(self, column: str) -> str:
+        return f"CAST({column} AS {self.text_type})"
+
+    def upsert(self, rows: Transfer, keys: Sequence[str]) -> list[str]:
+        """Derby's MERGE crashes when it inserts into a table with an identity column, so it only updates."""
+        insert = f"{self.insert(rows)} WHERE NOT EXISTS (SELECT 1 FROM {rows.table} WHERE {rows.same_key(keys)})"
+        return [insert] if set(rows.values) == set(keys) else [self._merge_matches(rows, keys), insert]
+
+    def ranked(self, query: str, columns: Sequence[str]) -> str:
+        listed = ", ".join(columns)
+        ordered = f"SELECT {listed} FROM ({query}\n) src ORDER BY {listed}"
+        return f"SELECT {listed}, ROW_NUMBER() OVER () AS row_place FROM ({ordered}) ordered"
+
+
+def dialect_of(profile: Profile) -> Dialect:
+    """The dialect that a profile's database speaks."""
+    if profile.url.startswith("jdbc:derby:"):
+        return DerbyDialect()
+    return {"mysql": MySqlDialect, "postgre": PostgresDialect}.get(profile.family, Dialect)()

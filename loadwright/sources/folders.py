@@ -1,0 +1,102 @@
+"""Small files in a folder on any file system that Spark can reach: HDFS, object stores or local."""
+
+import io
+import uuid
+from collections.abc import Mapping, Sequence
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+class Folder:
+    """A folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._hadoop_path(path)
+        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(location).toString()
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def create(self) -> "Folder":
+        """Make the folder unless it is there."""
+        self._fs.mkdirs(self._at(""))
+        return self
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name is in the folder."""
+        return self._fs.exists(self._at(name))
+
+    def last_name(self, glob: str) -> str | None:
+        """The name that sorts last among those matching ``glob``."""
+        found = self._fs.globStatus(self._at(glob))
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def publish(self, name: str, content: bytes) -> None:
+        """Make a new small file appear whole or not at all. An existing file is never replaced."""
+        draft = f".{uuid.uuid4().hex}"
+        stream = self._fs.create(self._at(draft))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that isn't taken yet."""
+        if self.has(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
+
+class OwnFolder(Folder):
+    """A new, uniquely named folder. Only such a folder can be removed again."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._fs.delete(self._at(""), True)
+
+
+class Journal:
+    """An append-only Parquet table for the few rows at a time that a job writes about itself.
+
+    The files are written directly, so a line costs no Spark job and an error can still be
+    recorded when the cluster is what failed.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType):
+        self.folder = folder.create()
+        self.schema = schema
+
+    def append(self, rows: Sequence[Mapping[str, object]], name: str | None = None) -> None:
+        """Add rows as one file. Giving it a ``name`` lets ``has`` find it without a scan."""
+        content = io.BytesIO()
+        pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(self.schema)), content)
+        self.folder.publish(f"{name or uuid.uuid4().hex}.parquet", content.getvalue())
+
+    def has(self, name: str) -> bool:
+        """Whether rows were appended under that name."""
+        return self.folder.has(f"{name}.parquet")
+
+    def read(self) -> DataFrame:
+        """All rows appended so far."""
+        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)

@@ -1,0 +1,118 @@
+"""One JDBC connection, for the statements that Spark's JDBC source can't send."""
+
+from collections.abc import Iterator
+from contextlib import ExitStack, closing, contextmanager
+from datetime import date
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+from loadwright.sources.profiles import Profile
+
+# The SQLSTATE classes with which databases report an unknown table or schema.
+_UNKNOWN_NAME_STATES = ("42", "3F", "S0")
+
+
+class JdbcConnection:
+    """Opened in Spark's own JVM at first use, so it needs no database client for Python."""
+
+    def __init__(self, spark: SparkSession, profile: Profile):
+        self._jvm = spark._jvm
+        self._profile = profile
+        self._open = None
+        self._afterwards: ExitStack | None = None
+
+    @property
+    def login(self) -> dict[str, str]:
+        """The profile's JDBC connection properties."""
+        given = {"user": self._profile.user, "password": self._profile.password, **self._profile.options}
+        return {name: value for name, value in given.items() if value is not None}
+
+    @property
+    def _connection(self):
+        if self._open is None:
+            properties = self._jvm.java.util.Properties()
+            properties.update(self.login)
+            self._open = getattr(self._jvm, self._profile.driver_class)().connect(self._profile.url, properties)
+            if self._open is None:
+                raise ConnectionError(f"the JDBC class of profile {self._profile.name} doesn't accept its URL")
+        return self._open
+
+    def close(self) -> None:
+        """Close the connection if it is open."""
+        connection, self._open = self._open, None
+        if connection is not None:
+            connection.close()
+
+    def quote(self, name: str) -> str:
+        """``name`` as an identifier of this database."""
+        mark = self._connection.getMetaData().getIdentifierQuoteString()
+        return mark + name.replace(mark, mark * 2) + mark
+
+    def has_table(self, table: str) -> bool:
+        """Whether the table exists. Some databases give up an open transaction if it doesn't."""
+        try:
+            self.fetch(f"SELECT 1 FROM {table} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if (error.java_exception.getSQLState() or "").startswith(_UNKNOWN_NAME_STATES):
+                return False
+            raise
+        return True
+
+    def fetch(self, sql: str, *parameters: object) -> list[tuple[str | None, ...]]:
+        """The few rows of a query, each value as text."""
+        with self._prepared(sql, parameters) as statement:
+            result = statement.executeQuery()
+            places = range(1, result.getMetaData().getColumnCount() + 1)
+            return [tuple(result.getString(place) for place in places) for _ in iter(result.next, False)]
+
+    def run(self, sql: str) -> None:
+        """Send a statement as it is. Unless a transaction has begun, it commits by itself."""
+        with closing(self._connection.createStatement()) as statement:
+            statement.execute(sql)
+
+    def change(self, sql: str, *parameters: object) -> int:
+        """Change rows as part of the surrounding transaction, or in one of its own, and count them."""
+        with self.transaction():
+            self._connection.setAutoCommit(False)
+            with self._prepared(sql, parameters) as statement:
+                statement.execute()
+                return statement.getUpdateCount()
+
+    @contextmanager
+    def transaction(self) -> Iterator[ExitStack]:
+        """Commit all changes within together; what is put on the yielded stack runs after the end.
+
+        The database's transaction begins only with the first ``change``, so tables that other
+        connections must see can still be made before that.
+        """
+        if self._afterwards is not None:
+            yield self._afterwards
+            return
+        try:
+            with ExitStack() as self._afterwards:
+                try:
+                    yield self._afterwards
+                    if not self._connection.getAutoCommit():
+                        self._connection.commit()
+                finally:
+                    self._leave_transaction()
+        finally:
+            self._afterwards = None
+
+    def _leave_transaction(self) -> None:
+        """Undo what wasn't committed. A connection that the database has dropped is opened anew at next use."""
+        if self._open is None or self._open.isClosed():
+            self._open = None
+        elif not self._open.getAutoCommit():
+            self._open.rollback()
+            self._open.setAutoCommit(True)
+
+    @contextmanager
+    def _prepared(self, sql: str, parameters: tuple[object, ...]) -> Iterator:
+        with closing(self._connection.prepareStatement(sql)) as statement:
+            for place, value in enumerate(parameters, start=1):
+                if type(value) is date:
+                    value = self._jvm.java.sql.Date.valueOf(value.isoformat())
+                statement.setObject(place, value)
+            yield statement

@@ -1,0 +1,49 @@
+"""Conditions that divide a query's rows among several connections.
+
+Spark's own JDBC partitioning cuts a column's range into equal widths, which leaves nearly all
+rows in one piece when the values are skewed. These pieces are cut at evenly spaced rows instead.
+"""
+
+from collections.abc import Iterable, Sequence
+from datetime import date
+from decimal import Decimal
+from itertools import pairwise
+
+from pyspark.sql import types as T
+
+from loadwright.errors import SpecError
+
+type Cut = tuple[Decimal | date | None, ...]
+
+
+def can_divide(field: T.StructField) -> bool:
+    """Only exact numbers and dates can divide a query, since all databases sort them alike."""
+    return isinstance(field.dataType, T.IntegralType | T.DecimalType | T.DateType)
+
+
+def read_cuts(fields: Sequence[T.StructField], rows: Iterable[Sequence[str | None]]) -> list[Cut]:
+    """The distinct rows at which to cut, given as text, in ascending order with nulls last."""
+    readers = []
+    for field in fields:
+        if not can_divide(field):
+            raise SpecError(f"can't split by {field.name}, which is neither an exact number nor a date")
+        readers.append(date.fromisoformat if isinstance(field.dataType, T.DateType) else Decimal)
+    cuts = {tuple(text and read(text) for read, text in zip(readers, row, strict=True)) for row in rows}
+    return sorted(cuts, key=lambda cut: [(value is None, value or 0) for value in cut])
+
+
+def piece_conditions(columns: Sequence[str], cuts: Sequence[Cut]) -> list[str]:
+    """One SQL condition per piece. Every row, with or without nulls, meets exactly one of them."""
+    up_to = ["1 = 0", *(_at_or_before(columns, cut) for cut in cuts), "1 = 1"]
+    return [f"NOT ({lower}) AND ({upper})" for lower, upper in pairwise(up_to)]
+
+
+def _at_or_before(columns: Sequence[str], cut: Cut) -> str:
+    """A condition that is never unknown, so that its negation holds all other rows."""
+    if not columns:
+        return "1 = 1"
+    name, value, rest = columns[0], cut[0], _at_or_before(columns[1:], cut[1:])
+    if value is None:
+        return f"{name} IS NOT NULL OR ({rest})"
+    literal = f"{{d '{value}'}}" if isinstance(value, date) else f"{value:f}"
+    return f"{name} IS NOT NULL AND ({name} < {literal} OR ({name} = {literal} AND ({rest})))"

@@ -1,0 +1,286 @@
+"""Parquet tables as the source and target of loads, with Spark SQL as their dialect.
+
+An append writes the new rows once and touches nothing else. A delete, update or upsert first
+looks for the files that hold affected rows, reading only the columns it needs, and rewrites
+just those files.
+"""
+
+import posixpath
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from loadwright.errors import TableError
+from loadwright.functions.columns import all_of, column, columns, quoted
+from loadwright.operators import merge
+from loadwright.operators.field_map import KeyCondition
+from loadwright.sources.folders import Folder, OwnFolder
+from loadwright.sources.lake_catalog import Catalog, TableEntry
+from loadwright.sources.lake_statements import split_statement
+from loadwright.sources.parquet_files import numbered, rows_per_file, with_file
+from loadwright.sources.sql_text import without_literals, without_terminator
+from loadwright.sources.store import Extract, Split, spelled_as_in
+
+type Transform = Callable[[DataFrame], DataFrame]
+
+
+class Lake:
+    """The tables under one root folder; see ``Store`` for the methods that loads use.
+
+    Table names ignore case and may be qualified by any of the lake's ``databases``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, databases: Iterable[str] = ()):
+        self.spark = spark
+        self.root = Folder(spark, root)
+        self._databases = {name.lower() for name in databases}
+        self._catalog = Catalog(self.root / "_catalog")
+
+    def attach(self, table: str, path: str, auto_increment: str | None = None) -> None:
+        """Make a table of an existing Parquet file or folder, which is neither copied nor ever changed."""
+        location = Folder(self.spark, path).path
+        with self.transaction():
+            self.create(table, self.spark.read.parquet(location).schema, auto_increment)
+            self._entry(table).paths.append(location)
+
+    def create(self, table: str, schema: StructType, auto_increment: str | None = None) -> None:
+        """Make an empty table. It numbers new rows itself where they lack its ``auto_increment`` column."""
+        counter = auto_increment and spelled_as_in(schema, [auto_increment])[0]
+        with self._catalog.transaction() as contents:
+            if self.exists(table):
+                raise TableError(f"table {table} already exists")
+            contents.tables[self._name(table)] = TableEntry(schema.toNullable().jsonValue(), [], counter)
+
+    def ensure(self, table: str, schema: StructType) -> None:
+        """Make an empty table unless there is one of that name."""
+        with self.transaction():
+            if not self.exists(table):
+                self.create(table, schema)
+
+    def drop(self, table: str) -> None:
+        """Take a table out of the catalog. Its files stay."""
+        with self._catalog.transaction() as contents:
+            self._entry(table)
+            del contents.tables[self._name(table)]
+
+    def transaction(self) -> AbstractContextManager:
+        """Make all writes within take effect together, on however many tables."""
+        return self._catalog.transaction()
+
+    def exists(self, table: str) -> bool:
+        return self._name(table) in self._catalog.current().tables
+
+    def read(self, table: str) -> DataFrame:
+        entry = self._entry(table)
+        return self._scan(entry.schema, entry.paths)
+
+    def read_keys(self, table: str, keys: Sequence[str]) -> DataFrame:
+        return self.read(table).select(*columns(keys))
+
+    def query(self, sql: str, split: Split | None = None) -> DataFrame:
+        return self._select(without_terminator(sql))
+
+    def execute(self, statement: str) -> None:
+        parts = split_statement(statement)
+        match parts.verb:
+            case "delete" | "truncate":
+                self.delete(parts.table, parts.condition, parts.alias)
+            case "update":
+                self.update(parts.table, parts.assignments, parts.condition, parts.alias)
+            case "insert":
+                names = re.findall(r"\w+", parts.columns or "") or self._entry(parts.table).schema.names
+                with self.fetch_for(parts.table, self.query(parts.query).toDF(*names)) as extract:
+                    self.append(parts.table, extract)
+            case "create":
+                make = self.ensure if parts.lenient else self.create
+                make(parts.table, StructType.fromDDL(parts.columns))
+            case "drop" if not parts.lenient or self.exists(parts.table):
+                self.drop(parts.table)
+
+    def save(self, table: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the whole table, even if there are none, and return them as read back."""
+        with self.fetch_for(table, rows) as extract:
+            self.overwrite(table, extract)
+        return self.read(table)
+
+    @contextmanager
+    def fetch_for(self, table: str, rows: DataFrame) -> Iterator[Extract]:
+        folder = self._new_folder(table)
+        try:
+            yield Extract.fetch(rows, self._entry(table).schema if self.exists(table) else None, folder)
+        finally:
+            if not (self.exists(table) and folder.path in self._entry(table).paths):
+                folder.remove()
+
+    def append(self, table: str, extract: Extract) -> None:
+        with self._loading(table, extract) as entry:
+            self._add(table, entry, extract)
+
+    def overwrite(self, table: str, extract: Extract) -> None:
+        with self._loading(table, extract) as entry:
+            entry.paths.clear()
+            self._add(table, entry, extract)
+
+    def replace(self, table: str, extract: Extract, conditions: Sequence[KeyCondition]) -> int:
+        with self._loading(table, extract) as entry:
+            deleted = self.delete_by_key(table, conditions)
+            self._add(table, entry, extract)
+        return deleted
+
+    def replace_slices(self, table: str, extract: Extract, keys: Sequence[str]) -> int:
+        with self._loading(table, extract) as entry:
+            deleted = self._rewrite(
+                table,
+                affected=lambda rows: merge.with_key_in(rows, extract.rows, keys),
+                rewritten=lambda rows: merge.without_key_in(rows, extract.rows, keys),
+            )
+            self._add(table, entry, extract)
+        return deleted
+
+    def upsert(self, table: str, extract: Extract, keys: Sequence[str], version: str | None = None) -> None:
+        with self._loading(table, extract) as entry:
+            changes = merge.net_changes(self._numbered(entry, extract), keys, extract.listed)
+            files = self._take_files(entry, lambda rows: merge.with_key_in(rows, extract.rows, keys))
+            stored = self._scan(entry.schema, list(files))
+            entry.paths.append(self._write(table, merge.upsert(stored, changes, keys, extract.listed, version)))
+
+    def delete_by_key(self, table: str, conditions: Sequence[KeyCondition]) -> int:
+        """Delete the rows that meet all of one or more conditions, and count them."""
+        met = all_of(column(name) == F.lit(value) for name, value in conditions)
+        return self._rewrite(table, lambda rows: rows.where(met), lambda rows: rows.where(~met.eqNullSafe(True)))
+
+    def delete(self, table: str, condition: str | None = None, alias: str | None = None) -> None:
+        """Delete the rows that meet a SQL condition, which may query other tables; without one, all."""
+        if condition is None:
+            with self.transaction():
+                self._entry(table).paths.clear()
+            return
+        rows_where = f"SELECT * FROM _stored {quoted(alias or self._name(table))} WHERE"
+        self._rewrite(
+            table,
+            affected=lambda rows: self._select(f"{rows_where} {condition}", rows),
+            rewritten=lambda rows: self._select(f"{rows_where} NOT coalesce(({condition}\n), false)", rows),
+        )
+
+    def update(
+        self, table: str, values: Mapping[str, str], condition: str | None = None, alias: str | None = None
+    ) -> None:
+        """Set columns to SQL expressions over the old row, where a SQL condition is met."""
+        schema, condition = self._entry(table).schema, condition or "true"
+        outputs = {name: quoted(name) for name in schema.names}
+        for name, value in zip(spelled_as_in(schema, list(values)), values.values(), strict=True):
+            typed = f"CAST(({value}\n) AS {schema[name].dataType.simpleString()})"
+            outputs[name] = f"if(({condition}\n), {typed}, {quoted(name)}) AS {quoted(name)}"
+        source = f"FROM _stored {quoted(alias or self._name(table))}"
+        self._rewrite(
+            table,
+            affected=lambda rows: self._select(f"SELECT * {source} WHERE {condition}", rows),
+            rewritten=lambda rows: self._select(f"SELECT {', '.join(outputs.values())} {source}", rows),
+        )
+
+    def once[T](self, scope: str, key: str, action: Callable[[], T]) -> T:
+        with self._catalog.transaction() as contents:
+            if key not in contents.receipts.get(scope, {}):
+                result = action()
+                contents.receipts.setdefault(scope, {})[key] = result
+            return contents.receipts[scope][key]
+
+    def forget(self, scope: str) -> None:
+        with self._catalog.transaction() as contents:
+            contents.receipts.pop(scope, None)
+
+    def close(self) -> None:
+        """A lake holds no connection."""
+
+    def _name(self, table: str) -> str:
+        database, _, name = table.replace("`", "").lower().rpartition(".")
+        if database and database not in self._databases:
+            raise TableError(f"table {table} is in a database that this lake doesn't hold")
+        if not re.fullmatch(r"[^\W_]\w*", name):
+            raise TableError(f"{table!r} is not a table name")
+        return name
+
+    def _entry(self, table: str) -> TableEntry:
+        if entry := self._catalog.current().tables.get(self._name(table)):
+            return entry
+        raise TableError(f"there is no table {table}")
+
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*(re.sub(r"([\\*?\[\]{}])", r"\\\1", p) for p in paths))
+        return rows if paths else rows.limit(0)
+
+    def _select(self, sql: str, stored: DataFrame | None = None) -> DataFrame:
+        """Run a query with the tables that it names bound in a WITH clause, leaving no view behind."""
+        outline = without_literals(sql)
+        tables = self._catalog.current().tables
+        for found in reversed(list(re.finditer(r"(?<![\w.])`?(\w+)`?\.(?=`?(\w+))", outline))):
+            if found[1].lower() in self._databases and found[2].lower() in tables:
+                sql = sql[: found.start()] + sql[found.end() :]
+        bound = {name: self.read(name) for name in tables.keys() & set(re.findall(r"\w+", outline.lower()))}
+        if stored is not None:
+            bound["_stored"] = stored
+        if not bound:
+            return self.spark.sql(f"SELECT * FROM ({sql}\n)")
+        clauses = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{t{n}}})" for n, name in enumerate(bound))
+        body = sql.replace("{", "{{").replace("}", "}}")
+        frames = {f"t{n}": rows for n, rows in enumerate(bound.values())}
+        return self.spark.sql(f"WITH {clauses} SELECT * FROM ({body}\n)", **frames)
+
+    def _new_folder(self, table: str) -> OwnFolder:
+        return OwnFolder(self.root, f"{self._name(table)}/rows")
+
+    def _write(self, table: str, rows: DataFrame) -> str:
+        path = self._new_folder(table).path
+        rows.write.parquet(path)
+        return path
+
+    @contextmanager
+    def _loading(self, table: str, extract: Extract) -> Iterator[TableEntry]:
+        with self.transaction():
+            if not self.exists(table):
+                self.create(table, StructType([extract.rows.schema[name] for name in extract.listed]))
+            entry = self._entry(table)
+            extract.require_columns_in(entry.schema, table)
+            yield entry
+
+    def _add(self, table: str, entry: TableEntry, extract: Extract) -> None:
+        rows = self._numbered(entry, extract)
+        entry.paths.append(extract.path if rows is extract.rows else self._write(table, rows))
+
+    def _numbered(self, entry: TableEntry, extract: Extract) -> DataFrame:
+        counter = entry.auto_increment
+        if counter is None or counter in extract.listed:
+            return extract.rows
+        highest = self._scan(entry.schema, entry.paths).agg(F.max(column(counter))).first()[0] or 0
+        return numbered(extract.rows, entry.schema[counter], first=highest + 1)
+
+    def _take_files(self, entry: TableEntry, affected: Transform) -> dict[str, int]:
+        """Take the files with affected rows out of the table, and count those rows per file."""
+        if not entry.paths:
+            return {}
+        counts = rows_per_file(affected(with_file(self._scan(entry.schema, entry.paths))))
+        files = {_plain_path(file): count for file, count in counts.items()}
+        holders = files.keys() | {posixpath.dirname(file) for file in files}
+        opened = [path for path in entry.paths if path in holders]
+        siblings = map(_plain_path, self._scan(entry.schema, opened).inputFiles())
+        entry.paths = [path for path in [*entry.paths, *siblings] if path not in holders]
+        return files
+
+    def _rewrite(self, table: str, affected: Transform, rewritten: Transform) -> int:
+        with self.transaction():
+            entry = self._entry(table)
+            files = self._take_files(entry, affected)
+            rows = rewritten(self._scan(entry.schema, list(files)))
+            if files:
+                entry.paths.append(self._write(table, rows))
+        return sum(files.values())
+
+
+def _plain_path(url: str) -> str:
+    """A file's URL, as Spark reports it, spelled as a ``Folder`` spells paths."""
+    return unquote(url).replace(":///", ":/", 1)

@@ -1,0 +1,97 @@
+"""Which Parquet folders make up which table of a lake.
+
+Spark can't overwrite a folder that it is reading, and a write to two folders can stop between
+them. So data only ever goes to new folders, and it becomes visible when the next numbered
+catalog file appears. A job that dies earlier leaves every table as it was.
+"""
+
+import copy
+import json
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from pyspark.sql.types import StructType
+
+from loadwright.errors import TableError
+from loadwright.sources.folders import Folder
+
+
+@dataclass
+class TableEntry:
+    """A table's columns, and the Parquet folders and single files that hold its rows."""
+
+    columns: dict[str, Any]
+    paths: list[str] = field(default_factory=list)
+    auto_increment: str | None = None
+
+    @property
+    def schema(self) -> StructType:
+        """The columns as a Spark schema."""
+        return StructType.fromJson(self.columns)
+
+
+@dataclass
+class Contents:
+    """One version of the catalog: its tables, and the receipts of work that must not be repeated."""
+
+    tables: dict[str, TableEntry] = field(default_factory=dict)
+    receipts: dict[str, dict[str, Any]] = field(default_factory=dict)
+
+
+class Catalog:
+    """The numbered catalog files in one folder. Any process may read; one at a time should write."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._writing = threading.RLock()
+        self._thread = threading.local()
+        newest = folder.last_name("[0-9]*.json")
+        self._known = self._load(int(newest.removesuffix(".json"))) if newest else (0, Contents())
+
+    def current(self) -> Contents:
+        """The newest version, with the changes of this thread's open transaction."""
+        return getattr(self._thread, "draft", None) or self._newest()[1]
+
+    @contextmanager
+    def transaction(self) -> Iterator[Contents]:
+        """Contents to change. They are published when the outermost transaction ends without error."""
+        if draft := getattr(self._thread, "draft", None):
+            yield draft
+            return
+        with self._writing:
+            version, before = self._newest()
+            self._thread.draft = draft = copy.deepcopy(before)
+            try:
+                yield draft
+            finally:
+                self._thread.draft = None
+            if draft != before:
+                self._publish(version + 1, draft)
+
+    def _newest(self) -> tuple[int, Contents]:
+        known = self._known
+        version = known[0]
+        while self._folder.has(_file_name(version + 1)):
+            version += 1
+        if version > known[0]:
+            self._known = known = self._load(version)
+        return known
+
+    def _load(self, version: int) -> tuple[int, Contents]:
+        stored = json.loads(self._folder.read(_file_name(version)))
+        tables = {name: TableEntry(**entry) for name, entry in stored["tables"].items()}
+        return version, Contents(tables, stored["receipts"])
+
+    def _publish(self, version: int, contents: Contents) -> None:
+        try:
+            self._folder.publish(_file_name(version), json.dumps(asdict(contents)).encode())
+        except FileExistsError as clash:
+            raise TableError("another writer changed the lake meanwhile; nothing was written") from clash
+        self._known = (version, contents)
+
+
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"

@@ -1,0 +1,39 @@
+"""Rows by the Parquet file that holds them.
+
+What is collected here has one entry per file, like the listing that Spark keeps for any scan.
+"""
+
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
+
+_FILE = "_file"
+
+
+def with_file(scan: DataFrame) -> DataFrame:
+    """A file scan with each row's file alongside, for ``rows_per_file``."""
+    return scan.selectExpr("*", f"_metadata.file_path AS {_FILE}")
+
+
+def rows_per_file(rows: DataFrame) -> dict[str, int]:
+    """The number of rows for each file URL that has any."""
+    return dict(rows.groupBy(_FILE).count().collect())
+
+
+def numbered(scan: DataFrame, counter: StructField, first: int) -> DataFrame:
+    """Number the rows of a file scan from ``first``, without gaps and without sorting them.
+
+    A row's number follows from its place in its file, so a retried task assigns the same one.
+    """
+    rows = with_file(scan).withColumn("_place", F.col("_metadata.row_index"))
+    sizes = dict(sorted(rows_per_file(rows).items()))
+    starts = list(accumulate(sizes.values(), initial=first))[:-1]
+    per_file = pa.table({_FILE: pa.array(sizes, pa.string()), "_start": pa.array(starts, pa.int64())})
+    return (
+        rows.join(scan.sparkSession.createDataFrame(per_file), _FILE)
+        .withColumn(counter.name, F.expr("_start + _place").cast(counter.dataType))
+        .drop(_FILE, "_place", "_start")
+    )

@@ -1,0 +1,61 @@
+"""Intermediate tables, kept where they outlive any executor: under ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+from functools import cache
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from loadwright.errors import SettingsError
+from loadwright.sources.folders import Folder, OwnFolder
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="loadwright-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that the cluster names for intermediate data.
+
+    Only a session on a single machine may leave it unset. It then gets a temporary folder that
+    lasts as long as this process.
+    """
+    if named := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return Folder(spark, named)
+    if not spark.sparkContext.master.startswith("local"):
+        raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
+    return Folder(spark, f"file:{_local_folder().name}")
+
+
+def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, int]:
+    """Write ``rows`` to a new Parquet folder; the same pass yields ``count`` and any further aggregates."""
+    observation = Observation()
+    aggregates = [value.alias(name) for name, value in {"count": F.count("*"), **measures}.items()]
+    rows.observe(observation, *aggregates).write.parquet(path)
+    return observation.get
+
+
+class Scratch(OwnFolder):
+    """A folder of intermediate tables. As a context manager it removes them at the end."""
+
+    def __init__(self, spark: SparkSession, label: str = "scratch"):
+        super().__init__(shared_folder(spark), label)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return them as read back, their lineage cut."""
+        return self.keep_measured(rows)[0]
+
+    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
+        """Like ``keep``, along with the measures of ``write_measured``."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        measured = write_measured(rows, path, **measures)
+        return self.spark.read.schema(rows.schema).parquet(path), measured
