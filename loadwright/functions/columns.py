@@ -1,4 +1,4 @@
-"""Small helpers for columns whose names come from specs and databases rather than from code."""
+"""Small helpers for building expressions, also over columns whose names come from specs and databases."""
 
 import operator
 from collections.abc import Iterable
@@ -36,3 +36,13 @@ def all_present(names: Iterable[str]) -> Column:
 def any_present(names: Iterable[str]) -> Column:
     """Whether one of the named columns isn't null. Unlike ``dropna``, this counts NaN as a value."""
     return F.expr(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly ``value`` that later filters don't compute again, as Spark moves none below a generator."""
+    return F.explode(F.array(value))
+
+
+def let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` standing for ``value``, which is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

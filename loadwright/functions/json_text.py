@@ -1,157 +1,134 @@
-"""Strict JSON as column expressions.
+r"""Strict JSON as column expressions.
 
 ``from_json`` alone is too forgiving for texts that people edit: it ignores whatever follows the
-first value, can't tell the number 5 from the string "5", and respells 1.50 as 1.5. Here it still
-checks the syntax and decodes names and strings, while a pattern recovers each value as written.
+first value, and it can't tell the number 5 from the string "5". Both are mended by putting a
+space after every quote before parsing. Outside a string the space means nothing, and inside it
+marks the string as one. A closing member whose name has no mark then can't come from the text, so
+finding it proves that the text was exactly one value.
 
-A *JSON value* column is a struct of
-
-* ``kind``: string, number, boolean, null, object or array;
-* ``text``: the decoded string, null for JSON's null, and any other value exactly as written.
+A *JSON value* is the marked text that this yields, or null for JSON's null. ``text_of`` and
+``value_as`` read it. They take and give SQL text, so that they can be used inside SQL lambdas.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadwright.functions.columns import let, quoted
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FLAT = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
-_SHALLOW = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{_FLAT})*+[\]}}]'
-# Matches one value after another, then the closing bracket (with an empty group) if it ends the text.
-_NEXT_VALUE = (
-    rf"\G\s*+(?:[\[{{,]\s*+(?:{_STRING}\s*+:\s*+)?+({_STRING}|{_SHALLOW}|[\w.+-]++)"
-    r"|[\[{]?\s*+[\]}]\s*+\z)"
-)
-_UP_TO_NEXT_MARK = rf'\G(?:[^"\[\]{{}},:]++|{_STRING})*+[\[\]{{}},:]'
-
-# The expressions below are SQL text over `doc`: Spark takes them in one call, where the same
-# trees built column by column take hundreds.
-
-# The slow way for nesting deeper than the pattern follows: cut at the marks of the outermost
-# level. Text after the closing bracket shows up as surplus values.
-_VALUES_BY_DEPTH = rf"""
+_FLAT_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
+_UP_TO_NEXT_SIGN = rf'\G(?:\A\s*+|(?:[^"\[\]{{}},:]++|{_STRING}|{_FLAT_CONTAINER})*+)[\[\]{{}},:]'
+
+# Escaped quotes are respelled first, so that every quote left opens or closes a string.
+_MARKED = r"""replace(replace(replace(doc, r'\\', r'\u005c'), r'\"', r'\u0022'), '"', '" ')"""
+
+# The values of the object `doc` as written: cut at the colons and commas of its outermost level.
+_WRITTEN_VALUES = rf"""
     aggregate(
-        transform(regexp_extract_all(doc, r'{_UP_TO_NEXT_MARK}', 0), piece -> named_struct(
-            'size', length(piece),
-            'mark', right(piece, 1),
-            'rise', decode(right(piece, 1), '{{', 1, '[', 1, '}}', -1, ']', -1, 0))),
-        named_struct('depth', 0, 'cut', 0, 'seen', 0, 'found', CAST(array() AS array<string>)),
+        transform(regexp_extract_all(doc, r'{_UP_TO_NEXT_SIGN}', 0), piece -> named_struct(
+            'text', piece,
+            'rise', CASE WHEN endswith(piece, '{{') OR endswith(piece, '[') THEN 1
+                         WHEN endswith(piece, '}}') OR endswith(piece, ']') THEN -1 ELSE 0 END)),
+        named_struct('depth', 0, 'begun', '', 'found', CAST(array() AS array<string>)),
         (scan, piece) -> named_struct(
             'depth', scan.depth + piece.rise,
-            'cut', if(scan.depth + greatest(piece.rise, 0) <= 1, scan.seen + piece.size, scan.cut),
-            'seen', scan.seen + piece.size,
-            'found', if(
-                scan.depth <= 1 AND (piece.mark = ',' OR piece.rise < 0),
-                array_append(scan.found, btrim(
-                    substr(doc, scan.cut + 1, scan.seen + piece.size - scan.cut - 1), ' \t\r\n')),
-                scan.found)),
-        scan -> scan.found)
-"""
-
-_WRITTEN_VALUES = f"""
-    transform(
-        array(regexp_extract_all(doc, r'{_NEXT_VALUE}', 1)),
-        quick -> if(try_element_at(quick, -1) = '', array_remove(quick, ''), {_VALUES_BY_DEPTH})
-    )[0]
+            'begun', if(scan.depth + greatest(piece.rise, 0) > 1, scan.begun || piece.text, ''),
+            'found', if(scan.depth = 1 AND (piece.rise < 0 OR endswith(piece.text, ',')),
+                        array_append(scan.found, scan.begun || piece.text), scan.found)),
+        scan -> transform(scan.found, value -> btrim(left(value, length(value) - 1), ' \t\r\n')))
 """
 
-_JSON_VALUE = """
-    (written, decoded) -> named_struct(
-        'kind', decode(left(written, 1), '"', 'string', '{', 'object', '[', 'array',
-                       't', 'boolean', 'f', 'boolean', 'n', 'null', 'number'),
-        'text', if(startswith(written, '"') OR written = 'null', decoded, written))
-"""
-
-_LAST_OF_EACH_NAME = """
-    if(size(array_distinct(map_keys(parsed.doc))) = size(items),
-       map_from_arrays(map_keys(parsed.doc), items),
-       transform(array(reverse(map_keys(parsed.doc))), backwards -> map_from_entries(filter(
-           zip_with(map_keys(parsed.doc), items, (name, item) -> named_struct('name', name, 'item', item)),
-           (entry, i) -> array_position(backwards, entry.name) = size(items) - i)))[0])
-"""
-
-
-def _container_reader(opener: str, schema: str, decoded: str, result: str) -> str:
-    """A SQL lambda that reads one object or array, given how to build ``result`` from its ``items``."""
-    return rf"""
-        doc -> CASE WHEN doc RLIKE r'\A\s*\{opener}' THEN transform(
-            array(from_json(concat('{{"doc":', doc, '}}'), 'doc {schema}, broken string', map(
-                'columnNameOfCorruptRecord', 'broken',
-                'allowSingleQuotes', 'false',
-                'allowNonNumericNumbers', 'false'))),
-            parsed -> CASE WHEN parsed.broken IS NULL THEN transform(
-                array(zip_with({_WRITTEN_VALUES}, {decoded}, {_JSON_VALUE})),
-                items -> CASE WHEN size(items) = size(parsed.doc) THEN {result} END
-            )[0] END
-        )[0] END
-    """
-
-
-_READ_OBJECT = _container_reader("{", "map<string,string>", "map_values(parsed.doc)", _LAST_OF_EACH_NAME)
-_READ_ARRAY = _container_reader("[", "array<string>", "parsed.doc", "items")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), 0)
 
+def text_of(value: str) -> str:
+    """SQL for a JSON value's text: the string itself, or else its JSON."""
+    return f"if(startswith({value}, ' '), substr({value}, 2), {value})"
 
-def object_members(text: Column) -> Column:
-    """A map from member name to JSON value; null unless ``text`` is exactly one strict JSON object.
-
-    Names are exact, and of a repeated name the last counts.
-    """
-    return F.get(F.call_function("transform", F.array(text), F.expr(_READ_OBJECT)), 0)
 
+def kind_of(value: str) -> str:
+    """SQL for a JSON value's kind: string, number, boolean, object, array, or null for JSON's null."""
+    signs = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "": "number"}
+    cases = " ".join(f"WHEN startswith({value}, '{sign}') THEN '{kind}'" for sign, kind in signs.items())
+    return f"CASE {cases} END"
 
-def array_elements(text: Column) -> Column:
-    """An array of JSON values; null unless ``text`` is exactly one strict JSON array."""
-    return F.get(F.call_function("transform", F.array(text), F.expr(_READ_ARRAY)), 0)
 
-
-# The JSON kind that each Spark type accepts.
-_KINDS = {
-    T.StringType: "string",
-    T.LongType: "number",
-    T.DoubleType: "number",
-    T.BooleanType: "boolean",
-    T.StructType: "object",
-    T.ArrayType: "array",
-}
-
-
-def value_as(value: Column, data_type: T.DataType) -> Column:
-    """A JSON value as ``data_type``, or null if it is of another JSON type. Nothing is coerced.
+def value_as(value: str, data_type: T.DataType) -> str:
+    """SQL for a JSON value as ``data_type``, or null if it is of another JSON type. Nothing is coerced.
 
     A bigint is a number written without point or exponent that fits 64 bits.
     """
-    if type(data_type) not in _KINDS:
-        raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
-    accepted = f"item.kind = '{_KINDS[type(data_type)]}'"
-    if isinstance(data_type, T.LongType):
-        accepted += " AND item.text NOT RLIKE '[.eE]'"
-    pick = F.expr(f"item -> CASE WHEN {accepted} THEN item.text END")
-    text = F.get(F.call_function("transform", F.array(value), pick), 0)
-    if isinstance(data_type, T.StructType):
-        return strict_from_json(text, data_type)
-    if isinstance(data_type, T.ArrayType):
-        return F.transform(array_elements(text), lambda element: value_as(element, data_type.elementType))
-    return text if isinstance(data_type, T.StringType) else text.try_cast(data_type.simpleString())
+    match data_type:
+        case T.StringType():
+            return f"if(startswith({value}, ' '), substr({value}, 2), NULL)"
+        case T.BooleanType():
+            return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
+        case T.LongType():
+            return rf"try_cast(if({value} RLIKE r'\A-?[0-9]+\z', {value}, NULL) AS bigint)"
+        case T.DoubleType():
+            return f"""CAST(if({kind_of(value)} = 'number', btrim({value}, '"'), NULL) AS double)"""
+        case T.ArrayType():
+            elements = f"from_json(if(startswith({value}, '['), {value}, NULL), 'array<string>')"
+            return f"transform({elements}, element -> {value_as('element', data_type.elementType)})"
+        case T.StructType():
+            members = f"from_json(if(startswith({value}, '{{'), {value}, NULL), '{_as_values(data_type)}')"
+            return _typed_struct(members, data_type)
+    raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
 
 
 def strict_from_json(text: Column, schema: T.StructType) -> Column:
     """A struct of ``schema``; null unless ``text`` is exactly one strict JSON object.
 
-    A member that is missing, null or of another JSON type is null in its own field only.
+    Names are exact, and of a repeated name the last counts. A member that is missing, null or of
+    another JSON type is null in its own field only.
     """
+    members = _one_object(f"struct<{_as_values(schema)}, closing string>")
+    return _applied_to(text, _typed_struct(members, schema))
 
-    def to_struct(members: Column) -> Column:
-        fields = [
-            value_as(F.try_element_at(members, F.lit(field.name)), field.dataType).alias(field.name)
-            for field in schema
-        ]
-        return F.when(F.isnotnull(members), F.struct(*fields))
 
-    return let(object_members(text), to_struct)
+def object_members(text: Column, verbatim: str | None = None) -> Column:
+    """A map from member name to JSON value; null unless ``text`` is exactly one strict JSON object.
+
+    Of a repeated name the last counts. Spark respells fractions and nested values (1.50 as 1.5).
+    Members whose names match the pattern ``verbatim`` are spared that: such a value comes as a
+    string of its JSON as written.
+    """
+    values = "map_values(found)"
+    if verbatim:
+        respelled = (
+            rf"NOT startswith(m.value, ' ') AND substr(m.key, 2) RLIKE r'{verbatim}'"
+            r" AND m.value NOT RLIKE r'\A(true|false|-?[1-9][0-9]*)\z'"
+        )
+        restored = f"transform(map_entries(found), (m, i) -> if({respelled}, ' ' || written[i], m.value))"
+        values = f"if(exists(map_entries(found), m -> {respelled}), {let('written', _WRITTEN_VALUES, restored)}, {values})"
+    without_repeats = """map_from_entries(filter(
+        reverse(arrays_zip(names, items)), (entry, i) -> array_position(backwards, backwards[i]) = i + 1))"""
+    by_name = f"""if(
+        size(array_distinct(names)) = size(names),
+        map_from_arrays(names, items),
+        {let("backwards", "reverse(names)", without_repeats)})"""
+    named = let("names", "transform(map_keys(found), name -> substr(name, 2))", let("items", values, by_name))
+    return _applied_to(text, let("found", _one_object("map<string,string>"), named))
+
+
+def _applied_to(text: Column, body: str) -> Column:
+    """The SQL ``body`` with ``doc`` standing for ``text``."""
+    return F.get(F.call_function("transform", F.array(text), F.expr(f"doc -> {body}")), 0)
+
+
+def _one_object(object_type: str) -> str:
+    """SQL for ``doc`` as a map or struct of JSON values with marked names, if it is exactly one object."""
+    parsed = f"""from_json(
+        concat('{{"values":[', {_MARKED}, ',{{"closing":0}}]}}'),
+        'values array<{object_type}>, broken string',
+        map('columnNameOfCorruptRecord', 'broken', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+    is_whole = "parsed.broken IS NULL AND get(parsed.values, 1)['closing'] IS NOT NULL"
+    return let("parsed", parsed, f"if({is_whole}, parsed.values[0], NULL)")
+
+
+def _as_values(schema: T.StructType) -> str:
+    return ", ".join(f"{quoted(' ' + field.name)} string" for field in schema)
+
+
+def _typed_struct(members: str, schema: T.StructType) -> str:
+    fields = (f"'{f.name}', {value_as('object.' + quoted(' ' + f.name), f.dataType)}" for f in schema)
+    return let("object", members, f"if(object IS NULL, NULL, named_struct({', '.join(fields)}))")

@@ -37,7 +37,7 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each submitted job waited for its start, and which jobs were lost."""
-    specs = read_specs(read_table(spark, data_dir, "control_records"))
+    specs = read_specs(read_table(spark, data_dir, "control_records"), exact_parameters=False)
     startable = specs.where("process_id IS NOT NULL AND step_count > 0")
     return log_analysis.pickups(startable, _lines(spark, data_dir), Scratch(spark))
 

@@ -11,12 +11,12 @@ from loadwright.operators.lineage import table_links, table_reads
 from loadwright.sources.scratch import Scratch
 
 
-def _specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spec_tables.read_specs(read_table(spark, data_dir, "control_records"))
+def _specs(spark: SparkSession, data_dir: str, exact_parameters: bool = False) -> DataFrame:
+    return spec_tables.read_specs(read_table(spark, data_dir, "control_records"), exact_parameters)
 
 
-def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spec_tables.active_steps(_specs(spark, data_dir))
+def _steps(spark: SparkSession, data_dir: str, exact_parameters: bool = False) -> DataFrame:
+    return spec_tables.active_steps(_specs(spark, data_dir, exact_parameters))
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters of all active steps, each value as it was written."""
-    return spec_tables.parameters(_steps(spark, data_dir))
+    return spec_tables.parameters(_steps(spark, data_dir, exact_parameters=True))
 
 
 def statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored report of every fault in every spec."""
-    found = spec_review.faults(_specs(spark, data_dir), _profiles(spark, data_dir))
+    found = spec_review.faults(_specs(spark, data_dir, exact_parameters=True), _profiles(spark, data_dir))
     return open_workspace(spark, data_dir).lake.save("spec_faults", found)
 
 
@@ -65,7 +65,7 @@ def output_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed conditions by which each replacing step would delete rows."""
-    return spec_review.delete_conditions(_steps(spark, data_dir), _profiles(spark, data_dir))
+    return spec_review.delete_conditions(_steps(spark, data_dir, exact_parameters=True), _profiles(spark, data_dir))
 
 
 def routing(spark: SparkSession, data_dir: str) -> DataFrame:

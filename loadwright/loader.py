@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadwright.errors import SpecError
 from loadwright.plans.dispatcher import Dispatcher, HandledJob
 from loadwright.plans.process_log import ProcessLog, database_copy
 from loadwright.plans.runner import JobOutcome, JobRunner
@@ -44,8 +45,15 @@ class Loader:
         return self._runner.run(spec if isinstance(spec, str) else json.dumps(spec), count_targets=count_targets)
 
     def run_files(self, paths: Iterable[str]) -> list[HandledJob]:
-        """Run one spec from each JSON file, in the order given, and return the jobs that failed."""
-        return _failed(HandledJob(path, self.run(Path(path).read_text(encoding="utf-8"))) for path in paths)
+        """Run one spec from each JSON file, in the order given, and return the jobs that failed.
+
+        All files are read first, so a mistyped name doesn't leave a backfill half done.
+        """
+        try:
+            specs = [(path, Path(path).read_text(encoding="utf-8-sig")) for path in paths]
+        except (OSError, UnicodeError) as error:
+            raise SpecError(f"can't read a spec file: {error}") from error
+        return _failed(HandledJob(path, self.run(text)) for path, text in specs)
 
     def run_records(self, records: DataFrame) -> list[HandledJob]:
         """Run the jobs in a table of control records that weren't run before; return those that failed."""

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from loadwright.functions.columns import column
-from loadwright.functions.json_text import object_members
+from loadwright.functions.json_text import kind_of, object_members, value_as
 
 
 def infer_members(documents: DataFrame, text: str) -> DataFrame:
@@ -14,11 +15,10 @@ def infer_members(documents: DataFrame, text: str) -> DataFrame:
     bigint, other numbers double, and any mix of kinds (or only nulls) is string.
     """
     members = documents.select(F.explode(object_members(column(text))).alias("member_name", "value"))
-    whole = "kind = 'number' AND text NOT RLIKE '[.eE]' AND try_cast(text AS bigint) IS NOT NULL"
-    inferred = f"""
-        CASE count(text)
+    inferred = """
+        CASE count(kind)
             WHEN 0 THEN 'string'
-            WHEN count_if({whole}) THEN 'bigint'
+            WHEN count(whole) THEN 'bigint'
             WHEN count_if(kind = 'number') THEN 'double'
             WHEN count_if(kind = 'boolean') THEN 'boolean'
             WHEN count_if(kind = 'object') THEN 'struct'
@@ -27,11 +27,11 @@ def infer_members(documents: DataFrame, text: str) -> DataFrame:
         END
     """
     return (
-        members.select("member_name", "value.*")
+        members.selectExpr("member_name", f"{kind_of('value')} AS kind", f"{value_as('value', LongType())} AS whole")
         .groupBy("member_name")
         .agg(
             F.expr(inferred).alias("inferred_type"),
             F.count("*").alias("doc_count"),
-            F.count_if(F.isnull("text")).alias("null_count"),
+            F.count_if(F.isnull("kind")).alias("null_count"),
         )
     )

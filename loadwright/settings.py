@@ -24,8 +24,13 @@ class Settings:
     @classmethod
     def from_files(cls, *paths: str) -> Self:
         """Merge JSON files; a later file overrides an earlier one."""
-        documents = [json.loads(Path(path).read_text(encoding="utf-8")) for path in paths]
-        return cls({name: value for document in documents for name, value in document.items()})
+        merged = {}
+        for path in paths:
+            try:
+                merged = {**merged, **json.loads(Path(path).read_text(encoding="utf-8"))}
+            except (OSError, ValueError, TypeError) as error:
+                raise SettingsError(f"can't read {path} as a JSON object: {error}") from error
+        return cls(merged)
 
     def get(self, name: str, default: str | None = None) -> str | None:
         """A setting, or ``default`` if it is missing or empty."""
@@ -45,6 +50,10 @@ class Settings:
         """The settings whose names start with ``prefix``, named without it."""
         return {name.removeprefix(prefix): v for name, v in self._values.items() if name.startswith(prefix)}
 
+    def spark_settings(self) -> dict[str, str]:
+        """The settings that are meant for the Spark session."""
+        return {name: value for name, value in self._values.items() if name.startswith("spark.")}
+
     def profiles(self) -> list[Profile]:
         """The connection profiles, each given by settings named ``<profile>.datasource.*``."""
         names = dict.fromkeys(name.partition(_PROFILE_MARK)[0] for name in self._values if _PROFILE_MARK in name)

@@ -9,7 +9,6 @@ import hashlib
 import json
 import math
 import re
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -20,7 +19,7 @@ from loadwright.errors import TableError
 from loadwright.functions.columns import columns, quoted
 from loadwright.operators import merge
 from loadwright.operators.field_map import KeyCondition
-from loadwright.sources.dialects import Transfer, dialect_of
+from loadwright.sources.dialects import Transfer, dialect_of, staging_name
 from loadwright.sources.jdbc_connection import JdbcConnection
 from loadwright.sources.jdbc_pieces import can_divide, piece_conditions, read_cuts
 from loadwright.sources.profiles import Profile
@@ -29,7 +28,6 @@ from loadwright.sources.sql_text import without_literals, without_terminator
 from loadwright.sources.store import Extract, Split, spelled_as_in
 
 RECEIPTS_TABLE = "loadwright_receipts"
-STAGING_PREFIX = "loadwright_"
 
 # A profile's own options take precedence. numPartitions limits the connections of one write.
 _JDBC_DEFAULTS = {"fetchsize": "10000", "batchsize": "10000", "numPartitions": "16", "preferTimestampNTZ": "true"}
@@ -166,9 +164,7 @@ class Database:
         if not self.exists(table):
             self._create(table, extract.rows)
         extract.require_columns_in(self.read(table).schema, table)
-        schema, dot, _ = table.rpartition(".")
-        staging = f"{schema}{dot}{STAGING_PREFIX}{uuid.uuid4().hex[:16]}"
-        values = {}
+        staging, values = staging_name(table), {}
         for field in extract.rows.schema:
             name = self.connection.quote(field.name)
             is_text = isinstance(field.dataType, StringType)

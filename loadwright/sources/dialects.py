@@ -1,10 +1,19 @@
 """The SQL text by which a database takes rows over from a staging table."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from loadwright.sources.profiles import Profile
 
+STAGING_PREFIX = "loadwright_stg_"
+
+
+def staging_name(table: str) -> str:
+    """A new name for a staging table, in the same schema as ``table``."""
+    schema, dot, _ = table.rpartition(".")
+    return f"{schema}{dot}{STAGING_PREFIX}{uuid.uuid4().hex[:15]}"
+
 
 @dataclass(frozen=True)
 class Transfer:
@@ -80,11 +89,11 @@ class MySqlDialect(Dialect):
 
 
 class PostgresDialect(Dialect):
-    """PostgreSQL and its relatives. The key must have a unique index."""
+    """PostgreSQL and the databases that borrow its upsert, such as SQLite. The key needs a unique index."""
 
     def upsert(self, rows: Transfer, keys: Sequence[str]) -> list[str]:
         changes = ", ".join(f"{name} = EXCLUDED.{name}" for name in rows.values)
-        return [f"{self.insert(rows)} ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {changes}"]
+        return [f"{self.insert(rows)} WHERE 1 = 1 ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {changes}"]
 
 
 class DerbyDialect(Dialect):
@@ -109,8 +118,11 @@ class DerbyDialect(Dialect):
         return f"SELECT {listed}, ROW_NUMBER() OVER () AS row_place FROM ({ordered}) ordered"
 
 
+def family_dialect(family: str | None) -> Dialect:
+    """The dialect of a database family."""
+    return {"mysql": MySqlDialect, "postgre": PostgresDialect}.get(family, Dialect)()
+
+
 def dialect_of(profile: Profile) -> Dialect:
     """The dialect that a profile's database speaks."""
-    if profile.url.startswith("jdbc:derby:"):
-        return DerbyDialect()
-    return {"mysql": MySqlDialect, "postgre": PostgresDialect}.get(profile.family, Dialect)()
+    return DerbyDialect() if profile.url.startswith("jdbc:derby:") else family_dialect(profile.family)
