@@ -5,7 +5,7 @@ from loadwright.loader import Loader
 from loadwright.operators.field_map import Field, FieldMap
 from loadwright.plans.load import Load, Mode
 from loadwright.settings import Settings
-from loadwright.sources.database import Database
+from loadwright.sources.jdbc import Database
 from loadwright.sources.lake import Lake
 from loadwright.sources.profiles import Profile
 from loadwright.sources.store import Split

@@ -5,12 +5,13 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from loadwright.errors import LoadError
 from loadwright.loader import Loader
 from loadwright.operators.control_records import RECORD_SCHEMA
-from loadwright.operators.spec_review import faults
+from loadwright.operators.spec_analysis import faults
 from loadwright.operators.spec_tables import read_specs
 from loadwright.session import build_session
 from loadwright.settings import Settings
@@ -28,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         settings = Settings.from_files(*options.settings)
         spark = build_session(settings.get("app-name", "loadwright"), settings.spark_settings())
         return options.command(Loader(spark, settings), options)
-    except LoadError as error:
+    except (LoadError, AnalysisException) as error:
         print(f"loadwright: {error}", file=sys.stderr)
         return 2
 

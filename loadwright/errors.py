@@ -17,5 +17,9 @@ class TableError(LoadError):
     """A table is missing, or a write or statement doesn't fit it."""
 
 
+class Stopped(LoadError):
+    """Work was left undone because the service or Spark is being stopped."""
+
+
 class JobFailed(LoadError):
     """A job failed and its caller asked to be told by an exception."""

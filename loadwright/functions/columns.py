@@ -1,7 +1,7 @@
 """Small helpers for building expressions, also over columns whose names come from specs and databases."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -13,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str | None) -> str:
+    """``text`` as a Spark SQL literal, for the clauses of commands, which take no column expressions."""
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str, side: str | None = None) -> Column:
     """The column called ``name``, of the DataFrame aliased ``side`` if that is given."""
     return F.col(f"{side}.{quoted(name)}" if side else quoted(name))
@@ -28,21 +33,26 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of one or more conditions."""
+    return reduce(operator.or_, conditions)
+
+
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
-    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+    return all_of(value.isNotNull() for value in columns(names))
 
 
 def any_present(names: Iterable[str]) -> Column:
     """Whether one of the named columns isn't null. Unlike ``dropna``, this counts NaN as a value."""
-    return F.expr(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+    return any_of(value.isNotNull() for value in columns(names))
 
 
-def computed_once(value: Column) -> Column:
-    """A costly ``value`` that later filters don't compute again, as Spark moves none below a generator."""
-    return F.explode(F.array(value))
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with a costly ``value`` computed once however often the body names it."""
+    return F.transform(F.array(value), body)[0]
 
 
-def let(name: str, value: str, body: str) -> str:
-    """SQL for ``body`` with ``name`` standing for ``value``, which is computed only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters don't compute again, as Spark moves none below a generator."""
+    return F.explode(F.array(value))

@@ -2,133 +2,175 @@ r"""Strict JSON as column expressions.
 
 ``from_json`` alone is too forgiving for texts that people edit: it ignores whatever follows the
 first value, and it can't tell the number 5 from the string "5". Both are mended by putting a
-space after every quote before parsing. Outside a string the space means nothing, and inside it
-marks the string as one. A closing member whose name has no mark then can't come from the text, so
-finding it proves that the text was exactly one value.
+space after every quote before parsing, so that ``{"a":"5","b":5}`` is read as
+``{" a" :" 5" ," b" :5}``:
 
-A *JSON value* is the marked text that this yields, or null for JSON's null. ``text_of`` and
-``value_as`` read it. They take and give SQL text, so that they can be used inside SQL lambdas.
+* Outside a string the space means nothing, and inside it marks the string as one.
+* No name in the text is without the mark. So if an unmarked name that was put behind the text is
+  found in its place, the text was exactly one value.
+
+A *JSON value* is the marked text that this yields, or null for JSON's null.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadwright.functions.columns import let, quoted
+from loadwright.functions.columns import using
+
+_MARK = " "
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+# The first character of a JSON value tells its kind. Any other than these starts a number.
+_KINDS = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+# The JSON values that Spark hands over as they were written. It respells 1.50 as 1.5 and [1, 2] as [1,2].
+_NEVER_RESPELLED = rf"\A({_MARK}|true|false|-?[1-9][0-9]*\z)"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FLAT_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
 _UP_TO_NEXT_SIGN = rf'\G(?:\A\s*+|(?:[^"\[\]{{}},:]++|{_STRING}|{_FLAT_CONTAINER})*+)[\[\]{{}},:]'
 
-# Escaped quotes are respelled first, so that every quote left opens or closes a string.
-_MARKED = r"""replace(replace(replace(doc, r'\\', r'\u005c'), r'\"', r'\u0022'), '"', '" ')"""
-
-# The values of the object `doc` as written: cut at the colons and commas of its outermost level.
-_WRITTEN_VALUES = rf"""
-    aggregate(
-        transform(regexp_extract_all(doc, r'{_UP_TO_NEXT_SIGN}', 0), piece -> named_struct(
-            'text', piece,
-            'rise', CASE WHEN endswith(piece, '{{') OR endswith(piece, '[') THEN 1
-                         WHEN endswith(piece, '}}') OR endswith(piece, ']') THEN -1 ELSE 0 END)),
-        named_struct('depth', 0, 'begun', '', 'found', CAST(array() AS array<string>)),
-        (scan, piece) -> named_struct(
-            'depth', scan.depth + piece.rise,
-            'begun', if(scan.depth + greatest(piece.rise, 0) > 1, scan.begun || piece.text, ''),
-            'found', if(scan.depth = 1 AND (piece.rise < 0 OR endswith(piece.text, ',')),
-                        array_append(scan.found, scan.begun || piece.text), scan.found)),
-        scan -> transform(scan.found, value -> btrim(left(value, length(value) - 1), ' \t\r\n')))
-"""
+
+def strict_from_json(text: Column, schema: T.StructType) -> Column:
+    """A struct of ``schema``; null unless ``text`` is exactly one strict JSON object.
+
+    Names are exact, and of a repeated name the last counts. A member that is missing, null or of
+    another JSON type is null in its own field only.
+    """
+    return _typed_struct(_one_object(text, _as_json_values(schema)), schema)
 
 
-def text_of(value: str) -> str:
-    """SQL for a JSON value's text: the string itself, or else its JSON."""
-    return f"if(startswith({value}, ' '), substr({value}, 2), {value})"
+def object_members(text: Column) -> Column:
+    """A map from member name to JSON value; null unless ``text`` is exactly one strict JSON object.
+
+    Of a repeated name the last counts.
+    """
+    return using(_marked_members(text), lambda found: _last_by_name(F.map_keys(found), F.map_values(found)))
+
+
+def member_texts(members: Column, text: Column) -> Column:
+    """Some of the ``object_members`` of ``text``, each as its string or else as its JSON exactly as written."""
 
+    def from_source(written: Column) -> Column:
+        return F.transform_values(members, lambda name, value: _text(value, written[name]))
 
-def kind_of(value: str) -> str:
-    """SQL for a JSON value's kind: string, number, boolean, object, array, or null for JSON's null."""
-    signs = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "": "number"}
-    cases = " ".join(f"WHEN startswith({value}, '{sign}') THEN '{kind}'" for sign, kind in signs.items())
-    return f"CASE {cases} END"
+    any_respelled = F.exists(F.map_values(members), lambda value: ~value.rlike(_NEVER_RESPELLED))
+    as_written = _last_by_name(F.map_keys(_marked_members(text)), _written_values(text))
+    as_parsed = F.transform_values(members, lambda name, value: _text(value, value))
+    return F.when(any_respelled, using(as_written, from_source)).otherwise(as_parsed)
 
 
-def value_as(value: str, data_type: T.DataType) -> str:
-    """SQL for a JSON value as ``data_type``, or null if it is of another JSON type. Nothing is coerced.
+def kind_of(value: Column) -> Column:
+    """A JSON value's kind: string, number, boolean, object, array, or null for JSON's null."""
+    kind = F.when(value.isNull(), None)
+    for sign, name in _KINDS.items():
+        kind = kind.when(value.startswith(sign), name)
+    return kind.otherwise("number")
+
+
+def value_as(value: Column, data_type: T.DataType) -> Column:
+    """A JSON value as ``data_type``, or null if it is of another JSON type. Nothing is coerced.
 
     A bigint is a number written without point or exponent that fits 64 bits.
     """
     match data_type:
         case T.StringType():
-            return f"if(startswith({value}, ' '), substr({value}, 2), NULL)"
+            return _string(value)
         case T.BooleanType():
-            return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
+            return F.when(value == "true", True).when(value == "false", False)
         case T.LongType():
-            return rf"try_cast(if({value} RLIKE r'\A-?[0-9]+\z', {value}, NULL) AS bigint)"
+            return F.when(value.rlike(r"\A-?[0-9]+\z"), value).try_cast("bigint")
         case T.DoubleType():
-            return f"""CAST(if({kind_of(value)} = 'number', btrim({value}, '"'), NULL) AS double)"""
+            # A number too large for a double arrives as "Infinity", in quotes.
+            return F.when(kind_of(value) == "number", F.btrim(value, F.lit('"'))).cast("double")
         case T.ArrayType():
-            elements = f"from_json(if(startswith({value}, '['), {value}, NULL), 'array<string>')"
-            return f"transform({elements}, element -> {value_as('element', data_type.elementType)})"
+            elements = F.from_json(F.when(value.startswith("["), value), "array<string>")
+            return F.transform(elements, lambda element: value_as(element, data_type.elementType))
         case T.StructType():
-            members = f"from_json(if(startswith({value}, '{{'), {value}, NULL), '{_as_values(data_type)}')"
+            members = F.from_json(F.when(value.startswith("{"), value), _as_json_values(data_type))
             return _typed_struct(members, data_type)
     raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
 
 
-def strict_from_json(text: Column, schema: T.StructType) -> Column:
-    """A struct of ``schema``; null unless ``text`` is exactly one strict JSON object.
+def _unmarked(marked: Column) -> Column:
+    return F.substr(marked, F.lit(len(_MARK) + 1))
 
-    Names are exact, and of a repeated name the last counts. A member that is missing, null or of
-    another JSON type is null in its own field only.
-    """
-    members = _one_object(f"struct<{_as_values(schema)}, closing string>")
-    return _applied_to(text, _typed_struct(members, schema))
 
+def _string(value: Column) -> Column:
+    return F.when(value.startswith(_MARK), _unmarked(value))
 
-def object_members(text: Column, verbatim: str | None = None) -> Column:
-    """A map from member name to JSON value; null unless ``text`` is exactly one strict JSON object.
 
-    Of a repeated name the last counts. Spark respells fractions and nested values (1.50 as 1.5).
-    Members whose names match the pattern ``verbatim`` are spared that: such a value comes as a
-    string of its JSON as written.
-    """
-    values = "map_values(found)"
-    if verbatim:
-        respelled = (
-            rf"NOT startswith(m.value, ' ') AND substr(m.key, 2) RLIKE r'{verbatim}'"
-            r" AND m.value NOT RLIKE r'\A(true|false|-?[1-9][0-9]*)\z'"
-        )
-        restored = f"transform(map_entries(found), (m, i) -> if({respelled}, ' ' || written[i], m.value))"
-        values = f"if(exists(map_entries(found), m -> {respelled}), {let('written', _WRITTEN_VALUES, restored)}, {values})"
-    without_repeats = """map_from_entries(filter(
-        reverse(arrays_zip(names, items)), (entry, i) -> array_position(backwards, backwards[i]) = i + 1))"""
-    by_name = f"""if(
-        size(array_distinct(names)) = size(names),
-        map_from_arrays(names, items),
-        {let("backwards", "reverse(names)", without_repeats)})"""
-    named = let("names", "transform(map_keys(found), name -> substr(name, 2))", let("items", values, by_name))
-    return _applied_to(text, let("found", _one_object("map<string,string>"), named))
+def _text(value: Column, spelling: Column) -> Column:
+    return F.when(value.startswith(_MARK), _unmarked(value)).when(value.isNotNull(), spelling)
+
+
+def _one_object(text: Column, object_type: T.DataType) -> Column:
+    """``text`` as a map or a struct of JSON values with marked names, if it is exactly one object."""
+    # Escaped backslashes and quotes are spelled by their codes first, so every quote left opens or closes a string.
+    for character in ("\\", '"'):
+        text = F.replace(text, F.lit(f"\\{character}"), F.lit(f"\\u{ord(character):04x}"))
+    marked = F.replace(text, F.lit('"'), F.lit(f'"{_MARK}'))
+    wrapped = F.concat(F.lit('{"values":['), marked, F.lit(',{"closing":0}]}'))
+    schema = T.StructType().add("values", T.ArrayType(object_type)).add("broken", "string")
+
+    def if_whole(parsed: Column) -> Column:
+        closing = F.get(parsed["values"], 1)["closing"]
+        return F.when(parsed["broken"].isNull() & closing.isNotNull(), parsed["values"][0])
+
+    return using(F.from_json(wrapped, schema, _STRICT), if_whole)
+
 
+def _marked_members(text: Column) -> Column:
+    """Spark's map holds the members in their order, those with a repeated name included."""
+    return _one_object(text, T.MapType(T.StringType(), T.StringType()))
 
-def _applied_to(text: Column, body: str) -> Column:
-    """The SQL ``body`` with ``doc`` standing for ``text``."""
-    return F.get(F.call_function("transform", F.array(text), F.expr(f"doc -> {body}")), 0)
 
+def _as_json_values(schema: T.StructType) -> T.StructType:
+    names = [*(_MARK + name for name in schema.names), "closing"]
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
-def _one_object(object_type: str) -> str:
-    """SQL for ``doc`` as a map or struct of JSON values with marked names, if it is exactly one object."""
-    parsed = f"""from_json(
-        concat('{{"values":[', {_MARKED}, ',{{"closing":0}}]}}'),
-        'values array<{object_type}>, broken string',
-        map('columnNameOfCorruptRecord', 'broken', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-    is_whole = "parsed.broken IS NULL AND get(parsed.values, 1)['closing'] IS NOT NULL"
-    return let("parsed", parsed, f"if({is_whole}, parsed.values[0], NULL)")
 
+def _typed_struct(members: Column, schema: T.StructType) -> Column:
+    def typed(found: Column) -> Column:
+        fields = (value_as(found[_MARK + field.name], field.dataType).alias(field.name) for field in schema)
+        return F.when(found.isNotNull(), F.struct(*fields))
 
-def _as_values(schema: T.StructType) -> str:
-    return ", ".join(f"{quoted(' ' + field.name)} string" for field in schema)
+    return using(members, typed)
 
 
-def _typed_struct(members: str, schema: T.StructType) -> str:
-    fields = (f"'{f.name}', {value_as('object.' + quoted(' ' + f.name), f.dataType)}" for f in schema)
-    return let("object", members, f"if(object IS NULL, NULL, named_struct({', '.join(fields)}))")
+def _last_by_name(marked_names: Column, values: Column) -> Column:
+    """A map of each name's last value."""
+
+    def without_repeats(names: Column) -> Column:
+        entries = F.arrays_zip(names, F.reverse(values))
+        return F.map_from_entries(F.filter(entries, lambda _, place: F.array_position(names, names[place]) > place))
+
+    def to_map(names: Column) -> Column:
+        unique = F.size(F.array_distinct(names)) == F.size(names)
+        return F.when(unique, F.map_from_arrays(names, values)).otherwise(using(F.reverse(names), without_repeats))
+
+    return using(F.transform(marked_names, _unmarked), to_map)
+
+
+def _written_values(text: Column) -> Column:
+    """The values of a sound object as written.
+
+    The text is cut after each bracket, comma and colon that isn't inside a string or an innermost
+    container. The pieces between a colon and the next comma of the outermost level make up a value.
+    """
+
+    def state(depth: Column, begun: Column, found: Column) -> Column:
+        return F.struct(depth.alias("depth"), begun.alias("begun"), found.alias("found"))
+
+    def take(scan: Column, piece: Column) -> Column:
+        depth, found, so_far = scan["depth"], scan["found"], F.concat(scan["begun"], piece)
+        opens, closes = piece.endswith("{") | piece.endswith("["), piece.endswith("}") | piece.endswith("]")
+        inner_depth = depth + opens.cast("int")
+        return state(
+            inner_depth - closes.cast("int"),
+            F.when(inner_depth > 1, so_far).otherwise(""),
+            F.when((depth == 1) & (closes | piece.endswith(",")), F.array_append(found, so_far)).otherwise(found),
+        )
+
+    pieces = F.regexp_extract_all(text, F.lit(_UP_TO_NEXT_SIGN), 0)
+    values = F.aggregate(pieces, state(F.lit(0), F.lit(""), F.array().cast("array<string>")), take)["found"]
+    return F.transform(values, lambda value: F.btrim(F.left(value, F.length(value) - 1), F.lit(" \t\r\n")))

@@ -19,8 +19,10 @@ def queue_loader(spark: SparkSession, data_dir: str, topic_folder: str) -> Loade
 
     Each profile keeps its JDBC class and database name, which decide its steps' mode and table names.
     """
-    settings = {"topic.folder": topic_folder, "auto.offset.reset": "earliest"}
-    for profile in read_table(spark, data_dir, "connection_profiles").where("driver_class IS NOT NULL").collect():
+    profiles = read_table(spark, data_dir, "connection_profiles").where("driver_class IS NOT NULL").collect()
+    databases = ", ".join(profile.database_name for profile in profiles if profile.database_name)
+    settings = {"topic.folder": topic_folder, "auto.offset.reset": "earliest", "lake.aliases": databases}
+    for profile in profiles:
         settings |= {
             f"{profile.profile_name}.datasource.url": LAKE_URL,
             f"{profile.profile_name}.datasource.driver-class-name": profile.driver_class,

@@ -51,7 +51,7 @@ def load_paid_invoices(loader: Loader, folder: str, quarantine_folder: str) -> D
     """
     with Scratch(loader.spark) as scratch:
         parsed = parse_json_lines(loader.spark, folder, StructType.fromDDL(PAID_INVOICES_SCHEMA))
-        lines = divide_json_lines(scratch.keep(parsed))
+        lines = divide_json_lines(scratch.keep(parsed).rows)
         lines.broken.write.mode("append").text(quarantine_folder)
         paid = lines.documents.selectExpr("*", "posexplode_outer(invoices) AS (place, invoice_no)").selectExpr(
             "ref AS payment_ref", "amount", "place + 1 AS invoice_pos", "invoice_no"

@@ -126,7 +126,7 @@ def append_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """dw_postings after deleting ledger 1's euro postings of 31 January 2025 that were taxed at 25%."""
     lake = open_workspace(spark, data_dir, "dw_postings").lake
-    lake.delete_by_key("dw_postings", _DELETE_KEY.delete_conditions(_DELETE_PARAMETERS))
+    lake.table("dw_postings").delete_by_key(_DELETE_KEY.delete_conditions(_DELETE_PARAMETERS))
     return lake.read("dw_postings")
 
 
@@ -153,12 +153,12 @@ def reload_month_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_versions(loader: Loader, journal: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
     """Append a stream of journal rows to the table posting_versions, each version of a posting once."""
     versions = POSTING_MAP.apply(journal)
-    loader.lake.ensure("posting_versions", versions.schema)
+    loader.lake.table("posting_versions").ensure(versions.schema)
     return append_continuously(loader, versions, "posting_versions", _VERSION_KEY, every_minutes=every_minutes)
 
 
 def follow_latest_versions(loader: Loader, journal: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
     """Keep the highest version of each posting in a stream of journal rows in the table current_postings."""
     fields = POSTING_MAP.keyed_by("posting_id")
-    loader.lake.ensure("current_postings", fields.apply(journal).schema)
+    loader.lake.table("current_postings").ensure(fields.apply(journal).schema)
     return upsert_continuously(loader, journal, "current_postings", fields, "revision", every_minutes=every_minutes)

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.jobs.workspace import open_workspace, read_table
-from loadwright.operators import spec_review, spec_tables
+from loadwright.operators import spec_analysis, spec_tables
 from loadwright.operators.control_records import RECORD_ID
 from loadwright.operators.graphs import shortest_chains
 from loadwright.operators.lineage import table_links, table_reads
 from loadwright.sources.scratch import Scratch
 
 
-def _specs(spark: SparkSession, data_dir: str, exact_parameters: bool = False) -> DataFrame:
-    return spec_tables.read_specs(read_table(spark, data_dir, "control_records"), exact_parameters)
+def _specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spec_tables.read_specs(read_table(spark, data_dir, "control_records"))
 
 
-def _steps(spark: SparkSession, data_dir: str, exact_parameters: bool = False) -> DataFrame:
-    return spec_tables.active_steps(_specs(spark, data_dir, exact_parameters))
+def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spec_tables.active_steps(_specs(spark, data_dir))
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,8 @@ def fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters of all active steps, each value as it was written."""
-    return spec_tables.parameters(_steps(spark, data_dir, exact_parameters=True))
+    each = F.explode("parameters").alias("parameter_name", "parameter_value")
+    return spec_tables.with_parameters(_steps(spark, data_dir)).select(*RECORD_ID, "step", each)
 
 
 def statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,29 +55,29 @@ def statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored report of every fault in every spec."""
-    found = spec_review.faults(_specs(spark, data_dir, exact_parameters=True), _profiles(spark, data_dir))
+    found = spec_analysis.faults(_specs(spark, data_dir), _profiles(spark, data_dir))
     return open_workspace(spark, data_dir).lake.save("spec_faults", found)
 
 
 def output_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each active step, the columns that its field map selects, declares and uses as key."""
-    return spec_review.output_columns(_steps(spark, data_dir))
+    return spec_analysis.output_columns(_steps(spark, data_dir))
 
 
 def delete_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed conditions by which each replacing step would delete rows."""
-    return spec_review.delete_conditions(_steps(spark, data_dir, exact_parameters=True), _profiles(spark, data_dir))
+    return spec_analysis.delete_conditions(_steps(spark, data_dir), _profiles(spark, data_dir))
 
 
 def routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each active step, its target's database family, usual write mode and full table name."""
-    routed = spec_review.with_routing(_steps(spark, data_dir), _profiles(spark, data_dir))
+    routed = spec_analysis.with_routing(_steps(spark, data_dir), _profiles(spark, data_dir))
     return routed.select(*RECORD_ID, "step", "target_profile", "family", "write_mode", "full_table")
 
 
 def unreachable_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps and statements that would silently be skipped, because their numbering has a gap."""
-    return spec_review.unreachable_members(_specs(spark, data_dir))
+    return spec_analysis.unreachable_members(_specs(spark, data_dir))
 
 
 def lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def consume(loader: Loader, every_minutes: float | None = None) -> StreamingQuer
     """
     records = open_topic(loader.spark, loader.settings, loader.checkpoint("consumed_records"))
     noted = records.select(*RECORD_ID, "msg_key", "msg_ts")
-    loader.lake.ensure("consumed_records", noted.schema)
+    loader.lake.table("consumed_records").ensure(noted.schema)
     return loads.append_continuously(loader, noted, "consumed_records", RECORD_ID, every_minutes=every_minutes)
 
 
@@ -36,7 +36,7 @@ def archive_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the topic into a table of the records that carry jobs, each once."""
     loader = open_workspace(spark, data_dir)
     jobs = _stream(spark, data_dir).where(control_records.is_job())
-    loader.lake.ensure("job_records", jobs.schema)
+    loader.lake.table("job_records").ensure(jobs.schema)
     loads.append_continuously(loader, jobs, "job_records", RECORD_ID).awaitTermination()
     return loader.lake.read("job_records")
 

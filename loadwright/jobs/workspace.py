@@ -1,5 +1,6 @@
 """Where a ready-made job finds its tables and keeps what it writes."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ _BASE_SETTINGS = {"lake.auto-increment.dw_accounts": "account_sk"}
 LAKE_PROFILES = {
     "ledger.datasource.url": LAKE_URL,
     "warehouse.datasource.url": LAKE_URL,
-    "warehouse.datasource.database": "warehouse_db",
+    "lake.aliases": "warehouse_db",
 }
 
 
@@ -31,10 +32,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def open_workspace(
     spark: SparkSession, data_dir: str, *tables: str, settings: Mapping[str, object] = LAKE_PROFILES
 ) -> Loader:
-    """A loader with a new work folder on shared storage, whose lake starts out with the named tables."""
+    """A loader with a new work folder on shared storage and a new database that has the named tables."""
     attached = {f"lake.table.{table}": table_path(data_dir, table) for table in tables}
-    folder = {"work.folder": Scratch(spark, "workspace").path}
-    return Loader(spark, Settings({**_BASE_SETTINGS, **folder, **attached, **settings}))
+    own = {"work.folder": Scratch(spark, "workspace").path, "lake.database": f"workspace_{uuid.uuid4().hex}"}
+    return Loader(spark, Settings({**_BASE_SETTINGS, **own, **attached, **settings}))
 
 
 def table_after(loader: Loader, spec: Mapping[str, object], table: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import json
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +12,20 @@ from loadwright.errors import SpecError
 from loadwright.plans.dispatcher import Dispatcher, HandledJob
 from loadwright.plans.process_log import ProcessLog, database_copy
 from loadwright.plans.runner import JobOutcome, JobRunner
+from loadwright.session import has_stopped
 from loadwright.settings import Settings
 from loadwright.sources.connections import Connections
 from loadwright.sources.folders import Folder
-from loadwright.sources.jdbc_connection import JdbcConnection
+from loadwright.sources.jdbc.connection import JdbcConnection
 from loadwright.sources.lake import Lake
-from loadwright.sources.profiles import LAKE_URL
+
+DEFAULT_DATABASE = "loadwright"
 
 
 class Loader:
     """Runs job specs. All that it keeps lies under the setting ``work.folder``:
 
-    * ``lake``: the tables of the profiles whose URL is ``lake``;
+    * ``lake``: the rows of the tables behind the profiles whose URL is ``lake``;
     * ``process_log``: the lines that jobs log;
     * ``handled``: the outcome of each control record;
     * ``checkpoints``: the progress of streams.
@@ -31,18 +35,18 @@ class Loader:
         self.spark = spark
         self.settings = settings
         self.folder = Folder(spark, settings.require("work.folder"))
-        profiles = settings.profiles()
-        databases = [profile.database for profile in profiles if profile.url == LAKE_URL and profile.database]
-        self.lake = Lake(spark, f"{self.folder.path}/lake", databases)
-        self.connections = Connections(profiles, self.lake)
+        database = settings.get("lake.database", DEFAULT_DATABASE)
+        self.lake = Lake(spark, database, f"{self.folder.path}/lake", settings.names("lake.aliases"))
+        self.connections = Connections(settings.profiles(), self.lake)
         self.log = self._open_log()
-        self._runner = JobRunner(self.connections, self.log)
-        self.dispatcher = Dispatcher(self._runner, self.folder / "handled")
+        self.dispatcher = Dispatcher(self.folder / "handled")
+        self._runner = JobRunner(self.connections, self.log, partial(has_stopped, spark))
         self._attach_tables()
 
     def run(self, spec: str | Mapping[str, object], count_targets: bool = False) -> JobOutcome:
-        """Run one spec, given as JSON text or as its members."""
-        return self._runner.run(spec if isinstance(spec, str) else json.dumps(spec), count_targets=count_targets)
+        """Run one spec, given as JSON text or as its members. See ``JobRunner`` for ``count_targets``."""
+        runner = replace(self._runner, count_targets=count_targets)
+        return runner.run(spec if isinstance(spec, str) else json.dumps(spec))
 
     def run_files(self, paths: Iterable[str]) -> list[HandledJob]:
         """Run one spec from each JSON file, in the order given, and return the jobs that failed.
@@ -57,7 +61,7 @@ class Loader:
 
     def run_records(self, records: DataFrame) -> list[HandledJob]:
         """Run the jobs in a table of control records that weren't run before; return those that failed."""
-        return _failed(self.dispatcher.dispatch(records))
+        return _failed(self.dispatcher.dispatch(records, self._runner))
 
     def checkpoint(self, stream_name: str) -> str:
         """The folder in which the stream of that name keeps its progress."""
@@ -72,10 +76,9 @@ class Loader:
         return ProcessLog(self.folder / "process_log", copy_to)
 
     def _attach_tables(self) -> None:
-        with self.lake.transaction():
-            for table, path in self.settings.under("lake.table.").items():
-                if not self.lake.exists(table):
-                    self.lake.attach(table, path, self.settings.get(f"lake.auto-increment.{table}"))
+        for table, path in self.settings.under("lake.table.").items():
+            if not self.lake.exists(table):
+                self.lake.attach(table, path, self.settings.get(f"lake.auto-increment.{table}"))
 
 
 def _failed(jobs: Iterable[HandledJob]) -> list[HandledJob]:

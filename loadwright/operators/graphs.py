@@ -43,8 +43,8 @@ def flatten_hierarchy(nodes: DataFrame, key: str, parent: str, scratch: Scratch)
                 "if(high.node IS NULL, 'orphaned', high.outcome) AS outcome",
             )
         )
-        reached, measured = scratch.keep_measured(jumped, settled=F.count("outcome"))
-        if measured["settled"] in (0, measured["count"]):
+        reached, row_count, measures = scratch.keep(jumped, settled=F.count("outcome"))
+        if measures["settled"] in (0, row_count):
             break
     return reduce(DataFrame.union, settled, reached).selectExpr(
         "node",
@@ -61,9 +61,9 @@ def shortest_chains(links: DataFrame, source: str, target: str, scratch: Scratch
     exactly n followed by a known one. A node is paired with itself only if it lies on a cycle.
     """
     direct = links.select(column(source).alias("origin"), column(target).alias("destination")).distinct()
-    newest, measured = scratch.keep_measured(direct.withColumn("hops", F.lit(1)), longest=F.count("*"))
+    newest, _, measures = scratch.keep(direct.withColumn("hops", F.lit(1)), longest=F.count("*"))
     known, reach = newest, 1
-    while measured["longest"]:
+    while measures["longest"]:
         longer = (
             newest.where(f"hops = {reach}")
             .alias("head")
@@ -71,7 +71,7 @@ def shortest_chains(links: DataFrame, source: str, target: str, scratch: Scratch
             .selectExpr("head.origin", "tail.destination", "head.hops + tail.hops AS hops")
         )
         shortest = longer.union(known).groupBy("origin", "destination").agg(F.min("hops").alias("hops"))
-        newest, measured = scratch.keep_measured(
+        newest, _, measures = scratch.keep(
             shortest.where(f"hops > {reach}"), longest=F.count_if(F.expr(f"hops = {2 * reach}"))
         )
         known, reach = known.union(newest), 2 * reach

@@ -15,6 +15,7 @@ def infer_members(documents: DataFrame, text: str) -> DataFrame:
     bigint, other numbers double, and any mix of kinds (or only nulls) is string.
     """
     members = documents.select(F.explode(object_members(column(text))).alias("member_name", "value"))
+    value = F.col("value")
     inferred = """
         CASE count(kind)
             WHEN 0 THEN 'string'
@@ -27,7 +28,7 @@ def infer_members(documents: DataFrame, text: str) -> DataFrame:
         END
     """
     return (
-        members.selectExpr("member_name", f"{kind_of('value')} AS kind", f"{value_as('value', LongType())} AS whole")
+        members.select("member_name", kind_of(value).alias("kind"), value_as(value, LongType()).alias("whole"))
         .groupBy("member_name")
         .agg(
             F.expr(inferred).alias("inferred_type"),

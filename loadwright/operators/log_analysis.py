@@ -115,7 +115,7 @@ def pickups(submitted: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFra
     with all its later starts.
     """
     # Kept, because cutting the timeline reads its rows twice and these may be dear to compute.
-    jobs = scratch.keep(submitted.selectExpr(*RECORD_ID, "process_id", "msg_ts AS as_on", "false AS is_start"))
+    jobs = scratch.keep(submitted.selectExpr(*RECORD_ID, "process_id", "msg_ts AS as_on", "false AS is_start")).rows
     starts = _distinct(lines.where(log_lines.is_start(F.col("log_text"))))
     timeline = jobs.unionByName(starts.selectExpr("process_id", "as_on", "true AS is_start"), allowMissingColumns=True)
     return (

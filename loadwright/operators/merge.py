@@ -5,16 +5,36 @@ equal. Repeats are reduced by aggregates, which shrink a hot key before the shuf
 a join that can still repeat a key is always the left one, which adaptive execution can split.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
 from loadwright.functions.columns import all_present, any_present, column, columns, quoted
 
+# The column that tells in which order an upsert's rows came.
 ARRIVAL = "load_arrival"
 
+type Transform = Callable[[DataFrame], DataFrame]
+
+
+def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """The rows that a DELETE leaves, those for which ``condition`` is null included."""
+    return rows.where(~F.coalesce(condition, F.lit(False)))
+
+
+def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
+    """The rows after an UPDATE. All ``values`` see the old row, and each takes its column's type."""
+    typed = {name: value.cast(rows.schema[name].dataType) for name, value in values.items()}
+    return rows.select(
+        [
+            F.when(condition, typed[name]).otherwise(column(name)).alias(name) if name in typed else column(name)
+            for name in rows.columns
+        ]
+    )
+
 
 def same_key(keys: Sequence[str], left: str, right: str) -> Column:
     """The join condition for ``keys`` between two aliased DataFrames."""
@@ -42,6 +62,22 @@ def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how
     return rows.alias("own").join(other_keys.alias("other"), same_key(keys, "own", "other"), how)
 
 
+def within_range(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose numeric and temporal key columns lie within the range that they have in ``others``.
+
+    The bounds become literals, which Spark pushes into the scan. With keys that rise over time,
+    file statistics or an index then spare nearly all of a large table.
+    """
+    ordered = IntegralType | DateType | TimestampNTZType
+    fields = [field for field in others.select(*columns(keys)).schema if isinstance(field.dataType, ordered)]
+    if not fields:
+        return rows
+    ranges = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in columns(f.name for f in fields))
+    for field, bounds in zip(fields, others.agg(*ranges).first(), strict=True):
+        rows = rows.where(column(field.name).between(*(F.lit(bound).cast(field.dataType) for bound in bounds)))
+    return rows
+
+
 def missing_rows(incoming: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """The incoming rows that aren't stored yet. Rows with equal keys are copies and come once."""
     once = incoming.dropDuplicates(list(keys))

@@ -38,7 +38,7 @@ class OrderedRows:
         every retried task then sees the same ones.
         """
         chunked = rows.repartitionByRange(*columns([*keys, *order]))
-        return cls(scratch.keep(chunked.withColumn(_CHUNK, F.spark_partition_id())), keys, order)
+        return cls(scratch.keep(chunked.withColumn(_CHUNK, F.spark_partition_id())).rows, keys, order)
 
     @property
     def rows(self) -> DataFrame:

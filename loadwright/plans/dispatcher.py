@@ -5,11 +5,12 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
+from loadwright.errors import Stopped
 from loadwright.operators.control_records import RECORD_ID, first_per_key, job_records
-from loadwright.plans.runner import JobOutcome, JobRunner, Receipts
-from loadwright.sources.folders import Folder, Journal
+from loadwright.plans.runner import JobOutcome, JobRunner
+from loadwright.sources.folders import Folder
+from loadwright.sources.journal import Journal
 
 _OUTCOME_SCHEMA = """
     topic string, partition_no int, msg_offset bigint, msg_key string, run_id string,
@@ -25,21 +26,20 @@ class HandledJob(NamedTuple):
 
 
 class Dispatcher:
-    """Keeps a lasting ledger of handled records, which makes redeliveries and replays harmless.
+    """Keeps a lasting journal of handled records, which makes redeliveries and replays harmless.
 
-    The ledger has one file per record, named by its address, so a lookup costs the same however
+    The journal has one file per record, named by its address, so a lookup costs the same however
     long the service has been running.
     """
 
-    def __init__(self, runner: JobRunner, folder: Folder):
-        self._runner = runner
-        self._ledger = Journal(folder, StructType.fromDDL(_OUTCOME_SCHEMA))
+    def __init__(self, folder: Folder):
+        self._handled = Journal(folder, _OUTCOME_SCHEMA)
 
     def outcomes(self) -> DataFrame:
         """One row per handled job record."""
-        return self._ledger.read()
+        return self._handled.read()
 
-    def dispatch(self, records: DataFrame, first_of_each_key: bool = False) -> Iterator[HandledJob]:
+    def dispatch(self, records: DataFrame, runner: JobRunner, first_of_each_key: bool = False) -> Iterator[HandledJob]:
         """Run the new jobs one after another, by partition and offset, and yield each as it ends.
 
         Only the specs come to this process, a partition at a time; their rows stay on the cluster.
@@ -49,10 +49,12 @@ class Dispatcher:
             jobs = first_per_key(jobs)
         for job in jobs.drop("msg_ts").orderBy(*RECORD_ID).toLocalIterator():
             address = f"{job.partition_no}-{job.msg_offset}-{quote(job.topic, safe='')}"
-            if self._ledger.has(address):
+            origin = f"{job.topic} partition {job.partition_no} offset {job.msg_offset}"
+            if self._handled.has(address):
                 continue
-            receipts = Receipts(f"{self._ledger.folder.path}/{address}")
-            outcome = self._runner.run(job.msg_value, receipts)
+            if runner.is_stopping():
+                raise Stopped(f"the job at {origin} is left for the next start")
+            outcome = runner.run(job.msg_value, job_id=f"{self._handled.folder.path}/{address}")
             entry = {
                 **job.asDict(),
                 "run_id": outcome.run_id,
@@ -62,6 +64,5 @@ class Dispatcher:
                 "rows_loaded": sum(step.rows_fetched for step in outcome.steps),
                 "error": outcome.error,
             }
-            self._ledger.append([entry], address)
-            receipts.discard()
-            yield HandledJob(f"{job.topic} partition {job.partition_no} offset {job.msg_offset}", outcome)
+            self._handled.append([entry], address)
+            yield HandledJob(origin, outcome)

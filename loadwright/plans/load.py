@@ -13,7 +13,7 @@ from loadwright.functions.columns import column
 from loadwright.operators.field_map import FieldMap
 from loadwright.operators.merge import ARRIVAL, missing_rows
 from loadwright.sources.sql_text import without_terminator
-from loadwright.sources.store import Extract, Split, Store
+from loadwright.sources.store import Extract, Split, Store, Table
 
 type Note = Callable[..., None]
 
@@ -94,20 +94,21 @@ class Load:
         return [f"{self.order_by} AS {ARRIVAL}"] if self.order_by else []
 
     def _run(self, rows: DataFrame, target: Store, note: Note) -> LoadCounts:
+        table = target.table(self.table)
         if self.newer_than:
             rows = self._beyond_mark(rows, target)
         if self.mode == Mode.INSERT_MISSING:
-            stored = target.read_keys(self.table, self.fields.keys) if target.exists(self.table) else None
+            stored = None if table.schema is None else table.read_keys(self.fields.keys)
             rows = missing_rows(rows, stored, self.fields.keys)
         if self.mode == Mode.UPSERT:
             rows = self._in_arrival_order(rows)
-        with target.fetch_for(self.table, rows) as extract:
+        with table.fetch(rows) as extract:
             note("count", row_count=extract.count)
             if not extract.count:
                 note("empty")
                 return LoadCounts(0)
             note("load")
-            return LoadCounts(extract.count, self._write(extract, target, note))
+            return LoadCounts(extract.count, self._write(extract, table, note))
 
     def _beyond_mark(self, rows: DataFrame, target: Store) -> DataFrame:
         """The mark becomes a literal, which Spark pushes into a Parquet scan or a database's query."""
@@ -123,18 +124,18 @@ class Load:
         counters = [field.target for field in self.fields.fields if field.auto_increment]
         return rows.withColumn(ARRIVAL, F.struct(*given, F.monotonically_increasing_id())).drop(*counters)
 
-    def _write(self, extract: Extract, target: Store, note: Note) -> int:
+    def _write(self, extract: Extract, table: Table, note: Note) -> int:
         match self.mode:
             case Mode.REPLACE:
                 note("delete")
-                return target.replace(self.table, extract, self.fields.delete_conditions(self.parameters))
+                return table.replace(extract, self.fields.delete_conditions(self.parameters))
             case Mode.REPLACE_SLICES:
                 note("delete")
-                return target.replace_slices(self.table, extract, self.fields.keys)
+                return table.replace_slices(extract, self.fields.keys)
             case Mode.OVERWRITE:
-                target.overwrite(self.table, extract)
+                table.overwrite(extract)
             case Mode.UPSERT:
-                target.upsert(self.table, extract, self.fields.keys, self.version)
+                table.upsert(extract, self.fields.keys, self.version)
             case _:
-                target.append(self.table, extract)
+                table.append(extract)
         return 0

@@ -8,11 +8,11 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from loadwright.functions.log_lines import WORDING
-from loadwright.sources.folders import Folder, Journal
-from loadwright.sources.jdbc_connection import JdbcConnection
+from loadwright.sources.folders import Folder
+from loadwright.sources.jdbc.connection import JdbcConnection
+from loadwright.sources.journal import Journal
 
 LINE_SCHEMA = "process_id string, log_text string, as_on timestamp_ntz"
 _DETAILS_SCHEMA = "run_id string, line_no int, kind string, step int, row_count bigint"
@@ -29,7 +29,7 @@ class ProcessLog:
 
     def __init__(self, folder: Folder, copy_to: Callable[[Lines], None] | None = None):
         self.folder = folder
-        self._journal = Journal(folder, StructType.fromDDL(f"{LINE_SCHEMA}, {_DETAILS_SCHEMA}"))
+        self._journal = Journal(folder, f"{LINE_SCHEMA}, {_DETAILS_SCHEMA}")
         self._copy_to = copy_to
 
     def open_run(self, process_id: str | None) -> "RunLog":

@@ -1,25 +1,19 @@
 """Run one job spec, step by step."""
 
-import re
 from collections.abc import Callable
 from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
 from functools import partial
+from operator import methodcaller
 from typing import NamedTuple, Self
 
-from py4j.protocol import Py4JJavaError, Py4JNetworkError
+from py4j.protocol import Py4JJavaError
 
 from loadwright.errors import JobFailed
 from loadwright.plans.process_log import ProcessLog, RunLog
 from loadwright.plans.spec import JobSpec, Step
 from loadwright.sources.connections import Connections
-from loadwright.sources.store import Store
-
-# How Spark words the errors of work that was stopped from outside rather than failing by itself.
-_STOPPED = re.compile(
-    r"InterruptedException|ClosedByInterruptException|InterruptedIOException"
-    r"|cancelled Query .* was stopped|SparkContext (was|has been) shut ?down|stopped SparkContext"
-)
+from loadwright.sources.store import Store, receipt_for
 
 
 class StepOutcome(NamedTuple):
@@ -54,44 +48,27 @@ class JobOutcome:
         return self
 
 
-class Receipts:
-    """Lets a job that was cut off go on where it stopped, repeating nothing that took effect."""
-
-    def __init__(self, scope: str):
-        self._scope = scope
-        self._stores: set[Store] = set()
-
-    def once[T](self, store: Store, key: str, action: Callable[[], T]) -> T:
-        """Run a statement or a load, unless an earlier attempt at the job did."""
-        result = store.once(self._scope, key, action)
-        self._stores.add(store)
-        return result
-
-    def discard(self) -> None:
-        """Drop the receipts, once the job is on record as handled."""
-        for store in self._stores:
-            with closing(store):
-                store.forget(self._scope)
-
-
-def _always[T](store: Store, key: str, action: Callable[[], T]) -> T:
-    return action()
-
-
+@dataclass(frozen=True)
 class JobRunner:
-    """Runs specs against a set of connections, and logs what it does."""
+    """Runs specs against a set of connections, and logs what it does.
+
+    ``is_stopping`` tells whether the work is being ended from outside. With ``count_targets`` each
+    step also counts its target's rows before and after the load.
+    """
 
-    def __init__(self, connections: Connections, log: ProcessLog):
-        self._connections = connections
-        self._log = log
+    connections: Connections
+    log: ProcessLog
+    is_stopping: Callable[[], bool]
+    count_targets: bool = False
 
-    def run(self, text: str | None, receipts: Receipts | None = None, count_targets: bool = False) -> JobOutcome:
+    def run(self, text: str | None, job_id: str | None = None) -> JobOutcome:
         """Run a spec given as JSON text.
 
         A job that fails ends at that step, keeps what it has done and tells its error in the
-        outcome. Only a stop of the stream or of Spark is raised, as the job then has no outcome yet.
+        outcome. An error during a stop is raised instead, as the job then has no outcome yet. Run
+        again under the same ``job_id``, it repeats no load or statement that has taken effect.
         """
-        run = self._log.open_run(None)
+        run = self.log.open_run(None)
         outcome = JobOutcome(run.run_id)
         try:
             spec = JobSpec.parse(text)
@@ -101,37 +78,39 @@ class JobRunner:
             # Connections stay open from step to step, so statements can share session state.
             with ExitStack() as used:
                 for step in steps:
-                    outcome.steps.append(self._run_step(step, run, used, receipts, count_targets))
+                    for profile in (step.source, step.target):
+                        used.enter_context(closing(self.connections.store(profile)))
+                    outcome.steps.append(self._run_step(step, run, job_id))
         except Exception as error:
-            outcome.error = error_text(error)
-            if isinstance(error, Py4JNetworkError) or _is_stop(error, outcome.error):
+            if self.is_stopping():
                 raise
+            outcome.error = error_text(error)
             run.note("failure", error=outcome.error)
         else:
             run.note("success")
         return outcome
 
-    def _run_step(
-        self, step: Step, run: RunLog, used: ExitStack, receipts: Receipts | None, count_target: bool
-    ) -> StepOutcome:
+    def _run_step(self, step: Step, run: RunLog, job_id: str | None) -> StepOutcome:
         # Everything is looked up first, so a step that can't load doesn't run its pre statements.
-        source = used.enter_context(closing(self._connections.store(step.source)))
-        target = used.enter_context(closing(self._connections.store(step.target)))
-        load, query, split = step.load(self._connections.profile(step.target)), step.query, step.split
-        once = partial(receipts.once if receipts else _always, target)
+        source, target = self.connections.store(step.source), self.connections.store(step.target)
+        load, query = step.load(self.connections.profile(step.target)), step.query
+        split = step.split(self.connections.profile(step.source))
         note = partial(run.note, step=step.number)
 
+        def once[T](part: str, action: Callable[[Store], T]) -> T:
+            return target.once(receipt_for(job_id, step.number, part), action) if job_id else action(target)
+
         def run_statements(phase: str) -> None:
             for number, statement in enumerate(step.statements(phase)):
                 note(phase, statement=number)
-                once(f"{step.number}-{phase}-{number}", partial(target.execute, statement))
+                once(f"{phase}-{number}", methodcaller("execute", statement))
 
         run_statements("pre")
-        before = _row_count(target, load.table) if count_target else None
-        counts = once(f"{step.number}-load", partial(load.from_query, source, query, target, split, note))
-        after = _row_count(target, load.table) if count_target else None
+        before = _row_count(target, load.table) if self.count_targets else None
+        fetched, deleted = once("load", lambda store: load.from_query(source, query, store, split, note))
+        after = _row_count(target, load.table) if self.count_targets else None
         run_statements("post")
-        return StepOutcome(step.number, load.table, before, *counts, after)
+        return StepOutcome(step.number, load.table, before, fetched, deleted, after)
 
 
 def error_text(error: Exception) -> str:
@@ -141,10 +120,6 @@ def error_text(error: Exception) -> str:
     return str(error) or type(error).__name__
 
 
-def _is_stop(error: Exception, text: str) -> bool:
-    return isinstance(error, Py4JJavaError) and bool(_STOPPED.search(text.partition("\n")[0]))
-
-
 def _row_count(store: Store, table: str) -> int:
     if not store.exists(table):
         return 0

@@ -18,8 +18,6 @@ from loadwright.plans.load import Load, Mode
 from loadwright.sources.profiles import REPLACING_FAMILY, Profile
 from loadwright.sources.store import Split
 
-DEFAULT_SPLIT_PIECES = 8
-
 _BEFORE_NAME = re.compile(r'\s*[{,]\s*(?=")')
 _BEFORE_VALUE = re.compile(r"\s*:\s*")
 
@@ -77,14 +75,17 @@ class Step:
         return self.members.required("query")
 
     @property
-    def split(self) -> Split | None:
-        """How to read a database over several connections, by columns of the source query."""
-        if not (names := self.members.text("split-by")):
-            return None
-        pieces = self.members.text("split-count") or str(DEFAULT_SPLIT_PIECES)
-        if not re.fullmatch("[1-9][0-9]*", pieces):
-            raise SpecError(f"member {self.number}-split-count must be a positive whole number")
-        return Split([name.strip() for name in names.split(",")], int(pieces))
+    def fields(self) -> FieldMap:
+        """The field map, in the order of the spec."""
+        fields = self.members.under("field-")
+        return FieldMap([_field(fields.prefix + name, member.value) for name, member in fields.by_name.items()])
+
+    def split(self, source: Profile) -> Split | None:
+        """How to read a database over several connections: as the step asks, or else as its source does."""
+        if names := self.members.text("split-by"):
+            return Split([name.strip() for name in names.split(",")], source.connections)
+        keys = [field.source for field in self.fields.loaded if field.key]
+        return Split(keys, source.connections) if source.split_by_keys and keys else None
 
     def statements(self, phase: str) -> list[str]:
         """The 'pre' or 'post' statements, numbered from 0, up to the first that is missing or empty."""
@@ -95,11 +96,11 @@ class Step:
         usual = Mode.REPLACE if target.family == REPLACING_FAMILY else Mode.APPEND
         if (mode := self.members.text("mode") or usual) not in Mode:
             raise SpecError(f"unknown mode {mode!r}; expected one of {', '.join(Mode)}")
-        fields, parameters = self.members.under("field-"), self.members.under("parameter-")
+        parameters = self.members.under("parameter-")
         return Load(
             table=target.full_name(self.members.required("target-table")),
             mode=Mode(mode),
-            fields=FieldMap([_field(fields.prefix + name, m.value) for name, m in fields.by_name.items()]),
+            fields=self.fields,
             parameters={name: member.text for name, member in parameters.by_name.items()},
             order_by=self.members.text("order-by"),
             version=self.members.text("version"),

@@ -2,23 +2,36 @@
 
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A value that doesn't fit its target column must fail the load rather than turn into null.
+    "spark.sql.ansi.enabled": "true",
     # Joins on account numbers and other hot keys count on skewed partitions being split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The monitors accept rows however late they come, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The same jobs come again and again. Their compiled code is kept, and shared with the sessions of streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Errors are traced to a spec's step, so noting the Python line behind each expression only costs time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.dataFrameQueryContext.enabled": "false",
 }
 
 
 def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the loader's defaults. Master, memory and jars are left to ``spark-submit``."""
+    """A session with the loader's defaults. Master, memory, jars and the metastore are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(overrides or {})}).getOrCreate()
+
+
+def has_stopped(spark: SparkSession) -> bool:
+    """Whether Spark has been shut down, or its JVM is gone."""
+    context = spark.sparkContext._jsc
+    try:
+        return context is None or context.sc().isStopped()
+    except (Py4JError, ConnectionError):
+        return True

@@ -1,12 +1,14 @@
 """Settings: flat JSON objects of dotted names. The README lists them."""
 
 import json
+import math
 from collections.abc import Mapping
+from contextlib import suppress
 from pathlib import Path
 from typing import Self
 
 from loadwright.errors import SettingsError
-from loadwright.sources.profiles import LAKE_URL, Profile
+from loadwright.sources.profiles import DEFAULT_CONNECTIONS, LAKE_URL, Profile
 
 _PROFILE_MARK = ".datasource."
 
@@ -42,6 +44,18 @@ class Settings:
             return value
         raise SettingsError(f"the setting {name} is missing")
 
+    def number[N: (int, float)](self, name: str, default: N) -> N:
+        """A positive number of the same type as its ``default``."""
+        text = self.get(name, str(default))
+        with suppress(ValueError):
+            if 0 < (value := type(default)(text)) < math.inf:
+                return value
+        raise SettingsError(f"the setting {name} must be a positive number, not {text!r}")
+
+    def names(self, name: str) -> list[str]:
+        """A setting that lists names between commas; empty if it is missing."""
+        return [part.strip() for part in self.get(name, "").split(",") if part.strip()]
+
     def is_on(self, name: str) -> bool:
         """Whether a switch, off by default, is set to true."""
         return self.get(name, "false").lower() == "true"
@@ -70,6 +84,8 @@ class Settings:
             user=self.get(prefix + "username"),
             password=self.get(prefix + "password"),
             database=self._values.get(prefix + "database"),
-            options=self.under(prefix + "option."),
             stated_family=self.get(prefix + "family"),
+            connections=self.number(prefix + "connections", DEFAULT_CONNECTIONS),
+            split_by_keys=self.is_on(prefix + "split-by-keys"),
+            options=self.under(prefix + "option."),
         )

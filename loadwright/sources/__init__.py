@@ -1 +1 @@
-"""Where rows are read from and written to: JDBC databases, a Parquet lake and plain files."""
+"""Where rows are read from and written to: JDBC databases, tables of Spark's catalog and plain files."""

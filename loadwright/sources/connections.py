@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from loadwright.errors import SpecError
-from loadwright.sources.database import Database
+from loadwright.sources.jdbc import Database
 from loadwright.sources.lake import Lake
 from loadwright.sources.profiles import LAKE_URL, Profile
 from loadwright.sources.store import Store

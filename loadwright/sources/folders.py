@@ -1,14 +1,14 @@
-"""Small files in a folder on any file system that Spark can reach: HDFS, object stores or local."""
+"""Folders on any file system that Spark can reach: HDFS, object stores or a local disk."""
 
-import io
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from typing import Self
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
+
+# An object store copies a file in order to move it, so many moves are started at once.
+_MOVES_AT_ONCE = 32
 
 
 class Folder:
@@ -24,10 +24,7 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _at(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
-
-    def create(self) -> "Folder":
+    def create(self) -> Self:
         """Make the folder unless it is there."""
         self._fs.mkdirs(self._at(""))
         return self
@@ -36,10 +33,15 @@ class Folder:
         """Whether a file or folder of that name is in the folder."""
         return self._fs.exists(self._at(name))
 
-    def last_name(self, glob: str) -> str | None:
-        """The name that sorts last among those matching ``glob``."""
-        found = self._fs.globStatus(self._at(glob))
-        return found[len(found) - 1].getPath().getName() if found else None
+    def names(self) -> Iterator[str]:
+        """The files and folders that a Spark scan would see in it; none if the folder is missing."""
+        if not self.has(""):
+            return
+        entries = self._fs.listStatusIterator(self._at(""))
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if "=" in name or not name.startswith((".", "_")):
+                yield name
 
     def read(self, name: str) -> bytes:
         """The content of a small file."""
@@ -49,7 +51,7 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, content: bytes) -> None:
+    def write(self, name: str, content: bytes) -> None:
         """Make a new small file appear whole or not at all. An existing file is never replaced."""
         draft = f".{uuid.uuid4().hex}"
         stream = self._fs.create(self._at(draft))
@@ -61,42 +63,47 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that isn't taken yet."""
-        if self.has(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
-            raise FileExistsError(f"{self.path}/{new_name}")
+        self._move(name, self, new_name)
 
+    def move_files_to(self, other: "Folder") -> None:
+        """Move all data files into another folder of the same file system."""
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            for move in [pool.submit(self._move, name, other, name) for name in list(self.names())]:
+                move.result()
 
-class OwnFolder(Folder):
-    """A new, uniquely named folder. Only such a folder can be removed again."""
-
-    def __init__(self, parent: Folder, label: str):
-        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
 
-    def remove(self) -> None:
-        """Remove the folder and all that was written to it."""
-        self._fs.delete(self._at(""), True)
+    def _move(self, name: str, other: "Folder", new_name: str) -> None:
+        if other.has(new_name):
+            raise FileExistsError(f"{other.path}/{new_name}")
+        if not self._fs.rename(self._at(name), other._at(new_name)):
+            raise OSError(f"can't move {self.path}/{name} to {other.path}/{new_name}")
 
 
-class Journal:
-    """An append-only Parquet table for the few rows at a time that a job writes about itself.
+class OwnFolder(Folder):
+    """A new, uniquely named folder. Only such a folder can be removed again.
 
-    The files are written directly, so a line costs no Spark job and an error can still be
-    recorded when the cluster is what failed.
+    As a context manager it is removed at the end, unless it was handed over by then.
     """
 
-    def __init__(self, folder: Folder, schema: StructType):
-        self.folder = folder.create()
-        self.schema = schema
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        self._handed_over = False
+
+    def __enter__(self) -> Self:
+        return self
 
-    def append(self, rows: Sequence[Mapping[str, object]], name: str | None = None) -> None:
-        """Add rows as one file. Giving it a ``name`` lets ``has`` find it without a scan."""
-        content = io.BytesIO()
-        pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(self.schema)), content)
-        self.folder.publish(f"{name or uuid.uuid4().hex}.parquet", content.getvalue())
+    def __exit__(self, *exception: object) -> None:
+        if not self._handed_over:
+            self._fs.delete(self._at(""), True)
 
-    def has(self, name: str) -> bool:
-        """Whether rows were appended under that name."""
-        return self.folder.has(f"{name}.parquet")
+    def hand_over(self) -> str:
+        """Let the folder outlive its ``with`` block, and return its path."""
+        self._handed_over = True
+        return self.path
 
-    def read(self) -> DataFrame:
-        """All rows appended so far."""
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+    def remove_if_inside(self, folder: Folder) -> None:
+        """Remove a folder that was made within this one. Any other is left alone."""
+        if folder.path.startswith(f"{self.path}/"):
+            self._fs.delete(folder._at(""), True)

@@ -7,6 +7,7 @@ from datetime import date
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from loadwright.sources.jdbc.dialects import dialect_of
 from loadwright.sources.profiles import Profile
 
 # The SQLSTATE classes with which databases report an unknown table or schema.
@@ -17,25 +18,21 @@ class JdbcConnection:
     """Opened in Spark's own JVM at first use, so it needs no database client for Python."""
 
     def __init__(self, spark: SparkSession, profile: Profile):
+        self.spark = spark
+        self.profile = profile
+        self.dialect = dialect_of(profile)
         self._jvm = spark._jvm
-        self._profile = profile
         self._open = None
         self._afterwards: ExitStack | None = None
 
-    @property
-    def login(self) -> dict[str, str]:
-        """The profile's JDBC connection properties."""
-        given = {"user": self._profile.user, "password": self._profile.password, **self._profile.options}
-        return {name: value for name, value in given.items() if value is not None}
-
     @property
     def _connection(self):
         if self._open is None:
             properties = self._jvm.java.util.Properties()
-            properties.update(self.login)
-            self._open = getattr(self._jvm, self._profile.driver_class)().connect(self._profile.url, properties)
+            properties.update(self.profile.login)
+            self._open = getattr(self._jvm, self.profile.driver_class)().connect(self.profile.url, properties)
             if self._open is None:
-                raise ConnectionError(f"the JDBC class of profile {self._profile.name} doesn't accept its URL")
+                raise ConnectionError(f"the JDBC class of profile {self.profile.name} doesn't accept its URL")
         return self._open
 
     def close(self) -> None:
@@ -66,6 +63,11 @@ class JdbcConnection:
             places = range(1, result.getMetaData().getColumnCount() + 1)
             return [tuple(result.getString(place) for place in places) for _ in iter(result.next, False)]
 
+    def count(self, source: str) -> int:
+        """The number of rows in a table or an aliased subquery."""
+        ((rows,),) = self.fetch(f"SELECT COUNT(*) FROM {source}")
+        return int(rows)
+
     def run(self, sql: str) -> None:
         """Send a statement as it is. Unless a transaction has begun, it commits by itself."""
         with closing(self._connection.createStatement()) as statement:

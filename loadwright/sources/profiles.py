@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from loadwright.errors import SpecError
 
-# A profile with this URL stands for the loader's own lake instead of a database.
+# A profile with this URL stands for the loader's lake instead of a JDBC database.
 LAKE_URL = "lake"
 
 # Database families, each known by this word in the JDBC class name. The first found counts.
@@ -14,19 +14,30 @@ OTHER_FAMILY = "other"
 QUALIFYING_FAMILY = "mysql"
 REPLACING_FAMILY = "postgre"
 
+DEFAULT_CONNECTIONS = 8
+
+_JDBC_DEFAULTS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
+
 
 @dataclass(frozen=True)
 class Profile:
-    """How to reach a database. ``options`` go to Spark's JDBC source, such as ``fetchsize``."""
+    """How to reach a database.
+
+    ``connections`` is how many a read or a write may open at once. With ``split_by_keys`` every
+    step reads in parallel by its key fields, even if its spec doesn't ask for that. ``options`` go
+    to Spark's JDBC source, such as ``fetchsize``.
+    """
 
     name: str
-    url: str
+    url: str = field(repr=False)
     driver_class: str | None = None
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     database: str | None = None
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     stated_family: str | None = None
+    connections: int = DEFAULT_CONNECTIONS
+    split_by_keys: bool = False
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @property
     def family(self) -> str:
@@ -34,6 +45,17 @@ class Profile:
         hint = self.stated_family or self.driver_class or ""
         return next((family for family in FAMILIES if family in hint), OTHER_FAMILY)
 
+    @property
+    def login(self) -> dict[str, str]:
+        """The properties of a JDBC connection."""
+        given = {"user": self.user, "password": self.password, **self.options}
+        return {name: value for name, value in given.items() if value is not None}
+
+    @property
+    def spark_options(self) -> dict[str, str]:
+        """The options of Spark's JDBC source."""
+        return {"driver": self.driver_class, "numPartitions": str(self.connections), **_JDBC_DEFAULTS, **self.login}
+
     def full_name(self, table: str) -> str:
         """The name under which ``table`` is written: in the MySQL family, with the database's name."""
         if self.family != QUALIFYING_FAMILY:

@@ -1,9 +1,11 @@
 """Intermediate tables, kept where they outlive any executor: under ``spark.checkpoint.dir``."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import cache
-from typing import Self
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,25 +19,39 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="loadwright-", ignore_cleanup_errors=True)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in its own JVM."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names for intermediate data.
 
-    Only a session on a single machine may leave it unset. It then gets a temporary folder that
-    lasts as long as this process.
+    Only a local session may leave it unset. It then gets a temporary folder that lasts as long as
+    this process.
     """
     if named := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return Folder(spark, named)
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
     return Folder(spark, f"file:{_local_folder().name}")
 
 
-def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, int]:
-    """Write ``rows`` to a new Parquet folder; the same pass yields ``count`` and any further aggregates."""
+class Written(NamedTuple):
+    """Rows as read back from their files, with their number and any further aggregates asked for."""
+
+    rows: DataFrame
+    row_count: int
+    measures: dict[str, int]
+
+
+def write_measured(rows: DataFrame, path: str, partitioned_by: Sequence[str] = (), **measures: Column) -> Written:
+    """Write ``rows`` to a new Parquet folder, counting and measuring them in the same pass."""
     observation = Observation()
-    aggregates = [value.alias(name) for name, value in {"count": F.count("*"), **measures}.items()]
-    rows.observe(observation, *aggregates).write.parquet(path)
-    return observation.get
+    aggregates = [value.alias(name) for name, value in {"row_count": F.count("*"), **measures}.items()]
+    rows.observe(observation, *aggregates).write.parquet(path, partitionBy=list(partitioned_by) or None)
+    measured = dict(observation.get)
+    return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), measured.pop("row_count"), measured)
 
 
 class Scratch(OwnFolder):
@@ -44,18 +60,6 @@ class Scratch(OwnFolder):
     def __init__(self, spark: SparkSession, label: str = "scratch"):
         super().__init__(shared_folder(spark), label)
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self.remove()
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return them as read back, their lineage cut."""
-        return self.keep_measured(rows)[0]
-
-    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
-        """Like ``keep``, along with the measures of ``write_measured``."""
-        path = f"{self.path}/{uuid.uuid4().hex}"
-        measured = write_measured(rows, path, **measures)
-        return self.spark.read.schema(rows.schema).parquet(path), measured
+    def keep(self, rows: DataFrame, **measures: Column) -> Written:
+        """Compute ``rows`` once and write them down, which cuts their lineage."""
+        return write_measured(rows, f"{self.path}/{uuid.uuid4().hex}", **measures)

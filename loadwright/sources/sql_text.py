@@ -1,8 +1,10 @@
 """Views of a SQL text that keep every position, so that a pattern can find its clauses safely."""
 
 import re
+from collections.abc import Iterable
 
 _LITERAL_OR_COMMENT = re.compile(r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|--[^\n]*|/\*.*?\*/""", re.DOTALL)
+_QUALIFIER = re.compile(r"(?<![\w.`])`?(\w+)`?(?=\.)")
 
 
 def without_literals(sql: str) -> str:
@@ -23,3 +25,12 @@ def outermost_level(sql: str) -> str:
 def without_terminator(sql: str) -> str:
     """The text without a closing semicolon, so that it can stand in parentheses."""
     return sql.rstrip().removesuffix(";")
+
+
+def with_qualifier(sql: str, old_names: Iterable[str], new_name: str) -> str:
+    """The text with ``new_name`` wherever one of ``old_names``, in any case, stands before a dot."""
+    wanted = {name.lower() for name in old_names}
+    for found in reversed(list(_QUALIFIER.finditer(without_literals(sql)))):
+        if found[1].lower() in wanted:
+            sql = sql[: found.start()] + new_name + sql[found.end() :]
+    return sql

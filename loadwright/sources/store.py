@@ -1,18 +1,20 @@
 """What a load needs from the places it reads and writes. ``Lake`` and ``Database`` provide it."""
 
+import hashlib
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
 from loadwright.errors import TableError
 from loadwright.functions.columns import column
 from loadwright.operators.field_map import KeyCondition
 from loadwright.operators.merge import ARRIVAL
-from loadwright.sources.folders import Folder
+from loadwright.sources.folders import OwnFolder
 from loadwright.sources.scratch import write_measured
 
 
@@ -33,23 +35,17 @@ class Extract:
 
     rows: DataFrame
     count: int
-    path: str
+    folder: OwnFolder
 
     @classmethod
-    def fetch(cls, rows: DataFrame, target: StructType | None, folder: Folder) -> "Extract":
-        """Run the source, giving the columns that the ``target`` has its spelling and its types."""
-        stored = {field.name.lower(): field for field in target or ()}
-        names, casts = [], {}
-        for field in rows.schema:
-            wanted = stored.get(field.name.lower(), field)
-            names.append(wanted.name)
-            if isinstance(wanted.dataType, NullType):
-                casts[wanted.name] = column(wanted.name).cast("string")
-            elif wanted.dataType != field.dataType:
-                casts[wanted.name] = column(wanted.name).cast(wanted.dataType)
-        conformed = rows.toDF(*names).withColumns(casts)
-        count = write_measured(conformed, folder.path)["count"]
-        return cls(folder.spark.read.schema(conformed.schema).parquet(folder.path), count, folder.path)
+    def fetch(
+        cls, rows: DataFrame, target: StructType | None, folder: OwnFolder, partitioned_by: Sequence[str] = ()
+    ) -> Self:
+        """Run the source into ``folder``, with the spelling, the types and the partitions of the ``target``."""
+        rows = conformed(rows, target)
+        unfed = {name: F.lit(None).cast(target[name].dataType) for name in partitioned_by if name not in rows.columns}
+        written = write_measured(gathered(rows.withColumns(unfed), partitioned_by), folder.path, partitioned_by)
+        return cls(written.rows.drop(*unfed), written.row_count, folder)
 
     @property
     def listed(self) -> list[str]:
@@ -62,6 +58,25 @@ class Extract:
             raise TableError(f"table {table} has no column {', '.join(unknown)}")
 
 
+def conformed(rows: DataFrame, target: StructType | None) -> DataFrame:
+    """Give the columns that ``target`` has its spelling and its types. An untyped null becomes text."""
+    stored = {field.name.lower(): field for field in target or ()}
+    names, casts = [], {}
+    for field in rows.schema:
+        wanted = stored.get(field.name.lower(), field)
+        names.append(wanted.name)
+        if isinstance(wanted.dataType, NullType):
+            casts[wanted.name] = column(wanted.name).cast("string")
+        elif wanted.dataType != field.dataType:
+            casts[wanted.name] = column(wanted.name).cast(wanted.dataType)
+    return rows.toDF(*names).withColumns(casts)
+
+
+def gathered(rows: DataFrame, partitioned_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows into few files, while a huge partition still spreads over many tasks."""
+    return rows.hint("rebalance", *partitioned_by) if partitioned_by else rows
+
+
 def spelled_as_in(schema: StructType, names: Sequence[str]) -> list[str]:
     """``names`` as the schema spells them, matched ignoring case."""
     spelling = {name.lower(): name for name in schema.names}
@@ -70,55 +85,65 @@ def spelled_as_in(schema: StructType, names: Sequence[str]) -> list[str]:
     return [spelling[name.lower()] for name in names]
 
 
-class Store(Protocol):
-    """A set of named tables.
+def receipt_for(*parts: object) -> str:
+    """The name under which ``Store.once`` remembers the piece of work that ``parts`` identify."""
+    return hashlib.sha256("/".join(map(str, parts)).encode()).hexdigest()
 
-    Each write takes effect whole or not at all and creates its table if that is missing. Columns
-    are matched by name. Writes that remove rows by key return how many.
-    """
 
-    def query(self, sql: str, split: Split | None = None) -> DataFrame:
-        """The result of a SELECT in the store's own dialect."""
+class Table(Protocol):
+    """A table, opened for one load. ``schema`` is None while the table is missing.
 
-    def execute(self, statement: str) -> None:
-        """Run a statement in the store's own dialect."""
-
-    def exists(self, table: str) -> bool:
-        """Whether the table is there."""
+    Every write first creates a missing table. Columns are matched by name, and those that the
+    extract lacks stay null in new rows. Writes that remove rows by key return how many.
+    """
 
-    def read(self, table: str) -> DataFrame:
-        """All rows of a table."""
+    schema: StructType | None
 
-    def read_keys(self, table: str, keys: Sequence[str]) -> DataFrame:
-        """The key columns of all rows of a table, read in parallel."""
+    def read_keys(self, keys: Sequence[str]) -> DataFrame:
+        """The key columns of all rows, read in parallel."""
 
-    def fetch_for(self, table: str, rows: DataFrame) -> AbstractContextManager[Extract]:
+    def fetch(self, rows: DataFrame) -> AbstractContextManager[Extract]:
         """Fetch ``rows`` for one of the writes below, without touching the table yet."""
 
-    def append(self, table: str, extract: Extract) -> None:
+    def append(self, extract: Extract) -> None:
         """Add the rows."""
 
-    def overwrite(self, table: str, extract: Extract) -> None:
+    def overwrite(self, extract: Extract) -> None:
         """Put the rows in the place of all stored ones, keeping the table's definition."""
 
-    def replace(self, table: str, extract: Extract, conditions: Sequence[KeyCondition]) -> int:
+    def replace(self, extract: Extract, conditions: Sequence[KeyCondition]) -> int:
         """Put the rows in the place of the stored ones that meet all conditions."""
 
-    def replace_slices(self, table: str, extract: Extract, keys: Sequence[str]) -> int:
+    def replace_slices(self, extract: Extract, keys: Sequence[str]) -> int:
         """Put the rows in the place of the stored ones that share a key with any of them."""
 
-    def upsert(self, table: str, extract: Extract, keys: Sequence[str], version: str | None = None) -> None:
+    def upsert(self, extract: Extract, keys: Sequence[str], version: str | None = None) -> None:
         """Update the stored rows whose key comes again and insert the rest, in ``ARRIVAL`` order."""
 
-    def once[T](self, scope: str, key: str, action: Callable[[], T]) -> T:
-        """Run ``action`` unless it ran before, and return the result of its one run.
 
-        A receipt with the result, which must suit JSON, is committed together with what the
-        action wrote to this store.
-        """
+class Store(Protocol):
+    """A set of named tables."""
+
+    def query(self, sql: str, split: Split | None = None) -> DataFrame:
+        """The result of a SELECT in the store's own dialect."""
+
+    def execute(self, statement: str) -> None:
+        """Run a statement in the store's own dialect."""
 
-    def forget(self, scope: str) -> None:
-        """Drop the receipts of work that will not be repeated."""
+    def exists(self, name: str) -> bool:
+        """Whether the table is there."""
+
+    def read(self, name: str) -> DataFrame:
+        """All rows of a table."""
+
+    def table(self, name: str) -> Table:
+        """Open a table, which need not exist yet, for one load."""
+
+    def once[T](self, receipt: str, action: Callable[["Store"], T]) -> T:
+        """Run ``action`` unless it took effect before under that ``receipt``, and return its one result.
+
+        The action gets the store on which to do one load or statement. Its result must suit JSON.
+        """
 
     def close(self) -> None:
         """Release any connection. The store opens another when it is used again."""

@@ -24,7 +24,7 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 from pyspark.sql.types import StructType
 
 from loadwright.errors import SpecError
-from loadwright.sources.dialects import Transfer, family_dialect, staging_name
+from loadwright.sources.jdbc.dialects import Transfer, family_dialect, staging_name
 
 # How each DB-API parameter style marks the value at a place, counted from 1.
 _MARKERS = {"qmark": "?", "format": "%s", "pyformat": "%s", "numeric": ":{place}", "named": ":{place}"}

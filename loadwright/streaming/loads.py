@@ -11,16 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegralType
 
-from loadwright.functions.columns import column, columns
 from loadwright.loader import Loader
 from loadwright.operators.control_records import RECORD_ID, is_job
 from loadwright.operators.field_map import FieldMap
-from loadwright.operators.merge import missing_rows
+from loadwright.operators.merge import missing_rows, within_range
 from loadwright.operators.spec_tables import with_quarantine_reason
 from loadwright.plans.load import Load, Mode, Note
 from loadwright.plans.runner import error_text
+from loadwright.sources.scratch import Scratch
 from loadwright.sources.store import Store
 from loadwright.streaming.batches import for_each_batch
 
@@ -29,17 +28,8 @@ QUARANTINE_TABLE = "quarantined_jobs"
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The batch's rows whose keys aren't stored yet, each once.
-
-    Only the stored keys within the batch's range are read. With ids or offsets that rise over
-    time, file statistics or an index then spare nearly all of a large table.
-    """
-    numbers = [f.name for f in batch.select(*columns(keys)).schema if isinstance(f.dataType, IntegralType)]
-    if stored is not None and numbers:
-        ranges = batch.agg(*(F.array(F.min(key), F.max(key)) for key in columns(numbers))).first()
-        for key, (lowest, highest) in zip(numbers, ranges, strict=True):
-            stored = stored.where(column(key).between(lowest, highest))
-    return missing_rows(batch, stored, keys)
+    """The batch's rows whose keys aren't stored yet, each once. Only stored keys in the batch's range are read."""
+    return missing_rows(batch, None if stored is None else within_range(stored, batch, keys), keys)
 
 
 def append_continuously(
@@ -80,18 +70,15 @@ def upsert_continuously(
 def screen_job_records(loader: Loader, records: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
     """Put each job record into the lake's accepted table or, with a reason, into its quarantine table."""
     lake = loader.lake
-    lake.ensure(ACCEPTED_TABLE, records.schema)
-    lake.ensure(QUARANTINE_TABLE, records.withColumn("reason", F.lit("")).schema)
+    lake.table(ACCEPTED_TABLE).ensure(records.schema)
+    lake.table(QUARANTINE_TABLE).ensure(records.withColumn("reason", F.lit("")).schema)
 
     def screen(batch: DataFrame, batch_id: int) -> None:
         stored = lake.read(ACCEPTED_TABLE).unionByName(lake.read(QUARANTINE_TABLE).drop("reason"))
-        judged = with_quarantine_reason(unseen_rows(batch, stored, RECORD_ID)).persist()
-        try:
-            with lake.transaction():
-                Load(ACCEPTED_TABLE).from_rows(judged.where("reason IS NULL").drop("reason"), lake)
-                Load(QUARANTINE_TABLE).from_rows(judged.where("reason IS NOT NULL"), lake)
-        finally:
-            judged.unpersist()
+        with Scratch(loader.spark) as scratch:
+            judged = scratch.keep(with_quarantine_reason(unseen_rows(batch, stored, RECORD_ID))).rows
+            Load(ACCEPTED_TABLE).from_rows(judged.where("reason IS NULL").drop("reason"), lake)
+            Load(QUARANTINE_TABLE).from_rows(judged.where("reason IS NOT NULL"), lake)
 
     return for_each_batch(records.where(is_job()), screen, loader.checkpoint(ACCEPTED_TABLE), every_minutes)
 

@@ -1,20 +1,23 @@
 """Tables that follow the control topic and the process log, exact despite late and repeated rows.
 
-Each is a stateful aggregation whose changed rows are upserted into the lake with every batch.
-To count a record once without keeping a state entry for each, offsets are remembered as bits in
-blocks: setting a bit twice changes nothing, and a busy partition spreads over many blocks.
+No row may be dropped for being late, so there is no watermark by which state could be let go. What
+must be remembered is therefore condensed: offsets become bits in blocks, since setting a bit twice
+changes nothing, and a busy partition spreads over many blocks.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.functions import log_lines
 from loadwright.loader import Loader
+from loadwright.operators import merge
 from loadwright.operators.control_records import is_job, with_batch_start
-from loadwright.operators.field_map import Field, FieldMap
-from loadwright.plans.load import Load, Mode
-from loadwright.sources.lake import Transform
+from loadwright.operators.merge import Transform
+from loadwright.plans.load import Load
+from loadwright.sources.store import receipt_for
 from loadwright.streaming.batches import for_each_batch
 
 BATCH_COUNTS_TABLE = "batch_counts"
@@ -24,24 +27,19 @@ PROCESS_STATUS_TABLE = "process_status"
 
 def count_batches(loader: Loader, records: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
     """Keep the number of records and of jobs sent in each calendar minute."""
-    bit = F.expr("shiftleft(1L, CAST(msg_offset & 63 AS int))")
-    blocks = (
-        with_batch_start(records)
-        .groupBy("batch_start", "partition_no", F.shiftright("msg_offset", 6).alias("block"))
-        .agg(F.bit_or(bit).alias("records"), F.bit_or(F.when(is_job(), bit).otherwise(0)).alias("jobs"))
-    )
+    return _follow(loader, records, BATCH_COUNTS_TABLE, "batch_start", _offset_bits, _counts_per_minute, every_minutes)
 
-    def per_minute(stored: DataFrame) -> DataFrame:
-        return stored.groupBy("batch_start").agg(
-            F.sum(F.bit_count("records")).alias("record_count"), F.sum(F.bit_count("jobs")).alias("job_count")
-        )
 
-    keys = ["batch_start", "partition_no", "block"]
-    return _keep_table(loader, BATCH_COUNTS_TABLE, blocks, keys, every_minutes, per_minute)
+def track_processes(loader: Loader, lines: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
+    """Keep each process's status and its numbers of starts, successes and failures."""
+    return _follow(loader, lines, PROCESS_STATUS_TABLE, "process_id", _milestones, _statuses, every_minutes)
 
 
 def track_offsets(loader: Loader, records: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
-    """Keep each partition's resume offset, with counts of redelivered records and skipped offsets."""
+    """Keep each partition's resume offset, with counts of redelivered records and skipped offsets.
+
+    The stream's state is one bitmap for every 32,768 offsets.
+    """
     blocks = records.groupBy("partition_no", F.bitmap_bucket_number("msg_offset").alias("block")).agg(
         F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("msg_offset"))).alias("records"),
         F.count("*").alias("deliveries"),
@@ -49,69 +47,103 @@ def track_offsets(loader: Loader, records: DataFrame, every_minutes: float | Non
         F.max("msg_offset").alias("highest"),
     )
 
-    def per_partition(stored: DataFrame) -> DataFrame:
-        return stored.groupBy("partition_no").agg(
-            F.expr("min(lowest) AS first_offset"),
-            F.expr("max(highest) + 1 AS next_offset"),
-            F.expr("sum(records) AS record_count"),
-            F.expr("sum(deliveries - records) AS redelivered"),
-            F.expr("max(highest) + 1 - min(lowest) - sum(records) AS skipped_offsets"),
-        )
+    def save(all_blocks: DataFrame, batch_id: int) -> None:
+        loader.lake.save(OFFSET_PROGRESS_TABLE, _progress_per_partition(all_blocks))
 
-    keys = ["partition_no", "block"]
-    return _keep_table(loader, OFFSET_PROGRESS_TABLE, blocks, keys, every_minutes, per_partition)
+    loader.lake.table(OFFSET_PROGRESS_TABLE).ensure(_progress_per_partition(blocks).schema)
+    return for_each_batch(blocks, save, loader.checkpoint(OFFSET_PROGRESS_TABLE), every_minutes, "complete")
 
 
-def track_processes(loader: Loader, lines: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
-    """Keep each process's status and its numbers of starts, successes and failures.
+def _follow(
+    loader: Loader,
+    rows: DataFrame,
+    table: str,
+    key: str,
+    condense: Transform,
+    summarise: Transform,
+    every_minutes: float | None,
+) -> StreamingQuery:
+    """Append each batch, condensed, to a table of notes; then summarise anew the keys that it touched."""
+    lake, notes_table, checkpoint = loader.lake, f"{table}_notes", loader.checkpoint(table)
 
-    Only those three kinds of line are counted, so only they are remembered to recognise repeats.
-    At equal times a failure outranks a success, which outranks a start.
-    """
-    text = F.col("log_text")
-    rank = (
-        F.when(log_lines.is_start(text), 1)
-        .when(log_lines.is_success(text), 2)
-        .when(log_lines.is_failure(text), 3)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append = partial(Load(notes_table).from_rows, condense(batch).withColumn("batch_id", F.expr(f"{batch_id}L")))
+        noted, _ = lake.once(receipt_for(checkpoint, batch_id), append)
+        if noted:
+            notes = lake.read(notes_table)
+            touched = notes.where(F.col("batch_id") == batch_id)
+            renewed = summarise(merge.with_key_in(merge.within_range(notes, touched, [key]), touched, [key]))
+            lake.save(table, merge.without_key_in(lake.read(table), touched, [key]).unionByName(renewed))
+
+    lake.table(table).ensure(summarise(condense(rows)).schema)
+    return for_each_batch(rows, update, checkpoint, every_minutes)
+
+
+def _merged_bits(bits: DataFrame) -> DataFrame:
+    return bits.groupBy("batch_start", "partition_no", "block").agg(
+        F.bit_or("records").alias("records"), F.bit_or("jobs").alias("jobs")
+    )
+
+
+def _offset_bits(records: DataFrame) -> DataFrame:
+    """For each minute and block of 64 offsets, one bit per record and one per job."""
+    bit = F.expr("shiftleft(1L, CAST(msg_offset & 63 AS int))")
+    bits = {"block": F.shiftright("msg_offset", 6), "records": bit, "jobs": F.when(is_job(), bit).otherwise(0)}
+    return _merged_bits(with_batch_start(records).withColumns(bits))
+
+
+def _counts_per_minute(bits: DataFrame) -> DataFrame:
+    return (
+        _merged_bits(bits)
+        .groupBy("batch_start")
+        .agg(F.sum(F.bit_count("records")).alias("record_count"), F.sum(F.bit_count("jobs")).alias("job_count"))
+    )
+
+
+def _progress_per_partition(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("partition_no").agg(
+        F.expr("min(lowest) AS first_offset"),
+        F.expr("max(highest) + 1 AS next_offset"),
+        F.expr("sum(records) AS record_count"),
+        F.expr("sum(deliveries - records) AS redelivered"),
+        F.expr("max(highest) + 1 - min(lowest) - sum(records) AS skipped_offsets"),
     )
-    ranked = lines.where("process_id IS NOT NULL").select("process_id", "log_text", "as_on", rank.alias("rank"))
-    latest = "max(if(rank IS NULL, NULL, struct(as_on, rank))).rank"
-    statuses = (
-        ranked.where("rank IS NOT NULL")
-        .dropDuplicates()
-        .union(ranked.where("rank IS NULL"))
+
+
+def _distinct_milestones(notes: DataFrame) -> DataFrame:
+    return notes.groupBy("process_id", "milestone", "milestone_at").agg(F.max("last_seen").alias("last_seen"))
+
+
+def _milestones(lines: DataFrame) -> DataFrame:
+    """Each line that opens or closes a run. Of a process's other lines, only the latest time is kept."""
+    is_milestone = log_lines.is_milestone(F.col("log_text"))
+    notes = lines.where("process_id IS NOT NULL").select(
+        "process_id",
+        F.when(is_milestone, F.col("log_text")).alias("milestone"),
+        F.when(is_milestone, F.col("as_on")).alias("milestone_at"),
+        F.col("as_on").alias("last_seen"),
+    )
+    return _distinct_milestones(notes)
+
+
+def _statuses(milestones: DataFrame) -> DataFrame:
+    """At equal times a failure outranks a success, which outranks a start."""
+    text, moment = F.col("milestone"), F.col("milestone_at")
+    started, succeeded, failed = log_lines.is_start(text), log_lines.is_success(text), log_lines.is_failure(text)
+    status = (
+        F.when(F.max(moment).isNull(), "unknown")
+        .when(F.max(moment) == F.max(F.when(failed, moment)), "failed")
+        .when(F.max(moment) == F.max(F.when(succeeded, moment)), "succeeded")
+        .otherwise("running")
+    )
+    return (
+        _distinct_milestones(milestones)
         .groupBy("process_id")
         .agg(
-            F.expr(f"decode({latest}, 1, 'running', 2, 'succeeded', 3, 'failed', 'unknown') AS status"),
-            F.expr("count_if(rank = 1) AS starts"),
-            F.expr("count_if(rank = 2) AS successes"),
-            F.expr("count_if(rank = 3) AS failures"),
-            F.expr("max(as_on) AS last_seen"),
+            status.alias("status"),
+            F.count_if(started).alias("starts"),
+            F.count_if(succeeded).alias("successes"),
+            F.count_if(failed).alias("failures"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
-    return _keep_table(loader, PROCESS_STATUS_TABLE, statuses, ["process_id"], every_minutes)
-
-
-def _keep_table(
-    loader: Loader,
-    table: str,
-    aggregates: DataFrame,
-    keys: list[str],
-    every_minutes: float | None,
-    summarise: Transform | None = None,
-) -> StreamingQuery:
-    """Upsert the aggregates into ``table``, or into a table of blocks that ``table`` summarises."""
-    lake = loader.lake
-    detail = f"{table}_blocks" if summarise else table
-    upsert = Load(detail, Mode.UPSERT, FieldMap([Field(key, key, key=True) for key in keys]))
-    lake.ensure(detail, aggregates.schema)
-    if summarise:
-        lake.ensure(table, summarise(lake.read(detail)).schema)
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        with lake.transaction():
-            upsert.from_rows(changed, lake)
-            if summarise:
-                lake.save(table, summarise(lake.read(detail)))
-
-    return for_each_batch(aggregates, apply, loader.checkpoint(table), every_minutes, output_mode="update")

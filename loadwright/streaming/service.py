@@ -1,13 +1,19 @@
 """The service: listen to the control topic and run every job spec that arrives."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.loader import Loader
+from loadwright.plans.runner import JobRunner
+from loadwright.session import has_stopped
 from loadwright.streaming.batches import for_each_batch
 from loadwright.streaming.topic import open_topic
 
-DEFAULT_BATCH_MINUTES = "1"
+DEFAULT_BATCH_MINUTES = 1.0
+
+_console = logging.getLogger(__name__)
 
 
 def start_service(loader: Loader, until_caught_up: bool = False) -> StreamingQuery:
@@ -17,13 +23,19 @@ def start_service(loader: Loader, until_caught_up: bool = False) -> StreamingQue
     started again it passes over the records it has handled and completes a job that was cut off.
     """
     settings, checkpoint = loader.settings, loader.checkpoint("service")
-    minutes = None if until_caught_up else float(settings.get("poll.duration.mns", DEFAULT_BATCH_MINUTES))
+    minutes = None if until_caught_up else settings.number("poll.duration.mns", DEFAULT_BATCH_MINUTES)
+    service: StreamingQuery | None = None
+
+    def is_stopping() -> bool:
+        return has_stopped(loader.spark) or (service is not None and not service.isActive)
 
     def run_jobs(records: DataFrame, batch_id: int) -> None:
-        for _ in loader.dispatcher.dispatch(records, settings.is_on("first.record.per.key")):
-            pass
+        runner = JobRunner(loader.connections, loader.log, is_stopping)
+        for job in loader.dispatcher.dispatch(records, runner, settings.is_on("first.record.per.key")):
+            _console.info("batch %d: the job at %s %s", batch_id, job.origin, job.outcome.status)
 
-    return for_each_batch(open_topic(loader.spark, settings, checkpoint), run_jobs, checkpoint, minutes)
+    service = for_each_batch(open_topic(loader.spark, settings, checkpoint), run_jobs, checkpoint, minutes)
+    return service
 
 
 def serve(loader: Loader, until_caught_up: bool = False) -> None:

@@ -43,11 +43,10 @@ def kafka_options(settings: Settings) -> dict[str, str]:
         raise SettingsError("set either bootstrap.servers or topic.folder")
     if properties["enable.auto.commit"].lower() == "true":
         _console.warning("enable.auto.commit has no effect: offsets are kept in the stream's checkpoint")
-    return {
-        "subscribe": settings.require("topic.name"),
-        "startingOffsets": properties["auto.offset.reset"],
-        **{f"kafka.{name}": value for name, value in properties.items() if name not in _SET_BY_SPARK},
-    }
+    options = {"subscribe": settings.require("topic.name"), "startingOffsets": properties["auto.offset.reset"]}
+    if batch_size := settings.get("max.records.per.batch"):
+        options["maxOffsetsPerTrigger"] = batch_size
+    return options | {f"kafka.{name}": value for name, value in properties.items() if name not in _SET_BY_SPARK}
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def open_topic(spark: SparkSession, settings: Settings, checkpoint: str) -> Data
     place = Folder(spark, checkpoint)
     if not place.has(_BACKLOG_FILE):
         at_end = consumer_properties(settings)["auto.offset.reset"] == "latest"
-        place.publish(_BACKLOG_FILE, json.dumps(_end_offsets(spark, folder) if at_end else []).encode())
+        place.write(_BACKLOG_FILE, json.dumps(_end_offsets(spark, folder) if at_end else []).encode())
     records = follow_files(spark, folder, RECORD_SCHEMA)
     if backlog := json.loads(place.read(_BACKLOG_FILE)):
         ends = ", ".join(f"{partition}, {offset}L" for partition, offset in backlog)

@@ -1,6 +1,7 @@
 """Fixtures: one local Spark session, the folders of test tables, and empty stores."""
 
 import os
+import uuid
 from contextlib import closing
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 
 from loadwright import Lake, Loader, Settings
 from loadwright.session import build_session
-from loadwright.sources.embedded import embedded_database
+from loadwright.sources.jdbc.embedded import embedded_database
 from loadwright.sources.scratch import Scratch
 from tests.helpers import session_settings
 
@@ -57,13 +58,18 @@ def many_partitions(spark):
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"), databases=["mart_db"])
+    return Lake(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "lake"), aliases=["mart_db"])
 
 
 @pytest.fixture
 def loader_settings(spark, tmp_path) -> dict[str, str]:
     """A work folder, the profile ``lake`` and the profile ``db`` for an empty database."""
-    return {"work.folder": str(tmp_path / "work"), "lake.datasource.url": "lake", **embedded_database(spark, "db")}
+    return {
+        "work.folder": str(tmp_path / "work"),
+        "lake.database": f"test_{uuid.uuid4().hex}",
+        "lake.datasource.url": "lake",
+        **embedded_database(spark, "db"),
+    }
 
 
 @pytest.fixture

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from loadwright.functions.json_text import kind_of, object_members, strict_from_json, text_of, value_as
+from loadwright.functions.json_text import kind_of, member_texts, object_members, strict_from_json, value_as
 from loadwright.operators.json_documents import infer_members
 from tests.helpers import bag, frame
 
@@ -67,11 +67,7 @@ def evaluate(spark, texts, expression) -> list:
 
 
 def spark_texts(spark, texts) -> list:
-    members = frame(spark, "n int, text string", enumerate(texts)).select(
-        "n", object_members(F.col("text"), verbatim="^").alias("members")
-    )
-    found = dict(members.selectExpr("n", f"transform_values(members, (name, v) -> {text_of('v')})").collect())
-    return [found[n] for n in range(len(texts))]
+    return evaluate(spark, texts, member_texts(object_members(F.col("text")), F.col("text")))
 
 
 def test_anything_but_exactly_one_strict_object_is_refused(spark):
@@ -97,7 +93,7 @@ def test_long_and_deep_values_are_kept_whole(spark):
 def test_kinds_are_told_apart(spark):
     text = r'{"a": "5", "b": 5, "c": "true", "d": true, "e": "{}", "f": {}, "g": [], "h": null, "i": ""}'
     members = frame(spark, "text string", [(text,)]).select(F.explode(object_members(F.col("text"))))
-    kinds = [kind for _, kind in sorted(members.selectExpr("key", kind_of("value")).collect())]
+    kinds = [kind for _, kind in sorted(members.select("key", kind_of(F.col("value"))).collect())]
     assert kinds == ["string", "number", "string", "boolean", "string", "object", "array", None, "string"]
 
 
@@ -115,9 +111,9 @@ def test_a_value_of_another_type_is_null_in_its_own_field_only(spark):
     assert evaluate(spark, cases, strict_from_json(F.col("text"), schema)) == list(cases.values())
 
 
-def test_a_type_that_json_lacks_is_refused():
+def test_a_type_that_json_lacks_is_refused(spark):
     with pytest.raises(TypeError, match="date"):
-        value_as("v", DateType())
+        value_as(F.col("value"), DateType())
 
 
 def test_one_odd_value_changes_an_inferred_type(spark):
