@@ -22,8 +22,8 @@ _MARK = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 # The first character of a JSON value tells its kind. Any other than these starts a number.
 _KINDS = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
-# The JSON values that Spark hands over as they were written. It respells 1.50 as 1.5 and [1, 2] as [1,2].
-_NEVER_RESPELLED = rf"\A({_MARK}|true|false|-?[1-9][0-9]*\z)"
+# Whatever may be a member's number that isn't a plain integer.
+_FRACTION = r":\s*+(-?[0-9]++[.eE][0-9.eE+-]++|-0)"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FLAT_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
@@ -36,7 +36,7 @@ def strict_from_json(text: Column, schema: T.StructType) -> Column:
     Names are exact, and of a repeated name the last counts. A member that is missing, null or of
     another JSON type is null in its own field only.
     """
-    return _typed_struct(_one_object(text, _as_json_values(schema)), schema)
+    return using(_one_object(text, _as_json_values(schema)), lambda members: _typed_struct(members, schema))
 
 
 def object_members(text: Column) -> Column:
@@ -48,15 +48,25 @@ def object_members(text: Column) -> Column:
 
 
 def member_texts(members: Column, text: Column) -> Column:
-    """Some of the ``object_members`` of ``text``, each as its string or else as its JSON exactly as written."""
+    """Some of the ``object_members`` of ``text``, each as its string or else as its JSON exactly as written.
+
+    Spark respells 1.50 as 1.5 and [1, 2] as [1,2]. Where that may have happened, which is rare, the
+    values are cut out of the text itself.
+    """
 
     def from_source(written: Column) -> Column:
         return F.transform_values(members, lambda name, value: _text(value, written[name]))
 
-    any_respelled = F.exists(F.map_values(members), lambda value: ~value.rlike(_NEVER_RESPELLED))
+    def is_respelled(number: Column) -> Column:
+        return number.try_cast("double").cast("string") != number
+
+    def may_differ(value: Column) -> Column:
+        odd_numbers = F.exists(F.regexp_extract_all(text, F.lit(_FRACTION), 1), is_respelled)
+        return ~value.startswith(_MARK) & (value.startswith("{") | value.startswith("[") | odd_numbers)
+
     as_written = _last_by_name(F.map_keys(_marked_members(text)), _written_values(text))
     as_parsed = F.transform_values(members, lambda name, value: _text(value, value))
-    return F.when(any_respelled, using(as_written, from_source)).otherwise(as_parsed)
+    return F.when(F.exists(F.map_values(members), may_differ), using(as_written, from_source)).otherwise(as_parsed)
 
 
 def kind_of(value: Column) -> Column:
@@ -86,11 +96,19 @@ def value_as(value: Column, data_type: T.DataType) -> Column:
             elements = F.from_json(F.when(value.startswith("["), value), "array<string>")
             return F.transform(elements, lambda element: value_as(element, data_type.elementType))
         case T.StructType():
-            members = F.from_json(F.when(value.startswith("{"), value), _as_json_values(data_type))
-            return _typed_struct(members, data_type)
+            parsed = F.from_json(F.when(value.startswith("{"), value), _as_json_values(data_type))
+            return using(parsed, lambda members: _typed_struct(members, data_type))
     raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
 
 
+def objects_as(values: Column, schema: T.StructType) -> Column:
+    """``value_as`` for an array of JSON values that should be objects, all parsed in one go."""
+    objects = F.transform(values, lambda value: F.when(value.startswith("{"), value).otherwise("null"))
+    listed = F.concat(F.lit("["), F.array_join(objects, ","), F.lit("]"))
+    parsed = F.from_json(listed, T.ArrayType(_as_json_values(schema)))
+    return F.transform(parsed, lambda members: _typed_struct(members, schema))
+
+
 def _unmarked(marked: Column) -> Column:
     return F.substr(marked, F.lit(len(_MARK) + 1))
 
@@ -130,11 +148,8 @@ def _as_json_values(schema: T.StructType) -> T.StructType:
 
 
 def _typed_struct(members: Column, schema: T.StructType) -> Column:
-    def typed(found: Column) -> Column:
-        fields = (value_as(found[_MARK + field.name], field.dataType).alias(field.name) for field in schema)
-        return F.when(found.isNotNull(), F.struct(*fields))
-
-    return using(members, typed)
+    fields = (value_as(members[_MARK + field.name], field.dataType).alias(field.name) for field in schema)
+    return F.when(members.isNotNull(), F.struct(*fields))
 
 
 def _last_by_name(marked_names: Column, values: Column) -> Column:

@@ -38,6 +38,7 @@ RELOAD_LEDGER_DAY = {
     "0-parameter-currency": "EUR",
 }
 
+# The slices are made distinct as structs so that a hot one can be split; see ``operators.merge``.
 RELOAD_CORRECTED_DAYS = {
     "process_id": "103",
     "0-id": "reload-corrected-days",
@@ -45,7 +46,9 @@ RELOAD_CORRECTED_DAYS = {
     "0-mode": "replace-slices",
     "0-query": """
         SELECT * FROM src_postings
-        WHERE (acct_id, book_dt) IN (SELECT DISTINCT acct_id, book_dt FROM src_postings WHERE version_no > 1)
+        WHERE (acct_id, book_dt) IN (
+            SELECT slice.* FROM (SELECT DISTINCT (acct_id, book_dt) AS slice FROM src_postings WHERE version_no > 1)
+        )
     """,
     **field_members(0, POSTING_MAP.keyed_by("account_id", "booked_on")),
 }

@@ -16,9 +16,8 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_files(spark, table_path(data_dir, "control_records"), RECORD_SCHEMA)
 
 
-def _jobs_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    jobs = control_records.job_records(read_table(spark, data_dir, "control_records"))
-    return control_records.with_batch_start(jobs)
+def _by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return control_records.with_batch_start(read_table(spark, data_dir, "control_records"))
 
 
 def consume(loader: Loader, every_minutes: float | None = None) -> StreamingQuery:
@@ -64,11 +63,11 @@ def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_job_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each one-minute batch and job key, the record to run if only the first one counts."""
-    jobs = _jobs_by_batch(spark, data_dir).select("batch_start", "msg_key", *RECORD_ID, "msg_value")
-    return control_records.first_per_key(jobs, within=["batch_start"])
+    records = _by_batch(spark, data_dir).select("batch_start", "msg_key", *RECORD_ID, "msg_value")
+    return control_records.first_per_key(records, within=["batch_start"])
 
 
 def dispatch_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's turn in its one-minute batch, in the order in which the service takes them."""
-    jobs = _jobs_by_batch(spark, data_dir).select(*RECORD_ID, "msg_key", "batch_start")
+    jobs = control_records.job_records(_by_batch(spark, data_dir)).select(*RECORD_ID, "msg_key", "batch_start")
     return control_records.with_turns(jobs, Scratch(spark))

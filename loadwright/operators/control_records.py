@@ -33,15 +33,17 @@ def with_batch_start(records: DataFrame) -> DataFrame:
     return records.withColumn("batch_start", minute_start(F.col("msg_ts")))
 
 
-def first_per_key(jobs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Each key's first record by partition and offset, with the number of its ``later_records``."""
-    group = [*within, "msg_key"]
+def first_per_key(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each job key's first record by partition and offset, with the number of its ``later_records``.
+
+    Copies don't change which record is first. So they are dropped only for counting, on the narrow
+    columns, and the specs themselves are shuffled once.
+    """
+    jobs, group = records.where(is_job()), [*within, "msg_key"]
     rest = F.struct(*(name for name in jobs.columns if name not in group))
-    return (
-        jobs.groupBy(*group)
-        .agg(F.min_by(rest, F.struct(*RECORD_ID)).alias("_first"), F.expr("count(*) - 1 AS later_records"))
-        .select(*group, "_first.*", "later_records")
-    )
+    firsts = jobs.groupBy(*group).agg(F.min_by(rest, F.struct(*RECORD_ID)).alias("_first"))
+    counts = jobs.groupBy(*group).agg((F.count_distinct(*RECORD_ID) - 1).alias("later_records"))
+    return firsts.join(counts, group).select(*group, "_first.*", "later_records")
 
 
 def with_turns(jobs: DataFrame, scratch: Scratch) -> DataFrame:

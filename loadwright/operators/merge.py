@@ -1,8 +1,12 @@
-"""Match incoming rows with stored rows by key.
+"""Change stored rows: by a condition, or by matching them with incoming rows on a key.
 
 Keys follow the rules of a database's unique index: they match only if every part is non-null and
-equal. Repeats are reduced by aggregates, which shrink a hot key before the shuffle. The side of
-a join that can still repeat a key is always the left one, which adaptive execution can split.
+equal.
+
+Any key may be hot. In a join, the right side is first reduced to one row per key by an aggregate,
+which shrinks a hot key before the shuffle; adaptive execution then splits it on the left side.
+Spark does that only if the join has a shuffle of its own on both sides. So the aggregates hand
+their keys over inside a struct, which keeps Spark from reusing their partitioning for the join.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -58,10 +62,16 @@ def without_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other_keys = others.select(*columns(keys)).distinct()
+    other_keys = others.select(F.struct(*columns(keys)).alias("_key")).distinct().select("_key.*")
     return rows.alias("own").join(other_keys.alias("other"), same_key(keys, "own", "other"), how)
 
 
+def _not_stored(unique: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``without_key_in`` for rows that repeat no key. Nothing needs splitting, which saves a shuffle."""
+    stored_keys = stored.select(*columns(keys)).distinct()
+    return unique.alias("new").join(stored_keys.alias("old"), same_key(keys, "new", "old"), "left_anti")
+
+
 def within_range(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose numeric and temporal key columns lie within the range that they have in ``others``.
 
@@ -81,7 +91,7 @@ def within_range(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 def missing_rows(incoming: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """The incoming rows that aren't stored yet. Rows with equal keys are copies and come once."""
     once = incoming.dropDuplicates(list(keys))
-    return once if stored is None else without_key_in(once, stored, keys)
+    return once if stored is None else _not_stored(once, stored, keys)
 
 
 class NetChanges(NamedTuple):
@@ -136,7 +146,7 @@ def upsert(
             )
         )
     )
-    inserted = without_key_in(changes.keyed, stored, keys).unionByName(changes.keyless)
+    inserted = _not_stored(changes.keyed, stored, keys).unionByName(changes.keyless)
     return updated.unionByName(inserted, allowMissingColumns=True)
 
 

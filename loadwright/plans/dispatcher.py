@@ -44,9 +44,7 @@ class Dispatcher:
 
         Only the specs come to this process, a partition at a time; their rows stay on the cluster.
         """
-        jobs = job_records(records)
-        if first_of_each_key:
-            jobs = first_per_key(jobs)
+        jobs = first_per_key(records) if first_of_each_key else job_records(records)
         for job in jobs.drop("msg_ts").orderBy(*RECORD_ID).toLocalIterator():
             address = f"{job.partition_no}-{job.msg_offset}-{quote(job.topic, safe='')}"
             origin = f"{job.topic} partition {job.partition_no} offset {job.msg_offset}"

@@ -7,7 +7,7 @@ just those. So a large table should be partitioned by the column that its loads
 
 import json
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,9 @@ from loadwright.sources.folders import Folder, OwnFolder
 from loadwright.sources.lake.catalog import Layout, Partition, Publication, create_table
 from loadwright.sources.store import Extract, gathered, spelled_as_in
 
+# The label of the one partition that a table without partition columns has.
+_WHOLE_TABLE = "[]"
+
 
 class LakeTable:
     """A table of a lake, opened for one write; see ``Table``. New folders are made under ``staging``."""
@@ -92,7 +95,10 @@ class LakeTable:
     def upsert(self, extract: Extract, keys: Sequence[str], version: str | None = None) -> None:
         self._admit(extract)
         changes = merge.net_changes(self._numbered(extract), keys, extract.listed)
-        touched = self._rows_per_partition(merge.with_key_in(self.rows, extract.rows, keys))
+        if self._layout.partitioned_by:
+            touched = list(self._rows_per_partition(merge.with_key_in(self.rows, extract.rows, keys)))
+        else:
+            touched = [_WHOLE_TABLE]
         merged = merge.upsert(self._rows_in(touched), changes, keys, extract.listed, version)
         self._change([self._write(self._gathered(merged))], replaced=_partitions(touched))
 
@@ -146,13 +152,13 @@ class LakeTable:
     def _partition_label(self) -> Column:
         """A row's partition as a JSON array. A filter on it spares Spark the files of all other partitions."""
         values = [column(name).cast("string") for name in self._layout.partitioned_by]
-        return F.to_json(F.array(*values)) if values else F.lit("[]")
+        return F.to_json(F.array(*values)) if values else F.lit(_WHOLE_TABLE)
 
     def _rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
         """One entry per partition that has any of the rows, so no more than the catalog itself lists."""
         return dict(rows.groupBy(self._partition_label()).count().collect())
 
-    def _rows_in(self, labels: Mapping[str, int]) -> DataFrame:
+    def _rows_in(self, labels: Iterable[str]) -> DataFrame:
         return self.rows.where(self._partition_label().isin(list(labels)))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
@@ -167,5 +173,5 @@ class LakeTable:
         return OwnFolder(self._staging, "rows-" + re.findall(r"\w+", self._name)[-1])
 
 
-def _partitions(labels: Mapping[str, int]) -> list[Partition]:
+def _partitions(labels: Iterable[str]) -> list[Partition]:
     return [tuple(json.loads(label)) for label in labels]
