@@ -22,6 +22,8 @@ _MARK = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 # The first character of a JSON value tells its kind. Any other than these starts a number.
 _KINDS = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+# The values other than strings that JSON can spell in one way only.
+_ONE_SPELLING = r"\A(-?[1-9][0-9]*|true|false)\z"
 # Whatever may be a member's number that isn't a plain integer.
 _FRACTION = r":\s*+(-?[0-9]++[.eE][0-9.eE+-]++|-0)"
 
@@ -62,7 +64,8 @@ def member_texts(members: Column, text: Column) -> Column:
 
     def may_differ(value: Column) -> Column:
         odd_numbers = F.exists(F.regexp_extract_all(text, F.lit(_FRACTION), 1), is_respelled)
-        return ~value.startswith(_MARK) & (value.startswith("{") | value.startswith("[") | odd_numbers)
+        is_exact = value.startswith(_MARK) | value.rlike(_ONE_SPELLING)
+        return ~is_exact & (value.startswith("{") | value.startswith("[") | odd_numbers)
 
     as_written = _last_by_name(F.map_keys(_marked_members(text)), _written_values(text))
     as_parsed = F.transform_values(members, lambda name, value: _text(value, value))
@@ -121,13 +124,17 @@ def _text(value: Column, spelling: Column) -> Column:
     return F.when(value.startswith(_MARK), _unmarked(value)).when(value.isNotNull(), spelling)
 
 
+def _marked(text: Column) -> Column:
+    """Escaped backslashes and quotes are spelled by their codes first, so every quote left opens or closes a string."""
+    by_codes = text
+    for character in ("\\", '"'):
+        by_codes = F.replace(by_codes, F.lit(f"\\{character}"), F.lit(f"\\u{ord(character):04x}"))
+    return F.replace(F.when(text.contains('\\"'), by_codes).otherwise(text), F.lit('"'), F.lit(f'"{_MARK}'))
+
+
 def _one_object(text: Column, object_type: T.DataType) -> Column:
     """``text`` as a map or a struct of JSON values with marked names, if it is exactly one object."""
-    # Escaped backslashes and quotes are spelled by their codes first, so every quote left opens or closes a string.
-    for character in ("\\", '"'):
-        text = F.replace(text, F.lit(f"\\{character}"), F.lit(f"\\u{ord(character):04x}"))
-    marked = F.replace(text, F.lit('"'), F.lit(f'"{_MARK}'))
-    wrapped = F.concat(F.lit('{"values":['), marked, F.lit(',{"closing":0}]}'))
+    wrapped = F.concat(F.lit('{"values":['), _marked(text), F.lit(',{"closing":0}]}'))
     schema = T.StructType().add("values", T.ArrayType(object_type)).add("broken", "string")
 
     def if_whole(parsed: Column) -> Column:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.jobs.ledger import ACCOUNT_MAP, latest_postings
 from loadwright.jobs.workspace import open_workspace, read_table, table_after
+from loadwright.operators.comparison import preview_upsert
 from loadwright.operators.graphs import flatten_hierarchy
 from loadwright.operators.history import validity_periods
-from loadwright.operators.merge import preview_upsert
 from loadwright.plans.spec import field_members
 from loadwright.sources.scratch import Scratch
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadwright.jobs.workspace import open_workspace
 from loadwright.operators.field_map import Field, FieldMap
 from loadwright.operators.typed_rows import TypedRows, read_declared_types
-from loadwright.sources.files import read_csv, write_csv
+from loadwright.sources.files import CSV_ROWS_PER_FILE, read_csv, write_csv
 
 TYPED_INVOICE_MAP = FieldMap(
     [
@@ -51,8 +51,8 @@ def report_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_by_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the lines to CSV files and load those into a table, with all text intact."""
     loader = open_workspace(spark, data_dir, "src_invoices")
-    folder = f"{loader.folder.path}/invoice_export"
+    lines, folder = loader.lake.read("src_invoices"), f"{loader.folder.path}/invoice_export"
     # Such files can't be split, so their number is the parallelism of whoever reads them.
-    files = max(2, spark.sparkContext.defaultParallelism)
-    write_csv(loader.lake.read("src_invoices").repartition(files, "line_seq"), folder)
+    share = lines.count() // max(2, spark.sparkContext.defaultParallelism)
+    write_csv(lines, folder, rows_per_file=min(share + 1, CSV_ROWS_PER_FILE))
     return loader.lake.save("invoice_texts", CSV_INVOICE_MAP.apply(read_csv(spark, folder, CSV_SCHEMA)))

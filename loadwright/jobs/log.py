@@ -47,4 +47,4 @@ def process_status(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = open_workspace(spark, data_dir)
     lines = follow_files(spark, table_path(data_dir, "process_log"), LINE_SCHEMA)
     monitors.track_processes(loader, lines).awaitTermination()
-    return loader.lake.read(monitors.PROCESS_STATUS_TABLE)
+    return loader.lake.read(monitors.PROCESS_STATUS_TABLE).drop("last_start", "last_success", "last_failure")

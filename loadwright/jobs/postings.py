@@ -7,13 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from loadwright.jobs.ledger import DISTINCT_POSTINGS, POSTING_MAP
 from loadwright.jobs.workspace import open_workspace, read_table, table_after
 from loadwright.loader import Loader
-from loadwright.operators.merge import reconcile
+from loadwright.operators.comparison import reconcile
+from loadwright.operators.field_map import Field, FieldMap
 from loadwright.plans.spec import field_members
 from loadwright.sources.files import write_slices
 from loadwright.sources.scratch import Scratch
 from loadwright.streaming.loads import append_continuously, upsert_continuously
 
 _VERSION_KEY = ("posting_id", "revision")
+_MONTH_OF = "coalesce(date_format({day}, 'yyyy-MM'), 'none')"
+_MONTHLY_POSTING_MAP = FieldMap([*POSTING_MAP.fields, Field(_MONTH_OF.format(day="book_dt"), "booked_month")])
 _INTO_POSTINGS = {"0-source": "ledger", "0-target": "warehouse", "0-target-table": "dw_postings"}
 
 APPEND_ALL = {
@@ -80,6 +83,28 @@ APPEND_MISSING = {
     **field_members(0, POSTING_MAP.keyed_by(*_VERSION_KEY)),
 }
 
+# The table is partitioned by the column that step 1 replaces by, so no other ledger is read or written.
+RELOAD_LEDGER_PARTITION = {
+    "process_id": "107",
+    "0-id": "reload-ledger-partition",
+    "0-source": "warehouse",
+    "0-target": "warehouse",
+    "0-target-table": "postings_by_ledger",
+    "0-pre-query-0": """
+        CREATE TABLE IF NOT EXISTS postings_by_ledger USING parquet PARTITIONED BY (ledger)
+        AS SELECT * FROM dw_postings WHERE false
+    """,
+    "0-mode": "overwrite",
+    "0-query": "SELECT * FROM dw_postings",
+    "1-source": "ledger",
+    "1-target": "warehouse",
+    "1-target-table": "postings_by_ledger",
+    "1-mode": "replace",
+    "1-query": "SELECT * FROM src_postings WHERE ledger_no = 2",
+    **field_members(1, POSTING_MAP.keyed_by("ledger")),
+    "1-parameter-ledger": 2,
+}
+
 # Only key fields that have a parameter form conditions: posting_id and status_code add none.
 _DELETE_KEY = POSTING_MAP.keyed_by("currency", "ledger", "tax_rate", "booked_on", "posting_id")
 _DELETE_PARAMETERS = {
@@ -111,6 +136,12 @@ def reload_corrected_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _postings_after(spark, data_dir, RELOAD_CORRECTED_DAYS)
 
 
+def reload_ledger_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """dw_postings kept with one partition per ledger, after exchanging ledger 2's for the journal's rows."""
+    loader = open_workspace(spark, data_dir, "src_postings", "dw_postings")
+    return table_after(loader, RELOAD_LEDGER_PARTITION, "postings_by_ledger")
+
+
 def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """dw_postings after overwriting it with each version of each posting, once."""
     return _postings_after(spark, data_dir, REFRESH)
@@ -142,14 +173,14 @@ def reconcile_with_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_month_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """dw_postings kept as one folder per month, after reloading the folder of February 2025."""
-    month = F.expr("coalesce(date_format(booked_on, 'yyyy-MM'), 'none')")
+    month = F.expr(_MONTH_OF.format(day="booked_on"))
     stored = read_table(spark, data_dir, "dw_postings").withColumn("booked_month", month)
-    journal = POSTING_MAP.apply(read_table(spark, data_dir, "src_postings"))
+    journal = _MONTHLY_POSTING_MAP.apply(read_table(spark, data_dir, "src_postings"))
     february = journal.where("booked_on BETWEEN DATE '2025-02-01' AND DATE '2025-02-28'")
 
     folder = Scratch(spark, "postings-by-month").path
     write_slices(stored, folder, "booked_month")
-    write_slices(february.withColumn("booked_month", month).to(stored.schema), folder, "booked_month")
+    write_slices(february.to(stored.schema), folder, "booked_month")
     return spark.read.schema(stored.schema).parquet(folder)
 
 
@@ -161,7 +192,10 @@ def follow_versions(loader: Loader, journal: DataFrame, every_minutes: float | N
 
 
 def follow_latest_versions(loader: Loader, journal: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
-    """Keep the highest version of each posting in a stream of journal rows in the table current_postings."""
-    fields = POSTING_MAP.keyed_by("posting_id")
-    loader.lake.table("current_postings").ensure(fields.apply(journal).schema)
+    """Keep the highest version of each posting in a stream of journal rows in the table current_postings.
+
+    The table is partitioned by booked_month, so a batch rewrites only the months that it corrects.
+    """
+    fields = _MONTHLY_POSTING_MAP.keyed_by("posting_id")
+    loader.lake.table("current_postings").ensure(fields.apply(journal).schema, partitioned_by=["booked_month"])
     return upsert_continuously(loader, journal, "current_postings", fields, "revision", every_minutes=every_minutes)

@@ -17,6 +17,12 @@ AFTER_RELOADING_CORRECTED_DAYS = f"""
     UNION ALL SELECT * FROM {JOURNAL} j SEMI JOIN slices USING (account_id, booked_on)
 """
 
+AFTER_RELOADING_LEDGER_PARTITION = f"""
+    WITH fetched AS (SELECT * FROM {JOURNAL} WHERE ledger = 2)
+    SELECT * EXCLUDE (ledger), ledger
+    FROM (SELECT * FROM dw_postings ANTI JOIN fetched USING (ledger) UNION ALL SELECT * FROM fetched)
+"""
+
 AFTER_REFRESH = f"""
     SELECT DISTINCT * FROM {JOURNAL}
     UNION ALL SELECT * FROM dw_postings WHERE NOT EXISTS (SELECT 1 FROM src_postings)

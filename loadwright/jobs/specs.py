@@ -44,8 +44,8 @@ def fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters of all active steps, each value as it was written."""
-    each = F.explode("parameters").alias("parameter_name", "parameter_value")
-    return spec_tables.with_parameters(_steps(spark, data_dir)).select(*RECORD_ID, "step", each)
+    each = F.inline(spec_tables.step_parameters()).alias("parameter_name", "parameter_value")
+    return _steps(spark, data_dir).select(*RECORD_ID, "step", each)
 
 
 def statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def delete_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each active step, its target's database family, usual write mode and full table name."""
+    """For each active step, its target's database family, write mode and full table name."""
     routed = spec_analysis.with_routing(_steps(spark, data_dir), _profiles(spark, data_dir))
     return routed.select(*RECORD_ID, "step", "target_profile", "family", "write_mode", "full_table")
 

@@ -1,4 +1,4 @@
-"""What recursive SQL queries compute, in a number of joins that grows with the log of the depth.
+"""What recursive SQL queries compute, in joins that each cover as many levels as all before.
 
 Each pass is written to scratch storage, so plans stay small and a lost executor costs one pass.
 """
@@ -57,22 +57,28 @@ def flatten_hierarchy(nodes: DataFrame, key: str, parent: str, scratch: Scratch)
 def shortest_chains(links: DataFrame, source: str, target: str, scratch: Scratch) -> DataFrame:
     """Every pair of nodes joined by one or more links: columns origin, destination and hops.
 
-    Once all chains of up to n hops are known, each shortest chain of up to 2n hops is one of
-    exactly n followed by a known one. A node is paired with itself only if it lies on a cycle.
+    Once all chains of up to ``reach`` hops are known, each longer shortest chain begins with one of
+    exactly that length. A pass extends those by the known chains of up to ``stride`` hops. The stride
+    grows only while chains multiply slowly: a long thin graph then takes few passes, and a dense one
+    is never joined with its own closure. A node is paired with itself only if it lies on a cycle.
     """
     direct = links.select(column(source).alias("origin"), column(target).alias("destination")).distinct()
-    newest, _, measures = scratch.keep(direct.withColumn("hops", F.lit(1)), longest=F.count("*"))
-    known, reach = newest, 1
-    while measures["longest"]:
+    newest, link_count, _ = scratch.keep(direct.withColumn("hops", F.lit(1)))
+    known, known_count, extendable = newest, link_count, link_count
+    reach = stride = 1
+    while extendable:
+        if known_count <= 2 * reach * link_count:
+            stride = reach
         longer = (
             newest.where(f"hops = {reach}")
             .alias("head")
-            .join(known.alias("tail"), F.expr("head.destination = tail.origin"))
+            .join(known.where(f"hops <= {stride}").alias("tail"), F.expr("head.destination = tail.origin"))
             .selectExpr("head.origin", "tail.destination", "head.hops + tail.hops AS hops")
         )
         shortest = longer.union(known).groupBy("origin", "destination").agg(F.min("hops").alias("hops"))
-        newest, _, measures = scratch.keep(
-            shortest.where(f"hops > {reach}"), longest=F.count_if(F.expr(f"hops = {2 * reach}"))
+        newest, found, measures = scratch.keep(
+            shortest.where(f"hops > {reach}"), longest=F.count_if(F.expr(f"hops = {reach + stride}"))
         )
-        known, reach = known.union(newest), 2 * reach
+        known, known_count, extendable = known.union(newest), known_count + found, measures["longest"]
+        reach += stride
     return known

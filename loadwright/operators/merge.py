@@ -1,22 +1,13 @@
-"""Change stored rows: by a condition, or by matching them with incoming rows on a key.
-
-Keys follow the rules of a database's unique index: they match only if every part is non-null and
-equal.
-
-Any key may be hot. In a join, the right side is first reduced to one row per key by an aggregate,
-which shrinks a hot key before the shuffle; adaptive execution then splits it on the left side.
-Spark does that only if the join has a shuffle of its own on both sides. So the aggregates hand
-their keys over inside a struct, which keeps Spark from reusing their partitioning for the join.
-"""
+"""Change stored rows: by a condition, or by matching them with incoming rows under the rules of ``keys``."""
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
-from loadwright.functions.columns import all_present, any_present, column, columns, quoted
+from loadwright.functions.columns import all_present, any_present, column, quoted
+from loadwright.operators.keys import last_per_key, not_stored, same_key
 
 # The column that tells in which order an upsert's rows came.
 ARRIVAL = "load_arrival"
@@ -40,60 +31,6 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
     )
 
 
-def same_key(keys: Sequence[str], left: str, right: str) -> Column:
-    """The join condition for ``keys`` between two aliased DataFrames."""
-    return F.expr(" AND ".join(f"{left}.{quoted(key)} = {right}.{quoted(key)}" for key in keys))
-
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """For each key the row with the greatest value in column ``order``."""
-    last = F.max_by(F.struct(*columns(rows.columns)), F.struct(column(order)))
-    return rows.groupBy(*columns(keys)).agg(last.alias("_last")).select("_last.*")
-
-
-def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``."""
-    return _filter_by_keys(rows, others, keys, "left_semi")
-
-
-def without_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur in ``others``, those with a null in their key included."""
-    return _filter_by_keys(rows, others, keys, "left_anti")
-
-
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other_keys = others.select(F.struct(*columns(keys)).alias("_key")).distinct().select("_key.*")
-    return rows.alias("own").join(other_keys.alias("other"), same_key(keys, "own", "other"), how)
-
-
-def _not_stored(unique: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``without_key_in`` for rows that repeat no key. Nothing needs splitting, which saves a shuffle."""
-    stored_keys = stored.select(*columns(keys)).distinct()
-    return unique.alias("new").join(stored_keys.alias("old"), same_key(keys, "new", "old"), "left_anti")
-
-
-def within_range(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose numeric and temporal key columns lie within the range that they have in ``others``.
-
-    The bounds become literals, which Spark pushes into the scan. With keys that rise over time,
-    file statistics or an index then spare nearly all of a large table.
-    """
-    ordered = IntegralType | DateType | TimestampNTZType
-    fields = [field for field in others.select(*columns(keys)).schema if isinstance(field.dataType, ordered)]
-    if not fields:
-        return rows
-    ranges = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in columns(f.name for f in fields))
-    for field, bounds in zip(fields, others.agg(*ranges).first(), strict=True):
-        rows = rows.where(column(field.name).between(*(F.lit(bound).cast(field.dataType) for bound in bounds)))
-    return rows
-
-
-def missing_rows(incoming: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows that aren't stored yet. Rows with equal keys are copies and come once."""
-    once = incoming.dropDuplicates(list(keys))
-    return once if stored is None else _not_stored(once, stored, keys)
-
-
 class NetChanges(NamedTuple):
     """What a change extract amounts to: each key's last row, and every row without a full key."""
 
@@ -146,72 +83,5 @@ def upsert(
             )
         )
     )
-    inserted = _not_stored(changes.keyed, stored, keys).unionByName(changes.keyless)
+    inserted = not_stored(changes.keyed, stored, keys).unionByName(changes.keyless)
     return updated.unionByName(inserted, allowMissingColumns=True)
-
-
-def preview_upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
-    """What an upsert would do with each incoming row: skip, superseded, insert, unchanged or update.
-
-    ``sequence`` is the incoming rows' unique arrival order; all their other columns are compared.
-    ``keys`` must be unique in ``stored``. An update comes with the names of its changed columns.
-    """
-    listed = sorted(name for name in incoming.columns if name != sequence)
-    differing = [
-        F.when(F.expr(f"new.{quoted(name)} IS DISTINCT FROM old.{quoted(name)}"), name) for name in listed
-    ]
-    verdicts = (
-        last_per_key(incoming.where(all_present(keys)), keys, sequence)
-        .alias("new")
-        .join(stored.alias("old"), same_key(keys, "new", "old"), "left")
-        .select(
-            column(sequence, "new"),
-            F.isnotnull(column(keys[0], "old")).alias("_stored"),
-            F.concat_ws(",", *differing).alias("_changed"),
-        )
-    )
-    action = (
-        F.when(~any_present(listed), "skip")
-        .when(~all_present(keys), "insert")
-        .when(F.expr("_stored IS NULL"), "superseded")
-        .when(F.expr("NOT _stored"), "insert")
-        .when(F.expr("_changed = ''"), "unchanged")
-        .otherwise("update")
-    )
-    # Joining back on the unique sequence rather than on the key spreads a hot key's rows evenly.
-    return (
-        incoming.join(verdicts, sequence, "left")
-        .withColumn("action", action)
-        .withColumn("changed_columns", F.expr("if(action = 'update', _changed, NULL)"))
-        .select(*columns([sequence, *keys]), "action", "changed_columns")
-    )
-
-
-def reconcile(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key that is missing from, extra in, changed in or doubled in the target.
-
-    The source's columns are compared, and its repeated rows count once. Both sides meet in a
-    single aggregation: a key's rows are all equal exactly if their least equals their greatest.
-    """
-    key_names = {key.lower() for key in keys}
-    content = F.struct(*columns(name for name in source.columns if name.lower() not in key_names))
-    sides = source.withColumn("_in_target", F.lit(False)).union(
-        target.select(*columns(source.columns), F.lit(True))
-    )
-    finding = """
-        CASE WHEN target_rows = 0 THEN 'missing'
-             WHEN target_rows = _rows THEN 'extra'
-             WHEN _differs THEN 'changed'
-             WHEN target_rows > 1 THEN 'doubled' END AS finding
-    """
-    return (
-        sides.withColumn("_content", content)
-        .groupBy(*columns(keys))
-        .agg(
-            F.count("*").alias("_rows"),
-            F.count_if("_in_target").alias("target_rows"),
-            (F.min("_content") != F.max("_content")).alias("_differs"),
-        )
-        .select(*columns(keys), F.expr(finding), "target_rows")
-        .where("finding IS NOT NULL")
-    )

@@ -7,7 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from loadwright.errors import Stopped
-from loadwright.operators.control_records import RECORD_ID, first_per_key, job_records
+from loadwright.operators.control_records import RECORD_ID, first_per_key, is_job
 from loadwright.plans.runner import JobOutcome, JobRunner
 from loadwright.sources.folders import Folder
 from loadwright.sources.journal import Journal
@@ -44,8 +44,9 @@ class Dispatcher:
 
         Only the specs come to this process, a partition at a time; their rows stay on the cluster.
         """
-        jobs = first_per_key(records) if first_of_each_key else job_records(records)
-        for job in jobs.drop("msg_ts").orderBy(*RECORD_ID).toLocalIterator():
+        jobs = first_per_key(records) if first_of_each_key else records.where(is_job())
+        waiting = jobs.select(*RECORD_ID, "topic", "msg_key", "msg_value").distinct()
+        for job in waiting.orderBy(*RECORD_ID, "topic").toLocalIterator():
             address = f"{job.partition_no}-{job.msg_offset}-{quote(job.topic, safe='')}"
             origin = f"{job.topic} partition {job.partition_no} offset {job.msg_offset}"
             if self._handled.has(address):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from loadwright.errors import SpecError
 from loadwright.functions.columns import column
 from loadwright.operators.field_map import FieldMap
-from loadwright.operators.merge import ARRIVAL, missing_rows
+from loadwright.operators.keys import missing_rows
+from loadwright.operators.merge import ARRIVAL
 from loadwright.sources.sql_text import without_terminator
 from loadwright.sources.store import Extract, Split, Store, Table
 

@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Specs compress very well, so a small shuffle partition can still be much work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Other systems add files to source tables while the service runs, so listings must not be remembered.
+    "spark.sql.metadataCacheTTLSeconds": "1",
     # The same jobs come again and again. Their compiled code is kept, and shared with the sessions of streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -16,12 +16,12 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # A file whose values may span lines is read by one task, so exported files are kept moderate.
-_CSV_ROWS_PER_FILE = 1_000_000
+CSV_ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str, line_end: str = "\n") -> None:
+def write_csv(rows: DataFrame, folder: str, rows_per_file: int = CSV_ROWS_PER_FILE, line_end: str = "\n") -> None:
     """Export to a new folder of UTF-8 files with header lines. Null and empty text both come out empty."""
-    rows.write.options(**_CSV, lineSep=line_end, quoteAll=True, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(folder)
+    rows.write.options(**_CSV, lineSep=line_end, quoteAll=True, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str, line_end: str = "\n") -> DataFrame:

@@ -4,9 +4,11 @@ from collections.abc import Iterator
 from contextlib import ExitStack, closing, contextmanager
 from datetime import date
 
+from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from loadwright.errors import SettingsError
 from loadwright.sources.jdbc.dialects import dialect_of
 from loadwright.sources.profiles import Profile
 
@@ -28,13 +30,19 @@ class JdbcConnection:
     @property
     def _connection(self):
         if self._open is None:
-            properties = self._jvm.java.util.Properties()
-            properties.update(self.profile.login)
-            self._open = getattr(self._jvm, self.profile.driver_class)().connect(self.profile.url, properties)
-            if self._open is None:
-                raise ConnectionError(f"the JDBC class of profile {self.profile.name} doesn't accept its URL")
+            self._open = self._connect()
         return self._open
 
+    def _connect(self):
+        jdbc_class = getattr(self._jvm, self.profile.driver_class)
+        if not isinstance(jdbc_class, JavaClass):
+            raise SettingsError(f"profile {self.profile.name}: {self.profile.driver_class} is in none of Spark's jars")
+        properties = self._jvm.java.util.Properties()
+        properties.update(self.profile.login)
+        if (connection := jdbc_class().connect(self.profile.url, properties)) is None:
+            raise SettingsError(f"profile {self.profile.name}: {self.profile.driver_class} doesn't accept the URL")
+        return connection
+
     def close(self) -> None:
         """Close the connection if it is open."""
         connection, self._open = self._open, None

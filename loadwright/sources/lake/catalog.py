@@ -15,7 +15,6 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from loadwright.errors import TableError
 from loadwright.functions.columns import literal, quoted
 from loadwright.sources.folders import Folder
 
@@ -55,7 +54,11 @@ def create_table(
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is stored. An ``attached`` one is still a view of files that belong to someone else."""
+    """How a table is stored.
+
+    An ``attached`` one is still a view of files that belong to someone else. ``takes_files`` tells
+    whether plain Parquet files can be published in it.
+    """
 
     spark: SparkSession
     name: str
@@ -63,17 +66,23 @@ class Layout:
     partitioned_by: Sequence[str] = ()
     auto_increment: str | None = None
     attached: bool = False
+    takes_files: bool = True
 
     @classmethod
     def of(cls, spark: SparkSession, name: str) -> Self:
-        """Look a table up, and refuse it unless plain Parquet files can be published in it."""
+        """Look a table or view up in the catalog."""
         facts = _describe(spark, name)
         properties = facts.get("table_properties", {})
-        attached = _ATTACHED in properties
-        if not attached and (facts.get("provider", "").lower() != "parquet" or "bucket_columns" in facts):
-            raise TableError(f"{name} can be read but not written: it is not a Parquet table without buckets")
-        partitioned_by = facts.get("partition_columns", ())
-        return cls(spark, name, facts.get("location"), partitioned_by, properties.get(_AUTO_INCREMENT), attached)
+        is_plain_parquet = facts.get("provider", "").lower() == "parquet" and "bucket_columns" not in facts
+        return cls(
+            spark,
+            name,
+            location=facts.get("location"),
+            partitioned_by=facts.get("partition_columns", ()),
+            auto_increment=properties.get(_AUTO_INCREMENT),
+            attached=_ATTACHED in properties,
+            takes_files=is_plain_parquet or _ATTACHED in properties,
+        )
 
     def partitions(self) -> list[Partition]:
         """All partitions that the table has."""

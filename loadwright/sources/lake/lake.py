@@ -6,6 +6,7 @@ import re
 import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from loadwright.sources.lake.catalog import Layout, Publication, attach_files
 from loadwright.sources.lake.statements import RowChange, read_row_change
 from loadwright.sources.lake.table import LakeTable
 from loadwright.sources.sql_text import with_qualifier, without_terminator
-from loadwright.sources.store import Split, Store, spelled_as_in
+from loadwright.sources.store import Split, spelled_as_in
 
 # A session has one current database, which its streams' threads would otherwise change under each other.
 _CURRENT_DATABASE = threading.RLock()
@@ -69,19 +70,20 @@ class Lake:
         return self.read(name)
 
     def execute(self, statement: str) -> None:
+        """Row changes in Parquet tables become staged writes. All else goes to Spark SQL as it is."""
         statement = self._without_aliases(statement)
-        match read_row_change(statement):
-            case None:
-                with self._as_current():
-                    self.spark.sql(statement)
-            case RowChange("insert") as change:
-                self._insert(change)
-            case RowChange("truncate" | "delete", condition=None) as change:
-                self.table(change.table).truncate()
-            case change:
-                self._update_or_delete(change)
-
-    def once[T](self, receipt: str, action: Callable[[Store], T]) -> T:
+        change = read_row_change(statement)
+        if change is None or not Layout.of(self.spark, self._qualified(change.table)).takes_files:
+            with self._as_current():
+                self.spark.sql(statement)
+        elif change.verb == "insert":
+            self._insert(change)
+        elif change.verb == "update" or change.condition:
+            self._update_or_delete(change)
+        else:
+            self.table(change.table).truncate()
+
+    def once[T](self, receipt: str, action: Callable[[Self], T]) -> T:
         """The action only stages its rows. They are published once the receipt says where they lie."""
         pending = f"{receipt}.pending"
         if not self._receipts.has(receipt):

@@ -18,7 +18,8 @@ from loadwright.errors import TableError
 from loadwright.functions.columns import all_of, column, columns
 from loadwright.operators import merge
 from loadwright.operators.field_map import KeyCondition
-from loadwright.operators.merge import Transform
+from loadwright.operators.keys import with_key_in, within_range, without_key_in
+from loadwright.operators.merge import ARRIVAL, Transform
 from loadwright.operators.numbering import numbered
 from loadwright.sources.folders import Folder, OwnFolder
 from loadwright.sources.lake.catalog import Layout, Partition, Publication, create_table
@@ -40,6 +41,8 @@ class LakeTable:
         self._rows: DataFrame | None = None
         if self._spark.catalog.tableExists(name):
             self._layout = Layout.of(self._spark, name)
+            if not self._layout.takes_files:
+                raise TableError(f"{name} can be read but not loaded: it is not a Parquet table without buckets")
             if not self._layout.attached:
                 # Spark remembers a table's files, and a rewrite must not miss those that others have added.
                 self._spark.catalog.refreshTable(name)
@@ -69,8 +72,10 @@ class LakeTable:
 
     @contextmanager
     def fetch(self, rows: DataFrame) -> Iterator[Extract]:
+        """The files are laid out so that the table can take them over, unless they are an upsert's changes."""
+        partitioned_by = () if ARRIVAL in rows.columns else self._layout.partitioned_by
         with self._new_folder() as folder:
-            yield Extract.fetch(rows, self.schema, folder, self._layout.partitioned_by)
+            yield Extract.fetch(rows, self.schema, folder, partitioned_by)
 
     def append(self, extract: Extract) -> None:
         self._admit(extract)
@@ -87,8 +92,8 @@ class LakeTable:
     def replace_slices(self, extract: Extract, keys: Sequence[str]) -> int:
         self._admit(extract)
         return self.rewrite(
-            affected=lambda rows: merge.with_key_in(rows, extract.rows, keys),
-            rewritten=lambda rows: self._gathered(merge.without_key_in(rows, extract.rows, keys)),
+            affected=lambda rows: with_key_in(rows, extract.rows, keys),
+            rewritten=lambda rows: self._gathered(without_key_in(rows, extract.rows, keys)),
             added=extract,
         )
 
@@ -96,7 +101,8 @@ class LakeTable:
         self._admit(extract)
         changes = merge.net_changes(self._numbered(extract), keys, extract.listed)
         if self._layout.partitioned_by:
-            touched = list(self._rows_per_partition(merge.with_key_in(self.rows, extract.rows, keys)))
+            matched = with_key_in(within_range(self.rows, extract.rows, keys), extract.rows, keys)
+            touched = list(self._rows_per_partition(matched))
         else:
             touched = [_WHOLE_TABLE]
         merged = merge.upsert(self._rows_in(touched), changes, keys, extract.listed, version)

@@ -139,7 +139,7 @@ class Store(Protocol):
     def table(self, name: str) -> Table:
         """Open a table, which need not exist yet, for one load."""
 
-    def once[T](self, receipt: str, action: Callable[["Store"], T]) -> T:
+    def once[T](self, receipt: str, action: Callable[[Self], T]) -> T:
         """Run ``action`` unless it took effect before under that ``receipt``, and return its one result.
 
         The action gets the store on which to do one load or statement. Its result must suit JSON.

@@ -10,7 +10,7 @@ and ``connect`` holds the arguments of its ``connect`` function as JSON. Columns
 ``auto_increment`` are left to the database, and rows that are null throughout are skipped.
 
 Each task fills a staging table of its own, and one transaction takes over those of the tasks that
-succeeded. Since partitions have no order, a key may come only once: see ``merge.last_per_key``.
+succeeded. Since partitions have no order, a key may come only once: see ``keys.last_per_key``.
 """
 
 import importlib

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadwright.loader import Loader
 from loadwright.operators.control_records import RECORD_ID, is_job
 from loadwright.operators.field_map import FieldMap
-from loadwright.operators.merge import missing_rows, within_range
+from loadwright.operators.keys import unseen_rows
 from loadwright.operators.spec_tables import with_quarantine_reason
 from loadwright.plans.load import Load, Mode, Note
 from loadwright.plans.runner import error_text
@@ -27,11 +27,6 @@ ACCEPTED_TABLE = "accepted_jobs"
 QUARANTINE_TABLE = "quarantined_jobs"
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The batch's rows whose keys aren't stored yet, each once. Only stored keys in the batch's range are read."""
-    return missing_rows(batch, None if stored is None else within_range(stored, batch, keys), keys)
-
-
 def append_continuously(
     loader: Loader,
     rows: DataFrame,

@@ -1,11 +1,4 @@
-"""Tables that follow the control topic and the process log, exact despite late and repeated rows.
-
-No row may be dropped for being late, so there is no watermark by which state could be let go. What
-must be remembered is therefore condensed: offsets become bits in blocks, since setting a bit twice
-changes nothing, and a busy partition spreads over many blocks.
-"""
-
-from functools import partial
+"""Tables that follow the control topic and the process log, exact despite late and repeated rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,32 +6,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.functions import log_lines
 from loadwright.loader import Loader
-from loadwright.operators import merge
-from loadwright.operators.control_records import is_job, with_batch_start
-from loadwright.operators.merge import Transform
-from loadwright.plans.load import Load
-from loadwright.sources.store import receipt_for
+from loadwright.operators.control_records import RECORD_ID, is_job, with_batch_start
 from loadwright.streaming.batches import for_each_batch
+from loadwright.streaming.tallies import Tally
 
 BATCH_COUNTS_TABLE = "batch_counts"
 OFFSET_PROGRESS_TABLE = "offset_progress"
 PROCESS_STATUS_TABLE = "process_status"
 
+# The lines that open or close a run: their test, and the columns for their number and their latest time.
+_MILESTONES = (
+    (log_lines.is_start, "starts", "last_start"),
+    (log_lines.is_success, "successes", "last_success"),
+    (log_lines.is_failure, "failures", "last_failure"),
+)
+
 
 def count_batches(loader: Loader, records: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
     """Keep the number of records and of jobs sent in each calendar minute."""
-    return _follow(loader, records, BATCH_COUNTS_TABLE, "batch_start", _offset_bits, _counts_per_minute, every_minutes)
+    tally = Tally(BATCH_COUNTS_TABLE, _record_marks, _record_figures, _totals_per_minute)
+    return tally.follow(loader, records, every_minutes)
 
 
 def track_processes(loader: Loader, lines: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
-    """Keep each process's status and its numbers of starts, successes and failures."""
-    return _follow(loader, lines, PROCESS_STATUS_TABLE, "process_id", _milestones, _statuses, every_minutes)
+    """Keep each process's status, and how often and when last it started, succeeded and failed."""
+    tally = Tally(PROCESS_STATUS_TABLE, _milestones, _process_figures, _totals_per_process)
+    return tally.follow(loader, lines.where("process_id IS NOT NULL"), every_minutes)
 
 
 def track_offsets(loader: Loader, records: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
     """Keep each partition's resume offset, with counts of redelivered records and skipped offsets.
 
-    The stream's state is one bitmap for every 32,768 offsets.
+    The stream's state is one bitmap for every 32,768 offsets: setting a bit twice changes nothing,
+    and a busy partition spreads over many bitmaps.
     """
     blocks = records.groupBy("partition_no", F.bitmap_bucket_number("msg_offset").alias("block")).agg(
         F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("msg_offset"))).alias("records"),
@@ -54,49 +54,45 @@ def track_offsets(loader: Loader, records: DataFrame, every_minutes: float | Non
     return for_each_batch(blocks, save, loader.checkpoint(OFFSET_PROGRESS_TABLE), every_minutes, "complete")
 
 
-def _follow(
-    loader: Loader,
-    rows: DataFrame,
-    table: str,
-    key: str,
-    condense: Transform,
-    summarise: Transform,
-    every_minutes: float | None,
-) -> StreamingQuery:
-    """Append each batch, condensed, to a table of notes; then summarise anew the keys that it touched."""
-    lake, notes_table, checkpoint = loader.lake, f"{table}_notes", loader.checkpoint(table)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        append = partial(Load(notes_table).from_rows, condense(batch).withColumn("batch_id", F.expr(f"{batch_id}L")))
-        noted, _ = lake.once(receipt_for(checkpoint, batch_id), append)
-        if noted:
-            notes = lake.read(notes_table)
-            touched = notes.where(F.col("batch_id") == batch_id)
-            renewed = summarise(merge.with_key_in(merge.within_range(notes, touched, [key]), touched, [key]))
-            lake.save(table, merge.without_key_in(lake.read(table), touched, [key]).unionByName(renewed))
-
-    lake.table(table).ensure(summarise(condense(rows)).schema)
-    return for_each_batch(rows, update, checkpoint, every_minutes)
-
-
-def _merged_bits(bits: DataFrame) -> DataFrame:
-    return bits.groupBy("batch_start", "partition_no", "block").agg(
-        F.bit_or("records").alias("records"), F.bit_or("jobs").alias("jobs")
-    )
+def _record_marks(records: DataFrame) -> DataFrame:
+    return with_batch_start(records).select("batch_start", *RECORD_ID, is_job().eqNullSafe(True).alias("is_job"))
+
+
+def _record_figures(new_marks: DataFrame, records: DataFrame) -> DataFrame:
+    return new_marks.selectExpr("batch_start", "1L AS record_count", "if(is_job, 1L, 0L) AS job_count")
 
 
-def _offset_bits(records: DataFrame) -> DataFrame:
-    """For each minute and block of 64 offsets, one bit per record and one per job."""
-    bit = F.expr("shiftleft(1L, CAST(msg_offset & 63 AS int))")
-    bits = {"block": F.shiftright("msg_offset", 6), "records": bit, "jobs": F.when(is_job(), bit).otherwise(0)}
-    return _merged_bits(with_batch_start(records).withColumns(bits))
+def _totals_per_minute(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("batch_start").agg(*(F.sum(name).alias(name) for name in ("record_count", "job_count")))
 
 
-def _counts_per_minute(bits: DataFrame) -> DataFrame:
-    return (
-        _merged_bits(bits)
-        .groupBy("batch_start")
-        .agg(F.sum(F.bit_count("records")).alias("record_count"), F.sum(F.bit_count("jobs")).alias("job_count"))
+def _milestones(lines: DataFrame) -> DataFrame:
+    return lines.where(log_lines.is_milestone(F.col("log_text"))).select("process_id", "log_text", "as_on")
+
+
+def _process_figures(new_milestones: DataFrame, lines: DataFrame) -> DataFrame:
+    text, figures = F.col("log_text"), {}
+    for is_kind, number, latest in _MILESTONES:
+        figures |= {number: is_kind(text).cast("bigint"), latest: F.when(is_kind(text), F.col("as_on"))}
+    sightings = lines.selectExpr("process_id", "as_on AS last_seen")
+    return new_milestones.withColumns(figures).unionByName(sightings, allowMissingColumns=True)
+
+
+def _totals_per_process(figures: DataFrame) -> DataFrame:
+    """At equal times a failure outranks a success, which outranks a start."""
+    status = """
+        CASE greatest(max(last_start), max(last_success), max(last_failure))
+            WHEN max(last_failure) THEN 'failed'
+            WHEN max(last_success) THEN 'succeeded'
+            WHEN max(last_start) THEN 'running'
+            ELSE 'unknown'
+        END
+    """
+    return figures.groupBy("process_id").agg(
+        F.expr(status).alias("status"),
+        *(F.zeroifnull(F.sum(number)).alias(number) for _, number, _ in _MILESTONES),
+        F.max("last_seen").alias("last_seen"),
+        *(F.max(latest).alias(latest) for _, _, latest in _MILESTONES),
     )
 
 
@@ -108,42 +104,3 @@ def _progress_per_partition(blocks: DataFrame) -> DataFrame:
         F.expr("sum(deliveries - records) AS redelivered"),
         F.expr("max(highest) + 1 - min(lowest) - sum(records) AS skipped_offsets"),
     )
-
-
-def _distinct_milestones(notes: DataFrame) -> DataFrame:
-    return notes.groupBy("process_id", "milestone", "milestone_at").agg(F.max("last_seen").alias("last_seen"))
-
-
-def _milestones(lines: DataFrame) -> DataFrame:
-    """Each line that opens or closes a run. Of a process's other lines, only the latest time is kept."""
-    is_milestone = log_lines.is_milestone(F.col("log_text"))
-    notes = lines.where("process_id IS NOT NULL").select(
-        "process_id",
-        F.when(is_milestone, F.col("log_text")).alias("milestone"),
-        F.when(is_milestone, F.col("as_on")).alias("milestone_at"),
-        F.col("as_on").alias("last_seen"),
-    )
-    return _distinct_milestones(notes)
-
-
-def _statuses(milestones: DataFrame) -> DataFrame:
-    """At equal times a failure outranks a success, which outranks a start."""
-    text, moment = F.col("milestone"), F.col("milestone_at")
-    started, succeeded, failed = log_lines.is_start(text), log_lines.is_success(text), log_lines.is_failure(text)
-    status = (
-        F.when(F.max(moment).isNull(), "unknown")
-        .when(F.max(moment) == F.max(F.when(failed, moment)), "failed")
-        .when(F.max(moment) == F.max(F.when(succeeded, moment)), "succeeded")
-        .otherwise("running")
-    )
-    return (
-        _distinct_milestones(milestones)
-        .groupBy("process_id")
-        .agg(
-            status.alias("status"),
-            F.count_if(started).alias("starts"),
-            F.count_if(succeeded).alias("successes"),
-            F.count_if(failed).alias("failures"),
-            F.max("last_seen").alias("last_seen"),
-        )
-    )

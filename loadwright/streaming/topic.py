@@ -80,7 +80,8 @@ def open_topic(spark: SparkSession, settings: Settings, checkpoint: str) -> Data
     if not place.has(_BACKLOG_FILE):
         at_end = consumer_properties(settings)["auto.offset.reset"] == "latest"
         place.write(_BACKLOG_FILE, json.dumps(_end_offsets(spark, folder) if at_end else []).encode())
-    records = follow_files(spark, folder, RECORD_SCHEMA)
+    batch_size = {"maxFilesPerTrigger": files} if (files := settings.get("max.files.per.batch")) else {}
+    records = follow_files(spark, folder, RECORD_SCHEMA, **batch_size)
     if backlog := json.loads(place.read(_BACKLOG_FILE)):
         ends = ", ".join(f"{partition}, {offset}L" for partition, offset in backlog)
         return records.where(f"(msg_offset <= try_element_at(map({ends}), partition_no)) IS NOT TRUE")

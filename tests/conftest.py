@@ -12,6 +12,7 @@ from loadwright.session import build_session
 from loadwright.sources.jdbc.embedded import embedded_database
 from loadwright.sources.scratch import Scratch
 from tests.helpers import session_settings
+from tests.made_up_tables import write_made_up_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,12 +34,13 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request) -> str:
-    """The ordinary tables, and their copy with more nulls and repeats where that is provided."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip("there is no folder of odd tables")
+@pytest.fixture(scope="session", params=os.environ.get("TEST_TABLES", "sf0.01,made-up").split(","))
+def data_dir(request, spark, tmp_path_factory) -> str:
+    """A folder of tables under TEST_DATA_DIR, or the small and awkward ones that the tests make up."""
+    if request.param != "made-up":
+        return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    folder = tmp_path_factory.mktemp("tables")
+    write_made_up_tables(folder)
     return str(folder)
 
 

@@ -1,8 +1,10 @@
-"""Building small frames, and comparing results as bags of rows."""
+"""Building small frames and specs, and comparing results as bags of rows."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadwright import Field, FieldMap
+from loadwright.operators.control_records import JOB_KEY_PREFIX
+from loadwright.plans.spec import field_members
+
 # DuckDB's type names, where Spark's differ by more than case.
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -30,6 +36,34 @@ def write_parquet(path: Path, schema: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(_arrow(schema, rows), path)
 
 
+def step(table: str, query: str, *fields: Field, **members: object) -> dict[str, object]:
+    """A step's members without their number. It runs within the profile ``lake`` unless told otherwise."""
+    mapped = {name.removeprefix("0-"): value for name, value in field_members(0, FieldMap(fields)).items()}
+    given = {name.replace("_", "-", 1 if name.startswith("parameter") else -1): v for name, v in members.items()}
+    return {"source": "lake", "target": "lake", "target-table": table, "query": query, **mapped, **given}
+
+
+def spec(*steps: Mapping[str, object], process_id: object = "7") -> str:
+    numbered = {f"{number}-{name}": value for number, members in enumerate(steps) for name, value in members.items()}
+    return json.dumps({"process_id": process_id, "0-id": "test", **numbered})
+
+
+def record(
+    offset: int,
+    value: str | None,
+    key: str | None = JOB_KEY_PREFIX,
+    partition: int = 0,
+    sent: datetime = datetime(2025, 1, 1),
+) -> tuple:
+    """A row of ``RECORD_SCHEMA``."""
+    return partition, offset, "control", key, value, sent
+
+
+def data_files(folder: Path) -> dict[Path, tuple[int, int]]:
+    """The Parquet files under a folder, with what tells whether they were written again."""
+    return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.rglob("*.parquet")}
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows counted without regard to order, with NaN equal to itself."""
     listed = rows.collect() if isinstance(rows, DataFrame) else rows
