@@ -4,6 +4,7 @@ from loadwright.errors import JobFailed, LoadError, SettingsError, SpecError, Ta
 from loadwright.loader import Loader
 from loadwright.operators.field_map import Field, FieldMap
 from loadwright.plans.load import Load, Mode
+from loadwright.session import build_session
 from loadwright.settings import Settings
 from loadwright.sources.jdbc import Database
 from loadwright.sources.lake import Lake
@@ -26,4 +27,5 @@ __all__ = [
     "SpecError",
     "Split",
     "TableError",
+    "build_session",
 ]

@@ -1,23 +1,25 @@
-"""The command line: run the service, run stored specs once, or check specs without running them."""
+"""The command line: run the service, run or check stored specs, and run the ready-made jobs."""
 
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from loadwright.errors import LoadError
+from loadwright.errors import LoadError, SettingsError
+from loadwright.jobs.listing import ready_made_jobs
 from loadwright.loader import Loader
 from loadwright.operators.control_records import RECORD_SCHEMA
-from loadwright.operators.spec_analysis import faults
+from loadwright.operators.spec_analysis import PROFILE_SCHEMA, faults
 from loadwright.operators.spec_tables import read_specs
+from loadwright.scratch import write_measured
 from loadwright.session import build_session
 from loadwright.settings import Settings
 from loadwright.streaming.service import serve
 
-FAULTS_TABLE = "spec_faults"
+_RECORDS_HELP = "a Parquet table of control records"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -26,9 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loadwright").setLevel(logging.INFO)
     try:
-        settings = Settings.from_files(*options.settings)
-        spark = build_session(settings.get("app-name", "loadwright"), settings.spark_settings())
-        return options.command(Loader(spark, settings), options)
+        return options.command(Settings.from_files(*options.settings), options)
     except (LoadError, AnalysisException) as error:
         print(f"loadwright: {error}", file=sys.stderr)
         return 2
@@ -38,44 +38,73 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadwright", description="Load tables as told by JSON job specs.")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[Settings, argparse.Namespace], int]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        added.add_argument("--settings", action="append", required=True, metavar="FILE", help="may be repeated")
+        added.add_argument("--settings", action="append", default=[], metavar="FILE", help="may be repeated")
         added.set_defaults(command=command)
         return added
 
     add("serve", _serve).add_argument("--until-caught-up", action="store_true", help="end once the topic is read")
-    specs = add("run", _run).add_mutually_exclusive_group(required=True)
-    specs.add_argument("--specs", nargs="+", metavar="FILE", help="JSON files with one spec each")
-    specs.add_argument("--records", metavar="PATH", help="a Parquet table of control records")
-    add("check", _check).add_argument("--records", required=True, metavar="PATH", help="as for run")
+
+    run = add("run", _run).add_mutually_exclusive_group(required=True)
+    run.add_argument("--specs", nargs="+", metavar="FILE", help="JSON files with one spec each")
+    run.add_argument("--records", metavar="PATH", help=_RECORDS_HELP)
+
+    check = add("check", _check)
+    check.add_argument("--records", required=True, metavar="PATH", help=_RECORDS_HELP)
+    check.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the list of faults")
+
+    add("jobs", _list_jobs)
+    job = add("job", _run_job)
+    job.add_argument("name", help="as listed by the command jobs")
+    job.add_argument("--tables", required=True, metavar="FOLDER", help="holds each table as <name>.parquet")
+    job.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the result")
     return parser
 
 
-def _serve(loader: Loader, options: argparse.Namespace) -> int:
+def _serve(settings: Settings, options: argparse.Namespace) -> int:
     """Listen to the control topic and run the jobs that arrive."""
-    serve(loader, options.until_caught_up)
+    serve(Loader(_session(settings), settings), options.until_caught_up)
     return 0
 
 
-def _run(loader: Loader, options: argparse.Namespace) -> int:
+def _run(settings: Settings, options: argparse.Namespace) -> int:
     """Run stored specs once, one after another."""
-    failed = loader.run_files(options.specs) if options.specs else loader.run_records(_records(loader, options))
+    loader = Loader(_session(settings), settings)
+    failed = loader.run_files(options.specs) if options.specs else loader.run_records(_records(loader.spark, options))
     for job in failed:
         print(f"failed: {job.origin}: {job.outcome.error}")
     return 1 if failed else 0
 
 
-def _check(loader: Loader, options: argparse.Namespace) -> int:
-    """Count the faults of stored specs and list them in the lake's table spec_faults."""
-    profiles = [(p.name, p.stated_family or p.driver_class or "", p.database) for p in loader.settings.profiles()]
-    known = loader.spark.createDataFrame(profiles, "profile_name string, driver_class string, database_name string")
-    report = loader.lake.save(FAULTS_TABLE, faults(read_specs(_records(loader, options)), known))
-    totals = report.groupBy("fault").count().orderBy("fault").collect()
-    for fault, count in totals:
+def _check(settings: Settings, options: argparse.Namespace) -> int:
+    """List and count the faults of stored specs without running them."""
+    spark = _session(settings)
+    profiles = [(profile.name, profile.family, profile.database) for profile in settings.profiles()]
+    found = faults(read_specs(_records(spark, options)), spark.createDataFrame(profiles, PROFILE_SCHEMA))
+    report = write_measured(found, options.output)
+    for fault, count in sorted(report.rows.groupBy("fault").count().collect()):
         print(f"{fault}: {count}")
-    return 1 if totals else 0
+    return 1 if report.row_count else 0
+
+
+def _list_jobs(settings: Settings, options: argparse.Namespace) -> int:
+    """List the ready-made jobs and what each returns."""
+    print("\n".join(f"{name}\n    {job.__doc__}" for name, job in ready_made_jobs().items()))
+    return 0
+
+
+def _run_job(settings: Settings, options: argparse.Namespace) -> int:
+    """Run a ready-made job and write its result as Parquet."""
+    if (job := ready_made_jobs().get(options.name)) is None:
+        raise SettingsError(f"there is no ready-made job {options.name}")
+    job(_session(settings), options.tables).write.parquet(options.output)
+    return 0
+
+
+def _session(settings: Settings) -> SparkSession:
+    return build_session(settings.get("app-name", "loadwright"), settings.spark_settings())
 
 
-def _records(loader: Loader, options: argparse.Namespace) -> DataFrame:
-    return loader.spark.read.schema(RECORD_SCHEMA).parquet(options.records)
+def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(RECORD_SCHEMA).parquet(options.records)

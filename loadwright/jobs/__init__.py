@@ -1,7 +1,8 @@
 """Ready-made jobs for a ledger warehouse and for the loader's own topic and log.
 
-Each takes a session and the folder that holds the tables as ``<name>.parquet``, and returns a
-DataFrame. A job that writes does so in a workspace of its own and leaves the given tables alone.
+Most take a session and the folder that holds the tables as ``<name>.parquet``, and return a
+DataFrame. If they write, they do so in a workspace of their own and leave the given tables alone.
+Those that need a database, a stream or a folder of deliveries take a ``Loader`` instead.
 
 Beside each module lies one named ``*_sql``. It states in DuckDB's SQL what the jobs must return,
 and the tests hold the jobs to it.

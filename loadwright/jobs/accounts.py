@@ -8,7 +8,7 @@ from loadwright.operators.comparison import preview_upsert
 from loadwright.operators.graphs import flatten_hierarchy
 from loadwright.operators.history import validity_periods
 from loadwright.plans.spec import field_members
-from loadwright.sources.scratch import Scratch
+from loadwright.scratch import Scratch
 
 _INTO_ACCOUNTS = {"0-source": "ledger", "0-target": "warehouse", "0-target-table": "dw_accounts"}
 

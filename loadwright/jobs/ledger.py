@@ -58,5 +58,5 @@ def daily_totals(condition: str = "true") -> str:
 
 def latest_postings(*columns: str) -> str:
     """A query for txn_id and further columns of each posting's highest version."""
-    latest = ", ".join(f"max_by({name}, version_no) AS {name}" for name in columns)
-    return f"SELECT txn_id, {latest} FROM src_postings GROUP BY txn_id"
+    latest = f"max_by(struct({', '.join(columns)}), version_no)"
+    return f"SELECT txn_id, latest.* FROM (SELECT txn_id, {latest} AS latest FROM src_postings GROUP BY txn_id)"

@@ -6,7 +6,7 @@ from loadwright.jobs.workspace import open_workspace, read_table, table_path
 from loadwright.operators import log_analysis
 from loadwright.operators.spec_tables import read_specs
 from loadwright.plans.process_log import LINE_SCHEMA
-from loadwright.sources.scratch import Scratch
+from loadwright.scratch import Scratch
 from loadwright.streaming import monitors
 from loadwright.streaming.topic import follow_files
 

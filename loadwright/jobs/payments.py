@@ -8,8 +8,8 @@ from loadwright.functions.json_text import strict_from_json
 from loadwright.jobs.workspace import read_table
 from loadwright.loader import Loader
 from loadwright.operators.json_documents import infer_members
+from loadwright.scratch import Scratch
 from loadwright.sources.files import divide_json_lines, parse_json_lines
-from loadwright.sources.scratch import Scratch
 
 NOTICE_SCHEMA = """
     ref string, account bigint, amount double, urgent boolean,

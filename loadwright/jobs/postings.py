@@ -10,8 +10,8 @@ from loadwright.loader import Loader
 from loadwright.operators.comparison import reconcile
 from loadwright.operators.field_map import Field, FieldMap
 from loadwright.plans.spec import field_members
+from loadwright.scratch import Scratch
 from loadwright.sources.files import write_slices
-from loadwright.sources.scratch import Scratch
 from loadwright.streaming.loads import append_continuously, upsert_continuously
 
 _VERSION_KEY = ("posting_id", "revision")

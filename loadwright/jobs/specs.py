@@ -8,7 +8,7 @@ from loadwright.operators import spec_analysis, spec_tables
 from loadwright.operators.control_records import RECORD_ID
 from loadwright.operators.graphs import shortest_chains
 from loadwright.operators.lineage import table_links, table_reads
-from loadwright.sources.scratch import Scratch
+from loadwright.scratch import Scratch
 
 
 def _specs(spark: SparkSession, data_dir: str) -> DataFrame:

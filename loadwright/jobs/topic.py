@@ -7,7 +7,7 @@ from loadwright.jobs.workspace import open_workspace, read_table, table_path
 from loadwright.loader import Loader
 from loadwright.operators import control_records
 from loadwright.operators.control_records import RECORD_ID, RECORD_SCHEMA
-from loadwright.sources.scratch import Scratch
+from loadwright.scratch import Scratch
 from loadwright.streaming import loads, monitors
 from loadwright.streaming.topic import follow_files, open_topic
 

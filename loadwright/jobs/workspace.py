@@ -6,9 +6,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.loader import Loader
+from loadwright.scratch import Scratch
 from loadwright.settings import Settings
 from loadwright.sources.profiles import LAKE_URL
-from loadwright.sources.scratch import Scratch
 
 _BASE_SETTINGS = {"lake.auto-increment.dw_accounts": "account_sk"}
 # Both profiles that the jobs' specs name lead to the workspace's lake.

@@ -9,13 +9,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.errors import SpecError
+from loadwright.folders import Folder
 from loadwright.plans.dispatcher import Dispatcher, HandledJob
 from loadwright.plans.process_log import ProcessLog, database_copy
 from loadwright.plans.runner import JobOutcome, JobRunner
 from loadwright.session import has_stopped
 from loadwright.settings import Settings
 from loadwright.sources.connections import Connections
-from loadwright.sources.folders import Folder
 from loadwright.sources.jdbc.connection import JdbcConnection
 from loadwright.sources.lake import Lake
 

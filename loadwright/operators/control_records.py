@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.times import minute_start
 from loadwright.operators.ordered import OrderedRows
-from loadwright.sources.scratch import Scratch
+from loadwright.scratch import Scratch
 
 RECORD_SCHEMA = """
     partition_no int, msg_offset bigint, topic string, msg_key string, msg_value string, msg_ts timestamp_ntz

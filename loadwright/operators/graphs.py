@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import column
-from loadwright.sources.scratch import Scratch
+from loadwright.scratch import Scratch
 
 
 def flatten_hierarchy(nodes: DataFrame, key: str, parent: str, scratch: Scratch) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.columns import all_present, column, columns
 from loadwright.operators.ordered import OrderedRows
-from loadwright.sources.scratch import Scratch
+from loadwright.scratch import Scratch
 
 
 def validity_periods(

@@ -11,7 +11,7 @@ from loadwright.functions import log_lines
 from loadwright.functions.times import week_start, whole_seconds
 from loadwright.operators.control_records import RECORD_ID
 from loadwright.operators.ordered import OrderedRows
-from loadwright.sources.scratch import Scratch
+from loadwright.scratch import Scratch
 
 # An estimated quantile is off by at most one part in this many, counted by rank.
 _QUANTILE_ACCURACY = 10_000

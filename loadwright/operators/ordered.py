@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import columns
-from loadwright.sources.scratch import Scratch
+from loadwright.scratch import Scratch
 
 _CHUNK = "_chunk"
 

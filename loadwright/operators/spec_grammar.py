@@ -9,3 +9,10 @@ PHASES = ("pre", "post")
 FIELD_MEMBERS = {"id": str, "targetField": str, "type": str, "autoIncr": bool, "isPk": bool}
 # The parameter that holds the pattern of a step's date parameters.
 DATE_FORMAT_PARAMETER = "format"
+
+# Database families, each known by this word in the JDBC class name. The first found counts.
+FAMILIES = ("mysql", "postgre", "oracle")
+OTHER_FAMILY = "other"
+# The family whose tables are named with their database, and the one whose steps replace rather than append.
+QUALIFYING_FAMILY = "mysql"
+REPLACING_FAMILY = "postgre"

@@ -7,9 +7,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from loadwright.errors import Stopped
+from loadwright.folders import Folder
 from loadwright.operators.control_records import RECORD_ID, first_per_key, is_job
 from loadwright.plans.runner import JobOutcome, JobRunner
-from loadwright.sources.folders import Folder
 from loadwright.sources.journal import Journal
 
 _OUTCOME_SCHEMA = """

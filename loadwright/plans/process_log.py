@@ -9,8 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from loadwright.folders import Folder
 from loadwright.functions.log_lines import WORDING
-from loadwright.sources.folders import Folder
 from loadwright.sources.jdbc.connection import JdbcConnection
 from loadwright.sources.journal import Journal
 

@@ -6,16 +6,16 @@ A spec is one flat JSON object. The members of step N start with ``N-``; the REA
 import json
 import re
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from decimal import Decimal
 from itertools import count, takewhile
 from typing import Any, NamedTuple, NoReturn, Self
 
 from loadwright.errors import SpecError
 from loadwright.operators.field_map import Field, FieldMap
-from loadwright.operators.spec_grammar import DEFAULT_PROCESS_ID, FIELD_MEMBERS, SWITCHED_OFF
+from loadwright.operators.spec_grammar import DEFAULT_PROCESS_ID, FIELD_MEMBERS, REPLACING_FAMILY, SWITCHED_OFF
 from loadwright.plans.load import Load, Mode
-from loadwright.sources.profiles import REPLACING_FAMILY, Profile
+from loadwright.sources.profiles import Profile
 from loadwright.sources.store import Split
 
 _BEFORE_NAME = re.compile(r'\s*[{,]\s*(?=")')
@@ -141,7 +141,7 @@ class JobSpec:
 def field_members(step: int, fields: FieldMap) -> dict[str, dict[str, str | bool]]:
     """A field map as members of a spec, for specs that are put together in Python."""
     return {
-        f"{step}-field-{field.target}": dict(zip(FIELD_MEMBERS, vars(field).values(), strict=True))
+        f"{step}-field-{field.target}": dict(zip(FIELD_MEMBERS, astuple(field), strict=True))
         for field in fields.fields
     }
 

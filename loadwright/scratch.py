@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.errors import SettingsError
-from loadwright.sources.folders import Folder, OwnFolder
+from loadwright.folders import Folder, OwnFolder
 
 
 @cache

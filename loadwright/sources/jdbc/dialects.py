@@ -1,7 +1,7 @@
-"""The SQL text by which a database takes rows over from a staging table."""
+"""The SQL text by which a database takes rows over from a staging table. All column names come quoted."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from loadwright.sources.profiles import Profile
@@ -17,18 +17,22 @@ def staging_name(table: str) -> str:
 
 @dataclass(frozen=True)
 class Transfer:
-    """Rows on their way into ``table``.
-
-    ``values`` maps each quoted target column to the expression that reads it from ``staging``.
-    """
+    """Rows on their way from ``staging`` into ``table``. ``texts`` are those of the ``columns`` that hold text."""
 
     table: str
     staging: str
-    values: Mapping[str, str]
+    columns: Sequence[str]
+    texts: Collection[str] = ()
+
+    @property
+    def names(self) -> str:
+        """The columns as a list in SQL."""
+        return ", ".join(self.columns)
 
-    def same_key(self, keys: Sequence[str]) -> str:
-        """The condition that a stored and a staged row have equal keys."""
-        return " AND ".join(f"{self.table}.{key} = {self.values[key]}" for key in keys)
+    @property
+    def values(self) -> str:
+        """The staged values as a list in SQL."""
+        return ", ".join(f"{self.staging}.{name}" for name in self.columns)
 
 
 class Dialect:
@@ -41,50 +45,57 @@ class Dialect:
         """A statement that makes a staging table with the target's types; None leaves it to Spark."""
         return f"CREATE TABLE {staging} AS SELECT {', '.join(columns)} FROM {table} WHERE 1 = 0"
 
-    def staged_text(self, column: str) -> str:
-        """The expression that reads a text column of a staging table."""
-        return column
-
     def insert(self, rows: Transfer) -> str:
         """Insert all staged rows."""
-        return (
-            f"INSERT INTO {rows.table} ({', '.join(rows.values)})"
-            f" SELECT {', '.join(rows.values.values())} FROM {rows.staging}"
-        )
+        return f"INSERT INTO {rows.table} ({rows.names}) SELECT {rows.values} FROM {rows.staging}"
 
     def delete_slices(self, rows: Transfer, keys: Sequence[str]) -> str:
         """Delete the stored rows that share their key with a staged one."""
-        return f"DELETE FROM {rows.table} WHERE EXISTS (SELECT 1 FROM {rows.staging} WHERE {rows.same_key(keys)})"
+        same_key = self._same_key(rows, keys)
+        return f"DELETE FROM {rows.table} WHERE EXISTS (SELECT 1 FROM {rows.staging} WHERE {same_key})"
 
     def discard_outdated(self, rows: Transfer, keys: Sequence[str], version: str) -> str:
         """Delete the staged rows whose version isn't higher than the stored one."""
-        staged = rows.values[version]
+        staged = self._comparable(rows, version)
         return (
-            f"DELETE FROM {rows.staging} WHERE EXISTS (SELECT 1 FROM {rows.table} WHERE {rows.same_key(keys)}"
+            f"DELETE FROM {rows.staging} WHERE EXISTS (SELECT 1 FROM {rows.table} WHERE {self._same_key(rows, keys)}"
             f" AND ({rows.table}.{version} >= {staged} OR {staged} IS NULL))"
         )
 
+    def discard_superseded(self, staging: str, keys: Sequence[str], arrival: str) -> str:
+        """Delete the staged rows whose key comes again later by the unique column ``arrival``."""
+        ranked = (
+            f"SELECT {arrival}, ROW_NUMBER() OVER (PARTITION BY {', '.join(keys)} ORDER BY {arrival} DESC) AS row_place"
+            f" FROM {staging} WHERE {' AND '.join(f'{key} IS NOT NULL' for key in keys)}"
+        )
+        return f"DELETE FROM {staging} WHERE {arrival} IN (SELECT {arrival} FROM ({ranked}) ranked WHERE row_place > 1)"
+
     def upsert(self, rows: Transfer, keys: Sequence[str]) -> list[str]:
         """Update or insert the staged rows, of which no two have the same key."""
-        insert = f"INSERT ({', '.join(rows.values)}) VALUES ({', '.join(rows.values.values())})"
-        return [f"{self._merge_matches(rows, keys)} WHEN NOT MATCHED THEN {insert}"]
-
-    def _merge_matches(self, rows: Transfer, keys: Sequence[str]) -> str:
-        changes = ", ".join(f"{name} = {value}" for name, value in rows.values.items() if name not in keys)
-        merge = f"MERGE INTO {rows.table} USING {rows.staging} ON ({rows.same_key(keys)})"
-        return f"{merge} WHEN MATCHED THEN UPDATE SET {changes}" if changes else merge
+        return [f"{self._merge_matches(rows, keys)} WHEN NOT MATCHED THEN INSERT ({rows.names}) VALUES ({rows.values})"]
 
     def ranked(self, query: str, columns: Sequence[str]) -> str:
         """The ``columns`` of a query, with each row's ``row_place`` in their order."""
         listed = ", ".join(columns)
         return f"SELECT {listed}, ROW_NUMBER() OVER (ORDER BY {listed}) AS row_place FROM ({query}\n) src"
 
+    def _comparable(self, rows: Transfer, column: str) -> str:
+        return f"{rows.staging}.{column}"
+
+    def _same_key(self, rows: Transfer, keys: Sequence[str]) -> str:
+        return " AND ".join(f"{rows.table}.{key} = {self._comparable(rows, key)}" for key in keys)
+
+    def _merge_matches(self, rows: Transfer, keys: Sequence[str]) -> str:
+        changes = ", ".join(f"{name} = {rows.staging}.{name}" for name in rows.columns if name not in keys)
+        merge = f"MERGE INTO {rows.table} USING {rows.staging} ON ({self._same_key(rows, keys)})"
+        return f"{merge} WHEN MATCHED THEN UPDATE SET {changes}" if changes else merge
+
 
 class MySqlDialect(Dialect):
     """MySQL and the databases that speak its protocol. The table's unique index finds the clash."""
 
     def upsert(self, rows: Transfer, keys: Sequence[str]) -> list[str]:
-        changes = ", ".join(f"{rows.table}.{name} = {value}" for name, value in rows.values.items())
+        changes = ", ".join(f"{rows.table}.{name} = {rows.staging}.{name}" for name in rows.columns)
         return [f"{self.insert(rows)} ON DUPLICATE KEY UPDATE {changes}"]
 
 
@@ -92,7 +103,7 @@ class PostgresDialect(Dialect):
     """PostgreSQL and the databases that borrow its upsert, such as SQLite. The key needs a unique index."""
 
     def upsert(self, rows: Transfer, keys: Sequence[str]) -> list[str]:
-        changes = ", ".join(f"{name} = EXCLUDED.{name}" for name in rows.values)
+        changes = ", ".join(f"{name} = EXCLUDED.{name}" for name in rows.columns)
         return [f"{self.insert(rows)} WHERE 1 = 1 ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {changes}"]
 
 
@@ -104,19 +115,20 @@ class DerbyDialect(Dialect):
     def create_staging(self, staging: str, table: str, columns: Sequence[str]) -> None:
         return None
 
-    def staged_text(self, column: str) -> str:
-        return f"CAST({column} AS {self.text_type})"
-
     def upsert(self, rows: Transfer, keys: Sequence[str]) -> list[str]:
         """Derby's MERGE crashes when it inserts into a table with an identity column, so it only updates."""
-        insert = f"{self.insert(rows)} WHERE NOT EXISTS (SELECT 1 FROM {rows.table} WHERE {rows.same_key(keys)})"
-        return [insert] if set(rows.values) == set(keys) else [self._merge_matches(rows, keys), insert]
+        insert = f"{self.insert(rows)} WHERE NOT EXISTS (SELECT 1 FROM {rows.table} WHERE {self._same_key(rows, keys)})"
+        return [insert] if set(rows.columns) == set(keys) else [self._merge_matches(rows, keys), insert]
 
     def ranked(self, query: str, columns: Sequence[str]) -> str:
         listed = ", ".join(columns)
         ordered = f"SELECT {listed} FROM ({query}\n) src ORDER BY {listed}"
         return f"SELECT {listed}, ROW_NUMBER() OVER () AS row_place FROM ({ordered}) ordered"
 
+    def _comparable(self, rows: Transfer, column: str) -> str:
+        staged = super()._comparable(rows, column)
+        return f"CAST({staged} AS {self.text_type})" if column in rows.texts else staged
+
 
 def family_dialect(family: str | None) -> Dialect:
     """The dialect of a database family."""

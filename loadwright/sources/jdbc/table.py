@@ -15,10 +15,10 @@ from loadwright.errors import TableError
 from loadwright.functions.columns import columns, quoted
 from loadwright.operators import merge
 from loadwright.operators.field_map import KeyCondition
+from loadwright.scratch import Scratch
 from loadwright.sources.jdbc.connection import JdbcConnection
 from loadwright.sources.jdbc.dialects import Transfer, staging_name
 from loadwright.sources.jdbc.scan import scan
-from loadwright.sources.scratch import Scratch
 from loadwright.sources.store import Extract, Split, spelled_as_in
 
 _STAGING_ATTEMPTS = 3
@@ -89,8 +89,7 @@ class DatabaseTable:
         rows.write.jdbc(self._profile.url, table, "append", {**self._profile.spark_options, **options})
 
     def _create(self, rows: DataFrame) -> None:
-        texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-        options = {}
+        texts, options = _text_columns(rows.schema), {}
         if texts and self._dialect.text_type:
             options["createTableColumnTypes"] = ", ".join(f"{quoted(n)} {self._dialect.text_type}" for n in texts)
         self._write(self._name, rows.limit(0), **options)
@@ -102,18 +101,14 @@ class DatabaseTable:
         if self.schema is None:
             self._create(extract.rows)
         extract.require_columns_in(self.schema, self._name)
-        staging, values = staging_name(self._name), {}
-        for field in extract.rows.schema:
-            name = self._connection.quote(field.name)
-            is_text = isinstance(field.dataType, StringType)
-            values[name] = self._dialect.staged_text(f"{staging}.{name}") if is_text else f"{staging}.{name}"
-
+        staging, schema = staging_name(self._name), extract.rows.schema
+        names = self._identifiers(schema, schema.names)
         with self._connection.transaction() as afterwards:
-            if statement := self._dialect.create_staging(staging, self._name, list(values)):
+            if statement := self._dialect.create_staging(staging, self._name, names):
                 self._connection.run(statement)
             afterwards.callback(self._drop_staging, staging)
             self._fill(staging, extract)
-            yield Transfer(self._name, staging, values)
+            yield Transfer(self._name, staging, names, self._identifiers(schema, _text_columns(schema)))
 
     def _fill(self, staging: str, extract: Extract) -> None:
         """A task that is lost just after its commit runs again; the surplus shows in the count."""
@@ -127,3 +122,7 @@ class DatabaseTable:
     def _drop_staging(self, staging: str) -> None:
         if self._connection.has_table(staging):
             self._connection.run(f"DROP TABLE {staging}")
+
+
+def _text_columns(schema: StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, StringType)]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadwright.sources.folders import Folder
+from loadwright.folders import Folder
 
 
 class Journal:

@@ -15,8 +15,8 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from loadwright.folders import Folder
 from loadwright.functions.columns import literal, quoted
-from loadwright.sources.folders import Folder
 
 _AUTO_INCREMENT = "loadwright.auto-increment"
 _ATTACHED = "loadwright.attached"

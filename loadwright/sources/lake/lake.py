@@ -11,10 +11,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.errors import TableError
+from loadwright.errors import SettingsError, TableError
+from loadwright.folders import Folder, OwnFolder
 from loadwright.functions.columns import literal, quoted
 from loadwright.operators import merge
-from loadwright.sources.folders import Folder, OwnFolder
 from loadwright.sources.lake.catalog import Layout, Publication, attach_files
 from loadwright.sources.lake.statements import RowChange, read_row_change
 from loadwright.sources.lake.table import LakeTable
@@ -42,6 +42,11 @@ class Lake:
         self._receipts = root / "load-receipts"
         self._superseded: dict[str, list[Folder]] = {}
         self._on_staged: Callable[[Publication], None] = self._publish
+        if any(root.names()) and not spark.catalog.databaseExists(quoted(database)):
+            raise SettingsError(
+                f"{root.path} holds a lake, but Spark's catalog has no database {database}."
+                " Tables outlive a session only in a lasting metastore."
+            )
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(root.path)}")
 
     def attach(self, name: str, path: str, auto_increment: str | None = None) -> None:

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.errors import TableError
+from loadwright.folders import Folder, OwnFolder
 from loadwright.functions.columns import all_of, column, columns
 from loadwright.operators import merge
 from loadwright.operators.field_map import KeyCondition
 from loadwright.operators.keys import with_key_in, within_range, without_key_in
 from loadwright.operators.merge import ARRIVAL, Transform
 from loadwright.operators.numbering import numbered
-from loadwright.sources.folders import Folder, OwnFolder
 from loadwright.sources.lake.catalog import Layout, Partition, Publication, create_table
 from loadwright.sources.store import Extract, gathered, spelled_as_in
 

@@ -4,16 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from loadwright.errors import SpecError
+from loadwright.operators.spec_grammar import FAMILIES, OTHER_FAMILY, QUALIFYING_FAMILY
 
 # A profile with this URL stands for the loader's lake instead of a JDBC database.
 LAKE_URL = "lake"
 
-# Database families, each known by this word in the JDBC class name. The first found counts.
-FAMILIES = ("mysql", "postgre", "oracle")
-OTHER_FAMILY = "other"
-QUALIFYING_FAMILY = "mysql"
-REPLACING_FAMILY = "postgre"
-
 DEFAULT_CONNECTIONS = 8
 
 _JDBC_DEFAULTS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}

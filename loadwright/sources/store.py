@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
 from loadwright.errors import TableError
+from loadwright.folders import OwnFolder
 from loadwright.functions.columns import column
 from loadwright.operators.field_map import KeyCondition
 from loadwright.operators.merge import ARRIVAL
-from loadwright.sources.folders import OwnFolder
-from loadwright.sources.scratch import write_measured
+from loadwright.scratch import write_measured
 
 
 @dataclass(frozen=True)

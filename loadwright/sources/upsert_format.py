@@ -10,7 +10,7 @@ and ``connect`` holds the arguments of its ``connect`` function as JSON. Columns
 ``auto_increment`` are left to the database, and rows that are null throughout are skipped.
 
 Each task fills a staging table of its own, and one transaction takes over those of the tasks that
-succeeded. Since partitions have no order, a key may come only once: see ``keys.last_per_key``.
+succeeded, in the order of their partitions. So of a repeated key the DataFrame's last row wins.
 """
 
 import importlib
@@ -18,14 +18,17 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
 from loadwright.errors import SpecError
+from loadwright.operators.merge import ARRIVAL
 from loadwright.sources.jdbc.dialects import Transfer, family_dialect, staging_name
 
+_REQUIRED_OPTIONS = ("client", "connect", "table", "keys")
 # How each DB-API parameter style marks the value at a place, counted from 1.
 _MARKERS = {"qmark": "?", "format": "%s", "pyformat": "%s", "numeric": ":{place}", "named": ":{place}"}
 
@@ -54,6 +57,8 @@ class UpsertWriter(DataSourceArrowWriter):
     """Stages rows on the executors, and publishes them when the whole write has succeeded."""
 
     def __init__(self, options: Mapping[str, str], names: Sequence[str]):
+        if missing := [name for name in _REQUIRED_OPTIONS if name not in options]:
+            raise SpecError(f"the upsert format needs the option {', '.join(missing)}")
         self._client, self._arguments = options["client"], json.loads(options["connect"])
         self._table, self._dialect = options["table"], family_dialect(options.get("family"))
         counters, keys = _names_in(options.get("auto_increment", "")), _names_in(options["keys"])
@@ -64,18 +69,13 @@ class UpsertWriter(DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Staged:
         staged = Staged(staging_name(self._table))
-        marker = _MARKERS[importlib.import_module(self._client).paramstyle]
-        markers = ", ".join(marker.format(place=place) for place, _ in enumerate(self._columns, start=1))
+        columns = [*self._columns, f"CAST(0 AS DECIMAL(18)) AS {ARRIVAL}"]
         with self._transaction() as cursor:
-            cursor.execute(self._dialect.create_staging(staged.staging, self._table, self._columns))
+            cursor.execute(self._dialect.create_staging(staged.staging, self._table, columns))
         try:
-            with self._transaction() as cursor:
-                for batch in iterator:
-                    rows = zip(*(batch[name].to_pylist() for name in self._columns), strict=True)
-                    kept = [row for row in rows if row.count(None) < len(row)]
-                    cursor.executemany(f"INSERT INTO {staged.staging} VALUES ({markers})", kept)
+            self._fill(staged.staging, iterator)
         except Exception:
-            self.abort([staged])
+            self._drop([staged])
             raise
         return staged
 
@@ -90,6 +90,16 @@ class UpsertWriter(DataSourceArrowWriter):
     def abort(self, messages: list[Staged | None]) -> None:
         self._drop(messages)
 
+    def _fill(self, staging: str, batches: Iterator[pa.RecordBatch]) -> None:
+        marker, arrivals = _MARKERS[importlib.import_module(self._client).paramstyle], count()
+        markers = ", ".join(marker.format(place=place) for place, _ in enumerate([*self._columns, ARRIVAL], start=1))
+        with self._transaction() as cursor:
+            for batch in batches:
+                rows = zip(*(batch[name].to_pylist() for name in self._columns), strict=True)
+                kept = [(*row, next(arrivals)) for row in rows if row.count(None) < len(row)]
+                cursor.executemany(f"INSERT INTO {staging} VALUES ({markers})", kept)
+            cursor.execute(self._dialect.discard_superseded(staging, self._keys, ARRIVAL))
+
     def _drop(self, messages: list[Staged | None]) -> None:
         with self._transaction() as cursor:
             for staging in _staging_tables(messages):

@@ -19,7 +19,7 @@ from loadwright.operators.keys import unseen_rows
 from loadwright.operators.spec_tables import with_quarantine_reason
 from loadwright.plans.load import Load, Mode, Note
 from loadwright.plans.runner import error_text
-from loadwright.sources.scratch import Scratch
+from loadwright.scratch import Scratch
 from loadwright.sources.store import Store
 from loadwright.streaming.batches import for_each_batch
 

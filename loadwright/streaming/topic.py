@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.errors import SettingsError
+from loadwright.folders import Folder
 from loadwright.operators.control_records import RECORD_SCHEMA
 from loadwright.settings import Settings
-from loadwright.sources.folders import Folder
 
 # Consumer properties that can be set under their own name, and their defaults.
 _CONSUMER_DEFAULTS = {

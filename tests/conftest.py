@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 
 from loadwright import Lake, Loader, Settings
+from loadwright.scratch import Scratch
 from loadwright.session import build_session
 from loadwright.sources.jdbc.embedded import embedded_database
-from loadwright.sources.scratch import Scratch
 from tests.helpers import session_settings
 from tests.made_up_tables import write_made_up_tables
 

@@ -10,10 +10,10 @@ from loadwright import Field
 from loadwright.jobs.invoices import CSV_SCHEMA
 from loadwright.jobs.ledger import BALANCE_MAP, POSTING_MAP, daily_totals
 from loadwright.operators.control_records import JOB_KEY_PREFIX, RECORD_SCHEMA
+from loadwright.operators.spec_analysis import PROFILE_SCHEMA
 from loadwright.plans.process_log import LINE_SCHEMA
 from tests.helpers import record, spec, step, write_parquet
 
-PROFILE_SCHEMA = "profile_name string, driver_class string, database_name string"
 PROFILES = [
     ("lake", "example.oracle.Thin", None),
     ("mart", "example.mysql.Connector", "mart_db"),
@@ -28,7 +28,8 @@ _AMOUNTS = [Decimal("0.00"), Decimal("-0.01"), Decimal("12.50"), Decimal("999999
 _BRANCHES = ["B01", "B01", "B02", "b01", " B01 ", "", "é", None]
 _CURRENCIES = ["EUR", "EUR", "USD", "EUR ", "usd", "", None]
 _DAYS = [date(2025, 1, 31)] * 3 + [date(2025, 2, 1), date(2025, 2, 28), date(2025, 3, 31), date(2099, 12, 31), None]
-_TEXTS = ["plain", "", " ", "NULL", 'a, "b"', "it's", "c:\\dir\\", '\\"', "a\nb\r\nc\rd", "\té💶", "#x" * 3000, None]
+_LONG_TEXT = "#x" * 20_000
+_TEXTS = ["plain", "", " ", "NULL", 'a, "b"', "it's", "c:\\dir\\", '\\"', "a\nb\r\nc\rd", "\té💶", _LONG_TEXT, None]
 # The second of these doesn't exist on the clocks of central Europe.
 _TIMES = [datetime(2025, 1, 31, 23, 59, 59, 999999), datetime(2025, 3, 30, 2, 30), datetime(2025, 2, 1), None]
 

@@ -7,6 +7,7 @@ import pytest
 
 from loadwright import Settings, SettingsError
 from loadwright.cli import main
+from loadwright.jobs import log_sql
 from loadwright.operators.control_records import RECORD_SCHEMA
 from tests.helpers import assert_matches_sql, bag, record, spec, step, write_parquet
 
@@ -48,12 +49,22 @@ def test_serve_outlives_a_failing_job(loader, settings):
     assert bag(loader.lake.read("t")) == bag([(1,)])
 
 
-def test_check_counts_faults_without_running_anything(loader, settings, records, capsys):
-    assert main(["check", *settings, "--records", records]) == 1
+def test_check_lists_faults_without_running_anything(spark, loader, settings, records, tmp_path, capsys):
+    report = str(tmp_path / "faults")
+    assert main(["check", *settings, "--records", records, "--output", report]) == 1
     assert capsys.readouterr().out == "no_query: 1\nunknown_profile: 1\n"
+    assert bag(spark.read.parquet(report)) == bag([(0, 1, 0, "no_query"), (0, 1, 0, "unknown_profile")])
     assert not loader.lake.exists("t")
 
 
+def test_ready_made_job_is_listed_and_writes_only_to_a_new_folder(spark, data_dir, tmp_path, capsys):
+    assert main(["jobs"]) == 0
+    assert "log.failure_causes\n    The errors of failed jobs" in capsys.readouterr().out
+    folders = ["--tables", data_dir, "--output", str(tmp_path / "causes")]
+    assert [main(["job", name, *folders]) for name in ("unknown", *["log.failure_causes"] * 2)] == [2, 0, 2]
+    assert_matches_sql(spark.read.parquet(folders[-1]), data_dir, log_sql.FAILURE_CAUSES)
+
+
 def test_example_reloads_its_day_however_often_it_runs(loader, data_dir, tmp_path):
     here = {name: loader.settings.get(name) for name in ("work.folder", "lake.database")}
     here |= {"lake.table.src_postings": f"{data_dir}/src_postings.parquet", "spark.sql.catalogImplementation": None}

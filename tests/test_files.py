@@ -6,10 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from loadwright import SettingsError
+from loadwright.folders import Folder, OwnFolder
 from loadwright.jobs.payments import load_paid_invoices
+from loadwright.scratch import Scratch, shared_folder
 from loadwright.sources.files import read_csv, write_csv, write_slices
-from loadwright.sources.folders import Folder, OwnFolder
-from loadwright.sources.scratch import Scratch, shared_folder
 from tests.helpers import bag, data_files, frame
 
 SCHEMA = "n int, text string"

@@ -17,7 +17,7 @@ from loadwright.sources.jdbc.scan import piece_conditions
 from loadwright.sources.jdbc.table import DatabaseTable
 from tests.helpers import bag, frame, plan_of
 
-TRANSFER = Transfer("t", "staged", {"id": "staged.id", "name": "staged.name"})
+TRANSFER = Transfer("t", "staged", ["id", "name"])
 
 
 def tables_of(database: Database) -> list[str]:
@@ -38,6 +38,17 @@ def test_missing_table_is_created_and_keeps_values_intact(spark, database):
     assert tables_of(database) == ["T"]
 
 
+def test_long_text_is_stored_whole_or_refused(spark, database):
+    schema, by_code = "code string, note string", FieldMap([Field("code", "code", key=True)])
+    database.execute("CREATE TABLE t (code VARCHAR(32672), note CLOB)")
+    Load("t").from_rows(frame(spark, schema, [("a", "é" * 50_000), ("b", None)]), database)
+    changes = [("b", "x" * 60_000), ("c", "y" * 70_000)]
+    Load("t", Mode.UPSERT, by_code).from_rows(frame(spark, schema, changes), database)
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        Load("t").from_rows(frame(spark, schema, [("z" * 40_000, None)]), database)
+    assert bag(database.read("t")) == bag([("a", "é" * 50_000), *changes])
+
+
 def test_pieces_are_even_despite_hot_and_null_keys(spark, database):
     accounts = [7] * 100 + [None] * 100 + [10**power for power in range(10)] * 4
     rows = [(account, date.fromordinal(739_000 + n) if n % 50 else None) for n, account in enumerate(accounts)]

@@ -1,12 +1,13 @@
 """Parquet tables in Spark's catalog: statements, partitions, numbering and the files they leave alone."""
 
+import time
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from loadwright import Field, FieldMap, Lake, Load, Mode, TableError
+from loadwright import Field, FieldMap, Lake, Load, Mode, SettingsError, TableError
 from loadwright.sources.lake.statements import RowChange, read_row_change
 from tests.helpers import bag, data_files, frame, write_parquet
 
@@ -135,6 +136,21 @@ def test_new_rows_are_numbered_above_all_old_ones(spark, lake, tmp_path):
     assert sorted(row.sk for row in lake.read("t").collect()) == list(range(40, 141))
 
 
+def test_lake_that_the_catalog_has_forgotten_is_not_started_afresh(spark, lake, tmp_path):
+    lake.save("t", frame(spark, SCHEMA, ROWS))
+    with pytest.raises(SettingsError, match="lasting metastore"):
+        Lake(spark, f"{lake.database}_forgotten", str(tmp_path / "lake"))
+
+
+def test_query_sees_files_that_others_added_a_moment_ago(lake, tmp_path):
+    write_parquet(tmp_path / "shared" / "first.parquet", SCHEMA, ROWS[:2])
+    lake.execute(f"CREATE TABLE t ({SCHEMA}) USING parquet LOCATION '{tmp_path}/shared'")
+    assert lake.query("SELECT * FROM t").count() == 2
+    write_parquet(tmp_path / "shared" / "second.parquet", SCHEMA, ROWS[2:])
+    time.sleep(1.1)
+    assert bag(lake.query("SELECT * FROM t")) == bag(ROWS)
+
+
 def test_name_that_is_no_table_name_is_refused(lake):
     with pytest.raises(TableError, match="not a table name"):
         lake.table("../elsewhere")

@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 
 from loadwright import Lake, Loader, Settings, SettingsError
+from loadwright.folders import Folder
 from loadwright.operators.control_records import JOB_KEY_PREFIX, RECORD_SCHEMA
-from loadwright.sources.folders import Folder
 from loadwright.sources.journal import Journal
 from loadwright.sources.lake.catalog import Layout
 from loadwright.streaming.service import serve, start_service

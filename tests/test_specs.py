@@ -10,11 +10,12 @@ from loadwright import Field, Mode, Profile, SpecError, Split
 from loadwright.functions.declared_types import spark_type
 from loadwright.operators import spec_analysis, spec_tables
 from loadwright.operators.control_records import RECORD_SCHEMA
+from loadwright.operators.spec_analysis import PROFILE_SCHEMA
 from loadwright.operators.spec_grammar import PHASES
 from loadwright.plans.spec import JobSpec, Step
 from loadwright.sources.connections import Connections
 from tests.helpers import bag, frame, record, spec, step
-from tests.made_up_tables import PROFILE_SCHEMA, PROFILES, made_up_spec
+from tests.made_up_tables import PROFILES, made_up_spec
 
 ODDLY_WRITTEN = r"""
     {"0-source": "gone", "process_id": 7.50, "0-source": "lake", "0-t\u0061rget": "warehouse", "0-id": "",

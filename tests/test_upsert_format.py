@@ -28,7 +28,7 @@ def mart(spark, tmp_path) -> Path:
 def upsert(rows: DataFrame, mart: Path) -> None:
     connect = json.dumps({"database": str(mart), "timeout": 60})
     options = {"family": "postgre", "table": "accounts", "keys": "ID", "auto_increment": "sk"}
-    rows.repartition(2).write.format("upsert").options(client="sqlite3", connect=connect, **options).save(mode="append")
+    rows.coalesce(3).write.format("upsert").options(client="sqlite3", connect=connect, **options).save(mode="append")
 
 
 def fetch(mart: Path, query: str) -> list[tuple]:
@@ -44,6 +44,11 @@ def test_clash_on_the_key_updates_the_stored_row(spark, mart):
     assert fetch(mart, "SELECT name FROM sqlite_schema WHERE type = 'table'") == [("accounts",)]
 
 
+def test_last_row_of_a_repeated_key_wins(spark, mart):
+    upsert(spark.range(0, 30, numPartitions=3).selectExpr("id % 2 AS id", "string(id) AS name"), mart)
+    assert fetch(mart, "SELECT id, name FROM accounts ORDER BY id") == [(0, "28"), (1, "29")]
+
+
 def test_write_that_fails_commits_none_of_its_rows(spark, mart):
     with pytest.raises(Exception, match="CHECK constraint"):
         upsert(frame(spark, SCHEMA, [(None, n, "bad" if n == 9 else "good") for n in range(10)]), mart)
