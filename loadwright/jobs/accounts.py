@@ -22,6 +22,7 @@ UPSERT_CHANGES = {
     **field_members(0, ACCOUNT_MAP),
 }
 
+# These two specs use ANTI JOIN because Spark would move a NOT EXISTS below the aggregate that shrinks a hot account.
 APPEND_NEW = {
     "process_id": "302",
     "0-id": "append-new-accounts",
@@ -31,8 +32,8 @@ APPEND_NEW = {
         FROM (
             SELECT acct_id, max_by(struct(*), extract_seq) AS latest
             FROM src_accounts WHERE acct_id IS NOT NULL GROUP BY acct_id
-        ) s
-        WHERE NOT EXISTS (SELECT 1 FROM dw_accounts a WHERE a.account_id = s.acct_id)
+        )
+        ANTI JOIN dw_accounts ON account_id = acct_id
     """,
     **field_members(0, ACCOUNT_MAP),
 }
@@ -43,8 +44,8 @@ LOAD_STAR = {
     **_INTO_ACCOUNTS,
     "0-query": f"""
         SELECT acct_id AS account_id, 'UNKNOWN' AS segment_code
-        FROM (SELECT DISTINCT acct_id FROM ({latest_postings("acct_id")}) WHERE acct_id IS NOT NULL) p
-        WHERE NOT EXISTS (SELECT 1 FROM dw_accounts a WHERE a.account_id = p.acct_id)
+        FROM (SELECT DISTINCT acct_id FROM ({latest_postings("acct_id")}) WHERE acct_id IS NOT NULL)
+        ANTI JOIN dw_accounts ON account_id = acct_id
     """,
     "1-source": "ledger",
     "1-target": "warehouse",

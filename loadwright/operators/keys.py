@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
-from loadwright.functions.columns import column, columns, quoted
+from loadwright.functions.columns import all_present, column, columns, quoted
 
 
 def same_key(keys: Sequence[str], left: str, right: str) -> Column:
@@ -67,9 +67,10 @@ def within_range(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def missing_rows(incoming: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows that aren't stored yet. Rows with equal keys are copies and come once."""
-    once = incoming.dropDuplicates(list(keys))
-    return once if stored is None else not_stored(once, stored, keys)
+    """The incoming rows that aren't stored yet: one for each new key, and every row with a null in its key."""
+    once = incoming.where(all_present(keys)).dropDuplicates(list(keys))
+    new = once if stored is None else not_stored(once, stored, keys)
+    return new.union(incoming.where(~all_present(keys)))
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from loadwright.operators.field_map import FieldMap
 from loadwright.operators.keys import missing_rows
 from loadwright.operators.merge import ARRIVAL
 from loadwright.sources.sql_text import without_terminator
-from loadwright.sources.store import Extract, Split, Store, Table
+from loadwright.sources.store import Extract, Split, Store, Table, conformed
 
 type Note = Callable[..., None]
 
@@ -49,7 +49,7 @@ class Load:
     * ``replace`` first deletes the rows whose key fields equal their ``parameters``.
     * ``overwrite`` first deletes all rows.
     * ``replace-slices`` first deletes the rows that share their key with a fetched row.
-    * ``insert-missing`` fetches only the keys that the table lacks, each once.
+    * ``insert-missing`` fetches only the keys that the table lacks, each once, and all rows without a key.
     * ``upsert`` updates the rows whose key comes again and inserts the others. Of a repeated key
       the last row wins, by the source expression ``order_by`` or else as the source delivers
       them. With a ``version`` column the highest version wins, the stored one included.
@@ -96,8 +96,9 @@ class Load:
 
     def _run(self, rows: DataFrame, target: Store, note: Note) -> LoadCounts:
         table = target.table(self.table)
+        rows = conformed(rows, table.schema)
         if self.newer_than:
-            rows = self._beyond_mark(rows, target)
+            rows = self._beyond_mark(rows, table)
         if self.mode == Mode.INSERT_MISSING:
             stored = None if table.schema is None else table.read_keys(self.fields.keys)
             rows = missing_rows(rows, stored, self.fields.keys)
@@ -111,14 +112,12 @@ class Load:
             note("load")
             return LoadCounts(extract.count, self._write(extract, table, note))
 
-    def _beyond_mark(self, rows: DataFrame, target: Store) -> DataFrame:
+    def _beyond_mark(self, rows: DataFrame, table: Table) -> DataFrame:
         """The mark becomes a literal, which Spark pushes into a Parquet scan or a database's query."""
         changed = column(self.newer_than)
-        if target.exists(self.table):
-            greatest = target.query(f"SELECT MAX({self.newer_than}) AS mark FROM {self.table}")
-            if (mark := greatest.selectExpr("CAST(mark AS string)").first()[0]) is not None:
-                return rows.where(changed > F.lit(mark).cast(greatest.schema[0].dataType))
-        return rows.where(changed.isNotNull())
+        if table.schema is None or (mark := table.greatest(self.newer_than)) is None:
+            return rows.where(changed.isNotNull())
+        return rows.where(changed > F.lit(mark).cast(rows.select(changed).schema[0].dataType))
 
     def _in_arrival_order(self, rows: DataFrame) -> DataFrame:
         given = [column(name) for name in (self.version, self.order_by and ARRIVAL) if name]

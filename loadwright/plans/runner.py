@@ -106,9 +106,9 @@ class JobRunner:
                 once(f"{phase}-{number}", methodcaller("execute", statement))
 
         run_statements("pre")
-        before = _row_count(target, load.table) if self.count_targets else None
+        before = target.table(load.table).row_count() if self.count_targets else None
         fetched, deleted = once("load", lambda store: load.from_query(source, query, store, split, note))
-        after = _row_count(target, load.table) if self.count_targets else None
+        after = target.table(load.table).row_count() if self.count_targets else None
         run_statements("post")
         return StepOutcome(step.number, load.table, before, fetched, deleted, after)
 
@@ -118,9 +118,3 @@ def error_text(error: Exception) -> str:
     if isinstance(error, Py4JJavaError):
         return error.java_exception.toString()
     return str(error) or type(error).__name__
-
-
-def _row_count(store: Store, table: str) -> int:
-    if not store.exists(table):
-        return 0
-    return int(store.query(f"SELECT COUNT(*) AS row_count FROM {table}").first()[0])

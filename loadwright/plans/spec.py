@@ -156,7 +156,12 @@ def _members_as_written(text: str, decoder: json.JSONDecoder) -> Iterator[tuple[
         name, place = decoder.raw_decode(text, gap.end())
         start = _BEFORE_VALUE.match(text, place).end()
         value, place = decoder.raw_decode(text, start)
-        yield name, Member(value, value if isinstance(value, str) else text[start:place])
+        yield _encodable(name), Member(value, _encodable(value) if isinstance(value, str) else text[start:place])
+
+
+def _encodable(text: str) -> str:
+    """JSON can spell half of a surrogate pair, which could be neither logged nor sent. It becomes '?', as in Spark."""
+    return text.encode(errors="replace").decode()
 
 
 def _is_active(step: Step) -> bool:
@@ -165,5 +170,5 @@ def _is_active(step: Step) -> bool:
 
 def _field(name: str, value: Any) -> Field:
     if isinstance(value, dict) and all(isinstance(value.get(m), kind) for m, kind in FIELD_MEMBERS.items()):
-        return Field(*(value[member] for member in FIELD_MEMBERS))
+        return Field(*(_encodable(value[m]) if kind is str else value[m] for m, kind in FIELD_MEMBERS.items()))
     raise SpecError(f"member {name} needs the strings id, targetField and type and the booleans autoIncr and isPk")

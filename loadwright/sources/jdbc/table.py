@@ -37,6 +37,14 @@ class DatabaseTable:
     def read_keys(self, keys: Sequence[str]) -> DataFrame:
         return self._scan(Split(keys, self._profile.connections)).select(*columns(keys))
 
+    def greatest(self, name: str) -> str | None:
+        (identifier,) = self._identifiers(self.schema, [name])
+        found = scan(self._connection, f"SELECT MAX({identifier}) AS mark FROM {self._name}")
+        return found.selectExpr("CAST(mark AS string)").first()[0]
+
+    def row_count(self) -> int:
+        return 0 if self.schema is None else self._connection.count(self._name)
+
     @contextmanager
     def fetch(self, rows: DataFrame) -> Iterator[Extract]:
         with Scratch(self._connection.spark, "extract") as folder:

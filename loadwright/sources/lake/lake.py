@@ -107,7 +107,7 @@ class Lake:
 
     def _insert(self, change: RowChange) -> None:
         table = self.table(change.table)
-        names = spelled_as_in(table.rows.schema, re.findall(r"\w+", change.columns or "")) or table.rows.columns
+        names = spelled_as_in(table.rows.schema, change.columns) or table.rows.columns
         with table.fetch(self.query(change.query).toDF(*names)) as extract:
             table.append(extract)
 

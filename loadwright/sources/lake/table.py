@@ -70,6 +70,12 @@ class LakeTable:
     def read_keys(self, keys: Sequence[str]) -> DataFrame:
         return self.rows.select(*columns(keys))
 
+    def greatest(self, name: str) -> str | None:
+        return self.rows.agg(F.max(column(name)).cast("string")).first()[0]
+
+    def row_count(self) -> int:
+        return 0 if self._rows is None else self._rows.count()
+
     @contextmanager
     def fetch(self, rows: DataFrame) -> Iterator[Extract]:
         """The files are laid out so that the table can take them over, unless they are an upsert's changes."""
@@ -91,11 +97,10 @@ class LakeTable:
 
     def replace_slices(self, extract: Extract, keys: Sequence[str]) -> int:
         self._admit(extract)
-        return self.rewrite(
-            affected=lambda rows: with_key_in(rows, extract.rows, keys),
-            rewritten=lambda rows: self._gathered(without_key_in(rows, extract.rows, keys)),
-            added=extract,
-        )
+        slices = self.rows.groupBy(self._partition_label().alias("_partition"), *columns(keys))
+        replaced = with_key_in(slices.agg(F.count("*").alias("_rows")), extract.rows, keys)
+        touched = dict(replaced.groupBy("_partition").sum("_rows").collect())
+        return self._rewrite(touched, lambda rows: self._gathered(without_key_in(rows, extract.rows, keys)), extract)
 
     def upsert(self, extract: Extract, keys: Sequence[str], version: str | None = None) -> None:
         self._admit(extract)
@@ -118,7 +123,9 @@ class LakeTable:
 
     def rewrite(self, affected: Transform, rewritten: Transform, added: Extract | None = None) -> int:
         """Pass the partitions that hold ``affected`` rows through ``rewritten``, and count those rows."""
-        touched = self._rows_per_partition(affected(self.rows))
+        return self._rewrite(self._rows_per_partition(affected(self.rows)), rewritten, added)
+
+    def _rewrite(self, touched: dict[str, int], rewritten: Transform, added: Extract | None) -> int:
         # Built even if nothing is touched, so that a faulty expression fails on any data.
         kept = rewritten(self._rows_in(touched))
         staged = [self._write(kept)] if touched else []
@@ -152,8 +159,7 @@ class LakeTable:
         (counter,) = spelled_as_in(self.rows.schema, [self._layout.auto_increment])
         if counter in extract.listed:
             return extract.rows
-        highest = self.rows.agg(F.max(column(counter))).first()[0] or 0
-        return numbered(extract.rows, self.rows.schema[counter], first=int(highest) + 1)
+        return numbered(extract.rows, self.rows.schema[counter], first=int(self.greatest(counter) or 0) + 1)
 
     def _partition_label(self) -> Column:
         """A row's partition as a JSON array. A filter on it spares Spark the files of all other partitions."""

@@ -3,28 +3,37 @@
 import re
 from collections.abc import Iterable
 
-_LITERAL_OR_COMMENT = re.compile(r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|--[^\n]*|/\*.*?\*/""", re.DOTALL)
+_QUOTED_NAME = r"`[^`]*`"
+_ENCLOSED = re.compile(
+    rf"""(?P<name>{_QUOTED_NAME})|(?P<string>'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|--[^\n]*|/\*.*?\*/""", re.DOTALL
+)
 _QUALIFIER = re.compile(r"(?<![\w.`])`?(\w+)`?(?=\.)")
 
 
 def without_literals(sql: str) -> str:
     """The text with its string literals turned into '#' and its comments into spaces."""
-    return _LITERAL_OR_COMMENT.sub(lambda found: ("#" if found[1] else " ") * len(found[0]), sql)
+    return _ENCLOSED.sub(lambda found: found["name"] or ("#" if found["string"] else " ") * len(found[0]), sql)
 
 
 def outermost_level(sql: str) -> str:
-    """Like ``without_literals``, with everything inside parentheses turned into '#' as well."""
+    """Like ``without_literals``, with everything inside parentheses turned into '#' and quoted names into '_'."""
     depth, kept = 0, []
-    for character in without_literals(sql):
+    for character in re.sub(_QUOTED_NAME, lambda found: "_" * len(found[0]), without_literals(sql)):
         depth -= character == ")"
         kept.append("#" if depth > 0 else character)
         depth += character == "("
     return "".join(kept)
 
 
+def split_list(sql: str) -> list[str]:
+    """The items of a list between commas, each as it was written."""
+    return [sql[slice(*item.span())] for item in re.finditer("[^,]+", outermost_level(sql))]
+
+
 def without_terminator(sql: str) -> str:
     """The text without a closing semicolon, so that it can stand in parentheses."""
-    return sql.rstrip().removesuffix(";")
+    code = without_literals(sql).rstrip()
+    return sql[: len(code) - 1] if code.endswith(";") else sql
 
 
 def with_qualifier(sql: str, old_names: Iterable[str], new_name: str) -> str:

@@ -102,6 +102,12 @@ class Table(Protocol):
     def read_keys(self, keys: Sequence[str]) -> DataFrame:
         """The key columns of all rows, read in parallel."""
 
+    def greatest(self, name: str) -> str | None:
+        """A column's greatest value as text, or None if it has no value."""
+
+    def row_count(self) -> int:
+        """The number of rows, which is 0 while the table is missing."""
+
     def fetch(self, rows: DataFrame) -> AbstractContextManager[Extract]:
         """Fetch ``rows`` for one of the writes below, without touching the table yet."""
 

@@ -29,8 +29,10 @@ def given(lake, tmp_path) -> Path:
         ("/* DELETE */ delete from a.b x where(x.c = 1);", RowChange("delete", "a.b", "x", "(x.c = 1)")),
         ("TRUNCATE TABLE t -- where", RowChange("truncate", "t")),
         ("UPDATE t SET a=f(1, 2),t.b=','", RowChange("update", "t", assignments={"a": "f(1, 2)", "b": "','"})),
-        ("INSERT INTO t (a) (SELECT 1)", RowChange("insert", "t", columns="a", query="(SELECT 1)")),
+        ("INSERT INTO t (a) (SELECT 1)", RowChange("insert", "t", columns=["a"], query="(SELECT 1)")),
         ("INSERT INTO t (SELECT 1)", RowChange("insert", "t", query="(SELECT 1)")),
+        ("UPDATE t SET `where, it's =`=1; -- end", RowChange("update", "t", assignments={"where, it's =": "1"})),
+        ("INSERT INTO `t` (`a`, `c``,`) VALUES 1", RowChange("insert", "`t`", None, None, "VALUES 1", ["a", "c`,"])),
         ("DELETE FROM t WHERE", None),
         ("DELETE FROM t LIMIT 1", None),
         ("TRUNCATE TABLE t PARTITION (a = 1)", None),
@@ -78,7 +80,7 @@ def test_faulty_statement_changes_nothing(lake, given, statement):
 def test_query_cant_change_anything(spark, lake, given):
     with pytest.raises(AnalysisException):
         lake.query("DROP VIEW t")
-    assert bag(lake.query("SELECT * FROM t; ")) == bag(ROWS)
+    assert bag(lake.query("SELECT * FROM t; -- all rows")) == bag(ROWS)
     assert spark.catalog.currentDatabase() == "default"
 
 

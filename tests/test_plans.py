@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright import Field, FieldMap
+from loadwright.jobs import accounts
+from loadwright.jobs.workspace import open_workspace
 from loadwright.operators import keys, merge, spec_tables
 from loadwright.operators.control_records import RECORD_SCHEMA
 from tests.helpers import frame, plan_of, record, session_settings, spec, write_parquet
@@ -37,6 +39,19 @@ def splits_a_hot_key(rows: DataFrame) -> bool:
     return "skew=true" in plan_of(rows)
 
 
+def aggregates_before_joining(rows: DataFrame) -> bool:
+    """A plan is printed from its last operator down."""
+    return re.findall("Join|Aggregate", plan_of(rows))[:2] == ["Join", "Aggregate"]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_key_is_shrunk_before_it_is_looked_up(spark, data_dir, stored):
+    lake = open_workspace(spark, data_dir, "src_accounts", "src_postings", "dw_accounts").lake
+    assert aggregates_before_joining(lake.query(accounts.APPEND_NEW["0-query"]))
+    assert aggregates_before_joining(lake.query(accounts.LOAD_STAR["0-query"]))
+    assert aggregates_before_joining(keys.missing_rows(stored, stored, ["key"]))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_joins_by_key_split_a_key_that_is_hot_on_both_sides(stored):
     changes = merge.net_changes(stored.withColumn(merge.ARRIVAL, F.col("text")), ["key"], stored.columns)

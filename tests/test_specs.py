@@ -22,7 +22,8 @@ ODDLY_WRITTEN = r"""
      "0-query": "SELECT \"a\\\" FROM b", "0-target-table": 1E2, "0-pre-query-0": "x", "0-pre-query-0": null,
      "0-field-k": {"id": "k", "targetField": "k", "type": "INTEGER", "autoIncr": false, "isPk": 1, "isPk": true},
      "0-parameter-k": -0, "0-parameter-list": [1,  {"a" : 2.0}], "0-parameter-a-field-b": false, "0-parameter-": "",
-     "1-source": "null ", "1-target": "lake", "1-post-query-0": 5, "02-source": "lake", "2-target": "lake"}
+     "1-source": "null ", "1-target": "lake", "1-post-query-0": 5, "02-source": "lake", "2-target": "lake",
+     "1-parameter-half": "a\ud800b 💶"}
 """
 
 
