@@ -60,25 +60,39 @@ LOAD_STAR = {
 
 
 def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_accounts after applying the change extract in its order of arrival."""
+    """Apply the change extract in its order of arrival and return dw_accounts.
+
+    Each account ends in its latest state but keeps the surrogate key that facts refer to, and its
+    steward's note.
+    """
     loader = open_workspace(spark, data_dir, "src_accounts", "dw_accounts")
     return table_after(loader, UPSERT_CHANGES, "dw_accounts")
 
 
 def preview_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What ``upsert_changes`` would do with each row of the extract. Nothing is written."""
+    """Tell what ``upsert_changes`` would do with each row of the extract.
+
+    Nothing is written, so a doubtful extract can be looked at before it overwrites anything.
+    """
     changes = read_table(spark, data_dir, "src_accounts").selectExpr("extract_seq", *ACCOUNT_MAP.select_list())
     return preview_upsert(read_table(spark, data_dir, "dw_accounts"), changes, ACCOUNT_MAP.keys, "extract_seq")
 
 
 def append_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_accounts after appending the latest state of each account it lacks, which it numbers itself."""
+    """Append the latest state of each account that dw_accounts lacks and return that table.
+
+    The table numbers the new rows itself, so their surrogate keys can't clash with stored ones.
+    """
     loader = open_workspace(spark, data_dir, "src_accounts", "dw_accounts")
     return table_after(loader, APPEND_NEW, "dw_accounts")
 
 
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posting facts with their accounts, after adding placeholders for the accounts the dimension lacks."""
+    """Load posting facts that refer to their accounts by surrogate key, and return both joined.
+
+    Accounts that the dimension lacks first get a placeholder, so no posting waits for its account or is
+    lost.
+    """
     loader = open_workspace(spark, data_dir, "src_postings", "dw_accounts")
     loader.run(LOAD_STAR).or_raise()
     return loader.lake.query("""
@@ -88,7 +102,10 @@ def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored table of the periods in which each account kept its segment, branch and credit limit."""
+    """Store and return the periods in which each account kept its segment, branch and credit limit.
+
+    Reports can then show an account as it was on any past day.
+    """
     lake = open_workspace(spark, data_dir, "src_accounts").lake
     changes = lake.read("src_accounts").selectExpr("extract_seq", "changed_ts", *ACCOUNT_MAP.select_list())
     tracked = ["segment_code", "branch_code", "credit_limit"]
@@ -98,7 +115,10 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored table of each account's top account and depth, or of why it has none."""
+    """Store and return each account's top account and depth, or why it has none.
+
+    Totals per group of accounts then need a plain join instead of a recursive query.
+    """
     lake = open_workspace(spark, data_dir, "dw_accounts").lake
     with Scratch(spark) as scratch:
         flat = flatten_hierarchy(lake.read("dw_accounts"), "account_id", "parent_account_id", scratch)

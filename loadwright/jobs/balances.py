@@ -33,10 +33,16 @@ def _balances_after(spark: SparkSession, data_dir: str, spec: dict) -> DataFrame
 
 
 def upsert_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_balances after upserting fresh totals by account, day and currency; notes set by hand stay."""
+    """Upsert fresh totals by account, day and currency and return dw_balances.
+
+    Unlike a reload, this keeps the notes that people have put on the stored rows.
+    """
     return _balances_after(spark, data_dir, UPSERT_DAILY_TOTALS)
 
 
 def append_currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_balances after appending totals per currency and day, matched to its columns by name alone."""
+    """Append totals per currency and day and return dw_balances.
+
+    The spec needs no field map, because columns are matched by name whatever their order and case.
+    """
     return _balances_after(spark, data_dir, APPEND_CURRENCY_TOTALS)

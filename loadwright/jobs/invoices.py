@@ -35,7 +35,10 @@ def _read_types(lines: DataFrame) -> TypedRows:
 
 
 def load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored table of the lines whose values fit their types. The others go whole to a reject table."""
+    """Store and return the lines whose values fit their declared types.
+
+    The others go whole to a reject table, so a typing error neither stops the load nor vanishes.
+    """
     lake = open_workspace(spark, data_dir, "src_invoices").lake
     lines = _read_types(lake.read("src_invoices"))
     lake.save("rejected_invoice_lines", lines.rejected)
@@ -49,7 +52,11 @@ def report_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_by_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the lines to CSV files and load those into a table, with all text intact."""
+    """Export the lines to CSV files, load those into a table and return it.
+
+    This is how tables are exchanged with systems that know only CSV. Quotes, padding and line breaks
+    survive.
+    """
     loader = open_workspace(spark, data_dir, "src_invoices")
     lines, folder = loader.lake.read("src_invoices"), f"{loader.folder.path}/invoice_export"
     # Such files can't be split, so their number is the parallelism of whoever reads them.

@@ -39,7 +39,10 @@ def _run_stored_queue(spark: SparkSession, data_dir: str) -> Loader:
 
 
 def serve_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the service until it has caught up with the queue, and return how each job ended."""
+    """Run the service until it has caught up with the queue, and return how each job ended.
+
+    This tries out waiting specs on copies of the tables, before they meet the real databases.
+    """
     loader = queue_loader(spark, data_dir, table_path(data_dir, "job_queue"))
     serve(loader, until_caught_up=True)
     return loader.dispatcher.outcomes().select("msg_offset", "process_id", "status", "steps_done", "rows_loaded")
@@ -51,7 +54,10 @@ def balances_after_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the queue and return its log: all lines of each job that succeeded, the last of each other."""
+    """Run the queue and return its log: all lines of each job that succeeded, the last of each other.
+
+    Senders can follow in it what became of their jobs, step by step.
+    """
     loader = _run_stored_queue(spark, data_dir)
     outcomes = loader.dispatcher.outcomes().select("run_id", "msg_offset", "status")
     return (

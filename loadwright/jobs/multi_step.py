@@ -145,13 +145,20 @@ FAN_IN = {
 
 
 def close_march(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_balances after loading March's postings and then rebuilding the euro balances from them."""
+    """Load March's postings, rebuild the euro balances from them and return dw_balances.
+
+    The steps belong in one job because the second must see what the first has written.
+    """
     loader = open_workspace(spark, data_dir, "src_postings", "dw_postings", "dw_balances")
     return table_after(loader, CLOSE_MARCH, "dw_balances")
 
 
 def hold_voided(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_postings after a job whose second step misses its source table: what was done by then stays."""
+    """Run a job whose second step misses its source table and return dw_postings.
+
+    It shows what to expect after a failure: the error is logged, earlier work stays and later work is
+    left out.
+    """
     loader = open_workspace(spark, data_dir, "src_postings", "dw_postings")
     outcome = loader.run(HOLD_VOIDED)
     if outcome.error is not None:
@@ -160,25 +167,38 @@ def hold_voided(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renew_pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_postings after expiring its old pending rows and exchanging the others for the journal's."""
+    """Expire old pending rows, exchange the others for the journal's and return dw_postings.
+
+    Pre statements clear the way where the rows to replace can't be chosen by equal keys alone.
+    """
     loader = open_workspace(spark, data_dir, "src_postings", "dw_postings")
     return table_after(loader, RENEW_PENDING, "dw_postings")
 
 
 def publish_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_postings after staging each posting's latest version and publishing it by post statements."""
+    """Stage each posting's latest version, publish it by post statements and return dw_postings.
+
+    The real table isn't touched until the whole extract has arrived.
+    """
     loader = open_workspace(spark, data_dir, "src_postings", "dw_postings")
     return table_after(loader, PUBLISH_LATEST, "dw_postings")
 
 
 def reload_from_empty_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_postings after a reload that fetched nothing: no row is deleted, but the post statement runs."""
+    """Reload a ledger from an extract without rows and return dw_postings.
+
+    An empty extract more often means an outage than an empty ledger, so nothing is deleted. The post
+    statement still runs and leaves a note.
+    """
     loader = open_workspace(spark, data_dir, "src_postings", "dw_postings")
     return table_after(loader, RELOAD_FROM_EMPTY_EXTRACT, "dw_postings")
 
 
 def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed three targets from the journal, and account for each step's rows before and after."""
+    """Feed three targets from the journal and return each step's rows before, fetched, deleted and after.
+
+    The figures must add up, which proves that no step lost or doubled a row.
+    """
     loader = open_workspace(spark, data_dir, "src_postings", "dw_postings", "dw_balances")
     steps = loader.run(FAN_OUT, count_targets=True).or_raise().steps
     report = spark.createDataFrame(pa.Table.from_pylist([step._asdict() for step in steps]))
@@ -186,6 +206,9 @@ def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One feed of postings, account changes and invoice lines, each through a field map of its own."""
+    """Load postings, account changes and invoice lines into one table and return it.
+
+    Each source has a field map of its own, so that readers need to know only one layout.
+    """
     loader = open_workspace(spark, data_dir, "src_postings", "src_accounts", "src_invoices")
     return table_after(loader, FAN_IN, "change_feed")

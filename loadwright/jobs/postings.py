@@ -122,57 +122,91 @@ def _postings_after(spark: SparkSession, data_dir: str, spec: dict) -> DataFrame
 
 
 def append_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_postings after appending the whole journal, copies and postings it already has included."""
+    """Append the whole journal to dw_postings and return that table.
+
+    This is the plain load for extracts that hold only new rows: nothing is matched, so copies and
+    postings that the table already has are added too.
+    """
     return _postings_after(spark, data_dir, APPEND_ALL)
 
 
 def reload_ledger_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_postings after replacing ledger 1's rows of 31 January 2025 by the journal's."""
+    """Replace ledger 1's rows of 31 January 2025 by the journal's and return dw_postings.
+
+    A day that was loaded wrongly can be put right this way, and running it twice does no harm.
+    """
     return _postings_after(spark, data_dir, RELOAD_LEDGER_DAY)
 
 
 def reload_corrected_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_postings after reloading every account day on which the journal has a correction."""
+    """Reload every account day on which the journal has a correction and return dw_postings.
+
+    One join stands in for what would otherwise be a replacing job for each of very many slices.
+    """
     return _postings_after(spark, data_dir, RELOAD_CORRECTED_DAYS)
 
 
 def reload_ledger_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_postings kept with one partition per ledger, after exchanging ledger 2's for the journal's rows."""
+    """Store dw_postings with one partition per ledger, reload ledger 2 from the journal and return it all.
+
+    This is the layout for a table that is too large to rewrite: the reload only exchanges one
+    partition.
+    """
     loader = open_workspace(spark, data_dir, "src_postings", "dw_postings")
     return table_after(loader, RELOAD_LEDGER_PARTITION, "postings_by_ledger")
 
 
 def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_postings after overwriting it with each version of each posting, once."""
+    """Overwrite dw_postings with each version of each posting, once, and return it.
+
+    Starting over is the remedy when a target has drifted too far from its source to be mended.
+    """
     return _postings_after(spark, data_dir, REFRESH)
 
 
 def append_changed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_postings after appending what was entered later than the newest change it holds."""
+    """Append what was entered later than the newest change in dw_postings and return that table.
+
+    The table itself tells where the last load ended, so frequent runs stay cheap and need no
+    bookkeeping. Rows that arrive late are missed; ``append_missing`` finds those.
+    """
     return _postings_after(spark, data_dir, APPEND_CHANGED)
 
 
 def append_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_postings after appending the versions it lacks, which mends lost or half-finished loads."""
+    """Append the versions that dw_postings lacks and return that table.
+
+    This mends lost or half-finished loads without touching a stored row.
+    """
     return _postings_after(spark, data_dir, APPEND_MISSING)
 
 
 def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_postings after deleting ledger 1's euro postings of 31 January 2025 that were taxed at 25%."""
+    """Delete ledger 1's euro postings of 31 January 2025 that were taxed at 25% and return dw_postings.
+
+    This is the first half of a replace, for taking back a slice without loading another.
+    """
     lake = open_workspace(spark, data_dir, "dw_postings").lake
     lake.table("dw_postings").delete_by_key(_DELETE_KEY.delete_conditions(_DELETE_PARAMETERS))
     return lake.read("dw_postings")
 
 
 def reconcile_with_journal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored report of the versions that loads missed, doubled, left stale or left behind."""
+    """Store and return the versions that loads missed, doubled, left stale or left behind.
+
+    The report tells which repair dw_postings needs, if any.
+    """
     lake = open_workspace(spark, data_dir, "src_postings", "dw_postings").lake
     journal = POSTING_MAP.apply(lake.read("src_postings"))
     return lake.save("findings", reconcile(journal, lake.read("dw_postings"), _VERSION_KEY))
 
 
 def reload_month_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dw_postings kept as one folder per month, after reloading the folder of February 2025."""
+    """Store dw_postings as one folder per month, reload February 2025 and return all folders' rows.
+
+    This suits readers that take plain files rather than a catalog's tables; the files of other months
+    stay as they are.
+    """
     month = F.expr(_MONTH_OF.format(day="booked_on"))
     stored = read_table(spark, data_dir, "dw_postings").withColumn("booked_month", month)
     journal = _MONTHLY_POSTING_MAP.apply(read_table(spark, data_dir, "src_postings"))

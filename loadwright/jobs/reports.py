@@ -208,38 +208,59 @@ LEDGER_PROFILE = {
 
 
 def wide_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings of known accounts, with the account's holder and segment and the branch's name."""
+    """Load and return the postings of known accounts, with holder, segment, branch name and region.
+
+    Joining once at load time spares every report that join.
+    """
     loader = open_workspace(spark, data_dir, "src_postings", "dw_accounts", "branches")
     return table_after(loader, WIDE_POSTINGS, "wide_postings")
 
 
 def pending_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that have a pending posting and no void one."""
+    """Load and return the accounts that have a pending posting and no void one.
+
+    These are the accounts whose open items can be followed up without a look at cancellations.
+    """
     loader = open_workspace(spark, data_dir, "src_postings", "dw_accounts")
     return table_after(loader, PENDING_ACCOUNTS, "pending_accounts")
 
 
 def subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings, distinct accounts and amounts by currency, branch and month, with all subtotals."""
+    """Load and return postings, distinct accounts and amounts by currency, branch and month.
+
+    All subtotals are stored too, since distinct counts can't be added up afterwards.
+    """
     return table_after(open_workspace(spark, data_dir, "src_postings"), SUBTOTALS, "posting_subtotals")
 
 
 def statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's postings in order, with line number, running balance and a sum over seven lines."""
+    """Load and return each account's postings in order, as the lines of its statement.
+
+    Each line has its number, the amount before it, the running balance and a sum over seven lines.
+    """
     return table_after(open_workspace(spark, data_dir, "src_postings"), STATEMENTS, "account_statements")
 
 
 def account_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account day, and whether the journal, the balances or both have it."""
+    """Load and return each account day, and whether the journal, the balances or both have it.
+
+    A day on one side only is a balance that is missing or has lost its postings.
+    """
     loader = open_workspace(spark, data_dir, "src_postings", "dw_balances")
     return table_after(loader, ACCOUNT_DAYS, "account_days")
 
 
 def largest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred postings with the highest amounts."""
+    """Load and return the hundred postings with the highest amounts.
+
+    They are the ones in which a mistake would cost most.
+    """
     return table_after(open_workspace(spark, data_dir, "src_postings"), LARGEST_POSTINGS, "largest_postings")
 
 
 def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ledger's size, with estimates of its distinct postings and accounts and of its amounts."""
+    """Load and return each ledger's size, with estimates of its postings, accounts and amounts.
+
+    It takes one pass and no large shuffle, so it can be run before sizing any load.
+    """
     return table_after(open_workspace(spark, data_dir, "src_postings"), LEDGER_PROFILE, "ledger_profile")

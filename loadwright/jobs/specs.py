@@ -54,23 +54,36 @@ def statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored report of every fault in every spec."""
+    """Store and return every fault in every spec.
+
+    A run stops at its first fault, and only after earlier steps have taken effect. This finds them all
+    beforehand.
+    """
     found = spec_analysis.faults(_specs(spark, data_dir), _profiles(spark, data_dir))
     return open_workspace(spark, data_dir).lake.save("spec_faults", found)
 
 
 def output_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each active step, the columns that its field map selects, declares and uses as key."""
+    """For each active step, the columns that its field map selects, declares and uses as key.
+
+    One renamed field decides whether unlisted columns are loaded, which is easy to overlook in a spec.
+    """
     return spec_analysis.output_columns(_steps(spark, data_dir))
 
 
 def delete_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed conditions by which each replacing step would delete rows."""
+    """The typed conditions by which each replacing step would delete rows.
+
+    They are what to look at before trusting a spec with a table.
+    """
     return spec_analysis.delete_conditions(_steps(spark, data_dir), _profiles(spark, data_dir))
 
 
 def routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each active step, its target's database family, write mode and full table name."""
+    """For each active step, its target's database family, write mode and full table name.
+
+    A spec doesn't show these, since they follow from the connection profile.
+    """
     routed = spec_analysis.with_routing(_steps(spark, data_dir), _profiles(spark, data_dir))
     return routed.select(*RECORD_ID, "step", "target_profile", "family", "write_mode", "full_table")
 
@@ -81,7 +94,10 @@ def unreachable_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tables feed which, by how many steps and jobs, and when last."""
+    """Which tables feed which, by how many steps and jobs, and when last.
+
+    It tells whose jobs a change to a table would break.
+    """
     return table_links(_steps(spark, data_dir))
 
 

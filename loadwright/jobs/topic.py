@@ -32,7 +32,10 @@ def consume(loader: Loader, every_minutes: float | None = None) -> StreamingQuer
 
 
 def archive_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the topic into a table of the records that carry jobs, each once."""
+    """Follow the topic into a table of the records that carry jobs, each once, and return it.
+
+    The specs then outlast the topic's retention.
+    """
     loader = open_workspace(spark, data_dir)
     jobs = _stream(spark, data_dir).where(control_records.is_job())
     loader.lake.table("job_records").ensure(jobs.schema)
@@ -41,21 +44,30 @@ def archive_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the topic and return the job records set aside as empty, unreadable or without process id."""
+    """Follow the topic and return the job records set aside as empty, unreadable or without process id.
+
+    Such records can't be logged under any id, so this table is where their senders find them.
+    """
     loader = open_workspace(spark, data_dir)
     loads.screen_job_records(loader, _stream(spark, data_dir)).awaitTermination()
     return loader.lake.read(loads.QUARANTINE_TABLE).select(*RECORD_ID, "msg_key", "msg_value", "reason")
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the topic into a table of the records and the jobs sent in each minute."""
+    """Follow the topic into a table of the records and the jobs sent in each minute, and return it.
+
+    It shows the bursts that the service has to cope with.
+    """
     loader = open_workspace(spark, data_dir)
     monitors.count_batches(loader, _stream(spark, data_dir)).awaitTermination()
     return loader.lake.read(monitors.BATCH_COUNTS_TABLE)
 
 
 def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the topic into a table of each partition's resume offset, redeliveries and gaps."""
+    """Follow the topic into a table of each partition's resume offset, redeliveries and gaps, and return it.
+
+    Rising redeliveries or gaps point to trouble with a sender or a broker.
+    """
     loader = open_workspace(spark, data_dir)
     monitors.track_offsets(loader, _stream(spark, data_dir)).awaitTermination()
     return loader.lake.read(monitors.OFFSET_PROGRESS_TABLE)

@@ -51,8 +51,8 @@ class FieldMap:
 
     @property
     def keys(self) -> list[str]:
-        """The target columns that form the key."""
-        return [field.target for field in self.fields if field.key]
+        """The target columns by which incoming rows are matched. A counter can't be among them."""
+        return [field.target for field in self.loaded if field.key]
 
     def keyed_by(self, *targets: str) -> "FieldMap":
         """The same map with exactly these target columns as its key."""

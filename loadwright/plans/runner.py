@@ -4,7 +4,6 @@ from collections.abc import Callable
 from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
 from functools import partial
-from operator import methodcaller
 from typing import NamedTuple, Self
 
 from py4j.protocol import Py4JJavaError
@@ -100,10 +99,13 @@ class JobRunner:
         def once[T](part: str, action: Callable[[Store], T]) -> T:
             return target.once(receipt_for(job_id, step.number, part), action) if job_id else action(target)
 
+        def execute(phase: str, number: int, statement: str, store: Store) -> None:
+            note(phase, statement=number)
+            store.execute(statement)
+
         def run_statements(phase: str) -> None:
             for number, statement in enumerate(step.statements(phase)):
-                note(phase, statement=number)
-                once(f"{phase}-{number}", methodcaller("execute", statement))
+                once(f"{phase}-{number}", partial(execute, phase, number, statement))
 
         run_statements("pre")
         before = target.table(load.table).row_count() if self.count_targets else None

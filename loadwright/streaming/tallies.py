@@ -1,8 +1,8 @@
 """Running totals over a stream in which equal rows count once, however late they come again.
 
 No row may be dropped for being late, so there is no watermark by which Spark could let go of a
-stream's state. The rows counted so far lie in a table instead, of which a batch reads only its own
-range of times and offsets. The work of a batch therefore doesn't grow with the stream's past.
+stream's state. The rows counted so far lie in a table instead. A batch reads only its own range of
+times and offsets from it, and adds what is new to the totals rather than counting the past again.
 """
 
 from collections.abc import Callable
@@ -36,14 +36,16 @@ class Tally:
 
     def follow(self, loader: Loader, rows: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
         """Start a stream that keeps the table current. A batch that Spark hands over again adds nothing."""
-        lake, checkpoint, counted = loader.lake, loader.checkpoint(self.table), self.counted(rows)
+        lake, counted = loader.lake, self.counted(rows)
         lake.table(self._seen_table).ensure(counted.schema)
         lake.table(self.table).ensure(self.total(self.figures(counted, rows)).schema)
 
         def add_once(batch: DataFrame, batch_id: int) -> None:
-            lake.once(receipt_for(checkpoint, batch_id), partial(self._add, batch))
+            # A stream that has lost its checkpoint numbers its batches from 0 again, but under a new id.
+            stream_id = loader.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            lake.once(receipt_for(self.table, stream_id, batch_id), partial(self._add, batch))
 
-        return for_each_batch(rows, add_once, checkpoint, every_minutes)
+        return for_each_batch(rows, add_once, loader.checkpoint(self.table), every_minutes)
 
     @property
     def _seen_table(self) -> str:

@@ -22,6 +22,7 @@ _CONSUMER_DEFAULTS = {
 }
 # Spark's Kafka source sets these itself and refuses them as options.
 _SET_BY_SPARK = ("auto.offset.reset", "enable.auto.commit", "key.deserializer", "value.deserializer")
+_SOURCE_OPTIONS = "topic.option."
 _BACKLOG_FILE = "backlog.json"
 
 _console = logging.getLogger(__name__)
@@ -43,10 +44,12 @@ def kafka_options(settings: Settings) -> dict[str, str]:
         raise SettingsError("set either bootstrap.servers or topic.folder")
     if properties["enable.auto.commit"].lower() == "true":
         _console.warning("enable.auto.commit has no effect: offsets are kept in the stream's checkpoint")
-    options = {"subscribe": settings.require("topic.name"), "startingOffsets": properties["auto.offset.reset"]}
-    if batch_size := settings.get("max.records.per.batch"):
-        options["maxOffsetsPerTrigger"] = batch_size
-    return options | {f"kafka.{name}": value for name, value in properties.items() if name not in _SET_BY_SPARK}
+    return {
+        "subscribe": settings.require("topic.name"),
+        "startingOffsets": properties["auto.offset.reset"],
+        **{f"kafka.{name}": value for name, value in properties.items() if name not in _SET_BY_SPARK},
+        **settings.under(_SOURCE_OPTIONS),
+    }
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def from_kafka(messages: DataFrame) -> DataFrame:
 def follow_files(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """A Parquet folder, or a single file, as a stream. No file is passed over for being old."""
     parent, name = posixpath.split(path.rstrip("/"))
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d", **options)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").options(**options)
     # Spark accepts a single file only behind a glob, here one with a single alternative.
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
@@ -80,8 +83,7 @@ def open_topic(spark: SparkSession, settings: Settings, checkpoint: str) -> Data
     if not place.has(_BACKLOG_FILE):
         at_end = consumer_properties(settings)["auto.offset.reset"] == "latest"
         place.write(_BACKLOG_FILE, json.dumps(_end_offsets(spark, folder) if at_end else []).encode())
-    batch_size = {"maxFilesPerTrigger": files} if (files := settings.get("max.files.per.batch")) else {}
-    records = follow_files(spark, folder, RECORD_SCHEMA, **batch_size)
+    records = follow_files(spark, folder, RECORD_SCHEMA, **settings.under(_SOURCE_OPTIONS))
     if backlog := json.loads(place.read(_BACKLOG_FILE)):
         ends = ", ".join(f"{partition}, {offset}L" for partition, offset in backlog)
         return records.where(f"(msg_offset <= try_element_at(map({ends}), partition_no)) IS NOT TRUE")

@@ -64,6 +64,10 @@ def test_renamed_auto_increment_field_makes_a_map_project(source):
     assert fields.apply(source).columns == ["extra"]
 
 
+def test_rows_arent_matched_by_a_key_that_the_target_assigns():
+    assert FieldMap([Field("n", "sk", auto_increment=True, key=True), Field("c", "code", key=True)]).keys == ["code"]
+
+
 def test_map_with_nothing_to_load_is_refused():
     with pytest.raises(SpecError, match="auto-increment"):
         FieldMap([Field("id", "row_no", auto_increment=True)]).select_list()

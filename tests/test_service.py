@@ -130,6 +130,7 @@ def test_crash_after_any_piece_of_work_doubles_nothing(spark, new_loader, tmp_pa
 
     assert new_loader(**attached).run_records(records) == []
     assert loaded(new_loader()) == [2, 10, 11]
+    assert new_loader().log.read().where("kind = 'post'").count() == 1
 
 
 def test_consumer_starts_at_latest_without_auto_commit():
@@ -143,7 +144,7 @@ def test_settings_reach_kafka_except_those_that_spark_refuses():
         "bootstrap.servers": "broker.invalid:9092",
         "topic.name": "control",
         "group.id": "loader",
-        "max.records.per.batch": 500,
+        "topic.option.maxOffsetsPerTrigger": 500,
         "property.auto.offset.reset": "earliest",
         "property.my.property.name": "x",
         "property.key.deserializer": "ignored",
