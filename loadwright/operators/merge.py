@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import all_present, any_present, column, quoted
+from loadwright.functions.columns import all_present, any_present, column
 from loadwright.operators.keys import last_per_key, not_stored, same_key
 
 # The column that tells in which order an upsert's rows came.
@@ -52,36 +52,33 @@ def net_changes(incoming: DataFrame, keys: Sequence[str], listed: Sequence[str])
     )
 
 
-def upsert(
-    stored: DataFrame,
-    changes: NetChanges,
-    keys: Sequence[str],
-    listed: Sequence[str],
-    version: str | None = None,
-) -> DataFrame:
-    """The stored rows after the changes.
-
-    Every stored row with a changed key takes the incoming ``listed`` columns, nulls too, and keeps
-    its others. With a ``version`` column that happens only if the incoming version is higher.
-    Changes that match nothing are inserted, with null in the columns they lack.
+def upsert(stored: DataFrame, changes: NetChanges, keys: Sequence[str], version: str | None = None) -> DataFrame:
+    """The stored rows after the changes. Inserted rows have null in the columns that the changes lack.
 
     This is a left join and an anti join because a full outer join can't be split on a hot key.
     """
-    wins = f"new.{quoted(keys[0])} IS NOT NULL"
+    updated = updated_rows(stored, changes, keys, version)
+    return updated.unionByName(inserted_rows(stored, changes, keys), allowMissingColumns=True)
+
+
+def updated_rows(stored: DataFrame, changes: NetChanges, keys: Sequence[str], version: str | None = None) -> DataFrame:
+    """All stored rows. Each with a changed key takes the incoming columns, nulls too, and keeps its others.
+
+    With a ``version`` column that happens only if the incoming version is higher.
+    """
+    wins = column(keys[0], "new").isNotNull()
     if version:
-        old, new = f"old.{quoted(version)}", f"new.{quoted(version)}"
-        wins = f"{new} > {old} OR ({old} IS NULL AND {new} IS NOT NULL)"
-    updated = (
-        stored.alias("old")
-        .join(changes.keyed.alias("new"), same_key(keys, "old", "new"), "left")
-        .selectExpr(
-            *(
-                f"if({wins}, new.{quoted(name)}, old.{quoted(name)}) AS {quoted(name)}"
-                if name in listed
-                else f"old.{quoted(name)}"
-                for name in stored.columns
-            )
-        )
-    )
-    inserted = not_stored(changes.keyed, stored, keys).unionByName(changes.keyless)
-    return updated.unionByName(inserted, allowMissingColumns=True)
+        old, new = column(version, "old"), column(version, "new")
+        wins = (new > old) | (old.isNull() & new.isNotNull())
+
+    def value(name: str) -> Column:
+        kept = column(name, "old")
+        return F.when(wins, column(name, "new")).otherwise(kept).alias(name) if name in changes.keyed.columns else kept
+
+    matched = stored.alias("old").join(changes.keyed.alias("new"), same_key(keys, "old", "new"), "left")
+    return matched.select(*map(value, stored.columns))
+
+
+def inserted_rows(stored: DataFrame, changes: NetChanges, keys: Sequence[str]) -> DataFrame:
+    """The changes that match no stored row."""
+    return not_stored(changes.keyed, stored, keys).unionByName(changes.keyless)

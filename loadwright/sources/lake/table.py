@@ -27,6 +27,8 @@ from loadwright.sources.store import Extract, gathered, spelled_as_in
 
 # The label of the one partition that a table without partition columns has.
 _WHOLE_TABLE = "[]"
+# Up to this many files from each task are cheaper than one more shuffle of the stored rows.
+_FILES_PER_TASK = 8
 
 
 class LakeTable:
@@ -100,18 +102,20 @@ class LakeTable:
         slices = self.rows.groupBy(self._partition_label().alias("_partition"), *columns(keys))
         replaced = with_key_in(slices.agg(F.count("*").alias("_rows")), extract.rows, keys)
         touched = dict(replaced.groupBy("_partition").sum("_rows").collect())
-        return self._rewrite(touched, lambda rows: self._gathered(without_key_in(rows, extract.rows, keys)), extract)
+        kept = without_key_in(self._rows_in(touched), extract.rows, keys)
+        return self._exchange(touched, self._regathered(kept, len(touched)), extract)
 
     def upsert(self, extract: Extract, keys: Sequence[str], version: str | None = None) -> None:
         self._admit(extract)
         changes = merge.net_changes(self._numbered(extract), keys, extract.listed)
-        if self._layout.partitioned_by:
-            matched = with_key_in(within_range(self.rows, extract.rows, keys), extract.rows, keys)
-            touched = list(self._rows_per_partition(matched))
-        else:
-            touched = [_WHOLE_TABLE]
-        merged = merge.upsert(self._rows_in(touched), changes, keys, extract.listed, version)
-        self._change([self._write(self._gathered(merged))], replaced=_partitions(touched))
+        if not self._layout.partitioned_by:
+            self._change([self._write(merge.upsert(self.rows, changes, keys, version))], self._layout.partitions())
+            return
+        touched = self._rows_per_partition(with_key_in(within_range(self.rows, extract.rows, keys), extract.rows, keys))
+        stored = self._rows_in(touched)
+        updated = self._regathered(merge.updated_rows(stored, changes, keys, version), len(touched))
+        inserted = gathered(merge.inserted_rows(stored, changes, keys).to(stored.schema), self._layout.partitioned_by)
+        self._change([self._write(updated.union(inserted))], replaced=_partitions(touched))
 
     def delete_by_key(self, conditions: Sequence[KeyCondition]) -> int:
         """Delete the rows that meet all of one or more conditions, and count them."""
@@ -123,11 +127,11 @@ class LakeTable:
 
     def rewrite(self, affected: Transform, rewritten: Transform, added: Extract | None = None) -> int:
         """Pass the partitions that hold ``affected`` rows through ``rewritten``, and count those rows."""
-        return self._rewrite(self._rows_per_partition(affected(self.rows)), rewritten, added)
-
-    def _rewrite(self, touched: dict[str, int], rewritten: Transform, added: Extract | None) -> int:
+        touched = self._rows_per_partition(affected(self.rows))
         # Built even if nothing is touched, so that a faulty expression fails on any data.
-        kept = rewritten(self._rows_in(touched))
+        return self._exchange(touched, rewritten(self._rows_in(touched)), added)
+
+    def _exchange(self, touched: dict[str, int], kept: DataFrame, added: Extract | None) -> int:
         staged = [self._write(kept)] if touched else []
         if added:
             staged.append(self._files_of(added))
@@ -173,8 +177,9 @@ class LakeTable:
     def _rows_in(self, labels: Iterable[str]) -> DataFrame:
         return self.rows.where(self._partition_label().isin(list(labels)))
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        return gathered(rows, self._layout.partitioned_by)
+    def _regathered(self, joined: DataFrame, partition_count: int) -> DataFrame:
+        """A join may scatter each partition over all tasks. With many partitions that would make too many files."""
+        return gathered(joined, self._layout.partitioned_by) if partition_count > _FILES_PER_TASK else joined
 
     def _write(self, rows: DataFrame) -> str:
         with self._new_folder() as folder:

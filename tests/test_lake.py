@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from loadwright import Field, FieldMap, Lake, Load, Mode, SettingsError, TableError
 from loadwright.sources.lake.statements import RowChange, read_row_change
-from tests.helpers import bag, data_files, frame, write_parquet
+from tests.helpers import bag, data_files, frame, session_settings, write_parquet
 
 SCHEMA = "id int, name string"
 ROWS = [(1, "a"), (2, "where, set"), (3, None)]
@@ -109,6 +109,16 @@ def test_changes_rewrite_only_the_partitions_they_touch(spark, lake):
     assert kept in lake.read("t").inputFiles()
 
 
+def test_upsert_into_many_partitions_writes_few_files_and_needs_no_partition_column(spark, lake, many_partitions):
+    lake.execute("CREATE TABLE t (id bigint, name string, part int) USING parquet PARTITIONED BY (part)")
+    Load("t").from_rows(spark.range(300).selectExpr("id", "id % 10 AS part"), lake)
+    upsert = Load("t", Mode.UPSERT, FieldMap([Field("id", "id", key=True)]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        upsert.from_rows(spark.range(301).selectExpr("id", "'new' AS name"), lake)
+    assert bag(lake.read("t")) == bag([*((n, "new", n % 10) for n in range(300)), (300, "new", None)])
+    assert len(lake.read("t").inputFiles()) == 11
+
+
 def test_rewrite_sees_files_that_others_added(lake, tmp_path):
     write_parquet(tmp_path / "shared" / "first.parquet", SCHEMA, ROWS[:2])
     lake.execute(f"CREATE TABLE t ({SCHEMA}) USING parquet LOCATION '{tmp_path}/shared'")

@@ -55,7 +55,7 @@ def test_hot_key_is_shrunk_before_it_is_looked_up(spark, data_dir, stored):
 @pytest.mark.usefixtures("as_if_large")
 def test_joins_by_key_split_a_key_that_is_hot_on_both_sides(stored):
     changes = merge.net_changes(stored.withColumn(merge.ARRIVAL, F.col("text")), ["key"], stored.columns)
-    assert splits_a_hot_key(merge.upsert(stored, changes, ["key"], stored.columns))
+    assert splits_a_hot_key(merge.upsert(stored, changes, ["key"]))
     assert splits_a_hot_key(keys.with_key_in(stored, stored, ["key"]))
     assert splits_a_hot_key(keys.without_key_in(stored, stored, ["key"]))
 
