@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 def minute_start(moment: Column) -> Column:
     """The start of the calendar minute."""
     day = moment.cast("date")
-    return F.make_timestamp_ntz(
-        F.year(day), F.month(day), F.day(day), F.hour(moment), F.minute(moment), F.lit(0)
-    )
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), F.hour(moment), F.minute(moment), F.lit(0))
 
 
 def week_start(moment: Column) -> Column:

@@ -52,19 +52,24 @@ def net_changes(incoming: DataFrame, keys: Sequence[str], listed: Sequence[str])
     )
 
 
-def upsert(stored: DataFrame, changes: NetChanges, keys: Sequence[str], version: str | None = None) -> DataFrame:
+def upsert(
+    stored: DataFrame, changes: NetChanges, keys: Sequence[str], listed: Sequence[str], version: str | None = None
+) -> DataFrame:
     """The stored rows after the changes. Inserted rows have null in the columns that the changes lack.
 
     This is a left join and an anti join because a full outer join can't be split on a hot key.
     """
-    updated = updated_rows(stored, changes, keys, version)
+    updated = updated_rows(stored, changes, keys, listed, version)
     return updated.unionByName(inserted_rows(stored, changes, keys), allowMissingColumns=True)
 
 
-def updated_rows(stored: DataFrame, changes: NetChanges, keys: Sequence[str], version: str | None = None) -> DataFrame:
-    """All stored rows. Each with a changed key takes the incoming columns, nulls too, and keeps its others.
+def updated_rows(
+    stored: DataFrame, changes: NetChanges, keys: Sequence[str], listed: Sequence[str], version: str | None = None
+) -> DataFrame:
+    """All stored rows. Each with a changed key takes the incoming ``listed`` columns, nulls too, and keeps its others.
 
-    With a ``version`` column that happens only if the incoming version is higher.
+    With a ``version`` column that happens only if the incoming version is higher. An incoming column
+    that isn't listed, such as a new auto-increment number, is meant for inserted rows only.
     """
     wins = column(keys[0], "new").isNotNull()
     if version:
@@ -73,7 +78,7 @@ def updated_rows(stored: DataFrame, changes: NetChanges, keys: Sequence[str], ve
 
     def value(name: str) -> Column:
         kept = column(name, "old")
-        return F.when(wins, column(name, "new")).otherwise(kept).alias(name) if name in changes.keyed.columns else kept
+        return F.when(wins, column(name, "new")).otherwise(kept).alias(name) if name in listed else kept
 
     matched = stored.alias("old").join(changes.keyed.alias("new"), same_key(keys, "old", "new"), "left")
     return matched.select(*map(value, stored.columns))

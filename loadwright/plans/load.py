@@ -81,7 +81,7 @@ class Load:
         extra = [f"{name} AS {alias}" for alias, name in carried.items()]
         mapped = self.fields.wrap(without_terminator(query), *self._arrival, *extra)
         note("fetch")
-        rows = source.query(mapped, split and Split(list(carried), split.pieces))
+        rows = source.query(mapped, Split(list(carried), split.pieces) if split else None)
         return self._run(rows.drop(*carried), target, note)
 
     def from_rows(self, rows: DataFrame, target: Store, note: Note = _no_note) -> LoadCounts:
@@ -120,7 +120,10 @@ class Load:
         return rows.where(changed > F.lit(mark).cast(rows.select(changed).schema[0].dataType))
 
     def _in_arrival_order(self, rows: DataFrame) -> DataFrame:
-        given = [column(name) for name in (self.version, self.order_by and ARRIVAL) if name]
+        """Rank the rows by version, then by the given order, then as delivered. Counters are left to the target."""
+        given = [column(self.version)] if self.version else []
+        if self.order_by:
+            given.append(column(ARRIVAL))
         counters = [field.target for field in self.fields.fields if field.auto_increment]
         return rows.withColumn(ARRIVAL, F.struct(*given, F.monotonically_increasing_id())).drop(*counters)
 

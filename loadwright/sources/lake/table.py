@@ -109,11 +109,12 @@ class LakeTable:
         self._admit(extract)
         changes = merge.net_changes(self._numbered(extract), keys, extract.listed)
         if not self._layout.partitioned_by:
-            self._change([self._write(merge.upsert(self.rows, changes, keys, version))], self._layout.partitions())
+            merged = merge.upsert(self.rows, changes, keys, extract.listed, version)
+            self._change([self._write(merged)], replaced=self._layout.partitions())
             return
         touched = self._rows_per_partition(with_key_in(within_range(self.rows, extract.rows, keys), extract.rows, keys))
         stored = self._rows_in(touched)
-        updated = self._regathered(merge.updated_rows(stored, changes, keys, version), len(touched))
+        updated = self._regathered(merge.updated_rows(stored, changes, keys, extract.listed, version), len(touched))
         inserted = gathered(merge.inserted_rows(stored, changes, keys).to(stored.schema), self._layout.partitioned_by)
         self._change([self._write(updated.union(inserted))], replaced=_partitions(touched))
 

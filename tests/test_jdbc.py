@@ -5,6 +5,7 @@ from contextlib import closing
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
+from types import SimpleNamespace
 
 import duckdb
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loadwright import Database, Field, FieldMap, Load, Mode, Profile, SettingsError, Split
 from loadwright.sources.jdbc.dialects import Dialect, MySqlDialect, PostgresDialect, Transfer
+from loadwright.sources.jdbc.embedded import embedded_database
 from loadwright.sources.jdbc.scan import piece_conditions
 from loadwright.sources.jdbc.table import DatabaseTable
 from tests.helpers import bag, frame, plan_of
@@ -128,6 +130,12 @@ def test_profile_that_cant_connect_says_why(spark, jdbc_class, complaint):
         Database(spark, Profile("p", "jdbc:example:nowhere", jdbc_class)).exists("t")
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_embedded_database_is_refused_where_executors_cant_see_it(master):
+    with pytest.raises(SettingsError, match="local master"):
+        embedded_database(SimpleNamespace(sparkContext=SimpleNamespace(master=master)), "db")
+
+
 @pytest.mark.parametrize("dialect", [Dialect(), PostgresDialect()], ids=["standard", "postgres"])
 def test_upsert_statement_works_on_a_database_that_shares_its_syntax(dialect):
     with duckdb.connect() as connection:

@@ -148,6 +148,15 @@ def test_new_rows_are_numbered_above_all_old_ones(spark, lake, tmp_path):
     assert sorted(row.sk for row in lake.read("t").collect()) == list(range(40, 141))
 
 
+@pytest.mark.parametrize("partitioned_by", [[], ["name"]])
+def test_upsert_numbers_only_the_rows_that_it_inserts(spark, lake, partitioned_by):
+    lake.table("t").ensure(frame(spark, f"sk int, {SCHEMA}", []).schema, partitioned_by, auto_increment="sk")
+    upsert = Load("t", Mode.UPSERT, FieldMap([Field("id", "id", key=True)]))
+    for rows in ([(1, "old")], [(2, "added"), (1, "changed")]):
+        upsert.from_rows(frame(spark, SCHEMA, rows).coalesce(1), lake)
+    assert bag(lake.read("t")) == bag([(1, 1, "changed"), (2, 2, "added")])
+
+
 def test_lake_that_the_catalog_has_forgotten_is_not_started_afresh(spark, lake, tmp_path):
     lake.save("t", frame(spark, SCHEMA, ROWS))
     with pytest.raises(SettingsError, match="lasting metastore"):

@@ -71,6 +71,14 @@ def test_service_can_run_only_the_first_record_of_each_key(new_loader, topic):
     assert loaded(loader) == [1, 3]
 
 
+def test_key_that_comes_again_in_a_later_batch_runs_again(new_loader, topic):
+    for number in (1, 2):
+        deliver(topic, record(number, spec(adding(number))))
+    one_file_per_batch = {"auto.offset.reset": "earliest", "topic.option.maxFilesPerTrigger": 1}
+    serve(loader := new_loader(**one_file_per_batch, **{"first.record.per.key": True}), until_caught_up=True)
+    assert loaded(loader) == [1, 2]
+
+
 def test_equal_offsets_of_two_topics_are_two_jobs(spark, loader):
     records = frame(spark, RECORD_SCHEMA, [record(1, spec())])
     loader.run_records(records.union(records.replace("control", "other", "topic")))
