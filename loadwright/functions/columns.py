@@ -28,6 +28,14 @@ def columns(names: Iterable[str], side: str | None = None) -> list[Column]:
     return [column(name, side) for name in names]
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """``wanted``, with as many underscores before it as it needs to differ from all ``taken`` names in any case."""
+    lowered = {name.lower() for name in taken}
+    while wanted.lower() in lowered:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)

@@ -9,14 +9,14 @@ Only a key that straddles a chunk border has anything to carry over. That table
 most two rows per chunk, whatever the data, and is safe to broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import columns
+from loadwright.functions.columns import any_present, columns
 from loadwright.scratch import Scratch
 
 _CHUNK = "_chunk"
@@ -51,17 +51,21 @@ class OrderedRows:
 
     def with_previous(self, name: str, value: Column) -> Self:
         """Add the nearest non-null ``value`` among the key's earlier rows."""
-        return self._with_nearest(name, value, backwards=True)
+        return self.with_previous_values({name: value})
+
+    def with_previous_values(self, values: Mapping[str, Column]) -> Self:
+        """``with_previous`` for several values in one pass."""
+        return self._with_nearest(values, backwards=True)
 
     def with_next(self, name: str, value: Column) -> Self:
         """Add the nearest non-null ``value`` among the key's later rows."""
-        return self._with_nearest(name, value, backwards=False)
+        return self._with_nearest({name: value}, backwards=False)
 
     def with_position(self, name: str, size_name: str) -> Self:
         """Add each row's place in its key, from 1, and the key's number of rows."""
         across = Window.partitionBy("_key")
         carried = (
-            self._per_chunk(F.count("*"))
+            self._per_chunk(_own=F.count("*"))
             .withColumn("_before", F.sum("_own").over(across.orderBy("_of_chunk")) - F.col("_own"))
             .withColumn("_size", F.sum("_own").over(across))
             .where("_size > _own")
@@ -76,28 +80,47 @@ class OrderedRows:
             },
         )
 
-    def _with_nearest(self, name: str, value: Column, backwards: bool) -> Self:
+    def with_running_total(self, name: str, value: Column) -> Self:
+        """Add the sum of ``value``, which may not be null, over the key's rows up to and including each row."""
+        across = Window.partitionBy("_key").orderBy("_of_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        carried = self._per_chunk(_own=F.sum(value)).withColumn("_before", F.sum("_own").over(across))
+        within = (
+            Window.partitionBy(_CHUNK, *columns(self.keys))
+            .orderBy(*columns(self.order))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        total = F.coalesce("_before", F.lit(0)) + F.sum(value).over(within)
+        return self._with_columns(carried.where("_before IS NOT NULL"), {name: total})
+
+    def _with_nearest(self, values: Mapping[str, Column], backwards: bool) -> Self:
         direction, outermost = (F.asc, F.max_by) if backwards else (F.desc, F.min_by)
         passed = (Window.unboundedPreceding, -1)
         across = Window.partitionBy("_key").orderBy(direction("_of_chunk")).rowsBetween(*passed)
+        own = {
+            f"_carried_{place}": outermost(value, F.when(F.isnotnull(value), F.struct(*columns(self.order))))
+            for place, value in enumerate(values.values())
+        }
         carried = (
-            self._per_chunk(outermost(value, F.when(F.isnotnull(value), F.struct(*columns(self.order)))))
-            .withColumn("_carried", F.last("_own", ignorenulls=True).over(across))
-            .where("_carried IS NOT NULL")
+            self._per_chunk(**own)
+            .withColumns({name: F.last(name, ignorenulls=True).over(across) for name in own})
+            .where(any_present(own))
         )
         within = (
             Window.partitionBy(_CHUNK, *columns(self.keys))
             .orderBy(*map(direction, columns(self.order)))
             .rowsBetween(*passed)
         )
-        nearest = F.coalesce(F.last(value, ignorenulls=True).over(within), "_carried")
-        return self._with_columns(carried, {name: nearest})
+        nearest = {
+            name: F.coalesce(F.last(value, ignorenulls=True).over(within), from_other_chunks)
+            for (name, value), from_other_chunks in zip(values.items(), own)
+        }
+        return self._with_columns(carried, nearest)
 
-    def _per_chunk(self, summary: Column) -> DataFrame:
+    def _per_chunk(self, **summaries: Column) -> DataFrame:
         return (
             self.chunked.groupBy(_CHUNK, *columns(self.keys))
-            .agg(summary.alias("_own"))
-            .select(F.col(_CHUNK).alias("_of_chunk"), F.struct(*columns(self.keys)).alias("_key"), "_own")
+            .agg(*(summary.alias(name) for name, summary in summaries.items()))
+            .select(F.col(_CHUNK).alias("_of_chunk"), F.struct(*columns(self.keys)).alias("_key"), *summaries)
         )
 
     def _with_columns(self, carried: DataFrame, added: dict[str, Column]) -> Self:
