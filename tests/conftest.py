@@ -3,7 +3,6 @@
 import os
 import uuid
 from contextlib import closing
-from pathlib import Path
 
 import pytest
 
@@ -11,7 +10,7 @@ from loadwright import Lake, Loader, Settings
 from loadwright.scratch import Scratch
 from loadwright.session import build_session
 from loadwright.sources.jdbc.embedded import embedded_database
-from tests.helpers import session_settings
+from tests.helpers import session_settings, tables_folder
 from tests.made_up_tables import write_made_up_tables
 
 
@@ -38,7 +37,7 @@ def spark(tmp_path_factory):
 def data_dir(request, spark, tmp_path_factory) -> str:
     """A folder of tables under TEST_DATA_DIR, or the small and awkward ones that the tests make up."""
     if request.param != "made-up":
-        return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+        return tables_folder(request.param)
     folder = tmp_path_factory.mktemp("tables")
     write_made_up_tables(folder)
     return str(folder)

@@ -1,6 +1,7 @@
 """Building small frames and specs, and comparing results as bags of rows."""
 
 import json
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +24,12 @@ from loadwright.plans.spec import field_members
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
+def tables_folder(name: str) -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(root) / name)
+
+
 def _arrow(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
