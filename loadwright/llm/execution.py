@@ -1,17 +1,12 @@
 """What the operators need of a session: their code on the executors, small Arrow batches and a lean disk."""
 
-import io
-import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from importlib.resources import files
-from importlib.resources.abc import Traversable
-from weakref import WeakSet
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from loadwright.scratch import Scratch, Written
+from loadwright.shipping import ship_library
 
 BATCH_BYTES = 4 << 20
 
@@ -21,8 +16,6 @@ _WHILE_KEEPING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
-_contexts_with_code: WeakSet[SparkContext] = WeakSet()
-
 
 def prepare(spark: SparkSession) -> None:
     """Let Python tasks import this library, and have them get rows in batches of about ``BATCH_BYTES``.
@@ -30,16 +23,7 @@ def prepare(spark: SparkSession) -> None:
     The batch size is what bounds a task's memory. It stays set in the session, since results are lazy.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    if spark.sparkContext in _contexts_with_code:
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        for name, source in _sources(files("loadwright"), "loadwright"):
-            archive.writestr(name, source)
-    folder = Scratch(spark, "code")
-    folder.write("loadwright-tasks.zip", packed.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/loadwright-tasks.zip")
-    _contexts_with_code.add(spark.sparkContext)
+    ship_library(spark)
 
 
 def keep(scratch: Scratch, rows: DataFrame, **measures: Column) -> Written:
@@ -48,14 +32,6 @@ def keep(scratch: Scratch, rows: DataFrame, **measures: Column) -> Written:
         return scratch.keep(rows, **measures)
 
 
-def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{path}/{entry.name}", entry.read_bytes()
-
-
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}
