@@ -2,8 +2,8 @@
 
 1. The fingerprints of all windows of words are counted over the whole corpus. The blocks that hold a
    recurring window form a ring.
-2. Each block cuts its recurring passages into phrases of one window and sends their words to the next
-   block of the ring. Only words travel, no places.
+2. Each block covers its recurring passages with phrases of one window, and asks the next block of the
+   ring for that block's wording of each. Only fingerprints and words travel, no places.
 3. Each block compiles the phrases that it received into automata and streams all its documents through
    them. A match shows, word for word, that the same window stands somewhere else.
 
@@ -68,24 +68,28 @@ def _recurring_phrases(blocks: Blocks, window: int, scratch: Scratch) -> DataFra
     def fingerprints(rows: pa.Table) -> np.ndarray:
         return Words.between_spaces(rows["text"]).grams(window)[0]
 
-    def phrases_to_send(block: int, rows: pa.Table, notes: pa.Table) -> pa.Table:
+    def wanted(block: int, rows: pa.Table, notes: pa.Table) -> pa.Table:
+        hashes, firsts = Words.between_spaces(rows["text"]).grams(window)
+        witnesses = answers_for(hashes, notes, _NO_BLOCK)
+        recurring = np.flatnonzero(witnesses != _NO_BLOCK)
+        chosen = recurring[_tiling(run_offsets(firsts[recurring] - np.arange(len(recurring))), window)]
+        chosen = chosen[np.unique(hashes[chosen], return_index=True)[1]]
+        asker = np.full(len(chosen), block)
+        return pa.table({"block": witnesses[chosen], "fingerprint": hashes[chosen].view(np.int64), "asker": asker})
+
+    def wordings(block: int, rows: pa.Table, requests: pa.Table) -> pa.Table:
         words = Words.between_spaces(rows["text"])
         hashes, firsts = words.grams(window)
-        receivers = answers_for(hashes, notes, _NO_BLOCK)
-        firsts, receivers = firsts[receivers != _NO_BLOCK], receivers[receivers != _NO_BLOCK]
-        chosen = _tiling(run_offsets(firsts - np.arange(len(firsts)), receivers), window)
-        sent = pa.table(
-            {
-                "block": receivers[chosen],
-                "phrase": words.passages(firsts[chosen], window),
-                "is_own": receivers[chosen] == block,
-            }
-        )
-        return sent.group_by(sent.column_names, use_threads=False).aggregate([])
+        hashes = pa.array(hashes.view(np.int64))
+        asked_for = np.flatnonzero(pc.is_in(hashes, requests["fingerprint"]))
+        places = asked_for[pc.index_in(requests["fingerprint"], hashes.take(asked_for)).to_numpy()]
+        phrases, askers = words.passages(firsts[places], window), requests["asker"]
+        return pa.table({"block": askers, "phrase": phrases, "is_own": pc.equal(askers, block)})
 
     with Scratch(scratch.spark, "windows") as work:
         rings = blocks.recurrences(fingerprints, "next_block", work)
-        return keep(scratch, blocks.with_notes(rings, phrases_to_send, "block long, phrase binary, is_own boolean")).rows
+        requests = blocks.with_notes(rings, wanted, "block long, fingerprint long, asker long")
+        return keep(scratch, blocks.with_notes(requests, wordings, "block long, phrase binary, is_own boolean")).rows
 
 
 def _tiling(passages: np.ndarray, window: int) -> np.ndarray:
