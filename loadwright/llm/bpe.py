@@ -5,7 +5,7 @@ The ids equal those of tiktoken's ``encode_ordinary``. They come from ``PrefixTa
 
 import base64
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import cached_property
 from pathlib import Path
 from typing import Self
@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm.arrays import from_binary, from_lists, offsets_of, sums_of, to_binary
+from loadwright.llm.arrays import from_binary, from_lists, offsets_of, sums_of, to_binary, to_lists, to_structs
 from loadwright.llm.chunks import SPLIT_PATTERN, ChunkMemory, cut_places
 from loadwright.llm.execution import prepare
 from loadwright.llm.prefix_table import PrefixTable, Vocabulary
@@ -55,6 +55,20 @@ class BytePairEncoding:
         coder = self._coder
         return F.arrow_udf(lambda lists: coder.value.decode(lists), "binary")(ids)
 
+    def round_trip(self, text: Column, as_bytes: bool = False) -> Column:
+        """A struct of the ids of ``text`` and the bytes decoded from them, which takes one Python worker, not two.
+
+        With ``as_bytes`` the ids come as the bytes of little-endian 32-bit integers.
+        """
+        coder = self._coder
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            lists = coder.value.encode(texts)
+            ids, offsets = from_lists(lists)
+            return to_structs(ids=to_binary(ids.astype("<u4"), offsets) if as_bytes else lists, decoded=coder.value.decode(lists))
+
+        return F.arrow_udf(both_ways, f"ids {'binary' if as_bytes else 'array<int>'}, decoded binary")(text)
+
     def edit(self, ids: Column, start: Column, stop: Column, replacement: Column) -> Column:
         """The ids of the text behind ``ids`` once its characters from ``start`` to ``stop`` are replaced.
 
@@ -78,7 +92,7 @@ class BatchCoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """See ``BytePairEncoding.encode``."""
-        return self._memory.encode(texts)
+        return self._memory.encode(texts, self._encode_chunks)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """See ``BytePairEncoding.decode``."""
@@ -108,16 +122,16 @@ class BatchCoder:
         # A cut stays one if the characters on both of its sides stay.
         cuts = np.flatnonzero(cut_places(np.frombuffer(data, np.uint8)))
         left, right = cuts.take([cuts.searchsorted(start) - 1, cuts.searchsorted(stop, "right")], mode="clip")
-        (middle,) = self._encode_chunks([data[left:start].decode() + (replacement or "") + data[stop:right].decode()])
+        around = data[left:start].decode() + (replacement or "") + data[stop:right].decode()
         ids = ids.astype(np.int32)
         first, last = offsets_of(pc.binary_length(self._spellings.take(ids)).to_numpy()).searchsorted([left, right])
-        return np.concatenate([ids[:first], np.frombuffer(middle, np.int32), ids[last:]])
+        return np.concatenate([ids[:first], self._encode_chunks(pa.array([around]))[0], ids[last:]])
 
-    def _encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
-        """Chunks come sorted, so one table is edited from piece to piece and their common prefixes cost nothing."""
+    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """In sorted order one table is edited from piece to piece, so that their common prefixes cost nothing."""
         table, ranks, split = PrefixTable(self._vocabulary), self._vocabulary.ranks, regex.compile(SPLIT_PATTERN).findall
-        for chunk in chunks:
-            ids = array("i")
+        order, ids, offsets = pc.sort_indices(chunks), array("i"), [0]
+        for chunk in chunks.take(order).to_numpy(zero_copy_only=False):
             for piece in map(str.encode, split(chunk)):
                 if (whole := ranks.get(piece.decode("latin-1"))) is not None:
                     ids.append(whole)
@@ -129,11 +143,12 @@ class BatchCoder:
                     common += 1
                 table.replace(common, len(table.data), piece[common:])
                 ids.fromlist(table.ids())
-            yield ids.tobytes()
+            offsets.append(len(ids))
+        return from_lists(to_lists(np.array(ids, np.int32), offsets).take(np.argsort(order)))
 
     @cached_property
     def _memory(self) -> ChunkMemory:
-        return ChunkMemory(self._encode_chunks)
+        return ChunkMemory()
 
     @cached_property
     def _spellings(self) -> pa.Array:

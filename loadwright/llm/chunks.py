@@ -5,12 +5,13 @@ character into white space, or from a letter or digit into punctuation. A text c
 such places into chunks whose ids don't depend on their neighbours.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
-from loadwright.llm.arrays import from_binary, to_binary, to_lists
+from loadwright.llm.arrays import GOLDEN, from_binary, offsets_of, ranges, to_binary, to_lists
+from loadwright.llm.words import LOW_BYTES, eight_bytes
 
 # How the GPT-2 family of tokenizers splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -18,8 +19,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The last byte but one, in UTF-8, of each white space character beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
-# A remembered chunk takes about 150 bytes.
-_REMEMBERED = 600_000
+# Gives the ids of some chunks as a ragged array.
+type ChunkEncoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+_IDS_PER_SLOT = 4
 
 
 def cut_places(data: np.ndarray) -> np.ndarray:
@@ -34,32 +37,50 @@ def cut_places(data: np.ndarray) -> np.ndarray:
 
 
 class ChunkMemory:
-    """Encodes texts through ``encode_chunks``, which gives each chunk's ids as the bytes of 32-bit integers."""
+    """The ids of recent chunks, in a table of fixed size: about 40 bytes for each of ``2 ** slot_bits`` slots.
+
+    A slot holds a chunk's very bytes and its length, in two 64-bit numbers, so a hit is never a mere equal
+    hash. Chunks of 16 bytes or more are rare, and are only shared within a batch.
+    """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]], capacity: int = _REMEMBERED):
-        self._encode_chunks = encode_chunks
-        self._capacity = capacity
-        self._known: dict[str, bytes] = {}
+    def __init__(self, slot_bits: int = 21):
+        self._slot_bits = slot_bits
+        # Each slot has its two key numbers, then where its ids start in the pool, times 256, plus their number.
+        self._slots = np.zeros((1 << slot_bits, 3), np.uint64)
+        self._pool = np.zeros(_IDS_PER_SLOT << slot_bits, np.int32)
+        self._used = 0
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array, encode_chunks: ChunkEncoder) -> pa.ListArray:
         """The ids of each text. A null text has none."""
         data, text_offsets = from_binary(texts)
         cuts = cut_places(data)
         cuts[text_offsets] = True
         chunk_offsets = np.flatnonzero(cuts)
-        chunks = to_binary(data, chunk_offsets).view(pa.string()).dictionary_encode()
-        encoded = self._encoded(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = from_binary(pa.array(encoded, pa.binary()).take(chunks.indices))
-        return to_lists(ids.view(np.int32), id_offsets[np.searchsorted(chunk_offsets, text_offsets)] // 4)
-
-    def _encoded(self, chunks: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, chunks))
-        missing = sorted((place for place, ids in enumerate(encoded) if ids is None), key=chunks.__getitem__)
-        # Frequent chunks tend to be met first, so the newest make room.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - self._capacity)):
-            self._known.popitem()
-        for place, ids in zip(missing, self._encode_chunks([chunks[place] for place in missing]), strict=True):
-            encoded[place] = ids
-            if len(ids) <= 64:
-                self._known[chunks[place]] = ids
-        return encoded
+        heads, tails = _keys(data, chunk_offsets)
+        slots = ((heads * np.uint64(GOLDEN) ^ heads >> 29 ^ tails) * np.uint64(GOLDEN) >> 64 - self._slot_bits).view(np.int64)
+        held = self._slots.take(slots, axis=0)
+        starts, counts = (held[:, 2] >> 8).view(np.int64), (held[:, 2] & 0xFF).view(np.int64)
+
+        missed = np.flatnonzero((held[:, 0] != heads) | (held[:, 1] != tails))
+        distinct = to_binary(data, chunk_offsets).take(missed).view(pa.string()).dictionary_encode()
+        new_ids, new_offsets = encode_chunks(distinct.dictionary)
+        numbers = distinct.indices.to_numpy()
+        starts[missed], counts[missed] = self._used + new_offsets[numbers], np.diff(new_offsets)[numbers]
+        if self._used + len(new_ids) <= len(self._pool):
+            pool = self._pool
+            pool[self._used : self._used + len(new_ids)] = new_ids
+            self._used += len(new_ids)
+            short = missed[tails[missed] >> 56 < 16]
+            self._slots[slots[short]] = np.column_stack([heads[short], tails[short], (starts << 8 | counts)[short].view(np.uint64)])
+        else:
+            pool, self._used = np.concatenate([self._pool[: self._used], new_ids]), 0
+            self._slots[:] = 0
+        return to_lists(pool[ranges(starts, counts)], offsets_of(counts)[chunk_offsets.searchsorted(text_offsets)])
+
+
+def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each chunk's first eight bytes, and its next seven below its length, which stops at 16."""
+    numbers, starts, lengths = eight_bytes(data), offsets[:-1], np.minimum(np.diff(offsets), 16)
+    in_head = np.minimum(lengths, 8)
+    tails = numbers[starts + in_head] & LOW_BYTES[np.minimum(lengths - in_head, 7)]
+    return numbers[starts] & LOW_BYTES[in_head], tails | lengths.view(np.uint64) << 56

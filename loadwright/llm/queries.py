@@ -3,17 +3,11 @@
 Results are lazy. Those that rest on intermediate tables leave them under ``spark.checkpoint.dir``.
 """
 
-import hashlib
 import os
-import zlib
-from collections.abc import Callable
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm.arrays import from_lists
 from loadwright.llm.bpe import BytePairEncoding
 from loadwright.llm.decontamination import find_leaks
 from loadwright.llm.jaccard import near_duplicate_groups
@@ -65,13 +59,10 @@ def words_left_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its number of tokens and digests of its ids and of the bytes they decode to."""
-    encoding = multilingual_encoding(spark)
-    ids_sha256 = _digest_of_ids(lambda data: hashlib.sha256(data).hexdigest(), "string")
-    return _texts(spark, folder).select("doc_id", encoding.encode(F.col("text")).alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(encoding.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    both = multilingual_encoding(spark).round_trip(F.col("text"), as_bytes=True)
+    coded = _texts(spark, folder).select("doc_id", both.alias("coded")).select("doc_id", "coded.*")
+    return coded.selectExpr(
+        "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 
@@ -85,9 +76,8 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{Scratch(spark, 'tokens').path}/corpus"
     encoder = TextEncoder(_tokenizer_file("byte_bpe_50k.json"))
     write_token_files(read_table(spark, folder, "documents"), path, encoder, end_id=0)
-    ids_crc32 = _digest_of_ids(zlib.crc32, "long")
-    return read_token_files(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32")
+    return read_token_files(spark, path, as_bytes="<u4").selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 
@@ -135,14 +125,3 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
-def _digest_of_ids(digest: Callable[[memoryview], object], result_type: str) -> Callable[[str], Column]:
-    """An expression for ``digest`` of a list of ids, written as little-endian unsigned 32-bit integers."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        ids, offsets = from_lists(lists)
-        data = memoryview(ids.astype("<u4"))
-        return pa.array([digest(data[start:stop]) for start, stop in pairwise(offsets.tolist())])
-
-    return F.arrow_udf(digests, result_type)

@@ -7,8 +7,8 @@ Parquet only frames the words. Through it Spark commits the files on any store,
 """
 
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import batched, chain, pairwise
+from functools import cached_property, partial
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from loadwright.functions.columns import column
-from loadwright.llm.arrays import from_lists, offsets_of, to_lists
+from loadwright.llm.arrays import from_binary, from_lists, offsets_of, to_binary, to_lists
 from loadwright.llm.chunks import ChunkMemory, cut_places
 from loadwright.llm.execution import prepare
 from loadwright.llm.simple8b import Packed, pack, unpack
@@ -41,7 +41,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null text has none."""
         if self._memory:
-            return self._memory.encode(texts)
+            return self._memory.encode(texts, self._encode_chunks)
         encode = self._tokenizer.encode
         return pa.array([encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()], pa.list_(pa.int32()))
 
@@ -54,7 +54,7 @@ class TextEncoder:
             token.lstrip or token.rstrip or cut_places(np.frombuffer(f"!{token.content}".encode(), np.uint8))[1:-1].any()
             for token in tokenizer.get_added_tokens_decoder().values()
         )
-        return ChunkMemory(self._encode_chunks) if is_plain and not tokenizer.normalizer and not crosses_cuts else None
+        return ChunkMemory() if is_plain and not tokenizer.normalizer and not crosses_cuts else None
 
     @cached_property
     def _token_sizes(self) -> np.ndarray:
@@ -62,14 +62,12 @@ class TextEncoder:
         sizes |= {number: len(str(token).encode()) for number, token in self._tokenizer.get_added_tokens_decoder().items()}
         return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The library is given many chunks at a time, and their ids are told apart again by their bytes."""
-        groups = list(map(list, batched(chunks, 256)))
-        encodings = self._tokenizer.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        borders = offsets_of(self._token_sizes[ids]).searchsorted(offsets_of([len(chunk.encode()) for chunk in chunks]))
-        data = ids.tobytes()
-        return [data[start:stop] for start, stop in pairwise((4 * borders).tolist())]
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        groups = batched(chunks.to_numpy(zero_copy_only=False), 64)
+        ids = np.fromiter(chain.from_iterable(encode([list(group)])[0].ids for group in groups), np.int32)
+        return ids, offsets_of(self._token_sizes[ids]).searchsorted(from_binary(chunks)[1])
 
 
 def write_token_files(
@@ -111,19 +109,28 @@ def write_token_files(
     sizes.select("part", before.alias("part_start")).write.parquet(f"{path}/parts")
 
 
-def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
-    """For each document in the folder: ``key``, its start in the stream, and its ids with the end id."""
+def read_token_files(spark: SparkSession, path: str, key: str = "doc_id", as_bytes: str | None = None) -> DataFrame:
+    """For each document in the folder: ``key``, its start in the stream, and its ids with the end id.
+
+    The ids are an array of longs, or the bytes of an array of the numpy type ``as_bytes``, such as ``<u4``.
+    """
     prepare(spark)
-    segments = spark.read.parquet(f"{path}/segments").join(spark.read.parquet(f"{path}/parts").hint("broadcast"), "part")
+    # This has a row for each task of the write.
+    parts = F.broadcast(spark.read.parquet(f"{path}/parts"))
+    segments = spark.read.parquet(f"{path}/segments").join(parts, "part")
     key_type = segments.schema["keys"].dataType.elementType.simpleString()
-    return segments.mapInArrow(_documents, f"key {key_type}, start long, ids array<long>").withColumnRenamed("key", key)
+    schema = f"key {key_type}, start long, ids {'binary' if as_bytes else 'array<long>'}"
+    return segments.mapInArrow(lambda batches: _documents(batches, as_bytes), schema).withColumnRenamed("key", key)
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _documents(batches: Iterator[pa.RecordBatch], as_bytes: str | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for segment in batch.to_struct_array():
             words = np.frombuffer(segment["words"].as_py(), "<u8")
             ids = unpack(Packed(words, *(segment[name].values.to_numpy() for name in Packed._fields[1:])))
             offsets = offsets_of(segment["lengths"].values.to_numpy())
             starts = segment["part_start"].as_py() + segment["first"].as_py() + offsets[:-1]
-            yield pa.record_batch({"key": segment["keys"].values, "start": starts, "ids": to_lists(ids, offsets)})
+            if as_bytes and not np.iinfo(as_bytes).min <= ids.min() <= ids.max() <= np.iinfo(as_bytes).max:
+                raise ValueError(f"some ids don't fit the type {as_bytes}")
+            lists = to_binary(ids.astype(as_bytes), offsets) if as_bytes else to_lists(ids, offsets)
+            yield pa.record_batch({"key": segment["keys"].values, "start": starts, "ids": lists})
