@@ -48,10 +48,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ids and their number, and whether they decode to its text again. A null text has no ids."""
-    encoding = multilingual_encoding(spark)
-    encoded = docs.select("doc_id", "text", encoding.encode(F.col("text")).alias("ids"))
-    round_trips = encoding.decode(F.col("ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trips.alias("round_trips"))
+    coded = docs.select("doc_id", "text", multilingual_encoding(spark).round_trip(F.col("text")).alias("coded"))
+    return coded.selectExpr(
+        "doc_id",
+        "coded.ids",
+        "bigint(size(coded.ids)) AS n_tokens",
+        "coded.decoded = binary(coalesce(text, '')) AS round_trips",
+    )
 
 
 STAGES = [
