@@ -32,7 +32,8 @@ def fit_toxicity(
     with Scratch(docs.sparkSession, "toxicity") as work:
         sample = sample_per_label(texts, marks, settings.sample_rows, settings.sample_bytes, work).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
-    return ToxicityModel.fit(sample["text"], sample["label"].to_numpy(), settings)
+    (toxic_share,) = verdicts.agg(F.avg(F.col("label").cast("int"))).first()
+    return ToxicityModel.fit(sample["text"], sample["label"].to_numpy(), toxic_share, settings)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "toxicity") -> DataFrame:

@@ -5,25 +5,30 @@ texts, and the sum of those of its character n-grams, which carries over to unse
 belong to whole texts, so each training step scores all windows of its texts and learns from the worst.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from loadwright.llm.arrays import GOLDEN, offsets_of, owners_of, ranges
+from loadwright.llm.arrays import offsets_of, owners_of, ranges
 from loadwright.llm.gru import PADDING, Adam, Network, sigmoid
 from loadwright.llm.words import LOW_BYTES, Words, eight_bytes
 
 # So many windows go through the network at once, however long a text is.
 _WINDOWS_AT_ONCE = 2048
 
+# Up to this log-likelihood ratio, a word's leaning towards the label is put down to chance.
+_CHANCE = 7
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The shape of the model and of its training.
 
     The sample has, for each of the two labels, up to ``sample_rows`` texts and stops at ``sample_bytes``.
+    N-grams are counted in bytes of UTF-8.
     """
 
     window: int = 32
@@ -31,31 +36,60 @@ class ToxicitySettings:
     units: int = 8
     vector_size: int = 8
     gram_lengths: tuple[int, ...] = (4, 6)
-    gram_bits: int = 18
     sample_rows: int = 20_000
     sample_bytes: int = 6 << 20
     texts_per_step: int = 32
     epochs: int = 4
-    max_steps: int = 250
+    max_steps: int = 300
     network_rate: float = 0.01
-    word_rate: float = 0.3
-    gram_rate: float = 0.1
-    shrinkage: float = 0.0005
+    vector_rate: float = 0.1
+    shrinkage: float = 0.001
     seed: int = 0
-    start: float = 2
-    floor: float = .01
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.window:
-            raise ValueError("the stride must be positive and leave no gap between windows")
+        if not 0 < self.stride <= self.window or not all(0 < length <= 8 for length in self.gram_lengths):
+            raise ValueError("the stride must leave no gap between windows, and n-grams have 1 to 8 bytes")
+
+
+class Embedding(NamedTuple):
+    """A vector for each of the 64-bit ``keys``, and then a zero vector for all others."""
+
+    keys: np.ndarray
+    vectors: np.ndarray
+
+    @classmethod
+    def blank(cls, keys: np.ndarray, size: int) -> Self:
+        """Zero vectors for the distinct ones among ``keys``."""
+        distinct = pc.unique(keys).to_numpy()
+        return cls(distinct, np.zeros((len(distinct) + 1, size), np.float32))
+
+    def rows(self, keys: np.ndarray) -> np.ndarray:
+        """Where the vectors of ``keys`` are."""
+        return pc.index_in(keys, pa.array(self.keys)).fill_null(len(self.keys)).to_numpy()
+
+    def add(self, rows: np.ndarray, changes: np.ndarray) -> None:
+        """Add to the vectors in ``rows``, which may repeat."""
+        np.add.at(self.vectors, rows, changes)
+        self.vectors[-1] = 0
+
+    def shrink(self, amount: float) -> None:
+        """Shorten each vector, so that those which met a label only by chance fall back to zero."""
+        lengths = np.sqrt(np.einsum("ij,ij->i", self.vectors, self.vectors))
+        used = np.flatnonzero(lengths)
+        self.vectors[used] *= np.maximum(1 - amount / lengths[used], 0)[:, None]
+
+    def pruned(self) -> Self:
+        """The same embedding without the keys whose vector is zero."""
+        used = self.vectors[:-1].any(axis=1)
+        return Embedding(self.keys[used], self.vectors[np.append(used, True)])
 
 
 class _Texts(NamedTuple):
-    """Texts as windows of numbers of their distinct words, and the hash and the n-gram rows of each such word."""
+    """Texts as windows of numbers of their distinct words, and each such word's key and n-gram keys."""
 
     windows: np.ndarray
     window_offsets: np.ndarray
-    hashes: np.ndarray
+    words: np.ndarray
     grams: np.ndarray
     gram_offsets: np.ndarray
 
@@ -71,25 +105,26 @@ class _Texts(NamedTuple):
         counts = -(-spare // settings.stride) + (words.counts > 0)
         owners = owners_of(offsets_of(counts))
         # A text's last window ends with its last word.
-        firsts = words.offsets[owners] + np.minimum(ranges(0 * counts, counts) * settings.stride, spare[owners])
-        places = firsts[:, None] + np.arange(settings.window)
+        skipped = np.minimum(ranges(np.zeros_like(counts), counts) * settings.stride, spare[owners])
+        places = (words.offsets[owners] + skipped)[:, None] + np.arange(settings.window)
         places[places >= words.offsets[owners + 1, None]] = len(words)
         return cls(numbers[places], offsets_of(counts), coded.dictionary.to_numpy(), *_grams(words, examples, settings))
 
     def counts_by_label(self, labels: np.ndarray) -> np.ndarray:
         """For both labels, how many of their texts hold each word."""
-        counts = np.zeros((2, len(self.hashes) + 1), np.int32)
+        counts = np.zeros((2, len(self.words) + 1), np.float32)
         for label, windows in zip(labels, np.split(self.windows, self.window_offsets[1:-1])):
             counts[int(label), windows] += 1
         return counts[:, :-1]
 
     def grams_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams of these words, and how many each has."""
         counts = self.gram_offsets[words + 1] - self.gram_offsets[words]
         return self.grams[ranges(self.gram_offsets[words], counts)], counts
 
 
 def _grams(words: Words, chosen: np.ndarray, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of the UTF-8 bytes of the chosen words, each between two spaces."""
+    """The n-grams of the chosen words, each word between two spaces, as numbers."""
     lengths = words.stops[chosen] - words.starts[chosen]
     offsets = offsets_of(lengths + 2)
     spaced = np.full(offsets[-1], 0x20, np.uint8)
@@ -97,75 +132,76 @@ def _grams(words: Words, chosen: np.ndarray, settings: ToxicitySettings) -> tupl
     numbers = eight_bytes(spaced)
     counts = np.maximum(lengths + 3 - np.array(settings.gram_lengths)[:, None], 1)
     gram_offsets = offsets_of(counts.sum(axis=0))
-    grams = np.empty(gram_offsets[-1], np.int32)
+    grams = np.empty(gram_offsets[-1], np.uint64)
     for length, count, firsts in zip(settings.gram_lengths, counts, gram_offsets[:-1] + counts.cumsum(axis=0) - counts):
-        spelt = numbers[ranges(offsets[:-1], count)] & np.repeat(LOW_BYTES[np.minimum(length, lengths + 2)], count)
-        grams[ranges(firsts, count)] = spelt * np.uint64(GOLDEN) >> 64 - settings.gram_bits
+        masks = LOW_BYTES[np.minimum(length, lengths + 2)]
+        grams[ranges(firsts, count)] = numbers[ranges(offsets[:-1], count)] & masks.repeat(count)
     return grams, gram_offsets
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained classifier. ``word_vectors`` has a row for each hash in ``vocabulary``, then a zero row for others."""
+    """A trained classifier."""
 
     settings: ToxicitySettings
-    vocabulary: np.ndarray
-    word_vectors: np.ndarray
-    gram_vectors: np.ndarray
+    words: Embedding
+    grams: Embedding
     network: Network
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings) -> Self:
-        """Train on texts with boolean labels. Without words under both labels, it finds nothing toxic."""
+    def fit(cls, texts: pa.Array, labels: np.ndarray, toxic_share: float, settings: ToxicitySettings) -> Self:
+        """Train on texts with boolean labels. Without words under both labels, it finds nothing toxic.
+
+        Training sees both labels equally often, so its odds are then corrected to the corpus's ``toxic_share``.
+        """
         random = np.random.default_rng(settings.seed)
         prepared = _Texts.of(texts, settings)
-        window_counts = np.diff(prepared.window_offsets)
         text_counts = prepared.counts_by_label(labels)
-        vocabulary = np.sort(prepared.hashes[text_counts.sum(axis=0) > 1])
+        recurring = np.flatnonzero(text_counts.sum(axis=0) > 1)
         model = cls(
             settings,
-            vocabulary,
-            np.zeros((len(vocabulary) + 1, settings.vector_size), np.float32),
-            np.zeros((1 << settings.gram_bits, settings.vector_size), np.float32),
+            Embedding.blank(prepared.words[recurring], settings.vector_size),
+            Embedding.blank(prepared.grams_of(recurring)[0], settings.vector_size),
             Network.initial(2 * settings.vector_size, settings.units, random),
         )
         # Text is harmless until its words say otherwise.
         model.network.bias[:] = -2
-        pools = [np.flatnonzero((labels == label) & (window_counts > 0)) for label in (False, True)]
+        pools = [np.flatnonzero((labels == label) & (np.diff(prepared.window_offsets) > 0)) for label in (False, True)]
         if all(map(len, pools)):
+            prepared = model._looked_up(prepared)
             model._start_from_counts(prepared, text_counts)
             model._train(prepared, pools, random)
-        return model
+            model.network.bias[:] += np.log(toxic_share / (1 - toxic_share))
+        return replace(model, words=model.words.pruned(), grams=model.grams.pruned())
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text the probability of its worst window, or 0 if it has no words."""
-        prepared = _Texts.of(texts, self.settings)
-        logits = self._logits(prepared, self._word_rows(prepared), prepared.windows)
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, owners_of(prepared.window_offsets), logits.astype(np.float64))
-        return sigmoid(worst)
+        prepared = self._looked_up(_Texts.of(texts, self.settings))
+        worst = np.full(len(texts), -np.inf, np.float32)
+        np.maximum.at(worst, owners_of(prepared.window_offsets), self._logits(prepared, prepared.windows))
+        return sigmoid(worst.astype(np.float64))
 
-    def _word_rows(self, texts: _Texts) -> np.ndarray:
-        rows = self.vocabulary.searchsorted(texts.hashes)
-        return np.where(np.append(self.vocabulary, np.uint64(0))[rows] == texts.hashes, rows, len(self.vocabulary))
+    def _looked_up(self, texts: _Texts) -> _Texts:
+        """The texts with rows of the embeddings in place of their keys, as the methods below take them."""
+        return texts._replace(words=self.words.rows(texts.words), grams=self.grams.rows(texts.grams))
 
-    def _inputs(self, texts: _Texts, word_rows: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _inputs(self, texts: _Texts, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The vectors of the distinct words in ``windows``, and the windows as the network takes them."""
-        present = np.zeros(len(word_rows) + 1, bool)
+        present = np.zeros(len(texts.words) + 1, bool)
         present[windows] = True
         words = np.flatnonzero(present[:-1])
         renumbered = np.full(len(present), PADDING, np.int32)
         renumbered[words] = np.arange(len(words))
         grams, counts = texts.grams_of(words)
-        spelling = np.add.reduceat(self.gram_vectors.take(grams, axis=0), offsets_of(counts)[:-1])
+        spelling = np.add.reduceat(self.grams.vectors.take(grams, axis=0), offsets_of(counts)[:-1])
         spelling /= np.sqrt(counts, dtype=np.float32)[:, None]
-        return np.hstack([self.word_vectors.take(word_rows[words], axis=0), spelling]), renumbered[windows.T]
+        return np.hstack([self.words.vectors.take(texts.words[words], axis=0), spelling]), renumbered[windows.T]
 
-    def _logits(self, texts: _Texts, word_rows: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    def _logits(self, texts: _Texts, windows: np.ndarray) -> np.ndarray:
         logits = np.empty(len(windows), np.float32)
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
-            logits[part] = self.network.logits(*self._inputs(texts, word_rows, windows[part]))
+            logits[part] = self.network.logits(*self._inputs(texts, windows[part]))
         return logits
 
     def _start_from_counts(self, texts: _Texts, text_counts: np.ndarray) -> None:
@@ -176,44 +212,41 @@ class ToxicityModel:
         """
         blank = np.zeros((1, 2 * self.settings.vector_size), np.float32)
         uphill = -self.network.gradients(blank, np.zeros((1, 1), np.int32), np.ones(1, np.float32))[1].reshape(2, -1)
-        uphill *= self.settings.start / np.linalg.norm(uphill, axis=1, keepdims=True)
-        of_words = _evidence(*text_counts)
-        # N-grams speak for the words that are too rare to speak for themselves.
-        rare_counts = (text_counts * (1 - of_words)).repeat(np.diff(texts.gram_offsets), axis=1)
-        gram_counts = [np.bincount(texts.grams, counts, len(self.gram_vectors)) for counts in rare_counts]
-        self.word_vectors[self._word_rows(texts)] = np.outer(of_words, uphill[0])
-        self.word_vectors[-1] = 0
-        self.gram_vectors[:] = np.outer(_evidence(*gram_counts), uphill[1])
+        uphill /= np.linalg.norm(uphill, axis=1, keepdims=True)
+        by_gram = text_counts.repeat(np.diff(texts.gram_offsets), axis=1)
+        sides = (self.words, texts.words, text_counts), (self.grams, texts.grams, by_gram)
+        for (embedding, rows, by_label), direction in zip(sides, uphill):
+            evidence = _evidence(*(np.bincount(rows, counts, len(embedding.vectors)) for counts in by_label))
+            embedding.vectors[:-1] = np.outer(evidence[:-1], direction)
 
     def _train(self, texts: _Texts, pools: list[np.ndarray], random: np.random.Generator) -> None:
-        settings, optimizer, word_rows = self.settings, Adam(self.network), self._word_rows(texts)
+        settings, optimizer = self.settings, Adam(self.network)
         half = settings.texts_per_step // 2
         steps = min(settings.max_steps, 50 + settings.epochs * sum(map(len, pools)) // settings.texts_per_step)
         labels = np.repeat(np.float32([0, 1]), half)
-        # Texts are drawn by their error when last seen, since most are soon too easy to teach anything.
-        errors = np.ones(len(texts.window_offsets) - 1)
+        # Texts are drawn more often the worse they did last time, since most are soon too easy to teach anything.
+        odds = np.ones(len(texts.window_offsets) - 1)
         for step in range(steps):
-            chosen = np.hstack([random.choice(pool, half, p=errors[pool] / errors[pool].sum()) for pool in pools])
+            chosen = np.hstack([random.choice(pool, half, p=odds[pool] / odds[pool].sum()) for pool in pools])
             counts = texts.window_offsets[chosen + 1] - texts.window_offsets[chosen]
             windows, offsets = texts.windows[ranges(texts.window_offsets[chosen], counts)], offsets_of(counts)
-            logits = self._logits(texts, word_rows, windows)
-            highest = np.lexsort((logits, owners_of(offsets)))[offsets[1:] - 1]
-            errors[chosen] = np.abs(sigmoid(logits[highest]) - labels) + settings.floor
-            worst = windows[highest]
-            d_network, d_inputs = self.network.gradients(*self._inputs(texts, word_rows, worst), labels)
+            logits = self._logits(texts, windows)
+            worst = np.lexsort((logits, owners_of(offsets)))[offsets[1:] - 1]
+            odds[chosen] = np.abs(sigmoid(logits[worst]) - labels) + 0.05
 
             pace = min(1, 2 * (1 - step / steps))
+            d_network, d_inputs = self.network.gradients(*self._inputs(texts, windows[worst]), labels)
             optimizer.step(d_network, pace * settings.network_rate)
-            words = worst.T[worst.T != PADDING]
-            d_words, d_spellings = np.hsplit(pace * d_inputs[worst.T != PADDING], 2)
-            grams, counts = texts.grams_of(words)
-            d_grams = np.repeat(d_spellings / np.sqrt(counts, dtype=np.float32)[:, None], counts, axis=0)
-            np.subtract.at(self.word_vectors, word_rows[words], settings.word_rate * d_words)
-            np.subtract.at(self.gram_vectors, grams, settings.gram_rate * d_grams)
-            self.word_vectors[-1] = 0
-            if step % 10 == 9:
-                for vectors in (self.word_vectors, self.gram_vectors):
-                    _shrink(vectors, 10 * pace * settings.shrinkage)
+            self._move_inputs(texts, windows[worst].T, -pace * settings.vector_rate * d_inputs)
+            for embedding in (self.words, self.grams) if step % 10 == 9 else ():
+                embedding.shrink(10 * pace * settings.shrinkage)
+
+    def _move_inputs(self, texts: _Texts, words: np.ndarray, changes: np.ndarray) -> None:
+        of_words, of_spellings = np.hsplit(changes[words != PADDING], 2)
+        words = words[words != PADDING]
+        grams, counts = texts.grams_of(words)
+        self.words.add(texts.words[words], of_words)
+        self.grams.add(grams, np.repeat(of_spellings / np.sqrt(counts, dtype=np.float32)[:, None], counts, axis=0))
 
 
 def _evidence(without: np.ndarray, with_label: np.ndarray) -> np.ndarray:
@@ -222,11 +255,4 @@ def _evidence(without: np.ndarray, with_label: np.ndarray) -> np.ndarray:
     sides = ((with_label, share), (without, 1 - share))
     significance = sum(count * np.log(np.maximum(count, 1) / (seen * expected)) for count, expected in sides)
     log_odds = np.log((with_label / share + 1) / (without / (1 - share) + 1))
-    return (np.clip(significance / 6 - 1, 0, 1) * np.clip(log_odds - 2, 0, 1)).astype(np.float32)
-
-
-def _shrink(vectors: np.ndarray, amount: float) -> None:
-    """Shorten each vector, so that words which met a label only by chance fall back to zero."""
-    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    used = np.flatnonzero(lengths)
-    vectors[used] *= np.maximum(1 - amount / lengths[used], 0)[:, None]
+    return (np.clip(significance / _CHANCE - 1, 0, 1) * np.clip(log_odds - 2, 0, 1)).astype(np.float32)
