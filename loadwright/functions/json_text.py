@@ -19,7 +19,14 @@ from pyspark.sql import types as T
 from loadwright.functions.columns import using
 
 _MARK = " "
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+# The parser's own limits would make valid text with a long number or string, or with deep nesting, unreadable.
+_UNLIMITED = dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1))
+_STRICT = {
+    **_UNLIMITED,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 # The first character of a JSON value tells its kind. Any other than these starts a number.
 _KINDS = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 # The values other than strings that JSON can spell in one way only.
@@ -96,10 +103,10 @@ def value_as(value: Column, data_type: T.DataType) -> Column:
             # A number too large for a double arrives as "Infinity", in quotes.
             return F.when(kind_of(value) == "number", F.btrim(value, F.lit('"'))).cast("double")
         case T.ArrayType():
-            elements = F.from_json(F.when(value.startswith("["), value), "array<string>")
+            elements = F.from_json(F.when(value.startswith("["), value), "array<string>", _UNLIMITED)
             return F.transform(elements, lambda element: value_as(element, data_type.elementType))
         case T.StructType():
-            parsed = F.from_json(F.when(value.startswith("{"), value), _as_json_values(data_type))
+            parsed = F.from_json(F.when(value.startswith("{"), value), _as_json_values(data_type), _UNLIMITED)
             return using(parsed, lambda members: _typed_struct(members, data_type))
     raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
 
@@ -108,7 +115,7 @@ def objects_as(values: Column, schema: T.StructType) -> Column:
     """``value_as`` for an array of JSON values that should be objects, all parsed in one go."""
     objects = F.transform(values, lambda value: F.when(value.startswith("{"), value).otherwise("null"))
     listed = F.concat(F.lit("["), F.array_join(objects, ","), F.lit("]"))
-    parsed = F.from_json(listed, T.ArrayType(_as_json_values(schema)))
+    parsed = F.from_json(listed, T.ArrayType(_as_json_values(schema)), _UNLIMITED)
     return F.transform(parsed, lambda members: _typed_struct(members, schema))
 
 
