@@ -4,12 +4,14 @@ from loadwright.errors import JobFailed, LoadError, SettingsError, SpecError, Ta
 from loadwright.loader import Loader
 from loadwright.operators.field_map import Field, FieldMap
 from loadwright.plans.load import Load, Mode
+from loadwright.scratch import releasing
 from loadwright.session import build_session
 from loadwright.settings import Settings
 from loadwright.sources.jdbc import Database
 from loadwright.sources.lake import Lake
 from loadwright.sources.profiles import Profile
 from loadwright.sources.store import Split
+from loadwright.sources.upsert_format import register_upsert_format
 
 __all__ = [
     "Database",
@@ -28,4 +30,6 @@ __all__ = [
     "Split",
     "TableError",
     "build_session",
+    "register_upsert_format",
+    "releasing",
 ]

@@ -14,7 +14,8 @@ from loadwright.loader import Loader
 from loadwright.operators.control_records import RECORD_SCHEMA
 from loadwright.operators.spec_analysis import PROFILE_SCHEMA, faults
 from loadwright.operators.spec_tables import read_specs
-from loadwright.scratch import write_measured
+from loadwright.plans.load import Mode
+from loadwright.scratch import releasing, write_measured
 from loadwright.session import build_session
 from loadwright.settings import Settings
 from loadwright.streaming.service import serve
@@ -81,7 +82,8 @@ def _check(settings: Settings, options: argparse.Namespace) -> int:
     """List and count the faults of stored specs without running them."""
     spark = _session(settings)
     profiles = [(profile.name, profile.family, profile.database) for profile in settings.profiles()]
-    found = faults(read_specs(_records(spark, options)), spark.createDataFrame(profiles, PROFILE_SCHEMA))
+    modes = list(Mode) if settings.is_on("spec.modes", default=True) else []
+    found = faults(read_specs(_records(spark, options)), spark.createDataFrame(profiles, PROFILE_SCHEMA), modes)
     report = write_measured(found, options.output)
     for fault, count in sorted(report.rows.groupBy("fault").count().collect()):
         print(f"{fault}: {count}")
@@ -98,7 +100,8 @@ def _run_job(settings: Settings, options: argparse.Namespace) -> int:
     """Run a ready-made job and write its result as Parquet."""
     if (job := ready_made_jobs().get(options.name)) is None:
         raise SettingsError(f"there is no ready-made job {options.name}")
-    job(_session(settings), options.tables).write.parquet(options.output)
+    with releasing():
+        job(_session(settings), options.tables).write.parquet(options.output)
     return 0
 
 

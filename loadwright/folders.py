@@ -81,6 +81,18 @@ class Folder:
             raise OSError(f"can't move {self.path}/{name} to {other.path}/{new_name}")
 
 
+class OwnFile:
+    """A new, uniquely named small file. Only such a file can be removed again."""
+
+    def __init__(self, folder: Folder, suffix: str, content: bytes):
+        self._folder, self._name = folder, f"{uuid.uuid4().hex}{suffix}"
+        folder.write(self._name, content)
+
+    def remove(self) -> None:
+        """Remove the file."""
+        self._folder._fs.delete(self._folder._at(self._name), False)
+
+
 class OwnFolder(Folder):
     """A new, uniquely named folder. Only such a folder can be removed again.
 
@@ -96,7 +108,11 @@ class OwnFolder(Folder):
 
     def __exit__(self, *exception: object) -> None:
         if not self._handed_over:
-            self._fs.delete(self._at(""), True)
+            self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder with all that is in it."""
+        self._fs.delete(self._at(""), True)
 
     def hand_over(self) -> str:
         """Let the folder outlive its ``with`` block, and return its path."""

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadwright.jobs.workspace import open_workspace, read_table, table_path
+from loadwright.jobs.workspace import POSTINGS_BY_LEDGER, open_workspace, read_table, table_path
 from loadwright.loader import Loader
 from loadwright.sources.profiles import LAKE_URL
 from loadwright.streaming.service import serve
@@ -17,11 +17,17 @@ _console = logging.getLogger(__name__)
 def queue_loader(spark: SparkSession, data_dir: str, topic_folder: str) -> Loader:
     """A loader that reads a topic from its beginning and knows the profiles in connection_profiles.
 
-    Each profile keeps its JDBC class and database name, which decide its steps' mode and table names.
+    Each profile keeps its JDBC class and database name, which alone decide its steps' mode and table names.
     """
     profiles = read_table(spark, data_dir, "connection_profiles").where("driver_class IS NOT NULL").collect()
     databases = ", ".join(profile.database_name for profile in profiles if profile.database_name)
-    settings = {"topic.folder": topic_folder, "auto.offset.reset": "earliest", "lake.aliases": databases}
+    settings = {
+        "topic.folder": topic_folder,
+        "auto.offset.reset": "earliest",
+        "spec.modes": False,
+        "lake.aliases": databases,
+        **POSTINGS_BY_LEDGER,
+    }
     for profile in profiles:
         settings |= {
             f"{profile.profile_name}.datasource.url": LAKE_URL,

@@ -16,6 +16,8 @@ def ready_made_jobs() -> dict[str, Job]:
     """Every public function of this package that takes just ``spark`` and ``data_dir``, as ``module.function``."""
     found = {}
     for entry in pkgutil.iter_modules(jobs.__path__):
+        if entry.name.endswith("_sql"):
+            continue
         module = importlib.import_module(f"{jobs.__name__}.{entry.name}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:

@@ -8,6 +8,7 @@ from loadwright.operators.spec_tables import read_specs
 from loadwright.plans.process_log import LINE_SCHEMA
 from loadwright.scratch import Scratch
 from loadwright.streaming import monitors
+from loadwright.streaming.tallies import SLICE
 from loadwright.streaming.topic import follow_files
 
 
@@ -47,4 +48,4 @@ def process_status(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = open_workspace(spark, data_dir)
     lines = follow_files(spark, table_path(data_dir, "process_log"), LINE_SCHEMA)
     monitors.track_processes(loader, lines).awaitTermination()
-    return loader.lake.read(monitors.PROCESS_STATUS_TABLE).drop("last_start", "last_success", "last_failure")
+    return loader.lake.read(monitors.PROCESS_STATUS_TABLE).drop("last_start", "last_success", "last_failure", SLICE)

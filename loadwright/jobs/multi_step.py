@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.jobs.ledger import BALANCE_MAP, POSTING_MAP, daily_totals, latest_postings
-from loadwright.jobs.workspace import open_workspace, table_after
+from loadwright.jobs.workspace import LAKE_PROFILES, POSTINGS_BY_LEDGER, in_given_order, open_workspace, table_after
 from loadwright.operators.field_map import Field, FieldMap
 from loadwright.plans.spec import field_members
 
@@ -159,11 +159,11 @@ def hold_voided(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows what to expect after a failure: the error is logged, earlier work stays and later work is
     left out.
     """
-    loader = open_workspace(spark, data_dir, "src_postings", "dw_postings")
+    loader = open_workspace(spark, data_dir, "src_postings", "dw_postings", settings=LAKE_PROFILES | POSTINGS_BY_LEDGER)
     outcome = loader.run(HOLD_VOIDED)
     if outcome.error is not None:
         _console.warning("process %s failed in step %d: %s", outcome.process_id, len(outcome.steps), outcome.error)
-    return loader.lake.read("dw_postings")
+    return in_given_order(loader, "dw_postings")
 
 
 def renew_pending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,8 +171,9 @@ def renew_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Pre statements clear the way where the rows to replace can't be chosen by equal keys alone.
     """
-    loader = open_workspace(spark, data_dir, "src_postings", "dw_postings")
-    return table_after(loader, RENEW_PENDING, "dw_postings")
+    loader = open_workspace(spark, data_dir, "src_postings", "dw_postings", settings=LAKE_PROFILES | POSTINGS_BY_LEDGER)
+    loader.run(RENEW_PENDING).or_raise()
+    return in_given_order(loader, "dw_postings")
 
 
 def publish_latest(spark: SparkSession, data_dir: str) -> DataFrame:

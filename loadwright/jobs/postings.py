@@ -9,10 +9,15 @@ from loadwright.jobs.workspace import open_workspace, read_table, table_after
 from loadwright.loader import Loader
 from loadwright.operators.comparison import reconcile
 from loadwright.operators.field_map import Field, FieldMap
+from loadwright.operators.keys import range_number
 from loadwright.plans.spec import field_members
 from loadwright.scratch import Scratch
 from loadwright.sources.files import write_slices
 from loadwright.streaming.loads import append_continuously, upsert_continuously
+from loadwright.streaming.tallies import SLICE
+
+# The postings in one partition of a table that a stream keeps. It should be about as many as a batch brings.
+IDS_PER_RANGE = 1 << 16
 
 _VERSION_KEY = ("posting_id", "revision")
 _MONTH_OF = "coalesce(date_format({day}, 'yyyy-MM'), 'none')"
@@ -218,18 +223,31 @@ def reload_month_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(stored.schema).parquet(folder)
 
 
-def follow_versions(loader: Loader, journal: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
-    """Append a stream of journal rows to the table posting_versions, each version of a posting once."""
-    versions = POSTING_MAP.apply(journal)
-    loader.lake.table("posting_versions").ensure(versions.schema)
-    return append_continuously(loader, versions, "posting_versions", _VERSION_KEY, every_minutes=every_minutes)
+def follow_versions(
+    loader: Loader, journal: DataFrame, every_minutes: float | None = None, ids_per_range: int = IDS_PER_RANGE
+) -> StreamingQuery:
+    """Append a stream of journal rows to the table posting_versions, each version of a posting once.
+
+    The table is partitioned by ranges of ids, so a batch reads the keys of its own ranges only.
+    """
+    versions = _ranged_posting_map(ids_per_range).apply(journal)
+    loader.lake.table("posting_versions").ensure(versions.schema, [SLICE])
+    keys = [*_VERSION_KEY, SLICE]
+    return append_continuously(loader, versions, "posting_versions", keys, every_minutes=every_minutes)
 
 
-def follow_latest_versions(loader: Loader, journal: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
+def follow_latest_versions(
+    loader: Loader, journal: DataFrame, every_minutes: float | None = None, ids_per_range: int = IDS_PER_RANGE
+) -> StreamingQuery:
     """Keep the highest version of each posting in a stream of journal rows in the table current_postings.
 
-    The table is partitioned by booked_month, so a batch rewrites only the months that it corrects.
+    The table is partitioned by ranges of ids. A batch appends its new postings, and rewrites only the ranges
+    in which it brings a higher version of a stored one.
     """
-    fields = _MONTHLY_POSTING_MAP.keyed_by("posting_id")
-    loader.lake.table("current_postings").ensure(fields.apply(journal).schema, partitioned_by=["booked_month"])
+    fields = _ranged_posting_map(ids_per_range).keyed_by("posting_id", SLICE)
+    loader.lake.table("current_postings").ensure(fields.apply(journal).schema, [SLICE])
     return upsert_continuously(loader, journal, "current_postings", fields, "revision", every_minutes=every_minutes)
+
+
+def _ranged_posting_map(ids_per_range: int) -> FieldMap:
+    return FieldMap([*POSTING_MAP.fields, Field(range_number("txn_id", ids_per_range), SLICE)])

@@ -9,6 +9,8 @@ from loadwright.operators import control_records
 from loadwright.operators.control_records import RECORD_ID, RECORD_SCHEMA
 from loadwright.scratch import Scratch
 from loadwright.streaming import loads, monitors
+from loadwright.streaming.loads import RANGED_RECORD_ID, with_offset_range
+from loadwright.streaming.tallies import SLICE
 from loadwright.streaming.topic import follow_files, open_topic
 
 
@@ -26,9 +28,9 @@ def consume(loader: Loader, every_minutes: float | None = None) -> StreamingQuer
     By default a new consumer starts at the topic's end; once started, it misses nothing while stopped.
     """
     records = open_topic(loader.spark, loader.settings, loader.checkpoint("consumed_records"))
-    noted = records.select(*RECORD_ID, "msg_key", "msg_ts")
-    loader.lake.table("consumed_records").ensure(noted.schema)
-    return loads.append_continuously(loader, noted, "consumed_records", RECORD_ID, every_minutes=every_minutes)
+    noted = with_offset_range(records.select(*RECORD_ID, "msg_key", "msg_ts"))
+    loader.lake.table("consumed_records").ensure(noted.schema, [SLICE])
+    return loads.append_continuously(loader, noted, "consumed_records", RANGED_RECORD_ID, every_minutes=every_minutes)
 
 
 def archive_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +39,10 @@ def archive_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     The specs then outlast the topic's retention.
     """
     loader = open_workspace(spark, data_dir)
-    jobs = _stream(spark, data_dir).where(control_records.is_job())
-    loader.lake.table("job_records").ensure(jobs.schema)
-    loads.append_continuously(loader, jobs, "job_records", RECORD_ID).awaitTermination()
-    return loader.lake.read("job_records")
+    jobs = with_offset_range(_stream(spark, data_dir).where(control_records.is_job()))
+    loader.lake.table("job_records").ensure(jobs.schema, [SLICE])
+    loads.append_continuously(loader, jobs, "job_records", RANGED_RECORD_ID).awaitTermination()
+    return loader.lake.read("job_records").drop(SLICE)
 
 
 def quarantine_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     loader = open_workspace(spark, data_dir)
     monitors.count_batches(loader, _stream(spark, data_dir)).awaitTermination()
-    return loader.lake.read(monitors.BATCH_COUNTS_TABLE)
+    return loader.lake.read(monitors.BATCH_COUNTS_TABLE).drop(SLICE)
 
 
 def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     loader = open_workspace(spark, data_dir)
     monitors.track_offsets(loader, _stream(spark, data_dir)).awaitTermination()
-    return loader.lake.read(monitors.OFFSET_PROGRESS_TABLE)
+    return loader.lake.read(monitors.OFFSET_PROGRESS_TABLE).drop(SLICE)
 
 
 def first_job_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

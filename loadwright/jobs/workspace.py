@@ -5,8 +5,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadwright.functions.columns import columns
 from loadwright.loader import Loader
-from loadwright.scratch import Scratch
+from loadwright.scratch import Scratch, on_release
 from loadwright.settings import Settings
 from loadwright.sources.profiles import LAKE_URL
 
@@ -17,6 +18,8 @@ LAKE_PROFILES = {
     "warehouse.datasource.url": LAKE_URL,
     "lake.aliases": "warehouse_db",
 }
+# For jobs that change dw_postings several times: after its first copy, each rewrites only the ledgers it touches.
+POSTINGS_BY_LEDGER = {"lake.partition-by.dw_postings": "ledger"}
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -32,9 +35,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def open_workspace(
     spark: SparkSession, data_dir: str, *tables: str, settings: Mapping[str, object] = LAKE_PROFILES
 ) -> Loader:
-    """A loader with a new work folder on shared storage and a new database that has the named tables."""
+    """A loader with a new work folder on shared storage and a new database that has the named tables.
+
+    Both last until the end of the surrounding ``releasing`` block, if there is one.
+    """
     attached = {f"lake.table.{table}": table_path(data_dir, table) for table in tables}
     own = {"work.folder": Scratch(spark, "workspace").path, "lake.database": f"workspace_{uuid.uuid4().hex}"}
+    on_release(lambda: spark.sql(f"DROP DATABASE IF EXISTS {own['lake.database']} CASCADE"))
     return Loader(spark, Settings({**_BASE_SETTINGS, **own, **attached, **settings}))
 
 
@@ -42,3 +49,9 @@ def table_after(loader: Loader, spec: Mapping[str, object], table: str) -> DataF
     """Run a spec that must succeed, and read a table of the lake back."""
     loader.run(spec).or_raise()
     return loader.lake.read(table)
+
+
+def in_given_order(loader: Loader, table: str) -> DataFrame:
+    """An attached table with its columns as its files had them, whichever it is partitioned by."""
+    given = loader.spark.read.parquet(loader.settings.require(f"lake.table.{table}"))
+    return loader.lake.read(table).select(*columns(given.columns))

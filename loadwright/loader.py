@@ -18,6 +18,7 @@ from loadwright.settings import Settings
 from loadwright.sources.connections import Connections
 from loadwright.sources.jdbc.connection import JdbcConnection
 from loadwright.sources.lake import Lake
+from loadwright.sources.upsert_format import register_upsert_format
 
 DEFAULT_DATABASE = "loadwright"
 
@@ -42,6 +43,8 @@ class Loader:
         self.dispatcher = Dispatcher(self.folder / "handled")
         self._runner = JobRunner(self.connections, self.log, partial(has_stopped, spark))
         self._attach_tables()
+        if profile := settings.get("upsert.profile"):
+            register_upsert_format(spark, self.connections.profile(profile))
 
     def run(self, spec: str | Mapping[str, object], count_targets: bool = False) -> JobOutcome:
         """Run one spec, given as JSON text or as its members. See ``JobRunner`` for ``count_targets``."""
@@ -78,7 +81,8 @@ class Loader:
     def _attach_tables(self) -> None:
         for table, path in self.settings.under("lake.table.").items():
             if not self.lake.exists(table):
-                self.lake.attach(table, path, self.settings.get(f"lake.auto-increment.{table}"))
+                counter = self.settings.get(f"lake.auto-increment.{table}")
+                self.lake.attach(table, path, counter, self.settings.names(f"lake.partition-by.{table}"))
 
 
 def _failed(jobs: Iterable[HandledJob]) -> list[HandledJob]:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import minute_start
+from loadwright.operators.keys import range_number
 from loadwright.operators.ordered import OrderedRows
 from loadwright.scratch import Scratch
 
@@ -14,6 +15,8 @@ RECORD_SCHEMA = """
 """
 # Rows that agree in these columns are redelivered copies of one record.
 RECORD_ID = ("partition_no", "msg_offset")
+# SQL for the partition of a table of records, by which a batch finds the stored ones near its own.
+OFFSET_RANGE = range_number("msg_offset", 1 << 20)
 # Senders mark a record that carries a job spec by starting its key with this text.
 JOB_KEY_PREFIX = "integration-meta-for-spark"
 

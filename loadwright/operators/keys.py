@@ -10,10 +10,11 @@ struct, which keeps Spark from reusing their partitioning for the join.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegralType
 
 from loadwright.functions.columns import all_present, column, columns, quoted
 
@@ -50,29 +51,34 @@ def not_stored(unique: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     return unique.alias("new").join(stored_keys.alias("old"), same_key(keys, "new", "old"), "left_anti")
 
 
-def within_range(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose numeric and temporal key columns lie within the range that they have in ``others``.
+def key_ranges(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int | date | None]]:
+    """The least and the greatest value of each integer or date key column. Both are None if it has no value.
 
-    The bounds become literals, which Spark pushes into the scan. With keys that rise over time,
-    file statistics or an index then spare nearly all of a large table.
+    Timestamps without time zone are left out, since Spark's Parquet reader skips nothing by them.
     """
-    ordered = IntegralType | DateType | TimestampNTZType
-    fields = [field for field in others.select(*columns(keys)).schema if isinstance(field.dataType, ordered)]
-    if not fields:
-        return rows
-    ranges = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in columns(f.name for f in fields))
-    for field, bounds in zip(fields, others.agg(*ranges).first(), strict=True):
-        rows = rows.where(column(field.name).between(*(F.lit(bound).cast(field.dataType) for bound in bounds)))
+    fields = rows.select(*columns(keys)).schema
+    names = [field.name for field in fields if isinstance(field.dataType, IntegralType | DateType)]
+    bounds = [F.array(F.min(key), F.max(key)) for key in columns(names)]
+    return dict(zip(names, rows.agg(*bounds).first(), strict=True)) if names else {}
+
+
+def within_range(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows within the ``key_ranges`` of ``others``. The bounds become literals, which reach the scan."""
+    for name, bounds in key_ranges(others, keys).items():
+        rows = rows.where(column(name).between(*map(F.lit, bounds)))
     return rows
 
 
+def range_number(key: str, width: int) -> str:
+    """SQL for the partition of an integer key that rises over time, so that keys near each other share one.
+
+    The numbers come round after 4,096 ranges, which bounds the partitions however scattered the keys are.
+    """
+    return f"int(pmod({key} DIV {width}, 4096))"
+
+
 def missing_rows(incoming: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """The incoming rows that aren't stored yet: one for each new key, and every row with a null in its key."""
     once = incoming.where(all_present(keys)).dropDuplicates(list(keys))
     new = once if stored is None else not_stored(once, stored, keys)
     return new.union(incoming.where(~all_present(keys)))
-
-
-def unseen_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """``missing_rows`` for one batch of a stream. Only the stored keys in the batch's range are read."""
-    return missing_rows(batch, None if stored is None else within_range(stored, batch, keys), keys)

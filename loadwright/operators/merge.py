@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import all_present, any_present, column
-from loadwright.operators.keys import last_per_key, not_stored, same_key
+from loadwright.functions.columns import all_present, any_present, column, columns
+from loadwright.operators.keys import last_per_key, not_stored, same_key, with_key_in
 
 # The column that tells in which order an upsert's rows came.
 ARRIVAL = "load_arrival"
@@ -71,10 +71,7 @@ def updated_rows(
     With a ``version`` column that happens only if the incoming version is higher. An incoming column
     that isn't listed, such as a new auto-increment number, is meant for inserted rows only.
     """
-    wins = column(keys[0], "new").isNotNull()
-    if version:
-        old, new = column(version, "old"), column(version, "new")
-        wins = (new > old) | (old.isNull() & new.isNotNull())
+    wins = _is_higher(version) if version else column(keys[0], "new").isNotNull()
 
     def value(name: str) -> Column:
         kept = column(name, "old")
@@ -87,3 +84,17 @@ def updated_rows(
 def inserted_rows(stored: DataFrame, changes: NetChanges, keys: Sequence[str]) -> DataFrame:
     """The changes that match no stored row."""
     return not_stored(changes.keyed, stored, keys).unionByName(changes.keyless)
+
+
+def superseded_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: str | None) -> DataFrame:
+    """The stored rows that an upsert of ``incoming`` would update."""
+    if not version:
+        return with_key_in(stored, incoming, keys)
+    highest = incoming.groupBy(F.struct(*columns(keys)).alias("_key")).agg(F.max(column(version)).alias(version))
+    newest = highest.select("_key.*", column(version)).alias("new")
+    return stored.alias("old").join(newest, same_key(keys, "old", "new") & _is_higher(version), "left_semi")
+
+
+def _is_higher(version: str) -> Column:
+    old, new = column(version, "old"), column(version, "new")
+    return (new > old) | (old.isNull() & new.isNotNull())

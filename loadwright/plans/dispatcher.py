@@ -4,18 +4,21 @@ from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from loadwright.errors import Stopped
 from loadwright.folders import Folder
 from loadwright.operators.control_records import RECORD_ID, first_per_key, is_job
+from loadwright.operators.keys import not_stored, within_range
 from loadwright.plans.runner import JobOutcome, JobRunner
+from loadwright.scratch import Scratch
 from loadwright.sources.journal import Journal
 
 _OUTCOME_SCHEMA = """
     topic string, partition_no int, msg_offset bigint, msg_key string, run_id string,
     process_id string, status string, steps_done int, rows_loaded bigint, error string
 """
+_ADDRESS = [*RECORD_ID, "topic"]
 
 
 class HandledJob(NamedTuple):
@@ -26,11 +29,7 @@ class HandledJob(NamedTuple):
 
 
 class Dispatcher:
-    """Keeps a lasting journal of handled records, which makes redeliveries and replays harmless.
-
-    The journal has one file per record, named by its address, so a lookup costs the same however
-    long the service has been running.
-    """
+    """Keeps a lasting journal of handled records, which makes redeliveries and replays harmless."""
 
     def __init__(self, folder: Folder):
         self._handled = Journal(folder, _OUTCOME_SCHEMA)
@@ -42,26 +41,30 @@ class Dispatcher:
     def dispatch(self, records: DataFrame, runner: JobRunner, first_of_each_key: bool = False) -> Iterator[HandledJob]:
         """Run the new jobs one after another, by partition and offset, and yield each as it ends.
 
-        Only the specs come to this process, a partition at a time; their rows stay on the cluster.
+        Only the specs of jobs still to run come to this process, a partition at a time; their rows stay on
+        the cluster.
         """
         jobs = first_per_key(records) if first_of_each_key else records.where(is_job())
-        waiting = jobs.select(*RECORD_ID, "topic", "msg_key", "msg_value").distinct()
-        for job in waiting.orderBy(*RECORD_ID, "topic").toLocalIterator():
-            address = f"{job.partition_no}-{job.msg_offset}-{quote(job.topic, safe='')}"
-            origin = f"{job.topic} partition {job.partition_no} offset {job.msg_offset}"
-            if self._handled.has(address):
-                continue
-            if runner.is_stopping():
-                raise Stopped(f"the job at {origin} is left for the next start")
-            outcome = runner.run(job.msg_value, job_id=f"{self._handled.folder.path}/{address}")
-            entry = {
-                **job.asDict(),
-                "run_id": outcome.run_id,
-                "process_id": outcome.process_id,
-                "status": outcome.status,
-                "steps_done": len(outcome.steps),
-                "rows_loaded": sum(step.rows_fetched for step in outcome.steps),
-                "error": outcome.error,
-            }
-            self._handled.append([entry], address)
-            yield HandledJob(origin, outcome)
+        unique = jobs.select(*_ADDRESS, "msg_key", "msg_value").dropDuplicates(_ADDRESS)
+        waiting = not_stored(unique, within_range(self.outcomes(), jobs, RECORD_ID), _ADDRESS)
+        with Scratch(records.sparkSession, "waiting-jobs") as scratch:
+            for job in scratch.keep(waiting).rows.orderBy(*_ADDRESS).toLocalIterator():
+                yield self._run(job, runner)
+
+    def _run(self, job: Row, runner: JobRunner) -> HandledJob:
+        address = f"{job.partition_no}-{job.msg_offset}-{quote(job.topic, safe='')}"
+        origin = f"{job.topic} partition {job.partition_no} offset {job.msg_offset}"
+        if runner.is_stopping():
+            raise Stopped(f"the job at {origin} is left for the next start")
+        outcome = runner.run(job.msg_value, job_id=f"{self._handled.folder.path}/{address}")
+        entry = {
+            **job.asDict(),
+            "run_id": outcome.run_id,
+            "process_id": outcome.process_id,
+            "status": outcome.status,
+            "steps_done": len(outcome.steps),
+            "rows_loaded": sum(step.rows_fetched for step in outcome.steps),
+            "error": outcome.error,
+        }
+        self._handled.append([entry])
+        return HandledJob(origin, outcome)

@@ -1,7 +1,7 @@
 """One load: map the source's columns, fetch the rows once, and write them to a table."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from typing import NamedTuple
 
@@ -18,6 +18,8 @@ from loadwright.sources.store import Extract, Split, Store, Table, conformed
 
 type Note = Callable[..., None]
 
+_CHANGE_DAY = "load_change_day"
+
 
 class Mode(StrEnum):
     """What a load does to the rows that its target already has."""
@@ -54,7 +56,9 @@ class Load:
       the last row wins, by the source expression ``order_by`` or else as the source delivers
       them. With a ``version`` column the highest version wins, the stored one included.
 
-    ``newer_than`` names a target column; only rows beyond its greatest stored value are fetched.
+    ``newer_than`` names a target column; only rows beyond its greatest stored value are fetched. Spark skips
+    no Parquet data by a timestamp without time zone, so such a source should also have the date of that time,
+    best as its partition column. ``change_day`` names it, and earlier days then aren't read.
     """
 
     table: str
@@ -64,12 +68,15 @@ class Load:
     order_by: str | None = None
     version: str | None = None
     newer_than: str | None = None
+    change_day: str | None = None
 
     def __post_init__(self) -> None:
         if self.mode in (Mode.UPSERT, Mode.REPLACE_SLICES, Mode.INSERT_MISSING) and not self.fields.keys:
             raise SpecError(f"mode {self.mode} needs at least one key field")
         if (self.order_by or self.version) and self.mode != Mode.UPSERT:
             raise SpecError(f"an order or a version makes no sense in mode {self.mode}")
+        if self.change_day and not self.newer_than:
+            raise SpecError("a change day makes no sense without a column to be newer than")
 
     def from_query(
         self, source: Store, query: str, target: Store, split: Split | None = None, note: Note = _no_note
@@ -77,22 +84,24 @@ class Load:
         """Load the result of a query. ``note`` is told of each phase, as ``RunLog.note`` is."""
         note("build")
         # The field map may drop the columns to split by, so they travel along under names of their own.
-        carried = {f"load_split_{n}": name for n, name in enumerate(split.columns if split else ())}
+        carried = {f"load_split_{n}": name for n, name in enumerate(split.columns if split and split.is_fixed else ())}
         extra = [f"{name} AS {alias}" for alias, name in carried.items()]
-        mapped = self.fields.wrap(without_terminator(query), *self._arrival, *extra)
+        mapped = self.fields.wrap(without_terminator(query), *self._helpers, *extra)
         note("fetch")
-        rows = source.query(mapped, Split(list(carried), split.pieces) if split else None)
+        rows = source.query(mapped, replace(split, columns=list(carried)) if carried else split)
         return self._run(rows.drop(*carried), target, note)
 
     def from_rows(self, rows: DataFrame, target: Store, note: Note = _no_note) -> LoadCounts:
         """Load a DataFrame, such as a file scan or one batch of a stream."""
         note("fetch")
-        mapped = rows.alias("src").selectExpr(*self.fields.select_list(), *self._arrival)
+        mapped = rows.alias("src").selectExpr(*self.fields.select_list(), *self._helpers)
         return self._run(mapped, target, note)
 
     @property
-    def _arrival(self) -> list[str]:
-        return [f"{self.order_by} AS {ARRIVAL}"] if self.order_by else []
+    def _helpers(self) -> list[str]:
+        """What the load itself needs from the source, beyond the field map."""
+        wanted = {ARRIVAL: self.order_by, _CHANGE_DAY: self.change_day}
+        return [f"{expression} AS {name}" for name, expression in wanted.items() if expression]
 
     def _run(self, rows: DataFrame, target: Store, note: Note) -> LoadCounts:
         table = target.table(self.table)
@@ -113,11 +122,14 @@ class Load:
             return LoadCounts(extract.count, self._write(extract, table, note))
 
     def _beyond_mark(self, rows: DataFrame, table: Table) -> DataFrame:
-        """The mark becomes a literal, which Spark pushes into a Parquet scan or a database's query."""
+        """The mark becomes a literal, which Spark pushes into a database's query or, as far as it can, a scan."""
         changed = column(self.newer_than)
-        if table.schema is None or (mark := table.greatest(self.newer_than)) is None:
-            return rows.where(changed.isNotNull())
-        return rows.where(changed > F.lit(mark).cast(rows.select(changed).schema[0].dataType))
+        if table.schema is None or (greatest := table.greatest(self.newer_than)) is None:
+            return rows.where(changed.isNotNull()).drop(_CHANGE_DAY)
+        mark = F.lit(greatest).cast(rows.select(changed).schema[0].dataType)
+        if self.change_day:
+            rows = rows.where(column(_CHANGE_DAY) >= mark.cast("date"))
+        return rows.where(changed > mark).drop(_CHANGE_DAY)
 
     def _in_arrival_order(self, rows: DataFrame) -> DataFrame:
         """Rank the rows by version, then by the given order, then as delivered. Counters are left to the target."""

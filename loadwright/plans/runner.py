@@ -99,13 +99,17 @@ class JobRunner:
         def once[T](part: str, action: Callable[[Store], T]) -> T:
             return target.once(receipt_for(job_id, step.number, part), action) if job_id else action(target)
 
-        def execute(phase: str, number: int, statement: str, store: Store) -> None:
-            note(phase, statement=number)
-            store.execute(statement)
+        def execute(phase: str, first: int, store: Store) -> int:
+            note(phase, statement=first)
+            done = store.execute_leading(step.statements(phase)[first:])
+            for number in range(first + 1, first + done):
+                note(phase, statement=number)
+            return done
 
         def run_statements(phase: str) -> None:
-            for number, statement in enumerate(step.statements(phase)):
-                once(f"{phase}-{number}", partial(execute, phase, number, statement))
+            number = 0
+            while number < len(step.statements(phase)):
+                number += once(f"{phase}-{number}", partial(execute, phase, number))
 
         run_statements("pre")
         before = target.table(load.table).row_count() if self.count_targets else None

@@ -81,21 +81,22 @@ class Step:
         return FieldMap([_field(fields.prefix + name, member.value) for name, member in fields.by_name.items()])
 
     def split(self, source: Profile) -> Split | None:
-        """How to read a database over several connections: as the step asks, or else as its source does."""
+        """How to read a database over several connections: as the step asks, or else by its keys first."""
         if names := self.members.text("split-by"):
             return Split([name.strip() for name in names.split(",")], source.connections)
-        keys = [field.source for field in self.fields.loaded if field.key]
-        return Split(keys, source.connections) if source.split_by_keys and keys else None
+        return Split(self.fields.keys, source.connections, is_fixed=False) if source.parallel_reads else None
 
     def statements(self, phase: str) -> list[str]:
         """The 'pre' or 'post' statements, numbered from 0, up to the first that is missing or empty."""
         return list(takewhile(bool, (self.members.text(f"{phase}-query-{number}") for number in count())))
 
     def load(self, target: Profile) -> Load:
-        """The step's load. Unless it names a mode, the target's database family decides."""
+        """The step's load. The target's database family decides its mode, unless it names one and the target lets it."""
         usual = Mode.REPLACE if target.family == REPLACING_FAMILY else Mode.APPEND
-        if (mode := self.members.text("mode") or usual) not in Mode:
+        if (mode := target.spec_modes and self.members.text("mode") or usual) not in Mode:
             raise SpecError(f"unknown mode {mode!r}; expected one of {', '.join(Mode)}")
+        if target.insert_only and mode not in (Mode.APPEND, Mode.INSERT_MISSING):
+            raise SpecError(f"profile {target.name} may only insert, which isn't enough for mode {mode}")
         parameters = self.members.under("parameter-")
         return Load(
             table=target.full_name(self.members.required("target-table")),
@@ -105,6 +106,7 @@ class Step:
             order_by=self.members.text("order-by"),
             version=self.members.text("version"),
             newer_than=self.members.text("newer-than"),
+            change_day=self.members.text("change-day"),
         )
 
 

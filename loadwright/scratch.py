@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import NamedTuple
 
@@ -12,6 +14,25 @@ from pyspark.sql import functions as F
 from loadwright.errors import SettingsError
 from loadwright.folders import Folder, OwnFolder
 
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
+
+@contextmanager
+def releasing() -> Iterator[None]:
+    """At the end, remove the scratch folders and workspaces that were made within, as by ready-made jobs.
+
+    Their lazy results can't be read after that, so use or store them inside the block.
+    """
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
+
+
+def on_release(release: Callable[[], object]) -> None:
+    """Have the surrounding ``releasing`` block, if there is one, call ``release`` at its end."""
+    if releases := _releases.get():
+        releases.callback(release)
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -53,6 +74,7 @@ class Scratch(OwnFolder):
 
     def __init__(self, spark: SparkSession, label: str = "scratch"):
         super().__init__(shared_folder(spark), label)
+        on_release(self.remove)
 
     def keep(self, rows: DataFrame, **measures: Column) -> Written:
         """Compute ``rows`` once and write them down, which cuts their lineage."""

@@ -56,9 +56,9 @@ class Settings:
         """A setting that lists names between commas; empty if it is missing."""
         return [part.strip() for part in self.get(name, "").split(",") if part.strip()]
 
-    def is_on(self, name: str) -> bool:
-        """Whether a switch, off by default, is set to true."""
-        return self.get(name, "false").lower() == "true"
+    def is_on(self, name: str, default: bool = False) -> bool:
+        """Whether a switch is set to true."""
+        return self.get(name, str(default)).lower() == "true"
 
     def under(self, prefix: str) -> dict[str, str]:
         """The settings whose names start with ``prefix``, named without it."""
@@ -86,6 +86,9 @@ class Settings:
             database=self._values.get(prefix + "database"),
             stated_family=self.get(prefix + "family"),
             connections=self.number(prefix + "connections", DEFAULT_CONNECTIONS),
-            split_by_keys=self.is_on(prefix + "split-by-keys"),
+            parallel_reads=self.is_on(prefix + "parallel-reads", default=True),
+            insert_only=self.is_on(prefix + "insert-only"),
+            spec_modes=self.is_on("spec.modes", default=True),
             options=self.under(prefix + "option."),
+            client_options=self.under(prefix + "client-option."),
         )

@@ -14,10 +14,7 @@ class Connections:
 
     def __init__(self, profiles: Iterable[Profile], lake: Lake):
         self._profiles = {profile.name: profile for profile in profiles}
-        self._stores: dict[str, Store] = {
-            name: lake if profile.url == LAKE_URL else Database(lake.spark, profile)
-            for name, profile in self._profiles.items()
-        }
+        self._stores = {name: _store_of(profile, lake) for name, profile in self._profiles.items()}
 
     def profile(self, name: str) -> Profile:
         """The profile of exactly that name."""
@@ -28,3 +25,9 @@ class Connections:
     def store(self, name: str) -> Store:
         """The tables that a profile leads to."""
         return self._stores[self.profile(name).name]
+
+
+def _store_of(profile: Profile, lake: Lake) -> Store:
+    if profile.url == LAKE_URL:
+        return lake
+    return Database(lake.spark, profile, lake.receipts if profile.insert_only else None)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.functions.json_text import strict_from_json
+from loadwright.sources.store import fit_for_partitions, gathered
 
 # RFC 4180: a quote is doubled, and backslashes and padding are ordinary text.
 _CSV = {
@@ -62,7 +63,7 @@ def write_slices(rows: DataFrame, folder: str, slice_column: str) -> None:
     gathers each slice into few files and still spreads a huge one over many tasks.
     """
     (
-        rows.hint("rebalance", slice_column)
+        gathered(fit_for_partitions(rows, [slice_column]), [slice_column])
         .write.partitionBy(slice_column)
         .option("partitionOverwriteMode", "dynamic")
         .parquet(folder, mode="overwrite")

@@ -12,8 +12,15 @@ from loadwright.errors import SettingsError
 from loadwright.sources.jdbc.dialects import dialect_of
 from loadwright.sources.profiles import Profile
 
-# The SQLSTATE classes with which databases report an unknown table or schema.
-_UNKNOWN_NAME_STATES = ("42", "3F", "S0")
+# The SQLSTATEs with which databases report an unknown table or schema.
+_UNKNOWN_NAME_STATES = {"42S02", "42P01", "3F000", "42X05", "42Y07", "42704", "S0002"}
+# Oracle and MySQL use the general state 42000, and tell the case by these error codes.
+_UNKNOWN_NAME_CODES = {942, 1049}
+
+
+def means_unknown_table(state: str | None, code: int) -> bool:
+    """Whether an error says that a table isn't there, rather than that the login may not read it."""
+    return state in _UNKNOWN_NAME_STATES or (state == "42000" and code in _UNKNOWN_NAME_CODES)
 
 
 class JdbcConnection:
@@ -59,7 +66,7 @@ class JdbcConnection:
         try:
             self.fetch(f"SELECT 1 FROM {table} WHERE 1 = 0")
         except Py4JJavaError as error:
-            if (error.java_exception.getSQLState() or "").startswith(_UNKNOWN_NAME_STATES):
+            if means_unknown_table(error.java_exception.getSQLState(), error.java_exception.getErrorCode()):
                 return False
             raise
         return True

@@ -2,10 +2,11 @@
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadwright.folders import Folder
 from loadwright.sources.jdbc.connection import JdbcConnection
 from loadwright.sources.jdbc.scan import scan
 from loadwright.sources.jdbc.table import DatabaseTable
@@ -19,10 +20,14 @@ _CHANGES_ROWS = re.compile(r"\s*(INSERT|UPDATE|DELETE|MERGE|REPLACE|WITH)\b", re
 
 
 class Database:
-    """The database of one profile; see ``Store`` for the methods that loads use."""
+    """The database of one profile; see ``Store`` for the methods that loads use.
 
-    def __init__(self, spark: SparkSession, profile: Profile):
+    Receipts are kept in the database itself, unless a folder is given for them.
+    """
+
+    def __init__(self, spark: SparkSession, profile: Profile, receipts: Folder | None = None):
         self.connection = JdbcConnection(spark, profile)
+        self._receipts = receipts
 
     def exists(self, name: str) -> bool:
         return self.connection.has_table(name)
@@ -43,8 +48,19 @@ class Database:
         else:
             self.connection.run(statement)
 
+    def execute_leading(self, statements: Sequence[str]) -> int:
+        self.execute(statements[0])
+        return 1
+
     def once[T](self, receipt: str, action: Callable[[Store], T]) -> T:
-        """The receipt is a row in the database, committed together with what the action changed."""
+        """The receipt is a row in the database, committed together with what the action changed.
+
+        A receipt in a folder can only follow the change, so a crash between the two repeats the action.
+        """
+        if self._receipts is not None:
+            if not self._receipts.has(receipt):
+                self._receipts.write(receipt, json.dumps(action(self)).encode())
+            return json.loads(self._receipts.read(receipt))
         receipts = self._receipts_table()
         if found := self.connection.fetch(f"SELECT outcome FROM {receipts} WHERE receipt = ?", receipt):
             return json.loads(found[0][0])

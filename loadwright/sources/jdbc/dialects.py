@@ -17,12 +17,21 @@ def staging_name(table: str) -> str:
 
 @dataclass(frozen=True)
 class Transfer:
-    """Rows on their way from ``staging`` into ``table``. ``texts`` are those of the ``columns`` that hold text."""
+    """Rows on their way from ``staging`` into ``table``. ``texts`` are those of the ``columns`` that hold text.
+
+    With a ``query``, the rows are its result and ``staging`` is only a name for that.
+    """
 
     table: str
     staging: str
     columns: Sequence[str]
     texts: Collection[str] = ()
+    query: str | None = None
+
+    @property
+    def source(self) -> str:
+        """The staged rows as a table in SQL."""
+        return f"({self.query}) {self.staging}" if self.query else self.staging
 
     @property
     def names(self) -> str:
@@ -40,6 +49,8 @@ class Dialect:
 
     # The type for text columns of new tables, where Spark's own choice is of no use.
     text_type: str | None = None
+    # The most UTF-16 units of staged text that the database can compare, if there is a limit.
+    longest_comparable: int | None = None
 
     def create_staging(self, staging: str, table: str, columns: Sequence[str]) -> str | None:
         """A statement that makes a staging table with the target's types; None leaves it to Spark."""
@@ -47,7 +58,7 @@ class Dialect:
 
     def insert(self, rows: Transfer) -> str:
         """Insert all staged rows."""
-        return f"INSERT INTO {rows.table} ({rows.names}) SELECT {rows.values} FROM {rows.staging}"
+        return f"INSERT INTO {rows.table} ({rows.names}) SELECT {rows.values} FROM {rows.source}"
 
     def delete_slices(self, rows: Transfer, keys: Sequence[str]) -> str:
         """Delete the stored rows that share their key with a staged one."""
@@ -62,23 +73,10 @@ class Dialect:
             f" AND ({rows.table}.{version} >= {staged} OR {staged} IS NULL))"
         )
 
-    def discard_superseded(self, staging: str, keys: Sequence[str], arrival: str) -> str:
-        """Delete the staged rows whose key comes again later by the unique column ``arrival``."""
-        ranked = (
-            f"SELECT {arrival}, ROW_NUMBER() OVER (PARTITION BY {', '.join(keys)} ORDER BY {arrival} DESC) AS row_place"
-            f" FROM {staging} WHERE {' AND '.join(f'{key} IS NOT NULL' for key in keys)}"
-        )
-        return f"DELETE FROM {staging} WHERE {arrival} IN (SELECT {arrival} FROM ({ranked}) ranked WHERE row_place > 1)"
-
     def upsert(self, rows: Transfer, keys: Sequence[str]) -> list[str]:
         """Update or insert the staged rows, of which no two have the same key."""
         return [f"{self._merge_matches(rows, keys)} WHEN NOT MATCHED THEN INSERT ({rows.names}) VALUES ({rows.values})"]
 
-    def ranked(self, query: str, columns: Sequence[str]) -> str:
-        """The ``columns`` of a query, with each row's ``row_place`` in their order."""
-        listed = ", ".join(columns)
-        return f"SELECT {listed}, ROW_NUMBER() OVER (ORDER BY {listed}) AS row_place FROM ({query}\n) src"
-
     def _comparable(self, rows: Transfer, column: str) -> str:
         return f"{rows.staging}.{column}"
 
@@ -87,7 +85,7 @@ class Dialect:
 
     def _merge_matches(self, rows: Transfer, keys: Sequence[str]) -> str:
         changes = ", ".join(f"{name} = {rows.staging}.{name}" for name in rows.columns if name not in keys)
-        merge = f"MERGE INTO {rows.table} USING {rows.staging} ON ({self._same_key(rows, keys)})"
+        merge = f"MERGE INTO {rows.table} USING {rows.source} ON ({self._same_key(rows, keys)})"
         return f"{merge} WHEN MATCHED THEN UPDATE SET {changes}" if changes else merge
 
 
@@ -110,7 +108,8 @@ class PostgresDialect(Dialect):
 class DerbyDialect(Dialect):
     """Apache Derby. Spark can write null text only into its CLOB columns, which can't be compared."""
 
-    text_type = "VARCHAR(32672)"
+    longest_comparable = 32672
+    text_type = f"VARCHAR({longest_comparable})"
 
     def create_staging(self, staging: str, table: str, columns: Sequence[str]) -> None:
         return None
@@ -120,21 +119,13 @@ class DerbyDialect(Dialect):
         insert = f"{self.insert(rows)} WHERE NOT EXISTS (SELECT 1 FROM {rows.table} WHERE {self._same_key(rows, keys)})"
         return [insert] if set(rows.columns) == set(keys) else [self._merge_matches(rows, keys), insert]
 
-    def ranked(self, query: str, columns: Sequence[str]) -> str:
-        listed = ", ".join(columns)
-        ordered = f"SELECT {listed} FROM ({query}\n) src ORDER BY {listed}"
-        return f"SELECT {listed}, ROW_NUMBER() OVER () AS row_place FROM ({ordered}) ordered"
-
     def _comparable(self, rows: Transfer, column: str) -> str:
         staged = super()._comparable(rows, column)
         return f"CAST({staged} AS {self.text_type})" if column in rows.texts else staged
 
 
-def family_dialect(family: str | None) -> Dialect:
-    """The dialect of a database family."""
-    return {"mysql": MySqlDialect, "postgre": PostgresDialect}.get(family, Dialect)()
-
-
 def dialect_of(profile: Profile) -> Dialect:
     """The dialect that a profile's database speaks."""
-    return DerbyDialect() if profile.url.startswith("jdbc:derby:") else family_dialect(profile.family)
+    if profile.url.startswith("jdbc:derby:"):
+        return DerbyDialect()
+    return {"mysql": MySqlDialect, "postgre": PostgresDialect}.get(profile.family, Dialect)()

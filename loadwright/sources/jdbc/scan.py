@@ -1,15 +1,17 @@
 """Read a query's result from a database, over several connections at once.
 
 Spark's own JDBC partitioning cuts a column's range into equal widths, which leaves nearly all
-rows in one piece when the values are skewed. These pieces are cut at evenly spaced rows instead.
+rows in one piece when the values are skewed. Here the database counts the rows in many narrow
+cells instead, without sorting them, and neighbouring cells are joined into pieces of even size.
 """
 
 import logging
-import math
-from collections.abc import Iterable, Sequence
-from datetime import date
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
+from datetime import date, datetime
 from decimal import Decimal
-from itertools import pairwise
+from itertools import accumulate, batched, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -20,7 +22,15 @@ from loadwright.sources.store import Split, spelled_as_in
 
 _console = logging.getLogger(__name__)
 
-type Cut = tuple[Decimal | date | None, ...]
+_MOST_DIVIDERS = 3
+# Each histogram adds about so many cells. Another is only asked for while a cell holds more than a piece's rows.
+_NEW_CELLS = 128
+_MOST_HISTOGRAMS = 8
+
+type Value = int | Decimal | date | datetime
+# The values of the first few dividing columns. Rows that agree with all of them lie before the cut; null is last.
+type Cut = tuple[Value | None, ...]
+type Reader = Callable[[str], Value]
 
 
 def scan(connection: JdbcConnection, sql: str, split: Split | None = None) -> DataFrame:
@@ -29,38 +39,14 @@ def scan(connection: JdbcConnection, sql: str, split: Split | None = None) -> Da
     sql = without_terminator(sql)
     derived = f"({sql}\n) fetched"
     whole = reader.jdbc(profile.url, derived, properties=profile.spark_options)
-    if split is None:
+    if split is None or split.pieces == 1:
         return whole
-    fields = [whole.schema[name] for name in spelled_as_in(whole.schema, split.columns)]
-    if not (dividers := [field for field in fields if _can_divide(field)]):
-        _console.warning("reading from %s over one connection: no number or date to split by", profile.name)
+    if not (dividers := _dividers(whole.schema, split)):
+        _console.warning("reading from %s over one connection: no number, date or time to split by", profile.name)
         return whole
-    pieces = _even_pieces(connection, sql, dividers, split.pieces)
-    return reader.jdbc(profile.url, derived, predicates=pieces, properties=profile.spark_options)
-
-
-def _can_divide(field: T.StructField) -> bool:
-    """Only exact numbers and dates can divide a query, since all databases sort them alike."""
-    return isinstance(field.dataType, T.IntegralType | T.DecimalType | T.DateType)
-
-
-def _even_pieces(connection: JdbcConnection, sql: str, fields: Sequence[T.StructField], pieces: int) -> list[str]:
-    """Let the database find the rows at which to cut, one for each piece."""
-    names = [connection.quote(field.name) for field in fields]
-    total = connection.count(f"({sql}\n) src")
-    stride = max(1, math.ceil(total / pieces))
-    cut_rows = connection.fetch(
-        f"SELECT {', '.join(names)} FROM ({connection.dialect.ranked(sql, names)}) ranked"
-        f" WHERE {{fn MOD(row_place, {stride})}} = 0 AND row_place < {total}"
-    )
-    return piece_conditions(names, _read_cuts(fields, cut_rows))
-
-
-def _read_cuts(fields: Sequence[T.StructField], rows: Iterable[Sequence[str | None]]) -> list[Cut]:
-    """The distinct rows at which to cut, given as text, in ascending order with nulls last."""
-    readers = [date.fromisoformat if isinstance(field.dataType, T.DateType) else Decimal for field in fields]
-    cuts = {tuple(text and read(text) for read, text in zip(readers, row, strict=True)) for row in rows}
-    return sorted(cuts, key=lambda cut: [(value is None, value or 0) for value in cut])
+    names = list(map(connection.quote, dividers))
+    cuts = _even_cuts(connection, sql, names, list(dividers.values()), split.pieces)
+    return reader.jdbc(profile.url, derived, predicates=piece_conditions(names, cuts), properties=profile.spark_options)
 
 
 def piece_conditions(columns: Sequence[str], cuts: Sequence[Cut]) -> list[str]:
@@ -69,12 +55,87 @@ def piece_conditions(columns: Sequence[str], cuts: Sequence[Cut]) -> list[str]:
     return [f"NOT ({lower}) AND ({upper})" for lower, upper in pairwise(up_to)]
 
 
+def sql_literal(value: Value) -> str:
+    """A value in a form that every JDBC database takes."""
+    if isinstance(value, date):
+        return f"{{{'ts' if isinstance(value, datetime) else 'd'} '{value}'}}"
+    return f"{Decimal(value):f}"
+
+
+def _dividers(schema: T.StructType, split: Split) -> dict[str, Reader]:
+    """Only exact numbers, dates and times can divide a query, since all databases sort them alike."""
+    wanted = split.columns
+    if not split.is_fixed:
+        wanted = [name for name in wanted if name.lower() in map(str.lower, schema.names)] + schema.names
+    readers = (
+        (T.IntegralType, int),
+        (T.DecimalType, Decimal),
+        (T.DateType, date.fromisoformat),
+        (T.TimestampNTZType, lambda text: datetime.fromisoformat(text).replace(tzinfo=None)),
+    )
+    usable = {
+        name: read
+        for name in spelled_as_in(schema, wanted)
+        for kind, read in readers
+        if isinstance(schema[name].dataType, kind)
+    }
+    return dict(list(usable.items())[:_MOST_DIVIDERS])
+
+
+def _even_cuts(
+    connection: JdbcConnection, sql: str, names: Sequence[str], readers: Sequence[Reader], pieces: int
+) -> list[Cut]:
+    """The first histogram has one cell and tells the range. Without a hot key the second is the last."""
+    facts = ", ".join(f"COUNT({name}), MIN({name}), MAX({name})" for name in names)
+    cuts, finer = [], set()
+    for _ in range(_MOST_HISTOGRAMS):
+        cuts = _in_order({*cuts, *finer})
+        placed = f"SELECT {_cell_number(names, cuts)} AS load_cell, {', '.join(names)} FROM ({sql}\n) src"
+        rows = connection.fetch(f"SELECT load_cell, COUNT(*), {facts} FROM ({placed}) placed GROUP BY load_cell")
+        cells = sorted((int(number), int(count), ranges) for number, count, *ranges in rows)
+        # Cuts that end an empty cell are of no use.
+        cuts = [cuts[number] for number, _, _ in cells[:-1]]
+        *up_to_cut, total = accumulate(count for _, count, _ in cells) if cells else [0]
+        finer = {cut for _, count, ranges in cells if count * pieces > total for cut in _across(count, total, ranges, readers)}
+        if not finer:
+            break
+    # Each wanted border goes to the nearest cut.
+    halfway = [(low + high) / 2 for low, high in pairwise(up_to_cut)]
+    return _in_order({cuts[bisect_left(halfway, total * piece / pieces)] for piece in range(1, pieces) if cuts})
+
+
+def _across(count: int, total: int, ranges: Sequence[str | None], readers: Sequence[Reader]) -> Iterator[Cut]:
+    """Evenly spaced cuts through a cell, in the first column that varies within it."""
+    constant, steps = (), max(2, _NEW_CELLS * count // total)
+    # A value such as infinity can't be read, and leaves its cell as it is.
+    with suppress(ValueError, ArithmeticError):
+        for read, (present, *texts) in zip(readers, batched(ranges, 3), strict=True):
+            low, high = (text and read(text) for text in texts)
+            if low != high or 0 < int(present) < count:
+                yield from ((*constant, low + (high - low) * step // steps) for step in range(steps + 1))
+                return
+            constant += (low,)
+
+
+def _in_order(cuts: Iterable[Cut]) -> list[Cut]:
+    return sorted(cuts, key=lambda cut: [*((1,) if value is None else (0, value) for value in cut), (2,)])
+
+
+def _cell_number(columns: Sequence[str], cuts: Sequence[Cut], first: int = 0) -> str:
+    """SQL for the number of cuts that lie before a row, found by bisection."""
+    if not cuts:
+        return str(first)
+    middle = len(cuts) // 2
+    before, after = _cell_number(columns, cuts[:middle], first), _cell_number(columns, cuts[middle + 1 :], first + middle + 1)
+    return f"CASE WHEN {_at_or_before(columns, cuts[middle])} THEN {before} ELSE {after} END"
+
+
 def _at_or_before(columns: Sequence[str], cut: Cut) -> str:
     """A condition that is never unknown, so that its negation holds all other rows."""
-    if not columns:
+    if not cut:
         return "1 = 1"
     name, value, rest = columns[0], cut[0], _at_or_before(columns[1:], cut[1:])
     if value is None:
         return f"{name} IS NOT NULL OR ({rest})"
-    literal = f"{{d '{value}'}}" if isinstance(value, date) else f"{value:f}"
-    return f"{name} IS NOT NULL AND ({name} < {literal} OR ({name} = {literal} AND ({rest})))"
+    bound = f"{name} IS NOT NULL AND {name} <= {sql_literal(value)}"
+    return f"{bound} AND ({name} < {sql_literal(value)} OR ({rest}))" if cut[1:] else bound

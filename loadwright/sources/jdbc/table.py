@@ -1,24 +1,26 @@
 """The write modes on a table of a JDBC database.
 
-Rows never go straight into the table: the executors fill a staging table in parallel, and one
+Rows don't go straight into the table: the executors fill a staging table in parallel, and one
 transaction then moves them over. So a writer that fails commits nothing, and a task that is
-retried doubles nothing.
+retried doubles nothing. Only a login that may do nothing but insert has to go without this.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from loadwright.errors import TableError
-from loadwright.functions.columns import columns, quoted
+from loadwright.functions.columns import any_of, columns, quoted
 from loadwright.operators import merge
 from loadwright.operators.field_map import KeyCondition
+from loadwright.operators.keys import key_ranges
 from loadwright.scratch import Scratch
 from loadwright.sources.jdbc.connection import JdbcConnection
 from loadwright.sources.jdbc.dialects import Transfer, staging_name
-from loadwright.sources.jdbc.scan import scan
+from loadwright.sources.jdbc.scan import scan, sql_literal
 from loadwright.sources.store import Extract, Split, spelled_as_in
 
 _STAGING_ATTEMPTS = 3
@@ -32,10 +34,17 @@ class DatabaseTable:
         self._connection = connection
         self._profile = connection.profile
         self._dialect = connection.dialect
-        self.schema: StructType | None = self._scan().schema if connection.has_table(name) else None
-
-    def read_keys(self, keys: Sequence[str]) -> DataFrame:
-        return self._scan(Split(keys, self._profile.connections)).select(*columns(keys))
+        self.schema = scan(connection, f"SELECT * FROM {name}").schema if connection.has_table(name) else None
+
+    def read_keys(self, keys: Sequence[str], near: DataFrame | None = None) -> DataFrame:
+        ranges = {} if near is None else key_ranges(near, keys)
+        bounds = [
+            "1 = 0" if low is None else f"{name} BETWEEN {sql_literal(low)} AND {sql_literal(high)}"
+            for name, (low, high) in zip(self._identifiers(self.schema, list(ranges)), ranges.values(), strict=True)
+        ]
+        names = ", ".join(self._identifiers(self.schema, keys))
+        query = f"SELECT {names} FROM {self._name} WHERE {' AND '.join(bounds) or '1 = 1'}"
+        return scan(self._connection, query, Split(keys, self._profile.connections)).toDF(*keys)
 
     def greatest(self, name: str) -> str | None:
         (identifier,) = self._identifiers(self.schema, [name])
@@ -51,6 +60,9 @@ class DatabaseTable:
             yield Extract.fetch(rows, self.schema, folder)
 
     def append(self, extract: Extract) -> None:
+        if self._profile.insert_only:
+            self._append_directly(extract)
+            return
         with self._staged(extract) as rows:
             self._connection.change(self._dialect.insert(rows))
 
@@ -69,6 +81,7 @@ class DatabaseTable:
 
     def replace_slices(self, extract: Extract, keys: Sequence[str]) -> int:
         key_names = self._identifiers(extract.rows.schema, keys)
+        self._require_comparable(extract.rows, keys)
         with self._staged(extract) as rows:
             deleted = self._connection.change(self._dialect.delete_slices(rows, key_names))
             self._connection.change(self._dialect.insert(rows))
@@ -76,6 +89,7 @@ class DatabaseTable:
 
     def upsert(self, extract: Extract, keys: Sequence[str], version: str | None = None) -> None:
         key_names = self._identifiers(extract.rows.schema, keys)
+        self._require_comparable(extract.rows, [*keys, version] if version else keys)
         changes = merge.net_changes(extract.rows, keys, extract.listed)
         if self.schema is None:
             self._create(changes.keyed)
@@ -87,8 +101,23 @@ class DatabaseTable:
             for statement in self._dialect.upsert(rows, key_names):
                 self._connection.change(statement)
 
-    def _scan(self, split: Split | None = None) -> DataFrame:
-        return scan(self._connection, f"SELECT * FROM {self._name}", split)
+    def compact(self, near: DataFrame | None = None) -> None:
+        """A database looks after its own files."""
+
+    def _append_directly(self, extract: Extract) -> None:
+        """Each task commits its own rows. So a failed load may leave some, and a task lost just then repeats its own."""
+        if self.schema is None:
+            raise TableError(f"there is no table {self._name}, and profile {self._profile.name} may only insert")
+        extract.require_columns_in(self.schema, self._name)
+        self._write(self._name, extract.rows)
+
+    def _require_comparable(self, rows: DataFrame, names: Sequence[str]) -> None:
+        """Refuse text of which the database would compare only the beginning, and so mistake it for another key."""
+        limit, texts = self._dialect.longest_comparable, _text_columns(rows.select(*columns(names)).schema)
+        if limit and texts:
+            too_long = any_of(F.octet_length(F.encode(text, "UTF-16BE")) > 2 * limit for text in columns(texts))
+            if not rows.where(too_long).isEmpty():
+                raise TableError(f"{self._name} can't be matched by a key of more than {limit} characters")
 
     def _identifiers(self, schema: StructType, names: Sequence[str]) -> list[str]:
         return [self._connection.quote(name) for name in spelled_as_in(schema, names)]

@@ -1,7 +1,7 @@
 """An append-only Parquet table for the few rows at a time that a job writes about itself."""
 
 import io
-import uuid
+import threading
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -10,26 +10,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadwright.folders import Folder
+from loadwright.folders import Folder, OwnFile
+
+FILES_PER_MERGE = 256
 
 
 class Journal:
-    """Its files are written directly: a line costs no Spark job, and a failing cluster can still be reported."""
+    """Its files are written directly: a line costs no Spark job, and a failing cluster can still be reported.
+
+    Once it has written many small files it merges the older half, which leaves readers time for the newer ones.
+    A reader that comes during a merge, or after a crash in one, finds those rows twice.
+    """
 
     def __init__(self, folder: Folder, schema: str):
         self.folder = folder
         self._schema = StructType.fromDDL(schema)
-
-    def append(self, rows: Sequence[Mapping[str, object]], name: str | None = None) -> None:
-        """Add rows as one file. Giving it a ``name`` lets ``has`` find it without a scan."""
-        content = io.BytesIO()
-        pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(self._schema)), content)
-        self.folder.write(f"{name or uuid.uuid4().hex}.parquet", content.getvalue())
-
-    def has(self, name: str) -> bool:
-        """Whether rows were appended under that name."""
-        return self.folder.has(f"{name}.parquet")
+        self._unmerged: list[tuple[OwnFile, pa.Table]] = []
+        self._lock = threading.Lock()
+
+    def append(self, rows: Sequence[Mapping[str, object]]) -> None:
+        """Add rows, which must differ from all others."""
+        table = pa.Table.from_pylist(list(rows), to_arrow_schema(self._schema))
+        with self._lock:
+            self._unmerged.append((self._write(table), table))
+            if len(self._unmerged) >= 2 * FILES_PER_MERGE:
+                files, tables = zip(*self._unmerged[:FILES_PER_MERGE], strict=True)
+                self._write(pa.concat_tables(tables))
+                del self._unmerged[:FILES_PER_MERGE]
+                for file in files:
+                    file.remove()
 
     def read(self) -> DataFrame:
-        """All rows appended so far."""
-        return self.folder.spark.read.schema(self._schema).parquet(self.folder.create().path)
+        """All rows appended so far, each once."""
+        return self.folder.spark.read.schema(self._schema).parquet(self.folder.create().path).distinct()
+
+    def _write(self, table: pa.Table) -> OwnFile:
+        content = io.BytesIO()
+        pq.write_table(table, content)
+        return OwnFile(self.folder, ".parquet", content.getvalue())

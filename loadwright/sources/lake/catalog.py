@@ -6,9 +6,11 @@ or one partition of it, at that folder.
 """
 
 import json
+import uuid
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple, Self
 from urllib.parse import unquote
 
@@ -17,11 +19,12 @@ from pyspark.sql.types import StructType
 
 from loadwright.folders import Folder
 from loadwright.functions.columns import literal, quoted
+from loadwright.sources.store import NULL_PARTITION, spelled_as_in
 
 _AUTO_INCREMENT = "loadwright.auto-increment"
-_ATTACHED = "loadwright.attached"
-# How Spark names the folder of a partition whose value is null or empty.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Its value is in hexadecimal, because Spark blanks out properties that contain words such as "url" or "token".
+_ATTACHMENT = "loadwright.attachment"
+_COMMANDS_AT_ONCE = 16
 
 # The values of the partition columns, as text. A table without partitions has one partition, the empty one.
 type Partition = tuple[str | None, ...]
@@ -35,29 +38,32 @@ class Publication(NamedTuple):
     replaced: Sequence[Partition]
 
 
-def attach_files(spark: SparkSession, name: str, path: str, auto_increment: str | None) -> None:
-    """Make Parquet files known under a table's name. As a view, they are safe from any write."""
-    properties = _properties({_ATTACHED: "true", _AUTO_INCREMENT: auto_increment})
-    spark.sql(f"CREATE VIEW {name} {properties} AS SELECT * FROM parquet.{quoted(path)}")
-
-
-def create_table(
-    name: str, schema: StructType, folder: Folder, partitioned_by: Sequence[str] = (), auto_increment: str | None = None
+def attach_files(
+    name: str, given: Folder, own: Folder, partitioned_by: Sequence[str], auto_increment: str | None
 ) -> None:
-    """Make an external Parquet table of whatever ``folder`` holds."""
-    partitions = f"PARTITIONED BY ({', '.join(map(quoted, partitioned_by))})" if partitioned_by else ""
-    folder.spark.sql(
-        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {partitions}"
-        f" LOCATION {literal(folder.create().path)} {_properties({_AUTO_INCREMENT: auto_increment})}"
-    )
+    """Make a table that points at the ``given`` Parquet file or folder.
+
+    A partitioned folder keeps its partitions. Any other gets those of ``partitioned_by`` with its first copy.
+    """
+    spark = given.spark
+    schema = spark.read.parquet(given.path).schema
+    layout = Layout(spark, name, own.path, _partition_columns(given), auto_increment, given.path)
+    if layout.partitioned_by:
+        folders = layout.partition_folders(given)
+        own.create()
+        layout.create(schema, dict(zip(layout.as_spark_writes(folders, schema), folders.values(), strict=True)))
+        return
+    last = spelled_as_in(schema, partitioned_by)
+    fields = [field for field in schema if field.name not in last] + [schema[name] for name in last]
+    replace(layout, location=given.path, partitioned_by=last).create(StructType(fields))
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored.
 
-    An ``attached`` one is still a view of files that belong to someone else. ``takes_files`` tells
-    whether plain Parquet files can be published in it.
+    ``attached`` is the path of files that belong to someone else; the table may still point at some or all of
+    them. ``takes_files`` tells whether plain Parquet files can be published in it.
     """
 
     spark: SparkSession
@@ -65,7 +71,7 @@ class Layout:
     location: str | None = None
     partitioned_by: Sequence[str] = ()
     auto_increment: str | None = None
-    attached: bool = False
+    attached: str | None = None
     takes_files: bool = True
 
     @classmethod
@@ -73,23 +79,66 @@ class Layout:
         """Look a table or view up in the catalog."""
         facts = _describe(spark, name)
         properties = facts.get("table_properties", {})
-        is_plain_parquet = facts.get("provider", "").lower() == "parquet" and "bucket_columns" not in facts
+        attachment = json.loads(bytes.fromhex(properties[_ATTACHMENT])) if _ATTACHMENT in properties else {}
         return cls(
             spark,
             name,
-            location=facts.get("location"),
-            partitioned_by=facts.get("partition_columns", ()),
+            location=facts.get("location") and Folder(spark, facts["location"]).path,
+            partitioned_by=facts.get("partition_columns") or attachment.get("partitioned_by", ()),
             auto_increment=properties.get(_AUTO_INCREMENT),
-            attached=_ATTACHED in properties,
-            takes_files=is_plain_parquet or _ATTACHED in properties,
+            attached=attachment.get("path"),
+            takes_files=facts.get("provider", "").lower() == "parquet" and "bucket_columns" not in facts,
         )
 
+    @property
+    def awaits_copy(self) -> bool:
+        """Whether the table is still just its attached files, which have no partitions."""
+        return self.attached is not None and self.location == self.attached
+
+    def create(self, schema: StructType, partitions: Mapping[Partition, Folder] | None = None) -> None:
+        """Enter an external Parquet table of this layout in the catalog."""
+        names = () if self.awaits_copy else self.partitioned_by
+        attachment = json.dumps({"path": self.attached, "partitioned_by": list(self.partitioned_by)}).encode().hex()
+        properties = _properties({_AUTO_INCREMENT: self.auto_increment, _ATTACHMENT: self.attached and attachment})
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet"
+            + (f" PARTITIONED BY ({', '.join(map(quoted, names))})" if names else "")
+            + f" LOCATION {literal(self.location)} {properties}"
+        )
+        self._add(partitions or {})
+
     def partitions(self) -> list[Partition]:
-        """All partitions that the table has."""
+        """All partitions that the catalog has."""
         if not self.partitioned_by:
             return [()]
+        if self.awaits_copy:
+            return []
         return [_values_in(path) for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
+    def borrowed(self, among: Iterable[Partition]) -> list[Partition]:
+        """Those of the partitions whose rows still lie in the attached files."""
+        folders = self._folders_of(set(among) & set(self.partitions())) if self.attached else {}
+        return [partition for partition, folder in folders.items() if f"{folder.path}/".startswith(f"{self.attached}/")]
+
+    def partition_folders(self, root: Folder) -> dict[Partition, Folder]:
+        """The partitions that were written under ``root``."""
+        found = {(): root}
+        for _ in self.partitioned_by:
+            found = {
+                values + _values_in(name): folder / name
+                for values, folder in found.items()
+                for name in folder.names()
+                if "=" in name
+            }
+        return found
+
+    def as_spark_writes(self, partitions: Iterable[Partition], schema: StructType) -> list[Partition]:
+        """Partitions that another program named, such as ``month=01``, with each value in its type's own spelling."""
+        types = [schema[name].dataType.simpleString() for name in self.partitioned_by]
+        values = ", ".join(f"string(CAST(given[{place}] AS {kind}))" for place, kind in enumerate(types))
+        listed = f"from_json({literal(json.dumps(list(partitions)))}, 'array<array<string>>')"
+        return list(map(tuple, self.spark.sql(f"SELECT transform({listed}, given -> array({values}))").first()[0]))
+
     def publish(self, staged: Sequence[Folder], replaced: Sequence[Partition]) -> list[Folder]:
         """Carry out a ``Publication``, and return the folders that the table no longer uses.
 
@@ -97,52 +146,55 @@ class Layout:
         """
         arrivals = defaultdict(list)
         for root in staged:
-            for partition, folder in self._partition_folders(root).items():
+            for partition, folder in self.partition_folders(root).items():
                 arrivals[partition].append(folder)
         for place, partition in enumerate(replaced):
             if partition not in arrivals:
-                arrivals[partition].append((staged[0] / f"emptied-{place}").create())
+                arrivals[partition].append((staged[0] / f"_emptied-{place}" / "rows").create())
+        stored, losing = self._folders_of(set(self.partitions()) & set(arrivals)), set(replaced)
 
-        existing, losing, unused = set(self.partitions()), set(replaced), []
-        for partition, folders in arrivals.items():
-            current = self._folder_of(partition) if partition in existing else None
+        def settle(partition: Partition) -> Folder:
+            current, folders = stored.get(partition), arrivals[partition]
             keeps_rows = current is not None and partition not in losing and any(current.names())
             home = current if keeps_rows else folders[0]
             for folder in folders:
                 if folder.path != home.path:
                     folder.move_files_to(home)
-            if current is None:
-                self._add(partition, home)
-            else:
-                # Also where the folder stays the same, since this makes Spark drop its outdated statistics.
+            if current is not None and (current.path != home.path or not partition):
                 self.spark.sql(f"ALTER TABLE {self.name} {self._clause(partition)} SET LOCATION {literal(home.path)}")
-            unused += [folder for folder in (current, *folders) if folder and folder.path != home.path]
+            return home
+
+        with ThreadPoolExecutor(_COMMANDS_AT_ONCE) as pool:
+            homes = dict(zip(arrivals, pool.map(settle, arrivals), strict=True))
+        if self.awaits_copy and self.partitioned_by:
+            self._exchange_for_partitioned(staged[0], homes)
+        else:
+            self._add({partition: home for partition, home in homes.items() if partition not in stored})
+            if self.partitioned_by:
+                # This moves nothing, but makes Spark drop the table's outdated statistics.
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(self.location)}")
         self.spark.catalog.refreshTable(self.name)
-        return unused
+        left = ((partition, folder) for partition in arrivals for folder in (stored.get(partition), *arrivals[partition]))
+        return [folder for partition, folder in left if folder and folder.path != homes[partition].path]
 
-    def _partition_folders(self, root: Folder) -> dict[Partition, Folder]:
-        found = {(): root}
-        for _ in self.partitioned_by:
-            found = {
-                values + _values_in(name): folder / name
-                for values, folder in found.items()
-                for name in folder.names()
-                if "=" in name
-            }
-        return found
+    def _exchange_for_partitioned(self, root: Folder, partitions: Mapping[Partition, Folder]) -> None:
+        """A table can't be given partitions afterwards, so a new one is made and takes its name."""
+        draft_name = f"{self.name.rpartition('.')[0]}.draft_{uuid.uuid4().hex}"
+        draft = replace(self, name=draft_name, location=root.path, attached=None)
+        draft.create(self.spark.table(self.name).schema, partitions)
+        self.spark.sql(f"DROP TABLE {self.name}")
+        self.spark.sql(f"ALTER TABLE {draft_name} RENAME TO {self.name}")
 
-    def _folder_of(self, partition: Partition) -> Folder | None:
-        if partition:
-            return Folder(self.spark, _describe(self.spark, f"{self.name} {self._clause(partition)}")["location"])
-        return None if self.attached else Folder(self.spark, self.location)
+    def _folders_of(self, partitions: set[Partition]) -> dict[Partition, Folder]:
+        def location(partition: Partition) -> str:
+            return _describe(self.spark, f"{self.name} {self._clause(partition)}")["location"] if partition else self.location
 
-    def _add(self, partition: Partition, folder: Folder) -> None:
-        if self.attached:
-            schema = self.spark.table(self.name).schema
-            self.spark.sql(f"DROP VIEW {self.name}")
-            create_table(self.name, schema, folder, auto_increment=self.auto_increment)
-        else:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {self._clause(partition)} LOCATION {literal(folder.path)}")
+        with ThreadPoolExecutor(_COMMANDS_AT_ONCE) as pool:
+            return {partition: Folder(self.spark, path) for partition, path in zip(partitions, pool.map(location, partitions))}
+
+    def _add(self, partitions: Mapping[Partition, Folder]) -> None:
+        if listed := [f"{self._clause(values)} LOCATION {literal(folder.path)}" for values, folder in partitions.items()]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(listed)}")
 
     def _clause(self, partition: Partition) -> str:
         pairs = zip(self.partitioned_by, partition, strict=True)
@@ -160,7 +212,13 @@ def _properties(values: dict[str, str | None]) -> str:
     return f"TBLPROPERTIES ({listed})" if listed else ""
 
 
+def _partition_columns(folder: Folder) -> list[str]:
+    """The columns that a folder's subfolders are named by, outermost first."""
+    first = next(folder.names(), "")
+    return [unquote(first.partition("=")[0]), *_partition_columns(folder / first)] if "=" in first and folder.has(first) else []
+
+
 def _values_in(path: str) -> Partition:
     """The partition that a path such as ``ledger=1/booked_on=2025-01-31`` stands for."""
     values = (part.partition("=")[2] for part in path.split("/"))
-    return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
+    return tuple(None if value == NULL_PARTITION else unquote(value) for value in values)

@@ -4,19 +4,22 @@ import copy
 import json
 import re
 import threading
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.errors import SettingsError, TableError
 from loadwright.folders import Folder, OwnFolder
-from loadwright.functions.columns import literal, quoted
+from loadwright.functions.columns import any_of, literal, quoted
 from loadwright.operators import merge
 from loadwright.sources.lake.catalog import Layout, Publication, attach_files
-from loadwright.sources.lake.statements import RowChange, read_row_change
+from loadwright.sources.lake.statements import RowChange, leading_changes, read_row_change, written_tables
 from loadwright.sources.lake.table import LakeTable
 from loadwright.sources.sql_text import with_qualifier, without_terminator
 from loadwright.sources.store import Split, spelled_as_in
@@ -39,7 +42,7 @@ class Lake:
         self._aliases = list(aliases)
         root = Folder(spark, folder)
         self._staging = OwnFolder(root, "loads")
-        self._receipts = root / "load-receipts"
+        self.receipts = root / "load-receipts"
         self._superseded: dict[str, list[Folder]] = {}
         self._on_staged: Callable[[Publication], None] = self._publish
         if any(root.names()) and not spark.catalog.databaseExists(quoted(database)):
@@ -49,9 +52,16 @@ class Lake:
             )
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(root.path)}")
 
-    def attach(self, name: str, path: str, auto_increment: str | None = None) -> None:
-        """Make a table of a Parquet file or folder, which never changes: the first write makes a copy."""
-        attach_files(self.spark, self._qualified(name), Folder(self.spark, path).path, auto_increment)
+    def attach(
+        self, name: str, path: str, auto_increment: str | None = None, partitioned_by: Sequence[str] = ()
+    ) -> None:
+        """Make a table of a Parquet file or folder, which never changes: a write copies the partitions it touches.
+
+        Files without partitions are copied whole by their first write, into the partitions of ``partitioned_by``.
+        As in any table of Spark, those columns come last.
+        """
+        own = OwnFolder(self._staging, "attached")
+        attach_files(self._qualified(name), Folder(self.spark, path), own, partitioned_by, auto_increment)
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(name))
@@ -79,58 +89,85 @@ class Lake:
         statement = self._without_aliases(statement)
         change = read_row_change(statement)
         if change is None or not Layout.of(self.spark, self._qualified(change.table)).takes_files:
+            for name in filter(self.exists, written_tables(statement)):
+                if Layout.of(self.spark, self._qualified(name)).attached:
+                    LakeTable(self._qualified(name), self._staging, self._publish).detach()
             with self._as_current():
                 self.spark.sql(statement)
         elif change.verb == "insert":
             self._insert(change)
         elif change.verb == "update" or change.condition:
-            self._update_or_delete(change)
+            self._update_or_delete([change])
         else:
             self.table(change.table).truncate()
 
+    def execute_leading(self, statements: Sequence[str]) -> int:
+        """Consecutive updates and deletes of one table are done in one rewrite.
+
+        If that fails, nothing has changed. The first then runs alone, so that an error is its own.
+        """
+        publications, done = [], 0
+        with suppress(PySparkException, Py4JJavaError, TableError):
+            if len(changes := leading_changes(map(self._without_aliases, statements))) > 1:
+                self._staging_only(publications)._update_or_delete(changes)
+                done = len(changes)
+        for publication in publications:
+            self._on_staged(publication)
+        if not done:
+            self.execute(statements[0])
+        return done or 1
+
     def once[T](self, receipt: str, action: Callable[[Self], T]) -> T:
         """The action only stages its rows. They are published once the receipt says where they lie."""
         pending = f"{receipt}.pending"
-        if not self._receipts.has(receipt):
-            if not self._receipts.has(pending):
-                held_back, staging_only = [], copy.copy(self)
-                staging_only._on_staged = held_back.append
-                result = action(staging_only)
-                self._receipts.write(pending, json.dumps({"result": result, "publications": held_back}).encode())
-            for table, staged, replaced in json.loads(self._receipts.read(pending))["publications"]:
+        if not self.receipts.has(receipt):
+            if not self.receipts.has(pending):
+                held_back = []
+                result = action(self._staging_only(held_back))
+                self.receipts.write(pending, json.dumps({"result": result, "publications": held_back}).encode())
+            for table, staged, replaced in json.loads(self.receipts.read(pending))["publications"]:
                 self._publish(Publication(table, staged, [tuple(partition) for partition in replaced]))
-            self._receipts.rename(pending, receipt)
-        return json.loads(self._receipts.read(receipt))["result"]
+            self.receipts.rename(pending, receipt)
+        return json.loads(self.receipts.read(receipt))["result"]
 
     def close(self) -> None:
         """A lake holds no connection."""
 
+    def _staging_only(self, held_back: list[Publication]) -> Self:
+        """This lake, except that it adds its writes to ``held_back`` instead of publishing them."""
+        lake = copy.copy(self)
+        lake._on_staged = held_back.append
+        return lake
+
     def _insert(self, change: RowChange) -> None:
         table = self.table(change.table)
         names = spelled_as_in(table.rows.schema, change.columns) or table.rows.columns
         with table.fetch(self.query(change.query).toDF(*names)) as extract:
             table.append(extract)
 
-    def _update_or_delete(self, change: RowChange) -> None:
-        table = self.table(change.table)
-        condition = F.expr(change.condition or "true")
-        targets = spelled_as_in(table.rows.schema, list(change.assignments))
-        values = dict(zip(targets, map(F.expr, change.assignments.values()), strict=True))
+    def _update_or_delete(self, changes: Sequence[RowChange]) -> None:
+        """A row that no earlier statement has changed is still as stored, so one look finds all that any affects."""
+        table, alias = self.table(changes[0].table), changes[0].alias
+
+        def condition(change: RowChange) -> Column:
+            return F.expr(change.condition or "true")
 
         def named(rows: DataFrame) -> DataFrame:
-            return rows.alias(change.alias) if change.alias else rows
+            return rows.alias(alias) if alias else rows
 
         def affected(rows: DataFrame) -> DataFrame:
             with self._as_current():
-                return named(rows).where(condition)
+                return named(rows).where(any_of(map(condition, changes)))
 
-        def rewritten(rows: DataFrame) -> DataFrame:
+        def changed(rows: DataFrame, change: RowChange) -> DataFrame:
+            targets = spelled_as_in(rows.schema, list(change.assignments))
+            values = dict(zip(targets, map(F.expr, change.assignments.values()), strict=True))
             with self._as_current():
                 if change.verb == "update":
-                    return merge.update_where(named(rows), condition, values)
-                return merge.delete_where(named(rows), condition)
+                    return merge.update_where(named(rows), condition(change), values)
+                return merge.delete_where(named(rows), condition(change))
 
-        table.rewrite(affected, rewritten)
+        table.rewrite(affected, lambda rows: reduce(changed, changes, rows))
 
     def _publish(self, publication: Publication) -> None:
         """A folder that this lake made and replaced stays until the table's next change, for queries under way."""
@@ -147,7 +184,8 @@ class Lake:
         return ".".join(map(quoted, parts if len(parts) > 1 else [self.database, *parts]))
 
     def _without_aliases(self, sql: str) -> str:
-        return with_qualifier(sql, self._aliases, quoted(self.database))
+        own = quoted(self.database)
+        return with_qualifier(sql, self._aliases, own, lambda name: self.spark.catalog.tableExists(f"{own}.{quoted(name)}"))
 
     @contextmanager
     def _as_current(self) -> Iterator[None]:

@@ -2,33 +2,33 @@
 
 An append writes the new rows once and reads nothing. A delete, update or upsert first finds the
 partitions that hold affected rows, reading only the columns that it needs for this, and rewrites
-just those. So a large table should be partitioned by the column that its loads replace it by.
+just those. So a large table should be partitioned by the column that its loads replace it by. A table
+without partitions is rewritten in a single pass.
 """
 
-import json
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.errors import TableError
 from loadwright.folders import Folder, OwnFolder
-from loadwright.functions.columns import all_of, column, columns
+from loadwright.functions.columns import all_of, column, columns, literal, quoted
 from loadwright.operators import merge
 from loadwright.operators.field_map import KeyCondition
 from loadwright.operators.keys import with_key_in, within_range, without_key_in
 from loadwright.operators.merge import ARRIVAL, Transform
 from loadwright.operators.numbering import numbered
-from loadwright.sources.lake.catalog import Layout, Partition, Publication, create_table
-from loadwright.sources.store import Extract, gathered, spelled_as_in
+from loadwright.scratch import write_measured
+from loadwright.sources.lake.catalog import Layout, Partition, Publication
+from loadwright.sources.store import Extract, fit_for_partitions, gathered, spelled_as_in
 
-# The label of the one partition that a table without partition columns has.
-_WHOLE_TABLE = "[]"
 # Up to this many files from each task are cheaper than one more shuffle of the stored rows.
 _FILES_PER_TASK = 8
+_SMALL_FILE_BYTES = 16 << 20
 
 
 class LakeTable:
@@ -45,9 +45,8 @@ class LakeTable:
             self._layout = Layout.of(self._spark, name)
             if not self._layout.takes_files:
                 raise TableError(f"{name} can be read but not loaded: it is not a Parquet table without buckets")
-            if not self._layout.attached:
-                # Spark remembers a table's files, and a rewrite must not miss those that others have added.
-                self._spark.catalog.refreshTable(name)
+            # Spark remembers a table's files, and a rewrite must not miss those that others have added.
+            self._spark.catalog.refreshTable(name)
             self._rows = self._spark.table(name)
 
     @property
@@ -64,13 +63,17 @@ class LakeTable:
     def ensure(self, schema: StructType, partitioned_by: Sequence[str] = (), auto_increment: str | None = None) -> None:
         """Make the table, empty, if it is missing. It numbers new rows that lack its ``auto_increment`` column."""
         if self._rows is None:
-            folder = self._new_folder()
-            create_table(self._name, schema, folder, partitioned_by, auto_increment)
-            self._layout = Layout(self._spark, self._name, folder.path, partitioned_by, auto_increment)
+            location = self._new_folder().create().path
+            self._layout = Layout(self._spark, self._name, location, partitioned_by, auto_increment)
+            self._layout.create(schema)
             self._rows = self._spark.table(self._name)
 
-    def read_keys(self, keys: Sequence[str]) -> DataFrame:
-        return self.rows.select(*columns(keys))
+    def read_keys(self, keys: Sequence[str], near: DataFrame | None = None) -> DataFrame:
+        return (self.rows if near is None else self._rows_near(near, keys)).select(*columns(keys))
+
+    def partitions_with(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions in which ``rows`` belong."""
+        return self._rows_in(self._rows_per_partition(rows)) if self._layout.partitioned_by else self.rows
 
     def greatest(self, name: str) -> str | None:
         return self.rows.agg(F.max(column(name)).cast("string")).first()[0]
@@ -91,7 +94,13 @@ class LakeTable:
 
     def overwrite(self, extract: Extract) -> None:
         self._admit(extract)
-        self._change([self._files_of(extract)], replaced=self._layout.partitions())
+        self._change_all(self._files_of(extract))
+
+    def overwrite_partitions(self, extract: Extract) -> None:
+        """Put the rows in the place of all stored ones of the partitions in which they belong."""
+        self._admit(extract)
+        staged = [self._files_of(extract)]
+        self._change(staged, replaced=self._partitions_under(staged))
 
     def replace(self, extract: Extract, conditions: Sequence[KeyCondition]) -> int:
         self._admit(extract)
@@ -99,9 +108,11 @@ class LakeTable:
 
     def replace_slices(self, extract: Extract, keys: Sequence[str]) -> int:
         self._admit(extract)
-        slices = self.rows.groupBy(self._partition_label().alias("_partition"), *columns(keys))
+        if not self._layout.partitioned_by:
+            return self._exchange_all(without_key_in(self.rows, extract.rows, keys), extract)
+        slices = self._rows_near(extract.rows, keys).groupBy(F.expr(f"{self._label} AS _partition"), *columns(keys))
         replaced = with_key_in(slices.agg(F.count("*").alias("_rows")), extract.rows, keys)
-        touched = dict(replaced.groupBy("_partition").sum("_rows").collect())
+        touched = {tuple(label): rows for label, rows in replaced.groupBy("_partition").sum("_rows").collect()}
         kept = without_key_in(self._rows_in(touched), extract.rows, keys)
         return self._exchange(touched, self._regathered(kept, len(touched)), extract)
 
@@ -109,14 +120,14 @@ class LakeTable:
         self._admit(extract)
         changes = merge.net_changes(self._numbered(extract), keys, extract.listed)
         if not self._layout.partitioned_by:
-            merged = merge.upsert(self.rows, changes, keys, extract.listed, version)
-            self._change([self._write(merged)], replaced=self._layout.partitions())
+            self._change_all(self._write(merge.upsert(self.rows, changes, keys, extract.listed, version)))
             return
-        touched = self._rows_per_partition(with_key_in(within_range(self.rows, extract.rows, keys), extract.rows, keys))
+        near = self._rows_near(extract.rows, keys)
+        touched = self._rows_per_partition(merge.superseded_rows(near, extract.rows, keys, version))
         stored = self._rows_in(touched)
         updated = self._regathered(merge.updated_rows(stored, changes, keys, extract.listed, version), len(touched))
-        inserted = gathered(merge.inserted_rows(stored, changes, keys).to(stored.schema), self._layout.partitioned_by)
-        self._change([self._write(updated.union(inserted))], replaced=_partitions(touched))
+        inserted = gathered(merge.inserted_rows(near, changes, keys).to(stored.schema), self._layout.partitioned_by)
+        self._change([self._write(updated.union(inserted))], replaced=touched)
 
     def delete_by_key(self, conditions: Sequence[KeyCondition]) -> int:
         """Delete the rows that meet all of one or more conditions, and count them."""
@@ -124,35 +135,69 @@ class LakeTable:
 
     def truncate(self) -> None:
         """Delete all rows."""
-        self._change([self._write(self.rows.limit(0))], replaced=self._layout.partitions())
+        self._change_all(self._write(self.rows.limit(0)))
 
-    def rewrite(self, affected: Transform, rewritten: Transform, added: Extract | None = None) -> int:
-        """Pass the partitions that hold ``affected`` rows through ``rewritten``, and count those rows."""
-        touched = self._rows_per_partition(affected(self.rows))
+    def rewrite(self, affected: Transform, rewritten: Transform) -> None:
+        """Pass the partitions that hold ``affected`` rows through ``rewritten``."""
+        touched = self._rows_per_partition(affected(self.rows)) if self._layout.partitioned_by else {(): 0}
         # Built even if nothing is touched, so that a faulty expression fails on any data.
-        return self._exchange(touched, rewritten(self._rows_in(touched)), added)
-
-    def _exchange(self, touched: dict[str, int], kept: DataFrame, added: Extract | None) -> int:
+        self._exchange(touched, rewritten(self._rows_in(touched)), added=None)
+
+    def compact(self, near: DataFrame | None = None, small_files: int = 16) -> None:
+        """Rewrite the partitions with more than so many small files, of all or of those in which ``near`` belongs."""
+        is_placed = near is not None and set(self._layout.partitioned_by) <= set(near.columns)
+        small = (self.partitions_with(near) if is_placed else self.rows).where(f"_metadata.file_size < {_SMALL_FILE_BYTES}")
+        files = small.select(*columns(self._layout.partitioned_by), F.col("_metadata.file_path").alias("_file")).distinct()
+        if crowded := [partition for partition, count in self._rows_per_partition(files).items() if count > small_files]:
+            self._change([self._write(self._rows_in(crowded).hint("rebalance", *self._layout.partitioned_by))], crowded)
+
+    def detach(self) -> None:
+        """Copy the rows that still lie in attached files, so that Spark itself may write to the table."""
+        if self._layout.awaits_copy:
+            self._change_all(self._write(self.rows))
+        elif borrowed := self._layout.borrowed(self._layout.partitions()):
+            self._change([self._write(self._rows_in(borrowed))], borrowed)
+
+    def _exchange(self, touched: dict[Partition, int], kept: DataFrame, added: Extract | None) -> int:
         staged = [self._write(kept)] if touched else []
         if added:
             staged.append(self._files_of(added))
         if staged:
-            self._change(staged, replaced=_partitions(touched))
+            self._change(staged, replaced=touched)
         return sum(touched.values())
 
+    def _exchange_all(self, kept: DataFrame, added: Extract) -> int:
+        """For a table without partitions: the rows that aren't ``kept`` are counted while the others are written."""
+        with self._new_folder() as folder:
+            deleted = self.rows.count() - write_measured(kept, folder.path).row_count
+            self._change([folder.hand_over(), self._files_of(added)], replaced=[()])
+        return deleted
+
     def _delete_by_key(self, conditions: Sequence[KeyCondition], added: Extract | None) -> int:
+        """Looking first is cheap, as the conditions reach the scan, and spares the rewrite if no row meets them."""
         met = all_of(column(name) == F.lit(value) for name, value in conditions)
-        return self.rewrite(lambda rows: rows.where(met), lambda rows: merge.delete_where(rows, met), added)
+        touched = self._rows_per_partition(self.rows.where(met))
+        return self._exchange(touched, merge.delete_where(self._rows_in(touched), met), added)
 
     def _admit(self, extract: Extract) -> None:
         self.ensure(StructType([extract.rows.schema[name] for name in extract.listed]))
         extract.require_columns_in(self.rows.schema, self._name)
 
-    def _change(self, staged: list[str], replaced: list[Partition]) -> None:
-        if self._layout.attached and not replaced:
-            staged, replaced = [self._write(self.rows), *staged], self._layout.partitions()
+    def _change(self, staged: list[str], replaced: Collection[Partition]) -> None:
+        """Publish, along with a copy of any attached rows whose folder would otherwise be changed or left behind."""
+        layout, replaced = self._layout, list(replaced)
+        if layout.awaits_copy and layout.partitioned_by:
+            staged = [*staged, self._write(self.rows.where(f"NOT {self._is_in(replaced)}"))]
+        elif layout.attached and (borrowed := layout.borrowed(self._partitions_under(staged) - set(replaced))):
+            staged, replaced = [self._write(self._rows_in(borrowed)), *staged], [*replaced, *borrowed]
         self._publish(Publication(self._name, staged, replaced))
 
+    def _change_all(self, staged: str) -> None:
+        self._publish(Publication(self._name, [staged], self._layout.partitions()))
+
+    def _partitions_under(self, staged: Sequence[str]) -> set[Partition]:
+        return {partition for path in staged for partition in self._layout.partition_folders(Folder(self._spark, path))}
+
     def _files_of(self, extract: Extract) -> str:
         """A folder with the extract's rows as the table stores them: its own, unless they need numbers."""
         rows = self._numbered(extract)
@@ -166,30 +211,41 @@ class LakeTable:
             return extract.rows
         return numbered(extract.rows, self.rows.schema[counter], first=int(self.greatest(counter) or 0) + 1)
 
-    def _partition_label(self) -> Column:
-        """A row's partition as a JSON array. A filter on it spares Spark the files of all other partitions."""
-        values = [column(name).cast("string") for name in self._layout.partitioned_by]
-        return F.to_json(F.array(*values)) if values else F.lit(_WHOLE_TABLE)
+    @property
+    def _label(self) -> str:
+        """A row's partition in SQL. A filter on it spares Spark the files of all other partitions."""
+        return _texts(map(quoted, self._layout.partitioned_by))
+
+    def _is_in(self, partitions: Collection[Partition]) -> str:
+        listed = ", ".join(_texts(map(literal, partition)) for partition in partitions)
+        return f"{self._label} IN ({listed})" if listed else "false"
 
-    def _rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
+    def _rows_per_partition(self, rows: DataFrame) -> dict[Partition, int]:
         """One entry per partition that has any of the rows, so no more than the catalog itself lists."""
-        return dict(rows.groupBy(self._partition_label()).count().collect())
+        return {tuple(label): count for label, count in rows.groupBy(F.expr(self._label)).count().collect()}
+
+    def _rows_in(self, partitions: Collection[Partition]) -> DataFrame:
+        return self.rows.where(self._is_in(partitions))
 
-    def _rows_in(self, labels: Iterable[str]) -> DataFrame:
-        return self.rows.where(self._partition_label().isin(list(labels)))
+    def _rows_near(self, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that may share a key with ``others``. Where the key decides the partition, no other is read."""
+        decides = set(self._layout.partitioned_by) <= set(spelled_as_in(self.rows.schema, keys))
+        return within_range(self.partitions_with(others) if decides else self.rows, others, keys)
 
     def _regathered(self, joined: DataFrame, partition_count: int) -> DataFrame:
         """A join may scatter each partition over all tasks. With many partitions that would make too many files."""
         return gathered(joined, self._layout.partitioned_by) if partition_count > _FILES_PER_TASK else joined
 
     def _write(self, rows: DataFrame) -> str:
+        names = list(self._layout.partitioned_by)
+        rows = gathered(rows, names) if self._layout.awaits_copy else rows
         with self._new_folder() as folder:
-            rows.write.parquet(folder.path, partitionBy=list(self._layout.partitioned_by) or None)
+            fit_for_partitions(rows, names).write.parquet(folder.path, partitionBy=names or None)
             return folder.hand_over()
 
     def _new_folder(self) -> OwnFolder:
         return OwnFolder(self._staging, "rows-" + re.findall(r"\w+", self._name)[-1])
 
 
-def _partitions(labels: Iterable[str]) -> list[Partition]:
-    return [tuple(json.loads(label)) for label in labels]
+def _texts(expressions: Iterator[str]) -> str:
+    return f"array({', '.join(f'string({expression})' for expression in expressions)})"

@@ -18,9 +18,11 @@ _JDBC_DEFAULTS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNT
 class Profile:
     """How to reach a database.
 
-    ``connections`` is how many a read or a write may open at once. With ``split_by_keys`` every
-    step reads in parallel by its key fields, even if its spec doesn't ask for that. ``options`` go
-    to Spark's JDBC source, such as ``fetchsize``.
+    * ``connections`` is how many a read or a write may open at once.
+    * With ``parallel_reads`` a step reads over several of them even if its spec doesn't ask for that.
+    * ``insert_only`` is for a login that may only read and insert. Nothing is then created or dropped.
+    * Without ``spec_modes`` the family alone decides how a step writes, whatever mode its spec names.
+    * ``options`` go to Spark's JDBC source, such as ``fetchsize``, and ``client_options`` to a Python client.
     """
 
     name: str
@@ -31,8 +33,11 @@ class Profile:
     database: str | None = None
     stated_family: str | None = None
     connections: int = DEFAULT_CONNECTIONS
-    split_by_keys: bool = False
+    parallel_reads: bool = True
+    insert_only: bool = False
+    spec_modes: bool = True
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @property
     def family(self) -> str:

@@ -1,13 +1,14 @@
 """Views of a SQL text that keep every position, so that a pattern can find its clauses safely."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 _QUOTED_NAME = r"`[^`]*`"
 _ENCLOSED = re.compile(
     rf"""(?P<name>{_QUOTED_NAME})|(?P<string>'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|--[^\n]*|/\*.*?\*/""", re.DOTALL
 )
-_QUALIFIER = re.compile(r"(?<![\w.`])`?(\w+)`?(?=\.)")
+_FIRST_NAME = re.compile(r"(?<![\w.`])`?(\w+)`?(?P<next>\.`?(\w*))?")
+_BEFORE_NEW_TABLE = re.compile(r"\b(TABLE|VIEW|EXISTS|TO)\s+\Z", re.IGNORECASE)
 
 
 def without_literals(sql: str) -> str:
@@ -36,10 +37,16 @@ def without_terminator(sql: str) -> str:
     return sql[: len(code) - 1] if code.endswith(";") else sql
 
 
-def with_qualifier(sql: str, old_names: Iterable[str], new_name: str) -> str:
-    """The text with ``new_name`` wherever one of ``old_names``, in any case, stands before a dot."""
-    wanted = {name.lower() for name in old_names}
-    for found in reversed(list(_QUALIFIER.finditer(without_literals(sql)))):
-        if found[1].lower() in wanted:
-            sql = sql[: found.start()] + new_name + sql[found.end() :]
+def with_qualifier(sql: str, old_names: Iterable[str], new_name: str, is_table: Callable[[str], bool]) -> str:
+    """The text with ``new_name`` wherever one of ``old_names``, in any case, qualifies a table.
+
+    A name that also stands alone in the text may be the alias of a table. It is then only taken for a
+    database before a table that exists or is being defined.
+    """
+    code, wanted = without_literals(sql), {name.lower() for name in old_names}
+    uses = [found for found in _FIRST_NAME.finditer(code) if found[1].lower() in wanted]
+    alone = {found[1].lower() for found in uses if not found["next"]}
+    for found in reversed([found for found in uses if found[3]]):
+        if found[1].lower() not in alone or _BEFORE_NEW_TABLE.search(code, 0, found.start()) or is_table(found[3]):
+            sql = sql[: found.start()] + new_name + sql[found.start("next") :]
     return sql

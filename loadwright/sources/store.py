@@ -6,9 +6,9 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StructType
+from pyspark.sql.types import NullType, StringType, StructType
 
 from loadwright.errors import TableError
 from loadwright.folders import OwnFolder
@@ -17,16 +17,21 @@ from loadwright.operators.field_map import KeyCondition
 from loadwright.operators.merge import ARRIVAL
 from loadwright.scratch import write_measured
 
+# How Spark names the folder of a partition whose value is null or empty.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Split:
-    """Read a query in ``pieces`` of even size, divided by ``columns``.
+    """Read a query in ``pieces`` of about even size, divided by ``columns``.
 
-    Later columns divide the rows that agree in the earlier ones, such as those of a hot key.
+    Later columns divide the rows that agree in the earlier ones, such as those of a hot key. Unless the split
+    ``is_fixed`` to these columns, those that the result lacks are passed over and its own others follow.
     """
 
     columns: Sequence[str]
     pieces: int
+    is_fixed: bool = True
 
 
 @dataclass(frozen=True)
@@ -43,8 +48,10 @@ class Extract:
     ) -> Self:
         """Run the source into ``folder``, with the spelling, the types and the partitions of the ``target``."""
         rows = conformed(rows, target)
-        unfed = {name: F.lit(None).cast(target[name].dataType) for name in partitioned_by if name not in rows.columns}
-        written = write_measured(gathered(rows.withColumns(unfed), partitioned_by), folder.path, partitioned_by)
+        lacking = [field for field in target if field.name not in rows.columns] if partitioned_by else []
+        unfed = {field.name: F.lit(None).cast(field.dataType) for field in lacking}
+        placed = gathered(fit_for_partitions(rows.withColumns(unfed), partitioned_by), partitioned_by)
+        written = write_measured(placed, folder.path, partitioned_by)
         return cls(written.rows.drop(*unfed), written.row_count, folder)
 
     @property
@@ -77,6 +84,17 @@ def gathered(rows: DataFrame, partitioned_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partitioned_by) if partitioned_by else rows
 
 
+def fit_for_partitions(rows: DataFrame, partitioned_by: Sequence[str]) -> DataFrame:
+    """Make a write fail on partition values that would be read back as null, such as empty text."""
+
+    def checked(name: str) -> Column:
+        refusal = F.raise_error(f"the partition column {name} can't hold empty text or {NULL_PARTITION}")
+        return F.when(column(name).isin("", NULL_PARTITION), refusal).otherwise(column(name))
+
+    names = spelled_as_in(rows.schema, partitioned_by)
+    return rows.withColumns({name: checked(name) for name in names if isinstance(rows.schema[name].dataType, StringType)})
+
+
 def spelled_as_in(schema: StructType, names: Sequence[str]) -> list[str]:
     """``names`` as the schema spells them, matched ignoring case."""
     spelling = {name.lower(): name for name in schema.names}
@@ -99,8 +117,8 @@ class Table(Protocol):
 
     schema: StructType | None
 
-    def read_keys(self, keys: Sequence[str]) -> DataFrame:
-        """The key columns of all rows, read in parallel."""
+    def read_keys(self, keys: Sequence[str], near: DataFrame | None = None) -> DataFrame:
+        """The key columns, read in parallel: of all rows, or at least of all that share a key with ``near``."""
 
     def greatest(self, name: str) -> str | None:
         """A column's greatest value as text, or None if it has no value."""
@@ -126,6 +144,9 @@ class Table(Protocol):
     def upsert(self, extract: Extract, keys: Sequence[str], version: str | None = None) -> None:
         """Update the stored rows whose key comes again and insert the rest, in ``ARRIVAL`` order."""
 
+    def compact(self, near: DataFrame | None = None) -> None:
+        """Merge what many small writes have left: everywhere, or at least where the rows of ``near`` belong."""
+
 
 class Store(Protocol):
     """A set of named tables."""
@@ -136,6 +157,9 @@ class Store(Protocol):
     def execute(self, statement: str) -> None:
         """Run a statement in the store's own dialect."""
 
+    def execute_leading(self, statements: Sequence[str]) -> int:
+        """Run the first statement, along with any next ones that are cheaper to run with it. Return how many."""
+
     def exists(self, name: str) -> bool:
         """Whether the table is there."""
 

@@ -1,121 +1,120 @@
 """The upsert as an output format, for Spark programs that use no job specs::
 
-    spark.dataSource.register(UpsertFormat)
-    rows.write.format("upsert").mode("append").options(
-        client="psycopg", connect='{"dbname": "mart"}', family="postgre", table="accounts", keys="account_id"
-    ).save()
+    rows.write.format("upsert").options(table="accounts", keys="account_id").save(mode="append")
 
-A Python data source can't use JDBC, so ``client`` names a DB-API module that the executors have,
-and ``connect`` holds the arguments of its ``connect`` function as JSON. Columns named in
-``auto_increment`` are left to the database, and rows that are null throughout are skipped.
+A ``Loader`` registers it for the profile in its setting ``upsert.profile``, so a write names no address or
+login. Columns listed in the option ``auto_increment`` are left to the database, and rows that are null
+throughout are skipped. Of a repeated key the DataFrame's last row wins.
 
-Each task fills a staging table of its own, and one transaction takes over those of the tasks that
-succeeded, in the order of their partitions. So of a repeated key the DataFrame's last row wins.
+All tasks fill one staging table, each over one connection, and mark their rows with their attempt. When
+all have succeeded, one statement takes over the rows of the attempts that count. So a write that fails
+changes nothing, and a task that ran twice doubles nothing.
 """
 
-import importlib
-import json
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
 from dataclasses import dataclass
-from itertools import count
+from itertools import batched, count
 
 import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-from loadwright.errors import SpecError
-from loadwright.operators.merge import ARRIVAL
-from loadwright.sources.jdbc.dialects import Transfer, family_dialect, staging_name
+from loadwright.errors import SpecError, TableError
+from loadwright.shipping import ship_library
+from loadwright.sources.jdbc.dialects import Transfer, staging_name
+from loadwright.sources.profiles import Profile
+from loadwright.sources.python_clients import PythonClient
+
+# What the staging table has besides the written columns.
+_MARKS = {"load_attempt": "CAST('' AS CHAR(32))", "load_task": "CAST(0 AS DECIMAL(18))", "load_row": "CAST(0 AS DECIMAL(18))"}
 
-_REQUIRED_OPTIONS = ("client", "connect", "table", "keys")
-# How each DB-API parameter style marks the value at a place, counted from 1.
-_MARKERS = {"qmark": "?", "format": "%s", "pyformat": "%s", "numeric": ":{place}", "named": ":{place}"}
 
+def register_upsert_format(spark: SparkSession, profile: Profile) -> None:
+    """Let the session's writes name the format ``upsert``, which then leads to the profile's database."""
+    client = PythonClient.of(profile)
 
-class UpsertFormat(DataSource):
-    """The data source to register with a session."""
+    class UpsertFormat(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "upsert"
 
-    @classmethod
-    def name(cls) -> str:
-        return "upsert"
+        def writer(self, schema: StructType, overwrite: bool) -> UpsertWriter:
+            if overwrite:
+                raise SpecError("an upsert keeps the stored rows, so its save mode must be append")
+            if missing := [name for name in ("table", "keys") if name not in self.options]:
+                raise SpecError(f"the upsert format needs the option {', '.join(missing)}")
+            return UpsertWriter(client, profile.full_name(self.options["table"]), self.options, schema.names)
 
-    def writer(self, schema: StructType, overwrite: bool) -> "UpsertWriter":
-        if overwrite:
-            raise SpecError("an upsert keeps the stored rows, so its save mode must be append")
-        return UpsertWriter(self.options, schema.names)
+    ship_library(spark)
+    spark.dataSource.register(UpsertFormat)
 
 
 @dataclass
 class Staged(WriterCommitMessage):
-    """The staging table that a task has filled."""
+    """The mark on the rows that one attempt of a task has staged."""
 
-    staging: str
+    attempt: str
 
 
 class UpsertWriter(DataSourceArrowWriter):
-    """Stages rows on the executors, and publishes them when the whole write has succeeded."""
+    """Makes the staging table, has the executors fill it, and publishes it when the whole write has succeeded."""
 
-    def __init__(self, options: Mapping[str, str], names: Sequence[str]):
-        if missing := [name for name in _REQUIRED_OPTIONS if name not in options]:
-            raise SpecError(f"the upsert format needs the option {', '.join(missing)}")
-        self._client, self._arguments = options["client"], json.loads(options["connect"])
-        self._table, self._dialect = options["table"], family_dialect(options.get("family"))
+    def __init__(self, client: PythonClient, table: str, options: Mapping[str, str], names: Sequence[str]):
+        self._client, self._table, self._staging = client, table, staging_name(table)
         counters, keys = _names_in(options.get("auto_increment", "")), _names_in(options["keys"])
-        self._columns = [name for name in names if name.lower() not in counters]
-        self._keys = [name for name in self._columns if name.lower() in keys]
-        if len(self._keys) != len(keys):
+        self._written = [name for name in names if name.lower() not in counters]
+        if not keys <= set(map(str.lower, self._written)):
             raise SpecError(f"the rows lack one of the key columns {options['keys']}")
+        with client.transaction() as cursor:
+            cursor.execute(f"SELECT * FROM {table} WHERE 1 = 0")
+            stored = {name.lower(): client.quote(name) for name, *_ in cursor.description}
+            if unknown := [name for name in self._written if name.lower() not in stored]:
+                raise TableError(f"table {table} has no column {', '.join(unknown)}")
+            self._columns = [stored[name.lower()] for name in self._written]
+            self._keys = [stored[name] for name in sorted(keys)]
+            marks = [f"{value} AS {name}" for name, value in _MARKS.items()]
+            cursor.execute(client.dialect.create_staging(self._staging, table, [*self._columns, *marks]))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Staged:
-        staged = Staged(staging_name(self._table))
-        columns = [*self._columns, f"CAST(0 AS DECIMAL(18)) AS {ARRIVAL}"]
-        with self._transaction() as cursor:
-            cursor.execute(self._dialect.create_staging(staged.staging, self._table, columns))
-        try:
-            self._fill(staged.staging, iterator)
-        except Exception:
-            self._drop([staged])
-            raise
-        return staged
+        attempt, task, places = uuid.uuid4().hex, TaskContext.get().partitionId(), count()
+        insert = f"INSERT INTO {self._staging} VALUES ({self._client.markers(len(self._columns) + len(_MARKS))})"
+        with self._client.transaction() as cursor:
+            for batch in iterator:
+                rows = zip(*(self._values(batch[name]) for name in self._written), strict=True)
+                cursor.executemany(insert, [(*row, attempt, task, next(places)) for row in rows if row.count(None) < len(row)])
+        return Staged(attempt)
 
     def commit(self, messages: list[Staged | None]) -> None:
-        with self._transaction() as cursor:
-            for staging in _staging_tables(messages):
-                rows = Transfer(self._table, staging, {name: f"{staging}.{name}" for name in self._columns})
-                for statement in self._dialect.upsert(rows, self._keys):
-                    cursor.execute(statement)
-        self._drop(messages)
+        rows = Transfer(self._table, "staged", self._columns, query=self._last_of_each_key(messages))
+        with self._client.transaction() as cursor:
+            for statement in self._client.dialect.upsert(rows, self._keys):
+                cursor.execute(statement)
+        self._drop_staging()
 
     def abort(self, messages: list[Staged | None]) -> None:
-        self._drop(messages)
-
-    def _fill(self, staging: str, batches: Iterator[pa.RecordBatch]) -> None:
-        marker, arrivals = _MARKERS[importlib.import_module(self._client).paramstyle], count()
-        markers = ", ".join(marker.format(place=place) for place, _ in enumerate([*self._columns, ARRIVAL], start=1))
-        with self._transaction() as cursor:
-            for batch in batches:
-                rows = zip(*(batch[name].to_pylist() for name in self._columns), strict=True)
-                kept = [(*row, next(arrivals)) for row in rows if row.count(None) < len(row)]
-                cursor.executemany(f"INSERT INTO {staging} VALUES ({markers})", kept)
-            cursor.execute(self._dialect.discard_superseded(staging, self._keys, ARRIVAL))
-
-    def _drop(self, messages: list[Staged | None]) -> None:
-        with self._transaction() as cursor:
-            for staging in _staging_tables(messages):
-                cursor.execute(f"DROP TABLE {staging}")
-
-    @contextmanager
-    def _transaction(self) -> Iterator:
-        """Closing a connection undoes whatever wasn't committed."""
-        with closing(importlib.import_module(self._client).connect(**self._arguments)) as connection:
-            yield connection.cursor()
-            connection.commit()
+        self._drop_staging()
 
+    def _values(self, column: pa.Array) -> list:
+        """Decimals go as text, which every client can send and every database reads exactly."""
+        return (column.cast(pa.string()) if pa.types.is_decimal(column.type) else column).to_pylist()
 
-def _names_in(listed: str) -> set[str]:
-    return {name.strip().lower() for name in listed.split(",")}
+    def _last_of_each_key(self, messages: list[Staged | None]) -> str:
+        # Some databases take no more than 1,000 values in a list.
+        attempts = batched((f"'{message.attempt}'" for message in messages if message), 1000)
+        counted = " OR ".join(["1 = 0", *(f"load_attempt IN ({', '.join(some)})" for some in attempts)])
+        names = ", ".join(self._columns)
+        place = f"ROW_NUMBER() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY load_task DESC, load_row DESC)"
+        kept = " OR ".join(["load_place = 1", *(f"{key} IS NULL" for key in self._keys)])
+        ranked = f"SELECT {names}, {place} AS load_place FROM {self._staging} WHERE {counted}"
+        return f"SELECT {names} FROM ({ranked}) ranked WHERE {kept}"
+
+    def _drop_staging(self) -> None:
+        with self._client.transaction() as cursor:
+            cursor.execute(f"DROP TABLE {self._staging}")
 
 
-def _staging_tables(messages: list[Staged | None]) -> list[str]:
-    return [message.staging for message in messages if message]
+def _names_in(listed: str) -> set[str]:
+    return {name.strip().lower() for name in listed.split(",")}

@@ -5,19 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+_BATCHES_PER_COMPACTION = 32
+
+
+def is_time_to_compact(batch_id: int) -> bool:
+    """Whether a stream should now merge the small files that its batches have appended."""
+    return (batch_id + 1) % _BATCHES_PER_COMPACTION == 0
+
 
 def for_each_batch(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, int], object],
-    checkpoint: str,
-    every_minutes: float | None = None,
-    output_mode: str = "append",
+    rows: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, every_minutes: float | None = None
 ) -> StreamingQuery:
     """Run a batch every so many minutes or, without an interval, catch up and then end.
 
     After a restart Spark may hand over the last batch again, so ``handle`` must not mind that.
     """
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
     if every_minutes is None:
         writer = writer.trigger(availableNow=True)
     else:

@@ -2,6 +2,9 @@
 
 A watermark would have to drop late rows, and state without one would grow as large as the table.
 So the stored table itself tells what has been seen. That also makes a repeated batch harmless.
+
+A batch costs no more as the table grows if the table is partitioned by a range of its key, and that
+partition column is named among the keys: only the ranges that the batch holds are then read.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,18 +16,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.loader import Loader
-from loadwright.operators.control_records import RECORD_ID, is_job
+from loadwright.operators.control_records import OFFSET_RANGE, RECORD_ID, is_job
 from loadwright.operators.field_map import FieldMap
-from loadwright.operators.keys import unseen_rows
+from loadwright.operators.keys import missing_rows
 from loadwright.operators.spec_tables import with_quarantine_reason
 from loadwright.plans.load import Load, Mode, Note
 from loadwright.plans.runner import error_text
 from loadwright.scratch import Scratch
 from loadwright.sources.store import Store
-from loadwright.streaming.batches import for_each_batch
+from loadwright.streaming.batches import for_each_batch, is_time_to_compact
+from loadwright.streaming.tallies import SLICE
 
 ACCEPTED_TABLE = "accepted_jobs"
 QUARANTINE_TABLE = "quarantined_jobs"
+# The key of a table of records that have passed through ``with_offset_range``.
+RANGED_RECORD_ID = (*RECORD_ID, SLICE)
+
+
+def with_offset_range(records: DataFrame) -> DataFrame:
+    """Add the column by which a table of records is partitioned."""
+    return records.withColumn(SLICE, F.expr(OFFSET_RANGE))
 
 
 def append_continuously(
@@ -39,10 +50,11 @@ def append_continuously(
     target = target or loader.lake
 
     def append(batch: DataFrame, note: Note) -> None:
-        stored = target.read(table) if target.exists(table) else None
-        Load(table).from_rows(unseen_rows(batch, stored, keys), target, note)
+        opened = target.table(table)
+        stored = None if opened.schema is None else opened.read_keys(keys, near=batch)
+        Load(table).from_rows(missing_rows(batch, stored, keys), target, note)
 
-    return _start_logged(loader, rows, table, target, append, every_minutes)
+    return _start_logged(loader, rows, Load(table), target, append, every_minutes)
 
 
 def upsert_continuously(
@@ -58,30 +70,34 @@ def upsert_continuously(
     target = target or loader.lake
     load = Load(table, Mode.UPSERT, fields, version=version)
     return _start_logged(
-        loader, rows, table, target, lambda batch, note: load.from_rows(batch, target, note), every_minutes
+        loader, rows, load, target, lambda batch, note: load.from_rows(batch, target, note), every_minutes
     )
 
 
 def screen_job_records(loader: Loader, records: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
     """Put each job record into the lake's accepted table or, with a reason, into its quarantine table."""
-    lake = loader.lake
-    lake.table(ACCEPTED_TABLE).ensure(records.schema)
-    lake.table(QUARANTINE_TABLE).ensure(records.withColumn("reason", F.lit("")).schema)
+    lake, jobs = loader.lake, with_offset_range(records.where(is_job()))
+    lake.table(ACCEPTED_TABLE).ensure(jobs.schema, [SLICE])
+    lake.table(QUARANTINE_TABLE).ensure(jobs.withColumn("reason", F.lit("")).schema, [SLICE])
 
     def screen(batch: DataFrame, batch_id: int) -> None:
-        stored = lake.read(ACCEPTED_TABLE).unionByName(lake.read(QUARANTINE_TABLE).drop("reason"))
+        tables = ACCEPTED_TABLE, QUARANTINE_TABLE
+        accepted, quarantined = (lake.table(name).read_keys(RANGED_RECORD_ID, near=batch) for name in tables)
+        new = missing_rows(batch, accepted.union(quarantined), RANGED_RECORD_ID)
         with Scratch(loader.spark) as scratch:
-            judged = scratch.keep(with_quarantine_reason(unseen_rows(batch, stored, RECORD_ID))).rows
+            judged = scratch.keep(with_quarantine_reason(new)).rows
             Load(ACCEPTED_TABLE).from_rows(judged.where("reason IS NULL").drop("reason"), lake)
             Load(QUARANTINE_TABLE).from_rows(judged.where("reason IS NOT NULL"), lake)
+        for name in tables if is_time_to_compact(batch_id) else ():
+            lake.table(name).compact(batch)
 
-    return for_each_batch(records.where(is_job()), screen, loader.checkpoint(ACCEPTED_TABLE), every_minutes)
+    return for_each_batch(jobs, screen, loader.checkpoint(ACCEPTED_TABLE), every_minutes)
 
 
 def _start_logged(
     loader: Loader,
     rows: DataFrame,
-    table: str,
+    load: Load,
     target: Store,
     load_batch: Callable[[DataFrame, Note], object],
     every_minutes: float | None,
@@ -89,14 +105,16 @@ def _start_logged(
     """Log each batch as a run of one step, under the table's name as its process id."""
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        run = loader.log.open_run(table)
+        run = loader.log.open_run(load.table)
         run.note("start")
         try:
             with closing(target):
                 load_batch(batch, partial(run.note, step=0))
+                if is_time_to_compact(batch_id) and target.exists(load.table):
+                    target.table(load.table).compact(load.fields.apply(batch))
         except Exception as error:
             run.note("failure", error=error_text(error))
             raise
         run.note("success")
 
-    return for_each_batch(rows, run_batch, loader.checkpoint(table), every_minutes)
+    return for_each_batch(rows, run_batch, loader.checkpoint(load.table), every_minutes)

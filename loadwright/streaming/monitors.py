@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.functions import log_lines
 from loadwright.loader import Loader
-from loadwright.operators.control_records import RECORD_ID, is_job, with_batch_start
-from loadwright.streaming.batches import for_each_batch
+from loadwright.operators.control_records import OFFSET_RANGE, RECORD_ID, is_job, with_batch_start
 from loadwright.streaming.tallies import Tally
 
 BATCH_COUNTS_TABLE = "batch_counts"
@@ -24,34 +23,28 @@ _MILESTONES = (
 
 def count_batches(loader: Loader, records: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
     """Keep the number of records and of jobs sent in each calendar minute."""
-    tally = Tally(BATCH_COUNTS_TABLE, _record_marks, _record_figures, _totals_per_minute)
+    day = "date(batch_start)"
+    tally = Tally(BATCH_COUNTS_TABLE, _record_marks, _record_figures, _totals_per_minute, day, day)
     return tally.follow(loader, records, every_minutes)
 
 
-def track_processes(loader: Loader, lines: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
-    """Keep each process's status, and how often and when last it started, succeeded and failed."""
-    tally = Tally(PROCESS_STATUS_TABLE, _milestones, _process_figures, _totals_per_process)
-    return tally.follow(loader, lines.where("process_id IS NOT NULL"), every_minutes)
-
-
-def track_offsets(loader: Loader, records: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
-    """Keep each partition's resume offset, with counts of redelivered records and skipped offsets.
+def track_processes(
+    loader: Loader, lines: DataFrame, every_minutes: float | None = None, buckets: int = 64
+) -> StreamingQuery:
+    """Keep each process's status, and how often and when last it started, succeeded and failed.
 
-    The stream's state is one bitmap for every 32,768 offsets: setting a bit twice changes nothing,
-    and a busy partition spreads over many bitmaps.
+    Processes are dealt to ``buckets`` partitions, of which a batch rewrites those of its own processes. A table
+    must keep the number that it began with.
     """
-    blocks = records.groupBy("partition_no", F.bitmap_bucket_number("msg_offset").alias("block")).agg(
-        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("msg_offset"))).alias("records"),
-        F.count("*").alias("deliveries"),
-        F.min("msg_offset").alias("lowest"),
-        F.max("msg_offset").alias("highest"),
-    )
+    slices = "date(as_on)", f"pmod(hash(process_id), {buckets})"
+    tally = Tally(PROCESS_STATUS_TABLE, _milestones, _process_figures, _totals_per_process, *slices)
+    return tally.follow(loader, lines.where("process_id IS NOT NULL"), every_minutes)
 
-    def save(all_blocks: DataFrame, batch_id: int) -> None:
-        loader.lake.save(OFFSET_PROGRESS_TABLE, _progress_per_partition(all_blocks))
 
-    loader.lake.table(OFFSET_PROGRESS_TABLE).ensure(_progress_per_partition(blocks).schema)
-    return for_each_batch(blocks, save, loader.checkpoint(OFFSET_PROGRESS_TABLE), every_minutes, "complete")
+def track_offsets(loader: Loader, records: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
+    """Keep each partition's resume offset, with counts of redelivered records and skipped offsets."""
+    tally = Tally(OFFSET_PROGRESS_TABLE, _offsets, _offset_figures, _progress_per_partition, OFFSET_RANGE, "partition_no")
+    return tally.follow(loader, records, every_minutes)
 
 
 def _record_marks(records: DataFrame) -> DataFrame:
@@ -96,11 +89,23 @@ def _totals_per_process(figures: DataFrame) -> DataFrame:
     )
 
 
-def _progress_per_partition(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy("partition_no").agg(
-        F.expr("min(lowest) AS first_offset"),
-        F.expr("max(highest) + 1 AS next_offset"),
-        F.expr("sum(records) AS record_count"),
-        F.expr("sum(deliveries - records) AS redelivered"),
-        F.expr("max(highest) + 1 - min(lowest) - sum(records) AS skipped_offsets"),
+def _offsets(records: DataFrame) -> DataFrame:
+    return records.select(*RECORD_ID)
+
+
+def _offset_figures(new_offsets: DataFrame, records: DataFrame) -> DataFrame:
+    """Every delivery counts as a redelivery, and each new offset takes one back."""
+    firsts = new_offsets.selectExpr(
+        "partition_no", "msg_offset AS first_offset", "msg_offset + 1 AS next_offset", "1L AS record_count", "-1L AS redelivered"
+    )
+    return firsts.unionByName(records.selectExpr("partition_no", "1L AS redelivered"), allowMissingColumns=True)
+
+
+def _progress_per_partition(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("partition_no").agg(
+        F.expr("min(first_offset) AS first_offset"),
+        F.expr("max(next_offset) AS next_offset"),
+        F.expr("sum(record_count) AS record_count"),
+        F.expr("sum(redelivered) AS redelivered"),
+        F.expr("max(next_offset) - min(first_offset) - sum(record_count) AS skipped_offsets"),
     )

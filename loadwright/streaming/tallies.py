@@ -1,8 +1,8 @@
 """Running totals over a stream in which equal rows count once, however late they come again.
 
 No row may be dropped for being late, so there is no watermark by which Spark could let go of a
-stream's state. The rows counted so far lie in a table instead. A batch reads only its own range of
-times and offsets from it, and adds what is new to the totals rather than counting the past again.
+stream's state. The rows counted so far lie in a table instead. Both it and the totals are partitioned,
+so a batch reads only the partitions of its own rows and rewrites only the totals beside those it changes.
 """
 
 from collections.abc import Callable
@@ -10,14 +10,18 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.loader import Loader
-from loadwright.operators.keys import unseen_rows
+from loadwright.operators.keys import missing_rows
 from loadwright.operators.merge import Transform
 from loadwright.sources.lake import Lake
 from loadwright.sources.store import receipt_for
-from loadwright.streaming.batches import for_each_batch
+from loadwright.streaming.batches import for_each_batch, is_time_to_compact
+
+# The partition column of the tables that streams keep.
+SLICE = "slice"
 
 
 @dataclass(frozen=True)
@@ -27,23 +31,28 @@ class Tally:
     * ``counted`` picks the rows that must count once, cut down to non-null columns that identify them.
     * ``figures`` turns the new ones among those, and the whole batch, into rows to be added up.
     * ``total`` adds such rows up, along with the table's own.
+    * ``counted_slice`` and ``total_slice`` are SQL for the partition of a counted row and of a total's key.
     """
 
     table: str
     counted: Transform
     figures: Callable[[DataFrame, DataFrame], DataFrame]
     total: Transform
+    counted_slice: str
+    total_slice: str
 
     def follow(self, loader: Loader, rows: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
         """Start a stream that keeps the table current. A batch that Spark hands over again adds nothing."""
-        lake, counted = loader.lake, self.counted(rows)
-        lake.table(self._seen_table).ensure(counted.schema)
-        lake.table(self.table).ensure(self.total(self.figures(counted, rows)).schema)
+        lake, marks = loader.lake, self._marks(rows)
+        lake.table(self._seen_table).ensure(marks.schema, [SLICE])
+        lake.table(self.table).ensure(self._placed(self.total(self.figures(marks, rows))).schema, [SLICE])
 
         def add_once(batch: DataFrame, batch_id: int) -> None:
             # A stream that has lost its checkpoint numbers its batches from 0 again, but under a new id.
             stream_id = loader.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             lake.once(receipt_for(self.table, stream_id, batch_id), partial(self._add, batch))
+            if is_time_to_compact(batch_id):
+                lake.table(self._seen_table).compact(self._marks(batch))
 
         return for_each_batch(rows, add_once, loader.checkpoint(self.table), every_minutes)
 
@@ -51,10 +60,18 @@ class Tally:
     def _seen_table(self) -> str:
         return f"{self.table}_seen"
 
+    def _marks(self, rows: DataFrame) -> DataFrame:
+        return self.counted(rows).withColumn(SLICE, F.expr(self.counted_slice))
+
+    def _placed(self, totals: DataFrame) -> DataFrame:
+        return totals.withColumn(SLICE, F.expr(self.total_slice))
+
     def _add(self, batch: DataFrame, lake: Lake) -> None:
-        seen, counted = lake.table(self._seen_table), self.counted(batch)
-        with seen.fetch(unseen_rows(counted, seen.rows, counted.columns)) as new:
-            addends = lake.read(self.table).unionByName(self.figures(new.rows, batch), allowMissingColumns=True)
-            lake.save(self.table, self.total(addends))
+        seen, totals, marks = lake.table(self._seen_table), lake.table(self.table), self._marks(batch)
+        with seen.fetch(missing_rows(marks, seen.read_keys(marks.columns, marks), marks.columns)) as new:
+            figures = self._placed(self.figures(new.rows, batch))
+            addends = totals.partitions_with(figures).unionByName(figures, allowMissingColumns=True)
+            with totals.fetch(self._placed(self.total(addends))) as changed:
+                totals.overwrite_partitions(changed)
             if new.count:
                 seen.append(new)
