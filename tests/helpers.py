@@ -102,6 +102,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans of a plan without shuffles deliver before any filter."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}

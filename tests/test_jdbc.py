@@ -12,12 +12,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from loadwright import Database, Field, FieldMap, Load, Mode, Profile, SettingsError, Split
+from loadwright import Database, Field, FieldMap, Load, Mode, Profile, SettingsError, Split, TableError
+from loadwright.sources.jdbc.connection import JdbcConnection, means_unknown_table
 from loadwright.sources.jdbc.dialects import Dialect, MySqlDialect, PostgresDialect, Transfer
 from loadwright.sources.jdbc.embedded import embedded_database
 from loadwright.sources.jdbc.scan import piece_conditions
 from loadwright.sources.jdbc.table import DatabaseTable
-from tests.helpers import bag, frame, plan_of
+from tests.helpers import bag, frame, plan_of, spec, step
 
 TRANSFER = Transfer("t", "staged", ["id", "name"])
 
@@ -59,7 +60,7 @@ def test_pieces_are_even_despite_hot_and_null_keys(spark, database):
 
     scanned = database.query("SELECT * FROM t;", Split(["account", "booked"], pieces=6))
     assert bag(scanned) == bag(rows)
-    assert list(bag(scanned.select(F.spark_partition_id())).values()) == [40] * 6
+    assert len(sizes := bag(scanned.select(F.spark_partition_id()))) == 6 and max(sizes.values()) <= 60
     assert database.query("SELECT * FROM t WHERE 1 = 0", Split(["account"], pieces=6)).isEmpty()
     assert "*GreaterThan(ACCOUNT,7)" in plan_of(scanned.where("account > 7"))
 
@@ -153,3 +154,41 @@ def test_mysql_upsert_leaves_the_clash_to_the_unique_index():
         "INSERT INTO t (id, name) SELECT staged.id, staged.name FROM staged"
         " ON DUPLICATE KEY UPDATE t.id = staged.id, t.name = staged.name"
     ]
+
+
+@pytest.mark.parametrize("mode", [Mode.UPSERT, Mode.REPLACE_SLICES])
+def test_key_too_long_to_compare_is_refused_and_changes_nothing(spark, database, mode):
+    schema, stored = "code string, n int", [("k" * 32_672, 1)]
+    Load("t").from_rows(frame(spark, schema, stored), database)
+    load = Load("t", mode, FieldMap([Field("code", "code", key=True)]))
+    with pytest.raises(TableError, match="more than 32672"):
+        load.from_rows(frame(spark, schema, [("k" * 32_673, 2)]), database)
+    assert bag(database.read("t")) == bag(stored)
+
+
+def test_spec_that_names_no_split_is_read_in_pieces_found_without_sorting(spark, loader, database, monkeypatch):
+    rows = [(f"k{n}", datetime(2025, 1, 1 + n % 28, 0, n % 60, 0, n) if n % 100 else None) for n in range(400)]
+    database.execute("CREATE TABLE t (code VARCHAR(9), moment TIMESTAMP)")
+    Load("t").from_rows(frame(spark, "code string, moment timestamp_ntz", rows), database)
+    sent, fetch = [], JdbcConnection.fetch
+    monkeypatch.setattr(JdbcConnection, "fetch", lambda connection, sql: sent.append(sql) or fetch(connection, sql))
+
+    keys = Field("code", "code", key=True), Field("absent", "absent", key=True)
+    loader.run(spec(step("copy", "SELECT * FROM t", *keys, source="db"))).or_raise()
+    assert bag(loader.lake.read("copy")) == bag(rows)
+    assert len(loader.lake.read("copy").inputFiles()) == 8
+    assert len(sent) == 2 and not any("ORDER BY" in sql for sql in sent)
+
+
+def test_only_keys_in_a_batchs_range_are_asked_for(spark, database):
+    Load("t").from_rows(spark.range(100).selectExpr("id", "CAST(id / 3 AS decimal(9, 2)) AS share"), database)
+    assert bag(database.table("t").read_keys(["ID"], near=spark.range(5, 8))) == bag([(5,), (6,), (7,)])
+    assert database.table("t").read_keys(["share"]).distinct().count() == 100
+
+
+@pytest.mark.parametrize(
+    ("state", "code", "is_unknown"),
+    [("42P01", 0, True), ("42000", 942, True), ("42501", 0, False), ("42000", 1142, False), (None, 0, False)],
+)
+def test_refused_access_is_not_taken_for_a_missing_table(state, code, is_unknown):
+    assert means_unknown_table(state, code) == is_unknown

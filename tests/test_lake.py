@@ -1,7 +1,7 @@
 """Parquet tables in Spark's catalog: statements, partitions, numbering and the files they leave alone."""
 
 import time
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from loadwright import Field, FieldMap, Lake, Load, Mode, SettingsError, TableError
 from loadwright.sources.lake.statements import RowChange, read_row_change
+from loadwright.sources.lake.table import LakeTable
 from tests.helpers import bag, data_files, frame, session_settings, write_parquet
 
 SCHEMA = "id int, name string"
@@ -53,6 +54,10 @@ def test_only_plain_row_changes_are_recognised(statement, change):
         ("UPDATE t SET id = (SELECT max(id) FROM t WHERE id < 3), name = NULL", [(2, None)] * 3),
         ("INSERT INTO t (name) SELECT 'it''s' FROM t WHERE id = 1;", [*ROWS, (None, "it's")]),
         ("INSERT INTO t VALUES (4, NULL), (5, 'e')", [*ROWS, (4, None), (5, "e")]),
+        ("DELETE FROM t mart_db WHERE mart_db.id IN (SELECT min(id) FROM mart_db.t)", ROWS[1:]),
+        ("INSERT OVERWRITE t VALUES (9, 'z')", [(9, "z")]),
+        ("FROM VALUES (9, 'z') INSERT INTO TABLE mart_db.`t` SELECT *", [*ROWS, (9, "z")]),
+        ("ALTER TABLE t ADD COLUMN note string", [(*row, None) for row in ROWS]),
     ],
 )
 def test_statement_changes_the_table_but_never_attached_files(lake, given, statement, after):
@@ -68,7 +73,7 @@ def test_statement_changes_the_table_but_never_attached_files(lake, given, state
         "DELETE FROM nowhere",
         "UPDATE t SET colour = 1",
         "UPDATE t SET id = colour WHERE false",
-        "INSERT OVERWRITE t VALUES (9, 'z')",
+        "INSERT OVERWRITE IDENTIFIER('t') VALUES (9, 'z')",
     ],
 )
 def test_faulty_statement_changes_nothing(lake, given, statement):
@@ -79,7 +84,7 @@ def test_faulty_statement_changes_nothing(lake, given, statement):
 
 def test_query_cant_change_anything(spark, lake, given):
     with pytest.raises(AnalysisException):
-        lake.query("DROP VIEW t")
+        lake.query("DROP TABLE t")
     assert bag(lake.query("SELECT * FROM t; -- all rows")) == bag(ROWS)
     assert spark.catalog.currentDatabase() == "default"
 
@@ -175,3 +180,89 @@ def test_query_sees_files_that_others_added_a_moment_ago(lake, tmp_path):
 def test_name_that_is_no_table_name_is_refused(lake):
     with pytest.raises(TableError, match="not a table name"):
         lake.table("../elsewhere")
+
+
+def test_dropping_an_attached_table_leaves_its_files(lake, given):
+    before = data_files(given)
+    lake.execute("DROP TABLE t")
+    assert not lake.exists("t") and data_files(given) == before
+
+
+def test_attached_folder_keeps_its_partitions_and_only_changed_ones_are_copied(spark, lake, tmp_path):
+    folder = tmp_path / "url-tokens"
+    for part in range(1, 5):
+        write_parquet(folder / f"p=0{part}" / "rows.parquet", "id int", [(part,), (-part,)])
+    before = data_files(folder)
+    lake.attach("t", str(folder))
+    lake.execute("DELETE FROM t WHERE p = 1 OR id = -2")
+    lake.execute("INSERT INTO t VALUES (30, 3), (50, 5)")
+    rows = [(2, 2), (3, 3), (-3, 3), (30, 3), (4, 4), (-4, 4), (50, 5)]
+    assert bag(lake.read("t")) == bag(rows)
+    assert [path.rsplit("/", 2)[1] for path in lake.read("t").inputFiles() if folder.name in path] == ["p=04"]
+
+    lake.execute("INSERT INTO t PARTITION (p = 4) VALUES (40)")
+    assert bag(lake.read("t")) == bag([*rows, (40, 4)])
+    assert data_files(folder) == before
+
+
+@pytest.mark.parametrize(
+    ("first_write", "after"),
+    [
+        ("DELETE FROM by_id WHERE id = 1", ROWS[1:]),
+        ("INSERT INTO by_id (id) VALUES (1)", [*ROWS, (1, None)]),
+        ("TRUNCATE TABLE by_id", []),
+    ],
+)
+def test_first_copy_takes_the_layout_that_was_asked_for(lake, given, first_write, after):
+    lake.attach("by_id", str(given / "rows.parquet"), partitioned_by=["ID"])
+    lake.once("first", lambda store: store.execute(first_write))
+    others = {path for path in lake.read("by_id").inputFiles() if "id=2" not in path}
+    lake.execute("UPDATE by_id SET name = name WHERE id = 2")
+    lake.execute("INSERT INTO by_id (id) VALUES (7)")
+    assert bag(lake.read("by_id").select("id", "name")) == bag([*after, (7, None)])
+    assert others <= set(lake.read("by_id").inputFiles()) and all("/id=" in path for path in others)
+
+
+def test_empty_text_is_refused_as_a_partition_value(spark, lake):
+    lake.execute(f"CREATE TABLE t ({SCHEMA}) USING parquet PARTITIONED BY (name)")
+    Load("t").from_rows(frame(spark, SCHEMA, ROWS), lake)
+    upsert = Load("t", Mode.UPSERT, FieldMap([Field("name", "name", key=True)]))
+    for load in (Load("t"), upsert):
+        with pytest.raises(Exception, match="can't hold empty text"):
+            load.from_rows(frame(spark, SCHEMA, [(4, "d"), (5, "")]), lake)
+    with pytest.raises(Exception, match="can't hold empty text"):
+        lake.execute("UPDATE t SET name = '' WHERE id = 1")
+    assert bag(lake.read("t")) == bag(ROWS)
+
+
+def test_consecutive_changes_share_one_rewrite_unless_one_fails(lake, given, monkeypatch):
+    writes, write = [], LakeTable._write
+    monkeypatch.setattr(LakeTable, "_write", lambda table, rows: writes.append(rows) or write(table, rows))
+    own_rows = ["UPDATE t SET id = id + 1", "DELETE FROM t WHERE id = 2", "UPDATE t SET name = 'x' WHERE id = 4"]
+    assert lake.execute_leading([*own_rows, "DELETE FROM t WHERE id = (SELECT min(id) FROM t)"]) == 3
+    assert len(writes) == 1
+    assert lake.execute_leading(["DELETE FROM t WHERE id = 3", "UPDATE t SET id = 1 / (id - 4)"]) == 1
+    assert bag(lake.read("t")) == bag([(4, "x")])
+
+
+def test_compaction_merges_only_crowded_partitions(spark, lake):
+    lake.execute("CREATE TABLE t (id bigint, part int) USING parquet PARTITIONED BY (part)")
+    for number in range(4):
+        Load("t").from_rows(frame(spark, "id bigint, part int", [(number, min(number, 1))]), lake)
+    (lone,) = (path for path in lake.read("t").inputFiles() if "part=0" in path)
+    lake.table("t").compact(small_files=2)
+    assert bag(lake.read("t")) == bag([(0, 0), (1, 1), (2, 1), (3, 1)])
+    assert len(lake.read("t").inputFiles()) == 2 and lone in lake.read("t").inputFiles()
+
+
+def test_incremental_load_opens_no_file_of_an_earlier_day(spark, lake, tmp_path):
+    schema, moments = "id int, changed timestamp_ntz", [datetime(2025, 1, day, hour) for day in (1, 2, 3) for hour in (8, 9)]
+    for number, moment in enumerate(moments):
+        write_parquet(tmp_path / "source" / f"day={moment.date()}" / f"{number}.parquet", schema, [(number, moment)])
+    lake.attach("source", str(tmp_path / "source"))
+    lake.save("t", frame(spark, schema, [(2, moments[2])]))
+    # This file is spoilt for the test, so that reading it would fail the load.
+    (tmp_path / "source" / "day=2025-01-01" / "0.parquet").write_text("not Parquet")
+    fields = FieldMap([Field("id + 0", "id"), Field("changed", "changed")])
+    Load("t", fields=fields, newer_than="changed", change_day="day").from_query(lake, "SELECT * FROM source", lake)
+    assert bag(lake.read("t")) == bag(list(enumerate(moments))[2:])

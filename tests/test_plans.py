@@ -71,8 +71,8 @@ def test_mapped_query_reads_only_its_own_columns_and_rows(lake, stored):
     assert "EqualTo(key,5)" in plan and "ReadSchema: struct<key:bigint>" in plan
 
 
-def test_batch_reads_only_the_stored_keys_in_its_range(spark, stored):
-    plan = plan_of(keys.unseen_rows(frame(spark, "key bigint", [(10,), (20,)]), stored, ["key"]))
+def test_batch_reads_only_the_stored_keys_in_its_range(spark, lake, stored):
+    plan = plan_of(lake.table("t").read_keys(["key"], near=frame(spark, "key bigint", [(10,), (20,)])))
     assert "GreaterThanOrEqual(key,10), LessThanOrEqual(key,20)" in plan and "ReadSchema: struct<key:bigint>" in plan
 
 

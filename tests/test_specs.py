@@ -96,10 +96,16 @@ def test_step_that_cant_load_says_why(members, complaint):
 
 
 def test_split_comes_from_the_step_or_else_from_its_source():
-    key, by_keys = Field("a", "b", key=True), Profile("p", "url", connections=3, split_by_keys=True)
-    assert only_step(key).split(Profile("p", "url")) is None
-    assert only_step(key).split(by_keys) == Split(["a"], 3)
-    assert only_step(key, split_by="x, y").split(by_keys) == Split(["x", "y"], 3)
+    key, source = Field("a", "b", key=True), Profile("p", "url", connections=3)
+    assert only_step(key).split(Profile("p", "url", parallel_reads=False)) is None
+    assert only_step(key).split(source) == Split(["b"], 3, is_fixed=False)
+    assert only_step(key, split_by="x, y").split(source) == Split(["x", "y"], 3)
+
+
+@pytest.mark.parametrize("mode", ["", "nightly", "append"])
+def test_profile_that_takes_no_modes_from_specs_decides_alone(mode):
+    target = Profile("p", "lake", "org.postgresql.Driver", spec_modes=False)
+    assert only_step(mode=mode).load(target).mode == Mode.REPLACE
 
 
 @pytest.fixture(scope="module")

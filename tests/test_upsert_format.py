@@ -1,22 +1,29 @@
 """The upsert as an output format, on a SQLite file."""
 
-import json
 import sqlite3
 from contextlib import closing
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from loadwright.sources.upsert_format import UpsertFormat
-from tests.helpers import bag, frame
+from loadwright import Loader, Profile, Settings, SettingsError
+from loadwright.jobs.ledger import ACCOUNT_MAP
+from loadwright.jobs.workspace import read_table
+from loadwright.sources.python_clients import PythonClient
+from loadwright.sources.upsert_format import UpsertWriter
+from tests.helpers import bag, duck, frame
 
 SCHEMA = "sk int, id int, name string"
 
 
 @pytest.fixture
-def mart(spark, tmp_path) -> Path:
-    spark.dataSource.register(UpsertFormat)
+def mart(spark, loader_settings, tmp_path) -> Path:
+    profile = {"mart.datasource.url": f"jdbc:sqlite:{tmp_path}/mart.db", "mart.datasource.driver-class-name": "org.sqlite.JDBC"}
+    Loader(spark, Settings({**loader_settings, **profile, "upsert.profile": "mart"}))
     with closing(sqlite3.connect(tmp_path / "mart.db")) as connection:
         connection.executescript("""
             CREATE TABLE accounts (sk INTEGER PRIMARY KEY, id INT UNIQUE, name TEXT CHECK (name <> 'bad'), note TEXT);
@@ -25,10 +32,8 @@ def mart(spark, tmp_path) -> Path:
     return tmp_path / "mart.db"
 
 
-def upsert(rows: DataFrame, mart: Path) -> None:
-    connect = json.dumps({"database": str(mart), "timeout": 60})
-    options = {"family": "postgre", "table": "accounts", "keys": "ID", "auto_increment": "sk"}
-    rows.coalesce(3).write.format("upsert").options(client="sqlite3", connect=connect, **options).save(mode="append")
+def upsert(rows: DataFrame, table: str = "accounts", keys: str = "ID") -> None:
+    rows.coalesce(3).write.format("upsert").options(table=table, keys=keys, auto_increment="sk").save(mode="append")
 
 
 def fetch(mart: Path, query: str) -> list[tuple]:
@@ -37,7 +42,7 @@ def fetch(mart: Path, query: str) -> list[tuple]:
 
 
 def test_clash_on_the_key_updates_the_stored_row(spark, mart):
-    upsert(frame(spark, SCHEMA, [(1, 1, None), (1, 2, "it's é"), *[(1, None, "keyless")] * 2, (1, None, None)]), mart)
+    upsert(frame(spark, SCHEMA, [(1, 1, None), (1, 2, "it's é"), *[(1, None, "keyless")] * 2, (1, None, None)]))
     assert bag(fetch(mart, "SELECT sk > 10, id, name, note FROM accounts")) == bag(
         [(False, 1, None, "kept"), (True, 2, "it's é", None), *[(True, None, "keyless", None)] * 2]
     )
@@ -45,12 +50,41 @@ def test_clash_on_the_key_updates_the_stored_row(spark, mart):
 
 
 def test_last_row_of_a_repeated_key_wins(spark, mart):
-    upsert(spark.range(0, 30, numPartitions=3).selectExpr("id % 2 AS id", "string(id) AS name"), mart)
+    upsert(spark.range(0, 30, numPartitions=3).selectExpr("id % 2 AS id", "string(id) AS name"))
     assert fetch(mart, "SELECT id, name FROM accounts ORDER BY id") == [(0, "28"), (1, "29")]
 
 
 def test_write_that_fails_commits_none_of_its_rows(spark, mart):
     with pytest.raises(Exception, match="CHECK constraint"):
-        upsert(frame(spark, SCHEMA, [(None, n, "bad" if n == 9 else "good") for n in range(10)]), mart)
+        upsert(frame(spark, SCHEMA, [(None, n, "bad" if n == 9 else "good") for n in range(10)]))
     assert fetch(mart, "SELECT * FROM accounts") == [(10, 1, "old", "kept")]
     assert fetch(mart, "SELECT name FROM sqlite_schema WHERE type = 'table'") == [("accounts",)]
+
+
+def test_rows_of_an_attempt_that_does_not_count_are_left_out(mart, monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    writer = UpsertWriter(PythonClient.of(Profile("p", f"jdbc:sqlite:{mart}")), "accounts", {"keys": "id"}, ["id", "name"])
+    _, retried = (writer.write(iter([pa.record_batch({"id": [None], "name": ["keyless"]})])) for _ in range(2))
+    assert len(fetch(mart, "SELECT name FROM sqlite_schema WHERE type = 'table'")) == 2
+    writer.commit([retried])
+    assert fetch(mart, "SELECT name FROM accounts") == [("old",), ("keyless",)]
+
+
+def test_account_changes_are_loaded_into_columns_whose_names_need_quotes(spark, mart, data_dir):
+    fetch(mart, 'CREATE TABLE holders ("Order" INT UNIQUE, "holder ""name" TEXT)')
+    changes = ACCOUNT_MAP.apply(read_table(spark, data_dir, "src_accounts").orderBy("extract_seq"))
+    upsert(changes.select("account_id", "holder_name").toDF("order", 'holder "name'), "holders", "order")
+    expected = duck(data_dir).execute("""
+        SELECT acct_id, holder_nm FROM src_accounts WHERE acct_id IS NOT NULL OR holder_nm IS NOT NULL
+        QUALIFY acct_id IS NULL OR extract_seq = max(extract_seq) OVER (PARTITION BY acct_id)
+    """)
+    assert bag(fetch(mart, "SELECT * FROM holders")) == bag(expected.fetchall())
+
+
+def test_client_takes_address_and_login_from_the_profile():
+    # The logins are made up for the test.
+    client = PythonClient.of(Profile("p", "jdbc:postgresql://db.example:5433/mart", user="u", password="w"))
+    assert client.module == "psycopg"
+    assert client.arguments == {"dbname": "mart", "host": "db.example", "port": 5433, "user": "u", "password": "w"}
+    with pytest.raises(SettingsError, match="client-option"):
+        PythonClient.of(Profile("p", "jdbc:mysql://db.example/mart?useSSL=true"))
