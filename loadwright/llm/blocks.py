@@ -1,9 +1,12 @@
-"""Comparing every word n-gram of a corpus with all others, at about eight shuffled bytes for each.
+"""Comparing every word n-gram of a corpus with all others, without a row for each.
 
 A row per n-gram, with its document and place, would be several times as large as the corpus. Instead
 the corpus is cut into blocks of a few megabytes. A block sends each of its distinct hashes once, in one
 list per hash range, and gets an answer only for those that occur twice or more. However many documents
 hold an n-gram, its range thus receives one entry per block.
+
+An n-gram costs about eight shuffled bytes. The ranges multiply with the corpus, so beyond a terabyte the
+lists shrink to single hashes, and the cost levels off at that of a row.
 """
 
 from collections.abc import Callable, Iterator

@@ -25,6 +25,8 @@ from loadwright.llm.prefix_table import PrefixTable, Vocabulary
 # Bounds what is broadcast. Public vocabularies have up to a quarter as many tokens.
 MAX_TOKENS = 1 << 20
 
+_PIECES = regex.compile(SPLIT_PATTERN)
+
 
 class BytePairEncoding:
     """A vocabulary that has been sent to the executors.
@@ -65,7 +67,8 @@ class BytePairEncoding:
         def both_ways(texts: pa.Array) -> pa.Array:
             lists = coder.value.encode(texts)
             ids, offsets = from_lists(lists)
-            return to_structs(ids=to_binary(ids.astype("<u4"), offsets) if as_bytes else lists, decoded=coder.value.decode(lists))
+            encoded = to_binary(ids.astype("<u4"), offsets) if as_bytes else lists
+            return to_structs(ids=encoded, decoded=coder.value.decode(lists))
 
         return F.arrow_udf(both_ways, f"ids {'binary' if as_bytes else 'array<int>'}, decoded binary")(text)
 
@@ -129,10 +132,10 @@ class BatchCoder:
 
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """In sorted order one table is edited from piece to piece, so that their common prefixes cost nothing."""
-        table, ranks, split = PrefixTable(self._vocabulary), self._vocabulary.ranks, regex.compile(SPLIT_PATTERN).findall
+        table, ranks = PrefixTable(self._vocabulary), self._vocabulary.ranks
         order, ids, offsets = pc.sort_indices(chunks), array("i"), [0]
         for chunk in chunks.take(order).to_numpy(zero_copy_only=False):
-            for piece in map(str.encode, split(chunk)):
+            for piece in map(str.encode, _PIECES.findall(chunk)):
                 if (whole := ranks.get(piece.decode("latin-1"))) is not None:
                     ids.append(whole)
                     continue

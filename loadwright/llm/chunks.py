@@ -10,7 +10,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from loadwright.llm.arrays import GOLDEN, from_binary, offsets_of, ranges, to_binary, to_lists
+from loadwright.llm.arrays import GOLDEN, from_binary, mix, offsets_of, ranges, to_binary, to_lists
 from loadwright.llm.words import LOW_BYTES, eight_bytes
 
 # How the GPT-2 family of tokenizers splits a text before merging bytes.
@@ -30,7 +30,8 @@ def cut_places(data: np.ndarray) -> np.ndarray:
     before, at = data[:-1], data[1:]
     is_alphanumeric = (((before | 0x20) - ord("a")) < 26) | ((before - ord("0")) < 10)
     cuts = np.ones(len(data) + 1, bool)
-    cuts[1:-1] = (before > 0x20) & ((at == 0x20) | (at == 0x0A)) | is_alphanumeric & ((at == ord(".")) | (at == ord(",")))
+    is_space, is_punctuation = (at == ord(" ")) | (at == ord("\n")), (at == ord(".")) | (at == ord(","))
+    cuts[1:-1] = ((before > 0x20) & is_space) | (is_alphanumeric & is_punctuation)
     doubtful = np.flatnonzero(cuts[1:-1] & (before >= 0x80))
     cuts[doubtful[_IN_WIDE_SPACE[data[doubtful - 1]]] + 1] = False
     return cuts
@@ -57,7 +58,7 @@ class ChunkMemory:
         cuts[text_offsets] = True
         chunk_offsets = np.flatnonzero(cuts)
         heads, tails = _keys(data, chunk_offsets)
-        slots = ((heads * np.uint64(GOLDEN) ^ heads >> 29 ^ tails) * np.uint64(GOLDEN) >> 64 - self._slot_bits).view(np.int64)
+        slots = (mix(heads * np.uint64(GOLDEN) + tails) >> (64 - self._slot_bits)).view(np.int64)
         held = self._slots.take(slots, axis=0)
         starts, counts = (held[:, 2] >> 8).view(np.int64), (held[:, 2] & 0xFF).view(np.int64)
 
@@ -71,8 +72,10 @@ class ChunkMemory:
             pool[self._used : self._used + len(new_ids)] = new_ids
             self._used += len(new_ids)
             short = missed[tails[missed] >> 56 < 16]
-            self._slots[slots[short]] = np.column_stack([heads[short], tails[short], (starts << 8 | counts)[short].view(np.uint64)])
+            whereabouts = ((starts[short] << 8) | counts[short]).view(np.uint64)
+            self._slots[slots[short]] = np.column_stack([heads[short], tails[short], whereabouts])
         else:
+            # The pool is full: serve this batch from a copy, and begin anew.
             pool, self._used = np.concatenate([self._pool[: self._used], new_ids]), 0
             self._slots[:] = 0
         return to_lists(pool[ranges(starts, counts)], offsets_of(counts)[chunk_offsets.searchsorted(text_offsets)])

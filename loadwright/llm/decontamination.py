@@ -73,7 +73,8 @@ def drop_leaks(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, for which ``find_leaks`` finds nothing."""
     leaks = keep(scratch, _leaks(docs, benchmark, scratch, settings, key, text).select("key", "mark").distinct()).rows
-    is_leak = column(key, "docs").eqNullSafe(F.col("leaks.key")) & (F.xxhash64(column(text, "docs")) == F.col("leaks.mark"))
+    same_text = F.xxhash64(column(text, "docs")) == F.col("leaks.mark")
+    is_leak = column(key, "docs").eqNullSafe(F.col("leaks.key")) & same_text
     return docs.alias("docs").join(leaks.alias("leaks"), is_leak, "left_anti")
 
 
@@ -93,7 +94,8 @@ def _leaks(
         paired = attach(pairs, patterns, ["item"], "excerpt").join(excerpts.drop("seeds"), "excerpt")
 
         passed = paired.select("key", "mark", "item_id").schema.toDDL()
-        leaks = paired.mapInArrow(lambda batches: _tile(batches, settings), f"{passed}, coverage double, tiles {_TILES}")
+        schema = f"{passed}, coverage double, tiles {_TILES}"
+        leaks = paired.mapInArrow(lambda batches: _tile(batches, settings), schema)
         return keep(scratch, leaks.distinct()).rows
 
 
@@ -122,7 +124,7 @@ def _seed_bitmap(items: DataFrame, settings: TilingSettings) -> np.ndarray:
     bits = items.select(F.explode("seeds").alias("seed")).selectExpr(f"seed & {(1 << settings.filter_bits) - 1} AS bit")
     cells = bits.groupBy(F.expr("bit DIV 64 AS cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
     cells = cells.toArrow()
-    bitmap = np.zeros(1 << settings.filter_bits - 6, np.int64)
+    bitmap = np.zeros(1 << (settings.filter_bits - 6), np.int64)
     bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return bitmap
 
@@ -136,7 +138,7 @@ def _telling_seeds(items: DataFrame, settings: TilingSettings) -> DataFrame:
     seeds = items.select("item", "needed", F.posexplode("seeds").alias("place", "seed"))
     seeds = with_group_values(seeds, "seed", "item", uses=F.count("*"))
     limits = (
-        seeds.selectExpr("item", "needed", "uses", f"explode(sequence(place, place + {settings.min_match - 1})) AS word")
+        seeds.withColumn("word", F.expr(f"explode(sequence(place, place + {settings.min_match - 1}))"))
         .groupBy("item", "needed", "word")
         .agg(F.max("uses").alias("uses"))
         .groupBy("item", "needed")
@@ -153,8 +155,8 @@ def _excerpts(texts: DataFrame, bitmap: np.ndarray, fewest_words: int, settings:
         for batch in batches:
             words = Words.normalised(batch["text"])
             seeds, firsts = words.grams(settings.min_match)
-            bits = seeds.view(np.int64) & (1 << settings.filter_bits) - 1
-            passes = np.flatnonzero(shared.value[bits >> 6] >> (bits & 63) & 1)
+            bits = seeds.view(np.int64) & ((1 << settings.filter_bits) - 1)
+            passes = np.flatnonzero((shared.value[bits >> 6] >> (bits & 63)) & 1)
             seeds, firsts = seeds[passes], firsts[passes]
             kept = np.flatnonzero(covered(len(words), firsts, settings.min_match))
             ends = np.flatnonzero(np.diff(kept) > 1) + 1

@@ -152,7 +152,7 @@ class _Join:
         top, bottom = self.threshold.as_integer_ratio()
         in_prefix = f"size(tokens) - (size * {top} + {bottom - 1}) DIV {bottom} + 1"
         return self.nodes.selectExpr(
-            "node", "size", "size(tokens) AS shared", f"posexplode(slice(tokens, 1, int({in_prefix}))) AS (place, token)"
+            "*", "size(tokens) AS shared", f"posexplode(slice(tokens, 1, int({in_prefix}))) AS (place, token)"
         ).selectExpr("token", "node", "size", f"(shared - place) * {top + bottom}L DIV {top} - size AS reach")
 
     def verified(self, pairs: Written) -> Written:
@@ -196,7 +196,8 @@ class _Join:
 
         groups = self.nodes.join(roots, "node", "left").selectExpr("node", "coalesce(root, node) AS group")
         groups = keep(self.work, groups).rows
-        bridges = self.verified(_pairs_across_groups(postings.drop("pivot").join(groups, "node"), self.work, tried.rows))
+        grouped = postings.drop("pivot").join(groups, "node")
+        bridges = self.verified(_pairs_across_groups(grouped, self.work, tried.rows))
         if not bridges.row_count:
             return roots
         between = bridges.rows

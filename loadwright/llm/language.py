@@ -24,6 +24,8 @@ from loadwright.scratch import Scratch
 
 UNDETERMINED = "und"
 
+_CLUSTERS = "label string, floor float, vector array<float>"
+
 # So many texts are held as dense vectors at once.
 _TEXTS_AT_ONCE = 32
 
@@ -65,7 +67,8 @@ class LanguageModel:
         # The first column stands for no language. It wins only if there are no letters or no centroids.
         cosines, done = np.empty((len(texts), 1 + len(self.languages)), np.float32), 0
         for counts in _gram_counts(texts, self.settings):
-            rows = cosines[done : (done := done + len(counts))]
+            rows = cosines[done : done + len(counts)]
+            done += len(counts)
             rows[:, 0] = np.where(counts.any(axis=1), -1, 0)
             rows[:, 1:] = _unit_vectors(counts, self.weights) @ self.centroids.T
         nearest, scores = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1).astype(np.float64)
@@ -86,7 +89,7 @@ def fit_languages(
         clusters = (
             sample_per_label(examples, marks, settings.sample_rows, settings.sample_bytes, work)
             .groupBy("label")
-            .applyInArrow(lambda own: _cluster(own, weights, settings), "label string, floor float, vector array<float>")
+            .applyInArrow(lambda own: _cluster(own, weights, settings), _CLUSTERS)
             .toArrow()
             .sort_by("label")
         )
@@ -94,7 +97,9 @@ def fit_languages(
     return LanguageModel(settings, weights, clusters["label"].to_pylist(), centroids, clusters["floor"].to_numpy())
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", output: str = "language") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text: str = "text", output: str = "language"
+) -> DataFrame:
     """Add the struct ``output``: the nearest centroid's lang, the cosine as score, and whether it is rejected.
 
     A text that is null or has no letter is ``und``, with a score of 0 and rejected; so is any text if the model
@@ -135,7 +140,7 @@ def _gram_counts(texts: pa.Array, settings: LanguageSettings) -> Iterator[np.nda
         hashes, cells = np.zeros(len(rows), np.uint32), []
         for skipped in range(settings.longest_gram):
             hashes = (hashes + codes[skipped : skipped + len(rows)]) * _SCATTER
-            cells.append(rows + (hashes >> 32 - settings.feature_bits))
+            cells.append(rows + (hashes >> (32 - settings.feature_bits)))
         counts = np.bincount(np.concatenate(cells), minlength=len(some) * size).reshape(-1, size)
         # N-grams of gaps alone hash to 0.
         counts[:, 0] = 0

@@ -85,7 +85,7 @@ class LicenseIndex:
 
     def _matches(self, words: Words) -> Iterator[_Match]:
         fingerprints, places = _winnow(words)
-        likely = np.flatnonzero(self._filter[fingerprints & len(self._filter) - 1])
+        likely = np.flatnonzero(self._filter[fingerprints & (len(self._filter) - 1)])
         low, high = (self._fingerprints.searchsorted(fingerprints[likely], side) for side in ("left", "right"))
         postings = ranges(low, high - low)
         hit_words = np.repeat(_word_at(words, places[likely]), high - low)
@@ -107,7 +107,7 @@ class LicenseIndex:
     def _align_cluster(
         self, template: int, region: np.ndarray, diagonals: np.ndarray, hit_words: np.ndarray
     ) -> Iterator[_Match]:
-        """Align around the diagonals with most hits first. Aligned words are blanked, so each occurrence counts once."""
+        """Align around the diagonals with most hits first. Aligned words are blanked, so that they count once."""
         wanted, band = self._words[template], self._band
         distinct, votes = np.unique(diagonals, return_counts=True)
         for diagonal in distinct[np.argsort(-votes, kind="stable")]:
@@ -170,7 +170,7 @@ def _winnow(words: Words) -> tuple[np.ndarray, np.ndarray]:
     edges = np.column_stack([words.starts, words.stops]).ravel()
     in_word = np.repeat(np.arange(len(edges)) % 2 == 1, np.diff(edges, prepend=0))
     hashes = eight_bytes(words.data[: len(in_word)][in_word])[:-8] * np.uint64(GOLDEN)
-    placed = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
+    placed = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64)
     least = sliding(np.minimum, placed, _WINNOWING_WINDOW)
     least = least[run_offsets(least)[:-1]]
     return (least >> 32).astype(np.int64), (least & 0xFFFFFFFF).astype(np.int64)

@@ -20,6 +20,8 @@ from loadwright.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from loadwright.llm.url_filter import judge_urls
 from loadwright.scratch import Scratch
 
+_OTHER_THAN_ONE_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*| [\x20\x09-\x0D]+"
+
 _URL_RULES = """
     VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
            ('com', '/fr/', 'allow'), ('com', '/de/', 'block') AS rules(host, path, verdict)
@@ -46,14 +48,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~is_held_out()))
     return score_toxicity(_texts(spark, folder), model, output="score").select(
-        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+        "doc_id", is_held_out().alias("held_out"), "score", F.expr(f"int(score >= {TOXIC_FROM}) AS predicted")
     )
 
 
 def words_left_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many words lie in recurring windows of 35, and a digest of the others."""
     cleaned = remove_repeats(_texts(spark, folder), Scratch(spark, "repeats"))
-    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*| [\x20\x09-\x0D]+", " "))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _OTHER_THAN_ONE_SPACE, " "))
     return cleaned.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
@@ -62,7 +64,10 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     both = multilingual_encoding(spark).round_trip(F.col("text"), as_bytes=True)
     coded = _texts(spark, folder).select("doc_id", both.alias("coded")).select("doc_id", "coded.*")
     return coded.selectExpr(
-        "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -58,7 +58,8 @@ def remove_repeats(
     phrases = _recurring_phrases(blocks, window, scratch)
     schema = StructType([*blocks.schema, *StructType.fromDDL(_REPORT)])
     cleaned = blocks.with_notes(phrases, lambda _, rows, received: _cut(rows, received, window), schema)
-    own = [F.col(inner).alias(name) for inner, name in zip(schema.names, blocks.names) if name.lower() != output.lower()]
+    names = zip(blocks.schema.names, blocks.names, strict=True)
+    own = [F.col(inner).alias(name) for inner, name in names if name.lower() != output.lower()]
     return cleaned.select(*own, F.col("report").alias(output))
 
 

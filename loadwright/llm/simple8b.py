@@ -68,7 +68,7 @@ def unpack(packed: Packed, start: int = 0, stop: int | None = None) -> np.ndarra
     for selector in np.flatnonzero(np.bincount(selectors)):
         chosen = np.flatnonzero(selectors == selector)
         places, shifts = _layout(selector)
-        values[offsets[chosen] + places] = words[chosen] >> shifts & (1 << int(_BITS[selector])) - 1
+        values[offsets[chosen] + places] = (words[chosen] >> shifts) & ((1 << int(_BITS[selector])) - 1)
     values = values.view(np.int64)
     escapes = packed.escapes[packed.escape_offsets[first] : packed.escape_offsets[last]]
     values[offsets[:-1][words == _ESCAPE_WORD]] = escapes

@@ -27,6 +27,13 @@ from loadwright.llm.simple8b import Packed, pack, unpack
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
+# Segments are large rows, so the writer must look at a row group's size after each one.
+_SEGMENT_FILES = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
+
 
 class TextEncoder:
     """Encodes Arrow batches by a file of the tokenizers library, adding no special tokens."""
@@ -43,7 +50,8 @@ class TextEncoder:
         if self._memory:
             return self._memory.encode(texts, self._encode_chunks)
         encode = self._tokenizer.encode
-        return pa.array([encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()], pa.list_(pa.int32()))
+        ids = [encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
 
     @cached_property
     def _memory(self) -> ChunkMemory | None:
@@ -51,7 +59,7 @@ class TextEncoder:
         tokenizer, splitter = self._tokenizer, self._tokenizer.pre_tokenizer
         is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         crosses_cuts = any(
-            token.lstrip or token.rstrip or cut_places(np.frombuffer(f"!{token.content}".encode(), np.uint8))[1:-1].any()
+            token.lstrip or token.rstrip or cut_places(np.frombuffer(f"a{token}".encode(), np.uint8))[1:-1].any()
             for token in tokenizer.get_added_tokens_decoder().values()
         )
         return ChunkMemory() if is_plain and not tokenizer.normalizer and not crosses_cuts else None
@@ -59,7 +67,8 @@ class TextEncoder:
     @cached_property
     def _token_sizes(self) -> np.ndarray:
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        sizes |= {number: len(str(token).encode()) for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        added = self._tokenizer.get_added_tokens_decoder()
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
         return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,9 +109,7 @@ def write_token_files(
         f"part long, first long, n_ids long, keys array<{rows.schema['key'].dataType.simpleString()}>, "
         "lengths array<long>, words binary, escapes array<long>, word_offsets array<long>, escape_offsets array<long>"
     )
-    # Segments are large rows, so the writer must look at a row group's size after each one.
-    row_groups = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
-    rows.mapInArrow(segments, schema).write.options(**row_groups).parquet(f"{path}/segments", compression="zstd")
+    rows.mapInArrow(segments, schema).write.options(**_SEGMENT_FILES).parquet(f"{path}/segments", compression="zstd")
 
     sizes = docs.sparkSession.read.parquet(f"{path}/segments").groupBy("part").agg(F.sum("n_ids").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")

@@ -16,6 +16,7 @@ from tests.helpers import frame
 from tests.llm.texts import AWKWARD_TEXT, ODD_TEXTS, documents, prose
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
+ANY_SCRIPT = strategies.text(strategies.characters(max_codepoint=0x3100, exclude_categories=["Cn"]))
 ABC = strategies.text("abc", max_size=40).map(str.encode)
 # In any order, so that a token may rank before its own parts or have no way to arise.
 ODD_RANKS = strategies.lists(strategies.text("abc", min_size=2, max_size=4).map(str.encode), unique=True).map(
@@ -69,7 +70,7 @@ def test_table_holds_every_prefix_after_appends_and_an_edit(odd_ranks, head, old
 
 
 @settings(deadline=None, max_examples=500)
-@given(strategies.lists(AWKWARD_TEXT | strategies.text(strategies.characters(max_codepoint=0x3100, exclude_categories=["Cn"]))))
+@given(strategies.lists(AWKWARD_TEXT | ANY_SCRIPT))
 def test_ids_are_those_of_the_library(coder, expected, texts):
     ids = coder.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == list(map(expected, texts))

@@ -55,7 +55,8 @@ def test_pairs_are_all_links_between_distinct_sets(spark, scratch):
     first = [sets.index(own) if own else place for place, own in enumerate(sets)]
     members, pairs = similar_pairs(documents(spark, texts), scratch, threshold=0.6, width=1)
     assert bag(members) == bag(enumerate(first))
-    assert bag(pairs) == bag((a, b, value) for (a, b), value in links(sets, 0.6).items() if (first[a], first[b]) == (a, b))
+    linked = links(sets, 0.6).items()
+    assert bag(pairs) == bag((a, b, value) for (a, b), value in linked if (first[a], first[b]) == (a, b))
 
 
 def test_one_row_of_each_group_stays_whatever_its_key(spark, scratch):

@@ -28,12 +28,13 @@ def model(spark):
 def test_unseen_texts_get_their_language_in_any_case(spark, model):
     rows = [(sentence(n, syllables).upper(), lang) for n in range(100, 120) for lang, syllables in SYLLABLES]
     found = identify_languages(frame(spark, SCHEMA, rows), model).collect()
-    assert all(row.language.lang == row.lang and row.language.score > 0.8 and not row.language.rejected for row in found)
+    assert all(guess.lang == lang and guess.score > 0.8 and not guess.rejected for _, lang, guess in found)
 
 
 def test_unknown_script_is_rejected_and_texts_without_letters_are_undetermined(spark, model):
-    texts = ["ελληνικό κείμενο εδώ", "k", None, "", "12 ½ 🙂 _", "", "ka" * 10 + " " + sentence(0, SYLLABLES[1][1], 50_000)]
-    foreign, letter, *blank, long = (row.text for row in identify_languages(documents(spark, texts), model, output="text").collect())
+    mostly_second = f"{sentence(0, SYLLABLES[0][1])} {sentence(0, SYLLABLES[1][1], 50_000)}"
+    docs = documents(spark, ["ελληνικό κείμενο εδώ", "k", None, "", "12 ½ 🙂 _", "", mostly_second])
+    foreign, letter, *blank, long = (row.text for row in identify_languages(docs, model, output="text").collect())
     assert foreign.rejected and {foreign.lang, letter.lang} <= {"aa", "bb"}
     assert blank == [("und", 0, True)] * 4
     assert long.lang == "bb"
@@ -46,7 +47,8 @@ def test_empty_tables(spark, model):
 
 
 def test_sample_keeps_its_bounds_and_rare_labels_however_rows_are_partitioned(spark, scratch):
-    rows = [(f"t{n}", "many") for n in range(3000)] + [("same", "copies")] * 1000 + [(f"{n:0>40}", "big") for n in range(9)]
+    rows = [(f"t{n}", "many") for n in range(3000)] + [(f"{n:0>40}", "big") for n in range(9)]
+    rows += [("same", "copies")] * 1000
     texts = frame(spark, "text string, label string", [*rows, ("x", "rare"), ("y", None), (None, "rare")])
     one, other = (
         sample_per_label(dealt, dealt.select("label", *sample_marks(dealt.text)), 10, 100, scratch)

@@ -56,7 +56,8 @@ def test_toxicity_of_held_out_documents(spark):
 
 
 def test_languages_of_held_out_documents(spark, corpus_dir, texts):
-    found = queries.document_languages(spark, corpus_dir).join(queries.read_table(spark, corpus_dir, "documents"), "doc_id")
+    docs = queries.read_table(spark, corpus_dir, "documents")
+    found = queries.document_languages(spark, corpus_dir).join(docs, "doc_id")
     held_out = found.where("held_out").select("doc_id", "lang", "lang_pred").collect()
     assert {row.doc_id for row in held_out} == {key for key in texts if zlib.crc32(str(key).encode()) % 5 == 0}
     assert np.mean([row.lang == row.lang_pred for row in held_out]) > 0.97
@@ -89,7 +90,8 @@ def test_benchmark_items_are_found_where_they_were_copied(spark, corpus_dir, tex
         return " ".join(re.findall(r"\w+", text.lower()))
 
     items = {key: plain(text) for key, text in duck(corpus_dir).execute("SELECT * FROM benchmark").fetchall()}
-    copies = {(key, item) for key, text in zip(texts, map(plain, texts.values())) for item in items if items[item] in text}
+    docs = {key: plain(text) for key, text in texts.items()}
+    copies = {(key, item) for key in docs for item in items if items[item] in docs[key]}
     found = {(row.doc_id, row.item_id): row for row in queries.benchmark_leaks(spark, corpus_dir).collect()}
     assert copies and copies == {pair for pair, row in found.items() if row.coverage == 1 and len(row.tiles) == 1}
     for (key, item), row in found.items():

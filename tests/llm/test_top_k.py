@@ -13,7 +13,8 @@ INTEGERS = "vec_id long, embedding array<long>"
 
 def best(queries, rows, k, skip_own=True):
     for query, wanted in queries:
-        scored = [(-sum(a * b for a, b in zip(wanted, vector)), key) for key, vector in rows if key != query or not skip_own]
+        others = [(key, vector) for key, vector in rows if key != query or not skip_own]
+        scored = [(-sum(a * b for a, b in zip(wanted, vector)), key) for key, vector in others]
         yield from ((query, rank, key, -loss) for rank, (loss, key) in enumerate(sorted(scored)[:k], start=1))
 
 
@@ -22,7 +23,8 @@ def test_ties_across_blocks_shards_and_merge_levels(spark, skip_own):
     chance = random.Random(4)
     rows = [(key, [1, 1, 1] if key % 3 == 0 else chance.choices(range(-2, 3), k=key % 5)) for key in range(-20, 200)]
     vectors = frame(spark, INTEGERS, rows + rows[:9])
-    found = top_k(vectors.where("vec_id % 7 = 0"), vectors, 12, skip_own=skip_own, block_size=9, shard_size=25, fan_in=3)
+    queries = vectors.where("vec_id % 7 = 0")
+    found = top_k(queries, vectors, 12, skip_own=skip_own, block_size=9, shard_size=25, fan_in=3)
     assert bag(found) == bag(best([row for row in rows if row[0] % 7 == 0], rows, 12, skip_own))
 
 
