@@ -91,7 +91,7 @@ class Step:
         return list(takewhile(bool, (self.members.text(f"{phase}-query-{number}") for number in count())))
 
     def load(self, target: Profile) -> Load:
-        """The step's load. The target's database family decides its mode, unless it names one and the target lets it."""
+        """The step's load. The target's family decides its mode, unless it names one and the target lets it."""
         usual = Mode.REPLACE if target.family == REPLACING_FAMILY else Mode.APPEND
         if (mode := target.spec_modes and self.members.text("mode") or usual) not in Mode:
             raise SpecError(f"unknown mode {mode!r}; expected one of {', '.join(Mode)}")

@@ -96,7 +96,8 @@ def _even_cuts(
         # Cuts that end an empty cell are of no use.
         cuts = [cuts[number] for number, _, _ in cells[:-1]]
         *up_to_cut, total = accumulate(count for _, count, _ in cells) if cells else [0]
-        finer = {cut for _, count, ranges in cells if count * pieces > total for cut in _across(count, total, ranges, readers)}
+        heavy = [(count, ranges) for _, count, ranges in cells if count * pieces > total]
+        finer = {cut for count, ranges in heavy for cut in _across(count, total, ranges, readers)}
         if not finer:
             break
     # Each wanted border goes to the nearest cut.
@@ -126,7 +127,8 @@ def _cell_number(columns: Sequence[str], cuts: Sequence[Cut], first: int = 0) ->
     if not cuts:
         return str(first)
     middle = len(cuts) // 2
-    before, after = _cell_number(columns, cuts[:middle], first), _cell_number(columns, cuts[middle + 1 :], first + middle + 1)
+    before = _cell_number(columns, cuts[:middle], first)
+    after = _cell_number(columns, cuts[middle + 1 :], first + middle + 1)
     return f"CASE WHEN {_at_or_before(columns, cuts[middle])} THEN {before} ELSE {after} END"
 
 

@@ -105,7 +105,7 @@ class DatabaseTable:
         """A database looks after its own files."""
 
     def _append_directly(self, extract: Extract) -> None:
-        """Each task commits its own rows. So a failed load may leave some, and a task lost just then repeats its own."""
+        """Each task commits its own rows, so a failed load may leave some and a retried task may repeat its own."""
         if self.schema is None:
             raise TableError(f"there is no table {self._name}, and profile {self._profile.name} may only insert")
         extract.require_columns_in(self.schema, self._name)

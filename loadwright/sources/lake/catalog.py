@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import Any, NamedTuple, Self
 from urllib.parse import unquote
 
@@ -174,8 +175,8 @@ class Layout:
                 # This moves nothing, but makes Spark drop the table's outdated statistics.
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(self.location)}")
         self.spark.catalog.refreshTable(self.name)
-        left = ((partition, folder) for partition in arrivals for folder in (stored.get(partition), *arrivals[partition]))
-        return [folder for partition, folder in left if folder and folder.path != homes[partition].path]
+        in_use = {home.path for home in homes.values()}
+        return [folder for folder in chain(stored.values(), *arrivals.values()) if folder.path not in in_use]
 
     def _exchange_for_partitioned(self, root: Folder, partitions: Mapping[Partition, Folder]) -> None:
         """A table can't be given partitions afterwards, so a new one is made and takes its name."""
@@ -186,14 +187,16 @@ class Layout:
         self.spark.sql(f"ALTER TABLE {draft_name} RENAME TO {self.name}")
 
     def _folders_of(self, partitions: set[Partition]) -> dict[Partition, Folder]:
-        def location(partition: Partition) -> str:
-            return _describe(self.spark, f"{self.name} {self._clause(partition)}")["location"] if partition else self.location
+        def folder_of(partition: Partition) -> Folder:
+            subject = f"{self.name} {self._clause(partition)}"
+            return Folder(self.spark, _describe(self.spark, subject)["location"] if partition else self.location)
 
         with ThreadPoolExecutor(_COMMANDS_AT_ONCE) as pool:
-            return {partition: Folder(self.spark, path) for partition, path in zip(partitions, pool.map(location, partitions))}
+            return dict(zip(partitions, pool.map(folder_of, partitions), strict=True))
 
     def _add(self, partitions: Mapping[Partition, Folder]) -> None:
-        if listed := [f"{self._clause(values)} LOCATION {literal(folder.path)}" for values, folder in partitions.items()]:
+        listed = [f"{self._clause(values)} LOCATION {literal(folder.path)}" for values, folder in partitions.items()]
+        if listed:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(listed)}")
 
     def _clause(self, partition: Partition) -> str:
@@ -215,7 +218,9 @@ def _properties(values: dict[str, str | None]) -> str:
 def _partition_columns(folder: Folder) -> list[str]:
     """The columns that a folder's subfolders are named by, outermost first."""
     first = next(folder.names(), "")
-    return [unquote(first.partition("=")[0]), *_partition_columns(folder / first)] if "=" in first and folder.has(first) else []
+    if "=" not in first or not folder.has(first):
+        return []
+    return [unquote(first.partition("=")[0]), *_partition_columns(folder / first)]
 
 
 def _values_in(path: str) -> Partition:

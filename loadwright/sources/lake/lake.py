@@ -184,8 +184,8 @@ class Lake:
         return ".".join(map(quoted, parts if len(parts) > 1 else [self.database, *parts]))
 
     def _without_aliases(self, sql: str) -> str:
-        own = quoted(self.database)
-        return with_qualifier(sql, self._aliases, own, lambda name: self.spark.catalog.tableExists(f"{own}.{quoted(name)}"))
+        own, exists = quoted(self.database), self.spark.catalog.tableExists
+        return with_qualifier(sql, self._aliases, own, lambda name: exists(f"{own}.{quoted(name)}"))
 
     @contextmanager
     def _as_current(self) -> Iterator[None]:

@@ -146,9 +146,11 @@ class LakeTable:
     def compact(self, near: DataFrame | None = None, small_files: int = 16) -> None:
         """Rewrite the partitions with more than so many small files, of all or of those in which ``near`` belongs."""
         is_placed = near is not None and set(self._layout.partitioned_by) <= set(near.columns)
-        small = (self.partitions_with(near) if is_placed else self.rows).where(f"_metadata.file_size < {_SMALL_FILE_BYTES}")
-        files = small.select(*columns(self._layout.partitioned_by), F.col("_metadata.file_path").alias("_file")).distinct()
-        if crowded := [partition for partition, count in self._rows_per_partition(files).items() if count > small_files]:
+        rows = self.partitions_with(near) if is_placed else self.rows
+        small = rows.where(f"_metadata.file_size < {_SMALL_FILE_BYTES}")
+        files = small.selectExpr(*map(quoted, self._layout.partitioned_by), "_metadata.file_path AS _file")
+        file_counts = self._rows_per_partition(files.distinct())
+        if crowded := [partition for partition, count in file_counts.items() if count > small_files]:
             self._change([self._write(self._rows_in(crowded).hint("rebalance", *self._layout.partitioned_by))], crowded)
 
     def detach(self) -> None:

@@ -92,7 +92,8 @@ def fit_for_partitions(rows: DataFrame, partitioned_by: Sequence[str]) -> DataFr
         return F.when(column(name).isin("", NULL_PARTITION), refusal).otherwise(column(name))
 
     names = spelled_as_in(rows.schema, partitioned_by)
-    return rows.withColumns({name: checked(name) for name in names if isinstance(rows.schema[name].dataType, StringType)})
+    texts = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
+    return rows.withColumns({name: checked(name) for name in texts})
 
 
 def spelled_as_in(schema: StructType, names: Sequence[str]) -> list[str]:

@@ -29,7 +29,11 @@ from loadwright.sources.profiles import Profile
 from loadwright.sources.python_clients import PythonClient
 
 # What the staging table has besides the written columns.
-_MARKS = {"load_attempt": "CAST('' AS CHAR(32))", "load_task": "CAST(0 AS DECIMAL(18))", "load_row": "CAST(0 AS DECIMAL(18))"}
+_MARKS = {
+    "load_attempt": "CAST('' AS CHAR(32))",
+    "load_task": "CAST(0 AS DECIMAL(18))",
+    "load_row": "CAST(0 AS DECIMAL(18))",
+}
 
 
 def register_upsert_format(spark: SparkSession, profile: Profile) -> None:
@@ -84,7 +88,8 @@ class UpsertWriter(DataSourceArrowWriter):
         with self._client.transaction() as cursor:
             for batch in iterator:
                 rows = zip(*(self._values(batch[name]) for name in self._written), strict=True)
-                cursor.executemany(insert, [(*row, attempt, task, next(places)) for row in rows if row.count(None) < len(row)])
+                marked = [(*row, attempt, task, next(places)) for row in rows if row.count(None) < len(row)]
+                cursor.executemany(insert, marked)
         return Staged(attempt)
 
     def commit(self, messages: list[Staged | None]) -> None:

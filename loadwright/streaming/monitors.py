@@ -43,7 +43,8 @@ def track_processes(
 
 def track_offsets(loader: Loader, records: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
     """Keep each partition's resume offset, with counts of redelivered records and skipped offsets."""
-    tally = Tally(OFFSET_PROGRESS_TABLE, _offsets, _offset_figures, _progress_per_partition, OFFSET_RANGE, "partition_no")
+    slices = OFFSET_RANGE, "partition_no"
+    tally = Tally(OFFSET_PROGRESS_TABLE, _offsets, _offset_figures, _progress_per_partition, *slices)
     return tally.follow(loader, records, every_minutes)
 
 
@@ -96,7 +97,11 @@ def _offsets(records: DataFrame) -> DataFrame:
 def _offset_figures(new_offsets: DataFrame, records: DataFrame) -> DataFrame:
     """Every delivery counts as a redelivery, and each new offset takes one back."""
     firsts = new_offsets.selectExpr(
-        "partition_no", "msg_offset AS first_offset", "msg_offset + 1 AS next_offset", "1L AS record_count", "-1L AS redelivered"
+        "partition_no",
+        "msg_offset AS first_offset",
+        "msg_offset + 1 AS next_offset",
+        "1L AS record_count",
+        "-1L AS redelivered",
     )
     return firsts.unionByName(records.selectExpr("partition_no", "1L AS redelivered"), allowMissingColumns=True)
 

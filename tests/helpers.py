@@ -67,6 +67,10 @@ def record(
     return partition, offset, "control", key, value, sent
 
 
+def sqlite_profile(name: str, path: Path) -> dict[str, str]:
+    return {f"{name}.datasource.url": f"jdbc:sqlite:{path}", f"{name}.datasource.driver-class-name": "org.sqlite.JDBC"}
+
+
 def data_files(folder: Path) -> dict[Path, tuple[int, int]]:
     """The Parquet files under a folder, with what tells whether they were written again."""
     return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.rglob("*.parquet")}

@@ -256,7 +256,8 @@ def test_compaction_merges_only_crowded_partitions(spark, lake):
 
 
 def test_incremental_load_opens_no_file_of_an_earlier_day(spark, lake, tmp_path):
-    schema, moments = "id int, changed timestamp_ntz", [datetime(2025, 1, day, hour) for day in (1, 2, 3) for hour in (8, 9)]
+    schema = "id int, changed timestamp_ntz"
+    moments = [datetime(2025, 1, day, hour) for day in (1, 2, 3) for hour in (8, 9)]
     for number, moment in enumerate(moments):
         write_parquet(tmp_path / "source" / f"day={moment.date()}" / f"{number}.parquet", schema, [(number, moment)])
     lake.attach("source", str(tmp_path / "source"))

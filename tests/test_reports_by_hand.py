@@ -19,7 +19,7 @@ def at(second: int) -> datetime:
     return datetime(2025, 1, 1, 0, 0, second)
 
 
-PROFILES = [("lake", "x", None), ("pg", "org.postgresql.Driver", "d"), ("my", "com.mysql.Driver", "mart"), ("off", None, "d")]
+PROFILES = [("lake", "x", None), ("pg", "postgresql", "d"), ("my", "com.mysql.Driver", "mart"), ("off", None, "d")]
 KEYS = Field("d", "day", "DATE", key=True), Field("n", "n", "INTEGER", key=True), Field("s", "sk", "INTEGER", True)
 RELOAD = spec(
     step("b", "SELECT * FROM A JOIN x.c ON 1", *KEYS, target="pg", mode="nightly", pre_query_0="p0", pre_query_2="p2")
@@ -89,7 +89,10 @@ EXPECTED = {
     ],
     specs.unreachable_members: [(1, "0-pre-query-2", "inactive_statement"), (1, "2-source", "inactive_step")],
     specs.lineage: [("a", "b", 1, 1, at(1)), ("x.c", "b", 1, 1, at(1)), ("b", "a", 1, 1, at(1))],
-    specs.downstream_tables: [("a", "b", 1), ("b", "a", 1), ("a", "a", 2), ("b", "b", 2), ("x.c", "b", 1), ("x.c", "a", 2)],
+    specs.downstream_tables: [
+        *[("a", "b", 1), ("b", "a", 1), ("x.c", "b", 1)],
+        *[("a", "a", 2), ("b", "b", 2), ("x.c", "a", 2)],
+    ],
     log.pickups: [(1, "1", at(4), 3, False), (2, "7", None, None, True)],
     log.runs: [("1", at(4), at(7), "failed", 3, 5, 5), ("1", at(20), None, "unfinished", None, 1, 0)],
     log.step_volumes: [(at(0).date(), 0, 2, 0, 14, 9, 1), (at(0).date(), 1, 1, 1, 0, 0, 1)],
@@ -114,7 +117,8 @@ def test_report_has_the_rows_worked_out_by_hand(spark, folder, job):
 def test_steps_choose_their_mode_only_where_modes_are_offered(spark):
     modes = [("pg", ""), ("pg", "nightly"), ("pg", "overwrite"), ("absent", "overwrite")]
     records = [record(n, spec(step("t", "q", target=target, mode=mode))) for n, (target, mode) in enumerate(modes)]
-    read, profiles = spec_tables.read_specs(frame(spark, RECORD_SCHEMA, records)), frame(spark, spec_analysis.PROFILE_SCHEMA, PROFILES)
+    read = spec_tables.read_specs(frame(spark, RECORD_SCHEMA, records))
+    profiles = frame(spark, spec_analysis.PROFILE_SCHEMA, PROFILES)
     assert bag(spec_analysis.faults(read, profiles, list(Mode)).select("msg_offset", "fault")) == bag(
         [(0, "no_delete_condition"), (1, "unknown_mode"), (3, "unknown_profile")]
     )

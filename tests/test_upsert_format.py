@@ -15,14 +15,14 @@ from loadwright.jobs.ledger import ACCOUNT_MAP
 from loadwright.jobs.workspace import read_table
 from loadwright.sources.python_clients import PythonClient
 from loadwright.sources.upsert_format import UpsertWriter
-from tests.helpers import bag, duck, frame
+from tests.helpers import bag, duck, frame, sqlite_profile
 
 SCHEMA = "sk int, id int, name string"
 
 
 @pytest.fixture
 def mart(spark, loader_settings, tmp_path) -> Path:
-    profile = {"mart.datasource.url": f"jdbc:sqlite:{tmp_path}/mart.db", "mart.datasource.driver-class-name": "org.sqlite.JDBC"}
+    profile = sqlite_profile("mart", tmp_path / "mart.db")
     Loader(spark, Settings({**loader_settings, **profile, "upsert.profile": "mart"}))
     with closing(sqlite3.connect(tmp_path / "mart.db")) as connection:
         connection.executescript("""
@@ -63,7 +63,8 @@ def test_write_that_fails_commits_none_of_its_rows(spark, mart):
 
 def test_rows_of_an_attempt_that_does_not_count_are_left_out(mart, monkeypatch):
     monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
-    writer = UpsertWriter(PythonClient.of(Profile("p", f"jdbc:sqlite:{mart}")), "accounts", {"keys": "id"}, ["id", "name"])
+    client = PythonClient.of(Profile("p", f"jdbc:sqlite:{mart}"))
+    writer = UpsertWriter(client, "accounts", {"keys": "id"}, ["id", "name"])
     _, retried = (writer.write(iter([pa.record_batch({"id": [None], "name": ["keyless"]})])) for _ in range(2))
     assert len(fetch(mart, "SELECT name FROM sqlite_schema WHERE type = 'table'")) == 2
     writer.commit([retried])
