@@ -5,12 +5,15 @@ the corpus is cut into blocks of a few megabytes. A block sends each of its dist
 list per hash range, and gets an answer only for those that occur twice or more. However many documents
 hold an n-gram, its range thus receives one entry per block.
 
-An n-gram costs about eight shuffled bytes. The ranges multiply with the corpus, so beyond a terabyte the
-lists shrink to single hashes, and the cost levels off at that of a row.
+Blocks and ranges grow with the square root of a very large corpus, so that an n-gram of every block still
+doesn't outweigh the rest of its range. An n-gram costs about eight shuffled bytes while the lists are long,
+and as much as a row beyond a terabyte, where they are down to a few hashes.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
+from math import isqrt
 from typing import Literal, Self
 
 import numpy as np
@@ -21,16 +24,16 @@ from pyspark.sql.types import StructType
 
 from loadwright.functions.columns import column
 from loadwright.llm.arrays import from_lists, owners_of, ranges, run_offsets, sums_of, to_lists
-from loadwright.llm.execution import keep, prepare
+from loadwright.llm.execution import BATCH_BYTES, keep, prepare
 from loadwright.scratch import Scratch
 
-# A hash range gets the n-grams of so much text: about 600,000 of prose, and at most 2 million.
-_TEXT_BYTES_PER_RANGE = 4 << 20
+# A task needs about 40 times a block's size in memory. This many batches suit a corpus of 100 TB.
+_MOST_BATCHES_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table that is written down as compressed Arrow batches, one in each row of ``packed``.
+    """A table that is written down as compressed Arrow data, one block in each row of ``packed``.
 
     Inside a block the table's columns are named by position, as ``schema`` says, except that the text is
     called text. A block's number plus a row's place in it is unique in the table.
@@ -39,7 +42,7 @@ class Blocks:
     packed: DataFrame
     schema: StructType
     names: list[str]
-    text_bytes: int
+    range_count: int
 
     @classmethod
     def of(cls, docs: DataFrame, text: str, scratch: Scratch) -> Self:
@@ -48,9 +51,13 @@ class Blocks:
         docs = docs.withColumn(text, column(text).cast("string"))
         renamed = docs.toDF(*("text" if name == text else f"c{place}" for place, name in enumerate(docs.columns)))
         numbered = renamed.withColumn("row", F.monotonically_increasing_id())
-        packed = numbered.mapInArrow(_pack, "block long, text_bytes long, content binary")
-        written = keep(scratch, packed, text_bytes=F.coalesce(F.sum("text_bytes"), F.lit(0)))
-        return cls(written.rows.drop("text_bytes"), renamed.schema, docs.columns, written.measures["text_bytes"])
+        per_block = _batches_per_block(docs)
+        packed = numbered.mapInArrow(lambda rows: _pack(rows, per_block), "block long, text_bytes long, content binary")
+        packed, _, measures = keep(scratch, packed, text_bytes=F.coalesce(F.sum("text_bytes"), F.lit(0)))
+        # A hash range gets as many n-grams as a full block has.
+        full_blocks = measures["text_bytes"] // (per_block * BATCH_BYTES)
+        range_count = max(full_blocks, 8 * docs.sparkSession.sparkContext.defaultParallelism)
+        return cls(packed.drop("text_bytes"), renamed.schema, docs.columns, range_count)
 
     def with_notes(
         self, notes: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: StructType | str
@@ -70,8 +77,7 @@ class Blocks:
         The answer is a hash's total number of occurrences, or the next block that holds it. After the
         last such block comes the first, so a hash that recurs in one block only leads back to that block.
         """
-        tasks = self.packed.sparkSession.sparkContext.defaultParallelism
-        range_count = max(self.text_bytes // _TEXT_BYTES_PER_RANGE, 8 * tasks)
+        range_count = self.range_count
 
         def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -95,14 +101,20 @@ def answers_for(hashes: np.ndarray, notes: pa.Table, otherwise: int) -> np.ndarr
     return answers[np.unique(hashes, return_inverse=True)[1]]
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _batches_per_block(docs: DataFrame) -> int:
+    """Follows Spark's estimate of the table's size. It changes how the work is divided, but no result."""
+    stored_bytes = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return min(max(isqrt(16 * stored_bytes) // BATCH_BYTES, 1), _MOST_BATCHES_PER_BLOCK)
+
+
+def _pack(batches: Iterator[pa.RecordBatch], per_block: int) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for batch in filter(len, batches):
-        rows, sink = batch.drop_columns("row"), pa.BufferOutputStream()
+    for numbered in map(pa.Table.from_batches, batched(filter(len, batches), per_block)):
+        rows, sink = numbered.drop_columns("row").combine_chunks(), pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-            writer.write_batch(rows)
-        content = sink.getvalue().to_pybytes()
-        yield pa.record_batch({"block": batch["row"][:1], "text_bytes": [rows["text"].nbytes], "content": [content]})
+            writer.write_table(rows)
+        block, content = numbered["row"][0].as_py(), sink.getvalue().to_pybytes()
+        yield pa.record_batch({"block": [block], "text_bytes": [rows["text"].nbytes], "content": [content]})
 
 
 def _unpack(content: pa.BinaryScalar) -> pa.Table:

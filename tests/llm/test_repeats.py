@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loadwright.llm import repeats
+from loadwright.llm import blocks, repeats
 from loadwright.llm.repeats import remove_repeats
 from loadwright.llm.words import Words
 from tests.helpers import bag, frame
@@ -23,8 +23,9 @@ def assert_exact(spark, scratch, texts, window):
 
 
 @pytest.mark.usefixtures("tiny_batches")
-@pytest.mark.parametrize(("window", "vocabulary"), [(1, 3000), (4, 7), (12, 2)])
-def test_dense_and_overlapping_repeats(spark, scratch, window, vocabulary):
+@pytest.mark.parametrize(("window", "vocabulary", "per_block"), [(1, 3000, 1), (4, 7, 2), (12, 2, 1)])
+def test_dense_and_overlapping_repeats(spark, scratch, monkeypatch, window, vocabulary, per_block):
+    monkeypatch.setattr(blocks, "_batches_per_block", lambda docs: per_block)
     assert_exact(spark, scratch, [prose(n, n, vocabulary) for n in range(70)] + ODD_TEXTS, window)
 
 
