@@ -72,7 +72,7 @@ def within_range(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 def range_number(key: str, width: int) -> str:
     """SQL for the partition of an integer key that rises over time, so that keys near each other share one.
 
-    The numbers come round after 4,096 ranges, which bounds the partitions however scattered the keys are.
+    The numbers start over after 4,096 ranges, which bounds the partitions however scattered the keys are.
     """
     return f"int(pmod({key} DIV {width}, 4096))"
 

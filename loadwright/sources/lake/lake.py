@@ -167,7 +167,8 @@ class Lake:
                     return merge.update_where(named(rows), condition(change), values)
                 return merge.delete_where(named(rows), condition(change))
 
-        table.rewrite(affected, lambda rows: reduce(changed, changes, rows))
+        joins = not all(change.is_row_by_row for change in changes)
+        table.rewrite(affected, lambda rows: reduce(changed, changes, rows), joins)
 
     def _publish(self, publication: Publication) -> None:
         """A folder that this lake made and replaced stays until the table's next change, for queries under way."""

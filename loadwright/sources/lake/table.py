@@ -3,7 +3,7 @@
 An append writes the new rows once and reads nothing. A delete, update or upsert first finds the
 partitions that hold affected rows, reading only the columns that it needs for this, and rewrites
 just those. So a large table should be partitioned by the column that its loads replace it by. A table
-without partitions is rewritten in a single pass.
+without partitions is never joined just to find out whether it is affected.
 """
 
 import re
@@ -137,9 +137,13 @@ class LakeTable:
         """Delete all rows."""
         self._change_all(self._write(self.rows.limit(0)))
 
-    def rewrite(self, affected: Transform, rewritten: Transform) -> None:
-        """Pass the partitions that hold ``affected`` rows through ``rewritten``."""
-        touched = self._rows_per_partition(affected(self.rows)) if self._layout.partitioned_by else {(): 0}
+    def rewrite(self, affected: Transform, rewritten: Transform, joins: bool) -> None:
+        """Pass the partitions that hold ``affected`` rows through ``rewritten``.
+
+        If finding those rows ``joins`` other tables, a table without partitions is rewritten without looking first.
+        """
+        looks_first = self._layout.partitioned_by or not joins
+        touched = self._rows_per_partition(affected(self.rows)) if looks_first else {(): 0}
         # Built even if nothing is touched, so that a faulty expression fails on any data.
         self._exchange(touched, rewritten(self._rows_in(touched)), added=None)
 

@@ -267,3 +267,22 @@ def test_incremental_load_opens_no_file_of_an_earlier_day(spark, lake, tmp_path)
     fields = FieldMap([Field("id + 0", "id"), Field("changed", "changed")])
     Load("t", fields=fields, newer_than="changed", change_day="day").from_query(lake, "SELECT * FROM source", lake)
     assert bag(lake.read("t")) == bag(list(enumerate(moments))[2:])
+
+
+def test_table_without_partitions_is_joined_once_and_left_alone_by_a_filter_that_finds_nothing(spark, lake, given):
+    def joins_run(action) -> int:
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        last = executions().last().executionId()
+        action()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = executions().takeRight(50)
+        runs = (recent.apply(place) for place in range(recent.size()))
+        return sum(run.executionId() > last and "Join" in run.physicalPlanDescription() for run in runs)
+
+    lake.execute("UPDATE t SET name = 'x' WHERE id > 3")
+    assert all(given.name in path for path in lake.read("t").inputFiles())
+    assert joins_run(lambda: lake.execute("DELETE FROM t a WHERE EXISTS (SELECT 1 FROM t WHERE id = a.id + 2)")) == 1
+    slices = Load("t", Mode.REPLACE_SLICES, FieldMap([Field("id", "id", key=True)]))
+    assert joins_run(lambda: slices.from_rows(frame(spark, SCHEMA, [(2, "new")]), lake)) == 1
+    assert bag(lake.read("t")) == bag([(2, "new"), ROWS[2]])

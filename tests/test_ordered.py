@@ -33,6 +33,16 @@ def test_results_equal_those_of_whole_key_windows(rows, scratch):
     assert bag(ordered.with_position("place", "size").rows) == bag(rows.select("*", *position))
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_running_totals_and_several_values_carry_over_between_chunks(rows, scratch, keys):
+    ordered, in_order = OrderedRows.of(rows, keys, ["n"], scratch), Window.partitionBy(*keys).orderBy("n")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    values = {"last_value": F.col("value"), "last_key": F.col("key")}
+    earlier = (F.last(value, True).over(before) for value in values.values())
+    assert bag(ordered.with_previous_values(values).rows) == bag(rows.select("*", *earlier))
+    assert bag(ordered.with_running_total("total", F.col("n")).rows) == bag(rows.select("*", F.sum("n").over(in_order)))
+
+
 def test_hot_key_is_spread_over_even_chunks(rows, scratch):
     chunked = OrderedRows.of(rows, ["key"], ["n"], scratch).chunked
     assert max(bag(chunked.drop(*rows.columns)).values()) < 100
