@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadwright.functions.columns import column
@@ -63,9 +64,11 @@ class Blocks:
         self, notes: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Call ``work`` for every block with its number, its rows and the ``notes`` that name it in column block."""
+        # Timestamps arrive in the session's time zone, but Spark takes them back only in UTC.
+        returned = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
         def unpacked(key: tuple[pa.Scalar], packed: pa.Table, own_notes: pa.Table) -> pa.Table:
-            return work(key[0].as_py(), _unpack(packed["content"][0]), own_notes)
+            return work(key[0].as_py(), _unpack(packed["content"][0]), own_notes).cast(returned)
 
         return self.packed.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(unpacked, schema)
 

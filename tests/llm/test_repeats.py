@@ -9,7 +9,7 @@ import pytest
 from loadwright.llm import blocks, repeats
 from loadwright.llm.repeats import remove_repeats
 from loadwright.llm.words import Words
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, session_settings
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose, unrepeated_words, words_of
 
 
@@ -61,6 +61,13 @@ def test_rows_need_no_id_and_keep_their_other_columns(spark, scratch):
     assert bag(cleaned.drop("repeats")) == bag([(None, "r s", 1, None, 2, 3), *[(7, "", None, "b", None, None)] * 2])
 
 
+def test_other_columns_of_any_type_pass_through_in_any_time_zone(spark, scratch):
+    others = ["TIMESTAMP '2025-03-30 02:30'", "array(TIMESTAMP '2025-01-01')", "map(1, 'a')", "NULL", "1.5BD", "X'00'"]
+    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        docs = documents(spark, ["a", None]).selectExpr("*", *others)
+        assert remove_repeats(docs, scratch).drop("repeats").orderBy("doc_id").collect() == docs.collect()
+
+
 def test_empty_table(spark, scratch):
     assert remove_repeats(documents(spark, []), scratch).collect() == []
 
