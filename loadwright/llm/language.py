@@ -20,12 +20,9 @@ from loadwright.functions.columns import column
 from loadwright.llm.arrays import from_lists, offsets_of, to_lists, to_structs, unchunked
 from loadwright.llm.execution import prepare
 from loadwright.llm.samples import sample_marks, sample_per_label
-from loadwright.scratch import Scratch
 
 UNDETERMINED = "und"
 
-_CLUSTERS = "label string, floor float, vector array<float>"
-
 # So many texts are held as dense vectors at once.
 _TEXTS_AT_ONCE = 32
 
@@ -84,15 +81,14 @@ def fit_languages(
     examples = docs.select(column(text).cast("string").alias("text"), column(label).cast("string").alias("label"))
     examples = examples.where("text IS NOT NULL AND label IS NOT NULL")
     weights = _inverse_frequencies(examples.select("text"), settings)
-    with Scratch(docs.sparkSession, "languages") as work:
-        marks = examples.select("label", *sample_marks(F.col("text")))
-        clusters = (
-            sample_per_label(examples, marks, settings.sample_rows, settings.sample_bytes, work)
-            .groupBy("label")
-            .applyInArrow(lambda own: _cluster(own, weights, settings), _CLUSTERS)
-            .toArrow()
-            .sort_by("label")
-        )
+    marks = examples.select("label", *sample_marks(F.col("text")))
+    clusters = (
+        sample_per_label(examples, marks, settings.sample_rows, settings.sample_bytes)
+        .groupBy("label")
+        .applyInArrow(lambda own: _cluster(own, weights, settings), "label string, floor float, vector array<float>")
+        .toArrow()
+        .sort_by("label")
+    )
     centroids = from_lists(clusters["vector"])[0].reshape(-1, len(weights))
     return LanguageModel(settings, weights, clusters["label"].to_pylist(), centroids, clusters["floor"].to_numpy())
 

@@ -1,8 +1,11 @@
 """Bounded samples of labelled texts, for fitting classifiers."""
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.llm.arrays import offsets_of, run_offsets
 from loadwright.llm.execution import keep
 from loadwright.scratch import Scratch
 
@@ -14,24 +17,30 @@ def sample_marks(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("draw"), F.octet_length(text).alias("size")]
 
 
-def sample_per_label(texts: DataFrame, marks: DataFrame, max_rows: int, max_bytes: int, scratch: Scratch) -> DataFrame:
+def sample_per_label(texts: DataFrame, marks: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Columns label, draw and text: for each label the distinct whole texts with the smallest hashes.
 
     ``marks`` has a label and the ``sample_marks`` of each labelled text, and ``texts`` has a column text.
     A label gets texts until it has ``max_rows`` or has reached ``max_bytes``. Null labels and null or
     empty texts are left out. The sample doesn't depend on ids or on how the rows are partitioned.
     """
-    marks = keep(scratch, marks.where("label IS NOT NULL AND size > 0").select("label", "draw", "size").distinct()).rows
+    marks = marks.where("label IS NOT NULL AND size > 0").select("label", "draw", "size").distinct()
+    with Scratch(marks.sparkSession, "sample") as scratch:
+        drawn = _lowest_draws(keep(scratch, marks).rows, max_rows, max_bytes)
+    labels = run_offsets(drawn["label"].to_numpy())
+    firsts, bytes_before = np.repeat(labels[:-1], np.diff(labels)), offsets_of(drawn["size"].to_numpy())
+    has_room = (np.arange(len(firsts)) - firsts < max_rows) & (bytes_before[:-1] - bytes_before[firsts] < max_bytes)
+    chosen = marks.sparkSession.createDataFrame(drawn.filter(has_room), marks.schema)
+    found = texts.select("text", *sample_marks(F.col("text"))).join(F.broadcast(chosen), ["draw", "size"])
+    return found.select("label", "draw", "text").distinct()
+
+
+def _lowest_draws(marks: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+    """For each label, in order, about twice as many marks as its sample has room for, and a hundred more."""
     totals = marks.groupBy("label").agg(F.count("*"), F.sum(F.least("size", F.lit(max_bytes)))).take(MAX_LABELS + 1)
     if len(totals) > MAX_LABELS:
         raise ValueError(f"there are more than {MAX_LABELS} labels")
-    # Little more than twice the wanted share is ranked, so that a frequent label doesn't meet in one task.
-    shares = {label: 2 * min(max_rows / rows, max_bytes / size) + 100 / rows for label, rows, size in totals}
-    if shares:
+    if shares := {label: 2 * min(max_rows / rows, max_bytes / size) + 100 / rows for label, rows, size in totals}:
         share = F.create_map(*(F.lit(part) for pair in shares.items() for part in pair))[F.col("label")]
         marks = marks.where(F.col("draw") / 2.0**64 + 0.5 <= share)
-    in_order = Window.partitionBy("label").orderBy("draw", "size")
-    has_room = (F.row_number().over(in_order) <= max_rows) & (F.sum("size").over(in_order) - F.col("size") < max_bytes)
-    chosen = keep(scratch, marks.withColumn("has_room", has_room).where("has_room").drop("has_room")).rows
-    found = texts.select("text", *sample_marks(F.col("text"))).join(F.broadcast(chosen), ["draw", "size"])
-    return found.select("label", "draw", "text").distinct()
+    return marks.toArrow().sort_by([(name, "ascending") for name in marks.columns])

@@ -8,7 +8,6 @@ from loadwright.functions.columns import column
 from loadwright.llm.execution import prepare
 from loadwright.llm.samples import sample_marks, sample_per_label
 from loadwright.llm.toxicity_model import ToxicityModel, ToxicitySettings
-from loadwright.scratch import Scratch
 
 TOXIC_FROM = 0.5
 
@@ -29,8 +28,7 @@ def fit_toxicity(
     texts = docs.select(column(key).alias("key"), column(text).alias("text"))
     verdicts = labels.select(column(key).alias("key"), column(label).cast("boolean").alias("label")).distinct()
     marks = texts.select("key", *sample_marks(F.col("text"))).join(verdicts, "key")
-    with Scratch(docs.sparkSession, "toxicity") as work:
-        sample = sample_per_label(texts, marks, settings.sample_rows, settings.sample_bytes, work).toArrow()
+    sample = sample_per_label(texts, marks, settings.sample_rows, settings.sample_bytes).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
     (toxic_share,) = verdicts.agg(F.avg(F.col("label").cast("int"))).first()
     return ToxicityModel.fit(sample["text"], sample["label"].to_numpy(), toxic_share, settings)

@@ -46,12 +46,12 @@ def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, ["ka"]), untrained).first().language == ("und", 0, True)
 
 
-def test_sample_keeps_its_bounds_and_rare_labels_however_rows_are_partitioned(spark, scratch):
+def test_sample_keeps_its_bounds_and_rare_labels_however_rows_are_partitioned(spark):
     rows = [(f"t{n}", "many") for n in range(3000)] + [(f"{n:0>40}", "big") for n in range(9)]
     rows += [("same", "copies")] * 1000
     texts = frame(spark, "text string, label string", [*rows, ("x", "rare"), ("y", None), (None, "rare")])
     one, other = (
-        sample_per_label(dealt, dealt.select("label", *sample_marks(dealt.text)), 10, 100, scratch)
+        sample_per_label(dealt, dealt.select("label", *sample_marks(dealt.text)), 10, 100)
         for dealt in (texts, texts.repartition(5))
     )
     assert bag(one) == bag(other)
