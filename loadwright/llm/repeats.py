@@ -109,10 +109,8 @@ def _occurrences(words: Words, phrases: pa.Table, window: int) -> Iterator[np.nd
         shard = phrases.slice(first, per_automaton)
         coded = Words.between_spaces(shard["phrase"]).spellings().dictionary_encode()
         patterns = _spell(coded.indices.to_numpy())
-        is_own = shard["is_own"].to_numpy()
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        # Of equal phrases the last one added counts, which must be one from another block if there is any.
-        for number in np.argsort(~is_own, kind="stable").tolist():
+        for number in range(shard.num_rows):
             automaton.add_word(patterns[2 * window * number : 2 * window * (number + 1)], number)
         automaton.make_automaton()
 
@@ -120,7 +118,8 @@ def _occurrences(words: Words, phrases: pa.Table, window: int) -> Iterator[np.nd
         ends, numbers = np.fromiter(automaton.iter(stream), (np.int64, 2)).T
         lasts = ends // 2
         in_one_text = words.text_of(lasts - window + 1) == words.text_of(lasts)
-        confirmed = np.bincount(numbers[in_one_text], minlength=len(is_own)) > is_own
+        needed = np.where(shard["is_own"].to_numpy(), 2, 1)
+        confirmed = np.bincount(numbers[in_one_text], minlength=shard.num_rows) >= needed
         yield lasts[in_one_text & confirmed[numbers]] - window + 1
 
 

@@ -73,6 +73,7 @@ def _dealt(side: DataFrame, number: str, own: str, own_count: int, other: str, o
         "key IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
     )
     marked = usable.distinct().withColumn("mark", F.xxhash64("key", "vector"))
+    # Both sides often stem from one table, and a cogroup can tell their columns apart only under new aliases.
     return marked.select(
         *(F.col(name).alias(name) for name in marked.columns),
         F.pmod("mark", F.lit(own_count)).alias(own),
