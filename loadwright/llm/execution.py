@@ -26,6 +26,12 @@ def prepare(spark: SparkSession) -> None:
     ship_library(spark)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a small table that has too few splits to keep all cores busy. Any other stays as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
 def keep(scratch: Scratch, rows: DataFrame, **measures: Column) -> Written:
     """``scratch.keep`` for large tables: tightly compressed, and freeing the shuffle files behind them."""
     with _settings(rows.sparkSession, _WHILE_KEEPING):

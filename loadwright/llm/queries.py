@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.bpe import BytePairEncoding
 from loadwright.llm.decontamination import find_leaks
+from loadwright.llm.execution import spread
 from loadwright.llm.jaccard import near_duplicate_groups
 from loadwright.llm.language import fit_languages, identify_languages
 from loadwright.llm.licenses import LicenseIndex, scan_licenses
@@ -122,10 +123,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents' ids and texts. A table of too few splits to keep all cores busy is dealt out first."""
-    texts = read_table(spark, folder, "documents").select("doc_id", "text")
-    cores = spark.sparkContext.defaultParallelism
-    return texts if texts.rdd.getNumPartitions() >= cores else texts.repartition(cores)
+    return spread(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def _tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
