@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.columns import unused_name
 from loadwright.llm.decontamination import drop_leaks
-from loadwright.llm.execution import keep
+from loadwright.llm.execution import keep, spread
 from loadwright.llm.jaccard import drop_near_duplicates
 from loadwright.llm.queries import is_held_out, multilingual_encoding, read_table
 from loadwright.llm.repeats import remove_repeats
@@ -68,7 +68,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written down before the next stage reads it."""
-    docs, results = read_table(spark, sf_dir, "documents"), Scratch(spark, "pipeline")
+    docs, results = spread(read_table(spark, sf_dir, "documents")), Scratch(spark, "pipeline")
     for _, stage in STAGES:
         docs = keep(results, stage(spark, docs, sf_dir)).rows
     return docs
