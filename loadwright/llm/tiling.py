@@ -36,7 +36,7 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[
             if usable.all():
                 free_pattern[of_pattern] = free_text[of_text] = False
                 tiles.append(Tile(at_pattern, at_text, -negated))
-                if np.count_nonzero(free_pattern) < min_match:
+                if min(np.count_nonzero(free_pattern), np.count_nonzero(free_text)) < min_match:
                     return tiles
                 continue
             # A longer tile has taken part of this match. What remains of it queues again.
@@ -53,13 +53,30 @@ def _maximal_matches(
 ) -> list[tuple[int, int, int]]:
     """The negated length and both starts of each run of equal hashes of ``length`` unmarked tokens."""
     in_pattern, in_text = (np.flatnonzero(sliding(np.minimum, free, length)) for free in (free_pattern, free_text))
-    wanted, given = rolling_hashes(pattern, length)[in_pattern], rolling_hashes(text, length)[in_text]
-    order = np.argsort(given)
-    low, high = (given.searchsorted(wanted, side, order) for side in ("left", "right"))
-    in_pattern, in_text = np.repeat(in_pattern, high - low), in_text[order[ranges(low, high - low)]]
-    # Along a diagonal, consecutive hits get consecutive numbers.
-    hits = np.sort((in_text - in_pattern) * (len(pattern) + 1) + in_pattern)
-    firsts = np.flatnonzero(np.diff(hits, prepend=hits[:1]) != 1)
-    lengths = np.diff(firsts, append=len(hits)) + length - 1
-    diagonals, starts = np.divmod(hits[firsts], len(pattern) + 1)
-    return list(zip((-lengths).tolist(), starts.tolist(), (starts + diagonals).tolist()))
+    hashes = np.append(rolling_hashes(pattern, length)[in_pattern], rolling_hashes(text, length)[in_text])
+    distinct, codes = np.unique(hashes, return_inverse=True)
+    if len(distinct) == len(hashes):
+        return []
+    # Places without a hash, and one beyond each end, get 0 on one side and 1 on the other, and so match nothing.
+    wanted, given = np.zeros(len(pattern) + 1, np.int64), np.ones(len(text) + 1, np.int64)
+    wanted[in_pattern], given[in_text] = np.split(codes + 2, [len(in_pattern)])
+    (starts, text_starts), (lasts, _) = (_run_ends(wanted, in_pattern, given, in_text, step) for step in (-1, 1))
+    return list(zip((starts - lasts - length).tolist(), starts.tolist(), text_starts.tolist()))
+
+
+def _run_ends(
+    wanted: np.ndarray, in_pattern: np.ndarray, given: np.ndarray, in_text: np.ndarray, step: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of places whose codes are equal but differ one ``step`` on, in order along each diagonal.
+
+    The pairs within a run are never formed. Between two texts that repeat one phrase they would be nearly all pairs.
+    """
+    base = max(wanted.max(), given.max()) + 1
+    keys = given[in_text] * base + given[in_text + step]
+    order = np.argsort(keys)
+    code, neighbour = wanted[in_pattern] * base, wanted[in_pattern + step]
+    bounds = keys[order].searchsorted([code, code + neighbour, code + neighbour + 1, code + base])
+    lows, counts = bounds[::2].ravel(), (bounds[1::2] - bounds[::2]).ravel()
+    at_pattern, at_text = np.tile(in_pattern, 2).repeat(counts), in_text[order[ranges(lows, counts)]]
+    along = np.lexsort((at_pattern, at_text - at_pattern))
+    return at_pattern[along], at_text[along]
