@@ -3,15 +3,20 @@
 Spark's own JDBC partitioning cuts a column's range into equal widths, which leaves nearly all
 rows in one piece when the values are skewed. Here the database counts the rows in many narrow
 cells instead, without sorting them, and neighbouring cells are joined into pieces of even size.
+
+Numbers, dates and times divide a result where it has any. Text is the last resort, since each database
+collates it in its own way: that can make the pieces uneven, but never loses or doubles a row.
 """
 
 import logging
+import string
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import accumulate, batched, pairwise
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -27,7 +32,14 @@ _MOST_DIVIDERS = 3
 _NEW_CELLS = 128
 _MOST_HISTOGRAMS = 8
 
-type Value = int | Decimal | date | datetime
+# What databases call their text types that can be compared. Spark reads CLOB, JSON and the like as strings too.
+_COMPARABLE_TEXT = {"char", "nchar", "bpchar", "varchar", "nvarchar", "varchar2", "nvarchar2", "text"}
+# A cut through texts is their common prefix and so many of these characters.
+_CUT_ALPHABET = string.digits + string.ascii_uppercase + string.ascii_lowercase
+_CUT_LENGTH = 3
+_LONGEST_LITERAL = 200
+
+type Value = int | Decimal | date | datetime | str
 # The values of the first few dividing columns. Rows that agree with all of them lie before the cut; null is last.
 type Cut = tuple[Value | None, ...]
 type Reader = Callable[[str], Value]
@@ -42,7 +54,7 @@ def scan(connection: JdbcConnection, sql: str, split: Split | None = None) -> Da
     if split is None or split.pieces == 1:
         return whole
     if not (dividers := _dividers(whole.schema, split)):
-        _console.warning("reading from %s over one connection: no number, date or time to split by", profile.name)
+        _console.warning("reading from %s over one connection: no column to split by", profile.name)
         return whole
     names = list(map(connection.quote, dividers))
     cuts = _even_cuts(connection, sql, names, list(dividers.values()), split.pieces)
@@ -51,19 +63,25 @@ def scan(connection: JdbcConnection, sql: str, split: Split | None = None) -> Da
 
 def piece_conditions(columns: Sequence[str], cuts: Sequence[Cut]) -> list[str]:
     """One SQL condition per piece. Every row, with or without nulls, meets exactly one of them."""
+    if any(isinstance(value, str) for cut in cuts for value in cut):
+        # Ranges would overlap in a database that sorts these cuts differently.
+        number = _cell_number(columns, cuts)
+        return [f"{number} = {piece}" for piece in range(len(cuts) + 1)]
     up_to = ["1 = 0", *(_at_or_before(columns, cut) for cut in cuts), "1 = 1"]
     return [f"NOT ({lower}) AND ({upper})" for lower, upper in pairwise(up_to)]
 
 
 def sql_literal(value: Value) -> str:
     """A value in a form that every JDBC database takes."""
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
     if isinstance(value, date):
         return f"{{{'ts' if isinstance(value, datetime) else 'd'} '{value}'}}"
     return f"{Decimal(value):f}"
 
 
 def _dividers(schema: T.StructType, split: Split) -> dict[str, Reader]:
-    """Only exact numbers, dates and times can divide a query, since all databases sort them alike."""
+    """The first wanted exact numbers, dates and times, which all databases sort alike; without any, the texts."""
     wanted = split.columns
     if not split.is_fixed:
         wanted = [name for name in wanted if name.lower() in map(str.lower, schema.names)] + schema.names
@@ -73,13 +91,14 @@ def _dividers(schema: T.StructType, split: Split) -> dict[str, Reader]:
         (T.DateType, date.fromisoformat),
         (T.TimestampNTZType, lambda text: datetime.fromisoformat(text).replace(tzinfo=None)),
     )
-    usable = {
-        name: read
-        for name in spelled_as_in(schema, wanted)
-        for kind, read in readers
-        if isinstance(schema[name].dataType, kind)
-    }
-    return dict(list(usable.items())[:_MOST_DIVIDERS])
+    fields = [schema[name] for name in spelled_as_in(schema, wanted)]
+    exact = {field.name: read for field in fields for kind, read in readers if isinstance(field.dataType, kind)}
+    texts = {field.name: str for field in fields if _is_comparable_text(field)}
+    return dict(list((exact or texts).items())[:_MOST_DIVIDERS])
+
+
+def _is_comparable_text(field: T.StructField) -> bool:
+    return field.metadata.get("jdbcClientType", "").lower() in _COMPARABLE_TEXT
 
 
 def _even_cuts(
@@ -113,11 +132,34 @@ def _across(count: int, total: int, ranges: Sequence[str | None], readers: Seque
         for read, (present, *texts) in zip(readers, batched(ranges, 3), strict=True):
             low, high = (text and read(text) for text in texts)
             if low != high or 0 < int(present) < count:
-                yield from ((*constant, low + (high - low) * step // steps) for step in range(steps + 1))
+                yield from filter(_is_portable, ((*constant, value) for value in _between(low, high, steps)))
                 return
             constant += (low,)
 
 
+def _between(low: Value, high: Value, steps: int) -> list[Value]:
+    """Evenly spaced values from ``low`` to ``high``. Texts count as numbers from where they begin to differ."""
+    if not isinstance(low, str):
+        return [low + (high - low) * step // steps for step in range(steps + 1)]
+    prefix, base = commonprefix([low, high]), len(_CUT_ALPHABET)
+    weights = [base**place for place in reversed(range(_CUT_LENGTH))]
+
+    def as_number(text: str) -> int:
+        digits = (min(bisect_left(_CUT_ALPHABET, character), base - 1) for character in text[len(prefix) :])
+        return sum(weight * digit for weight, digit in zip(weights, digits))
+
+    def as_text(number: int) -> str:
+        return prefix + "".join(_CUT_ALPHABET[number // weight % base] for weight in weights)
+
+    return [low, *map(as_text, _between(as_number(low), as_number(high), steps)), high]
+
+
+def _is_portable(cut: Cut) -> bool:
+    """Whether all databases read the cut's literals alike. Some take a backslash as an escape, or refuse long text."""
+    texts = (value for value in cut if isinstance(value, str))
+    return all(len(text) <= _LONGEST_LITERAL and text.isprintable() and "\\" not in text for text in texts)
+
+
 def _in_order(cuts: Iterable[Cut]) -> list[Cut]:
     return sorted(cuts, key=lambda cut: [*((1,) if value is None else (0, value) for value in cut), (2,)])
 

@@ -75,6 +75,28 @@ def test_every_row_belongs_to_exactly_one_piece():
             assert sorted(met) == [0] * len(cuts) + [1]
 
 
+def test_result_of_text_alone_is_read_in_even_pieces(spark, database):
+    awkward = [None, "", " ", "it's", "back\\", "x' OR '1' = '1", "line\nbreak", "é💶", "{d ?}", "z" * 300]
+    codes = ["O'HOT"] * 200 + [f"INV-{7 * n:06d}" for n in range(390)] + awkward
+    rows = [("a note", code, f"line {n}") for n, code in enumerate(codes)]
+    database.execute("CREATE TABLE t (note CLOB, code VARCHAR(300), line VARCHAR(20))")
+    Load("t").from_rows(frame(spark, "note string, code string, line string", rows), database)
+
+    scanned = database.query("SELECT * FROM t", Split([], pieces=6, is_fixed=False))
+    assert bag(scanned) == bag(rows)
+    assert len(sizes := bag(scanned.select(F.spark_partition_id()))) == 6 and max(sizes.values()) <= 150
+    assert bag(database.query("SELECT note FROM t", Split(["note"], pieces=6))) == bag([("a note",)] * len(rows))
+
+
+@pytest.mark.parametrize("collation", ["BINARY", "NOCASE", "RTRIM"])
+def test_every_text_belongs_to_exactly_one_piece_in_any_collation(collation):
+    conditions = ", ".join(piece_conditions(["a"], [("B",), ("Z",), ("a",), ("it's",)]))
+    with closing(sqlite3.connect(":memory:")) as connection:
+        connection.execute(f"CREATE TABLE t (a TEXT COLLATE {collation})")
+        connection.executemany("INSERT INTO t VALUES (?)", zip([None, "", "A", "a ", "b", "B", "Y", "it's", "z", "é"]))
+        assert all(sorted(met) == [0, 0, 0, 0, 1] for met in connection.execute(f"SELECT {conditions} FROM t"))
+
+
 def test_typed_parameters_choose_the_rows_to_replace(spark, database):
     database.execute("CREATE TABLE t (n BIGINT, rate DOUBLE, booked DATE)")
     database.execute("INSERT INTO t VALUES (5000000000, 0.1, '2025-01-31'), (5000000000, 0.1, NULL)")
