@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from loadwright.functions.columns import column
 from loadwright.scratch import Scratch
 
+# Up to so many 64-bit hashes are sent to every executor.
+_MOST_BROADCAST_HASHES = 500_000
+
 
 def flatten_hierarchy(nodes: DataFrame, key: str, parent: str, scratch: Scratch) -> DataFrame:
     """Follow ``parent`` upwards from each unique ``key``: columns node, root, depth and outcome.
@@ -69,13 +72,17 @@ def shortest_chains(links: DataFrame, source: str, target: str, scratch: Scratch
     while extendable:
         if known_count <= 2 * reach * link_count:
             stride = reach
+        heads, rivals = newest.where(f"hops = {reach}"), known
+        if extendable <= min(_MOST_BROADCAST_HASHES, known_count // 4):
+            # While a few origins finish their long chains, the chains of all others needn't be shuffled again.
+            unfinished = F.broadcast(heads.select(F.xxhash64("origin").alias("unfinished")))
+            rivals = known.join(unfinished, F.xxhash64("origin") == F.col("unfinished"), "left_semi")
         longer = (
-            newest.where(f"hops = {reach}")
-            .alias("head")
+            heads.alias("head")
             .join(known.where(f"hops <= {stride}").alias("tail"), F.expr("head.destination = tail.origin"))
             .selectExpr("head.origin", "tail.destination", "head.hops + tail.hops AS hops")
         )
-        shortest = longer.union(known).groupBy("origin", "destination").agg(F.min("hops").alias("hops"))
+        shortest = longer.union(rivals).groupBy("origin", "destination").agg(F.min("hops").alias("hops"))
         newest, found, measures = scratch.keep(
             shortest.where(f"hops > {reach}"), longest=F.count_if(F.expr(f"hops = {reach + stride}"))
         )
