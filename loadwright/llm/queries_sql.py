@@ -44,10 +44,12 @@ URL_VERDICTS = f"""
                ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
     ),
     parts AS (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['h', 'p']) AS part FROM pages),
-    urls AS (SELECT page_id, {_LOWER.format(text="part.h")} AS host, part.p AS path FROM parts)
+    urls AS (
+        SELECT row_number() OVER () AS n, page_id, {_LOWER.format(text="part.h")} AS host, part.p AS path FROM parts
+    )
     SELECT page_id, host, path, listed_host || listed_path AS rule, coalesce(verdict, 'allow') AS verdict
     FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || listed_host) AND starts_with(path, listed_path)
-    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY n ORDER BY length(rule) DESC) = 1
 """
 
 NEAREST_EMBEDDINGS = """
