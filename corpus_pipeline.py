@@ -2,17 +2,24 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with the tables
 ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+
+Run as a program, it keeps every stage's rows in an output folder, and goes on from there if it is started again.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import unused_name
+from loadwright.llm.cli import session_for, with_corpus_options
 from loadwright.llm.decontamination import drop_leaks
-from loadwright.llm.execution import keep, spread
+from loadwright.llm.execution import spread
 from loadwright.llm.jaccard import drop_near_duplicates
 from loadwright.llm.queries import is_held_out, multilingual_encoding, read_table
 from loadwright.llm.repeats import remove_repeats
+from loadwright.llm.stages import resume_stages, run_stages
 from loadwright.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from loadwright.scratch import Scratch
 
@@ -68,7 +75,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written down before the next stage reads it."""
-    docs, results = spread(read_table(spark, sf_dir, "documents")), Scratch(spark, "pipeline")
-    for _, stage in STAGES:
-        docs = keep(results, stage(spark, docs, sf_dir)).rows
-    return docs
+    return run_stages(STAGES, spread(read_table(spark, sf_dir, "documents")), sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that the output folder lacks, and tell how many documents each stage kept and where."""
+    options = with_corpus_options(argparse.ArgumentParser(description=__doc__)).parse_args(arguments)
+    docs = spread(read_table(session_for(options), options.tables, "documents"))
+    for finished in resume_stages(STAGES, docs, options.tables, options.output):
+        print(f"{finished.stage}: {finished.row_count} rows in {finished.path}")
+
+
+if __name__ == "__main__":
+    main()

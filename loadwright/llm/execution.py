@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from loadwright.scratch import Scratch, Written
+from loadwright.scratch import Scratch, Written, write_measured
 from loadwright.shipping import ship_library
 
 BATCH_BYTES = 4 << 20
@@ -38,6 +38,12 @@ def keep(scratch: Scratch, rows: DataFrame, **measures: Column) -> Written:
         return scratch.keep(rows, **measures)
 
 
+def write_tightly(rows: DataFrame, path: str) -> Written:
+    """``keep`` for a result that stays, in a new folder."""
+    with _settings(rows.sparkSession, _WHILE_KEEPING):
+        return write_measured(rows, path)
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}
