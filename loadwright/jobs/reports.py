@@ -57,7 +57,9 @@ PENDING_ACCOUNTS = {
     ),
 }
 
-# Totals per account come first, so the rollup multiplies those rather than the postings.
+# A distinct count under a rollup would hold each account in memory once for every group and level. Instead, an
+# account's groups are put in order, and each notes the coarsest level at which it is the account's first. Those
+# marks add up, so the rollup gets at most four rows per group. Even the busiest account has only one row per group.
 SUBTOTALS = {
     "process_id": "503",
     "0-id": "posting-subtotals",
@@ -72,11 +74,26 @@ SUBTOTALS = {
                    count(*) AS postings, sum(amt) AS total
             FROM ({latest_postings("ccy", "branch_cd", "book_dt", "acct_id", "amt")})
             GROUP BY ALL
+        ),
+        marked AS (
+            SELECT *, CASE WHEN row_number() OVER in_order = 1 THEN 0
+                           WHEN ccy IS DISTINCT FROM lag(ccy) OVER in_order THEN 1
+                           WHEN branch_cd IS DISTINCT FROM lag(branch_cd) OVER in_order THEN 2
+                           ELSE 3 END AS counts_from_level
+            FROM per_account
+            WINDOW in_order AS (PARTITION BY acct_id ORDER BY ccy, branch_cd, booked_month)
+        ),
+        per_group AS (
+            SELECT ccy, branch_cd, booked_month, counts_from_level,
+                   count(acct_id) AS accounts, sum(postings) AS postings, sum(total) AS total
+            FROM marked
+            GROUP BY ALL
         )
         SELECT 3 - bit_count(grouping_id()) AS detail_level, ccy, branch_cd, booked_month,
-               sum(postings) AS posting_count, count(DISTINCT acct_id) AS account_count,
+               sum(postings) AS posting_count,
+               sum(if(counts_from_level <= 3 - bit_count(grouping_id()), accounts, 0)) AS account_count,
                sum(total) AS total_amount
-        FROM per_account
+        FROM per_group
         GROUP BY ROLLUP (ccy, branch_cd, booked_month)
         """,
     ),
