@@ -1,6 +1,6 @@
 """Array helpers for the work inside a task. Ragged data is a flat array of values with an array of offsets."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,13 @@ GOLDEN = 0x9E3779B97F4A7C15
 _MIX_FIRST = 0xBF58476D1CE4E5B9
 _MIX_SECOND = 0x94D049BB133111EB
 
+_CACHED_VALUES = 1 << 14
+
+
+def cache_sized(size: int) -> Iterator[slice]:
+    """Slices that cover ``size`` values, each so short that several passes over it stay in the processor's cache."""
+    return (slice(start, min(start + _CACHED_VALUES, size)) for start in range(0, size, _CACHED_VALUES))
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""

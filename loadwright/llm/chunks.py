@@ -10,7 +10,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from loadwright.llm.arrays import GOLDEN, from_binary, mix, offsets_of, ranges, to_binary, to_lists
+from loadwright.llm.arrays import GOLDEN, cache_sized, from_binary, mix, offsets_of, ranges, to_binary, to_lists
 from loadwright.llm.words import LOW_BYTES, eight_bytes
 
 # How the GPT-2 family of tokenizers splits a text before merging bytes.
@@ -57,12 +57,16 @@ class ChunkMemory:
         cuts = cut_places(data)
         cuts[text_offsets] = True
         chunk_offsets = np.flatnonzero(cuts)
-        heads, tails = _keys(data, chunk_offsets)
-        slots = (mix(heads * np.uint64(GOLDEN) + tails) >> (64 - self._slot_bits)).view(np.int64)
-        held = self._slots.take(slots, axis=0)
-        starts, counts = (held[:, 2] >> 8).view(np.int64), (held[:, 2] & 0xFF).view(np.int64)
-
-        missed = np.flatnonzero((held[:, 0] != heads) | (held[:, 1] != tails))
+        eights, begins, ends = eight_bytes(data), chunk_offsets[:-1], chunk_offsets[1:]
+        starts, counts = np.empty((2, len(begins)), np.int64)
+        is_missed = np.empty(len(begins), bool)
+        for part in cache_sized(len(begins)):
+            heads, tails = _keys(eights, begins[part], ends[part])
+            held = self._slots.take(self._slots_of(heads, tails), axis=0)
+            starts[part], counts[part] = held[:, 2] >> 8, held[:, 2] & 0xFF
+            is_missed[part] = (held[:, 0] != heads) | (held[:, 1] != tails)
+
+        missed = np.flatnonzero(is_missed)
         distinct = to_binary(data, chunk_offsets).take(missed).view(pa.string()).dictionary_encode()
         new_ids, new_offsets = encode_chunks(distinct.dictionary)
         numbers = distinct.indices.to_numpy()
@@ -71,19 +75,28 @@ class ChunkMemory:
             pool = self._pool
             pool[self._used : self._used + len(new_ids)] = new_ids
             self._used += len(new_ids)
-            short = missed[tails[missed] >> 56 < 16]
+            short = missed[ends[missed] - begins[missed] < 16]
+            heads, tails = _keys(eights, begins[short], ends[short])
             whereabouts = ((starts[short] << 8) | counts[short]).view(np.uint64)
-            self._slots[slots[short]] = np.column_stack([heads[short], tails[short], whereabouts])
+            self._slots[self._slots_of(heads, tails)] = np.column_stack([heads, tails, whereabouts])
         else:
             # The pool is full: serve this batch from a copy, and begin anew.
             pool, self._used = np.concatenate([self._pool[: self._used], new_ids]), 0
             self._slots[:] = 0
-        return to_lists(pool[ranges(starts, counts)], offsets_of(counts)[chunk_offsets.searchsorted(text_offsets)])
+
+        id_offsets = offsets_of(counts)
+        ids = np.empty(id_offsets[-1], pool.dtype)
+        for part in cache_sized(len(begins)):
+            ids[id_offsets[part.start] : id_offsets[part.stop]] = pool.take(ranges(starts[part], counts[part]))
+        return to_lists(ids, id_offsets[chunk_offsets.searchsorted(text_offsets)])
+
+    def _slots_of(self, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+        return (mix(heads * np.uint64(GOLDEN) + tails) >> (64 - self._slot_bits)).view(np.int64)
 
 
-def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _keys(numbers: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each chunk's first eight bytes, and its next seven below its length, which stops at 16."""
-    numbers, starts, lengths = eight_bytes(data), offsets[:-1], np.minimum(np.diff(offsets), 16)
+    lengths = np.minimum(stops - starts, 16)
     in_head = np.minimum(lengths, 8)
     tails = numbers[starts + in_head] & LOW_BYTES[np.minimum(lengths - in_head, 7)]
     return numbers[starts] & LOW_BYTES[in_head], tails | lengths.view(np.uint64) << 56

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from loadwright.llm.arrays import offsets_of, sliding
+from loadwright.llm.arrays import cache_sized, offsets_of, sliding
 
 BLOCK_VALUES = 960
 
@@ -33,7 +33,7 @@ class Packed(NamedTuple):
 
 def pack(values: np.ndarray) -> Packed:
     """Code any 64-bit integers, giving each word as many of the next values as it can hold."""
-    values = values.astype(np.int64)
+    values = np.ascontiguousarray(values, np.int64)
     slots = np.minimum(values.view(np.uint64), _ESCAPE_VALUE)
     best = _best_selectors(slots)
     block_starts = np.arange(0, len(values), BLOCK_VALUES)
@@ -49,8 +49,10 @@ def pack(values: np.ndarray) -> Packed:
     words = selectors.astype(np.uint64) << 60
     for selector in np.flatnonzero(np.bincount(selectors)):
         chosen = np.flatnonzero(selectors == selector)
-        places, shifts = _layout(selector)
-        words[chosen] |= np.bitwise_or.reduce(slots[firsts[chosen] + places] << shifts)
+        starts, filled = firsts[chosen], words[chosen]
+        for place, shift in _layout(selector):
+            filled |= slots[place:].take(starts) << shift
+        words[chosen] = filled
     escaped = firsts[words == _ESCAPE_WORD]
     borders = np.append(block_starts, len(values))
     return Packed(words, values[escaped], firsts.searchsorted(borders), escaped.searchsorted(borders))
@@ -64,26 +66,30 @@ def unpack(packed: Packed, start: int = 0, stop: int | None = None) -> np.ndarra
     words = packed.words[packed.word_offsets[first] : packed.word_offsets[last]]
     selectors = (words >> 60).astype(np.uint8)
     offsets = offsets_of(_COUNTS[selectors])
-    values = np.empty(offsets[-1], np.uint64)
+    values = np.zeros(offsets[-1], np.uint64)
     for selector in np.flatnonzero(np.bincount(selectors)):
         chosen = np.flatnonzero(selectors == selector)
-        places, shifts = _layout(selector)
-        values[offsets[chosen] + places] = (words[chosen] >> shifts) & ((1 << int(_BITS[selector])) - 1)
+        starts, filled, mask = offsets[chosen], words[chosen], (1 << int(_BITS[selector])) - 1
+        for place, shift in _layout(selector):
+            values[place:][starts] = (filled >> shift) & mask
     values = values.view(np.int64)
     escapes = packed.escapes[packed.escape_offsets[first] : packed.escape_offsets[last]]
     values[offsets[:-1][words == _ESCAPE_WORD]] = escapes
     return values[start - first * BLOCK_VALUES : stop - first * BLOCK_VALUES]
 
 
-def _layout(selector: int) -> tuple[np.ndarray, np.ndarray]:
-    places = np.arange(_COUNTS[selector])[:, None]
-    return places, (places * _BITS[selector]).astype(np.uint64)
+def _layout(selector: int) -> list[tuple[int, int]]:
+    """The place and the lowest bit of each value that a word stores. Runs of zeros store none."""
+    bits = int(_BITS[selector])
+    return [(place, place * bits) for place in range(_COUNTS[selector] if bits else 0)]
 
 
 def _best_selectors(slots: np.ndarray) -> np.ndarray:
     """For each place, the selector with the most values that a word starting there could have."""
-    # Rounding to a float can only overstate widths above 53 bits, which all need a word to themselves.
-    widths = np.minimum(np.frexp(slots.astype(np.float64))[1], 60).astype(np.uint8)
+    widths = np.empty(len(slots), np.uint8)
+    for part in cache_sized(len(slots)):
+        # Rounding to a float can only overstate widths above 53 bits, which all need a word to themselves.
+        widths[part] = np.frexp(slots[part].view(np.int64).astype(np.float64))[1]
     room = np.resize(np.minimum(np.arange(BLOCK_VALUES, 0, -1), 255).astype(np.uint8), len(slots))
     best = np.full(len(slots), len(_COUNTS) - 1, np.uint8)
     # Where a selector fits, all later ones do too, so each that fits lowers the best by one.

@@ -8,7 +8,7 @@ Parquet only frames the words. Through it Spark commits the files on any store,
 
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +27,8 @@ from loadwright.llm.simple8b import Packed, pack, unpack
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
+_CHUNKS_JOINED = 64
+
 # Segments are large rows, so the writer must look at a row group's size after each one.
 _SEGMENT_FILES = {
     "parquet.block.size": 16 << 20,
@@ -72,11 +74,17 @@ class TextEncoder:
         return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The library is given many chunks at a time, and their ids are told apart again by their bytes."""
-        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
-        groups = batched(chunks.to_numpy(zero_copy_only=False), 64)
-        ids = np.fromiter(chain.from_iterable(encode([list(group)])[0].ids for group in groups), np.int32)
-        return ids, offsets_of(self._token_sizes[ids]).searchsorted(from_binary(chunks)[1])
+        """Each text has a fixed cost in the library, so chunks are joined wherever they could be cut apart again.
+
+        Their ids are then told apart by their bytes.
+        """
+        data, offsets = from_binary(chunks)
+        apart = ~cut_places(data)[offsets]
+        apart[::_CHUNKS_JOINED] = apart[-1] = True
+        texts = to_binary(data, offsets[apart]).view(pa.string()).to_numpy(zero_copy_only=False)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([text])[0].ids for text in texts), np.int32)
+        return ids, offsets_of(self._token_sizes[ids]).searchsorted(offsets)
 
 
 def write_token_files(

@@ -1,6 +1,7 @@
 """Simple-8b coding and token files, by exact round trips and against the tokenizers library."""
 
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,24 @@ def test_each_word_takes_as_many_values_as_fit():
     assert pack(np.full(2 * BLOCK_VALUES + 1, 50_000)).word_offsets.tolist() == [0, 320, 640, 641]
 
 
+def test_many_blocks_are_coded_as_each_of_them_alone():
+    chance = np.random.default_rng(1)
+    values = chance.integers(0, 1 << np.repeat(chance.integers(0, 63, 1000), 50))
+    alone = [pack(values[start : start + BLOCK_VALUES]).words for start in range(0, len(values), BLOCK_VALUES)]
+    assert pack(values).words.tolist() == np.concatenate(alone).tolist()
+    assert unpack(pack(values)).tolist() == values.tolist()
+
+
+def test_new_words_reach_the_library_in_a_few_long_texts(tokenizer_dir, monkeypatch):
+    path = str(tokenizer_dir / "byte_bpe_50k.json")
+    encoder, library = TextEncoder(path), Tokenizer.from_file(path)
+    watched = Mock(wraps=library, pre_tokenizer=library.pre_tokenizer, normalizer=library.normalizer)
+    monkeypatch.setattr(encoder, "_tokenizer", watched)
+    text = " ".join(f"w{number}" for number in range(1000))
+    assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+    assert 0 < sum(np.size(call.args[0]) for call in watched.encode_batch_fast.call_args_list) <= 20
+
+
 @settings(deadline=None, max_examples=300)
 @given(strategies.lists(strategies.none() | AWKWARD_TEXT | strategies.text(strategies.characters(codec="utf-8"))))
 def test_ids_are_those_of_encoding_each_whole_text(encoders, texts):
